@@ -10,18 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tickwarden.sources import schemas
-
-INPUT_TABLES = (
-    schemas.FRAMES,
-    schemas.QUOTES,
-    schemas.TRADES,
-    schemas.FEATURES,
-    schemas.ALERTS,
-    schemas.SUBSCRIPTIONS,
-    schemas.RULE_SETS,
-    schemas.RULES,
-)
+from tickwarden.sources.schemas import INPUT_TABLES
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:

@@ -8,12 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def count_leading(items: Column, holds: Callable[[Column], Column]) -> Column:
-    """Binary search: how many items pass a test that holds for a prefix of a non-empty array."""
+def count_below(items: Column, bound: Column) -> Column:
+    """Binary search: how many items of a sorted, non-empty array are less than ``bound``."""
 
     def widen(count: Column, bit: Column) -> Column:
         wider = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(holds(F.try_element_at(items, wider)), wider).otherwise(count)
+        return F.when(F.try_element_at(items, wider) < bound, wider).otherwise(count)
 
     top_bit = F.ceil(F.log2(F.size(items))).cast("int")
     return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), widen)

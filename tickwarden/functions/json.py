@@ -11,8 +11,8 @@ from tickwarden.functions.numbers import AMOUNT
 # as ``[payload, marker]`` instead, so that trailing text displaces the marker or breaks the parse.
 _END_MARKER = "end of payload"
 
-# A decimal number. The exponent is kept short because rescaling 1e-999999999 stalls a task.
-_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?0*\d{1,4})?\s*$"
+# Rescaling a number such as 1e-999999999 would stall a task, so it is not taken as an amount.
+_VANISHING = r"[eE]-0*[1-9]\d{4}"
 
 # Epoch milliseconds of the years 1 to 9999.
 _FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
@@ -33,8 +33,8 @@ def is_object(document: Column) -> Column:
 
 
 def member(document: Column, name: str, data_type: str) -> Column:
-    """A top-level member of the document; null if it is absent or has another shape."""
-    return F.when(is_object(document), F.try_variant_get(document, f"$[0].{name}", data_type))
+    """A top-level member of an object; null if it is absent or has another shape."""
+    return F.try_variant_get(document, f"$[0].{name}", data_type)
 
 
 def json_type(value: Column) -> Column:
@@ -74,4 +74,4 @@ def epoch_millis_value(value: Column) -> Column:
 
 def amount_value(text: Column) -> Column:
     """A price or size from its text, rounded half up; null unless it is a number that fits."""
-    return F.when(text.rlike(_NUMBER), text).try_cast(AMOUNT)
+    return F.when(~(text.contains("-") & text.rlike(_VANISHING)), text).try_cast(AMOUNT)

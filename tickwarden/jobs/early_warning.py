@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
-
-from tickwarden.plans.models import breach_probabilities, train_breach_model
+from pyspark.sql import functions as F
+
+from tickwarden.functions.time import instant
+from tickwarden.plans.models import (
+    BREACH_MEMORY,
+    breach_examples,
+    breach_probabilities,
+    train_breach_model,
+)
 from tickwarden.sources.folders import Folder
+from tickwarden.sources.tables import Table
 from tickwarden.sources.warehouse import Warehouse
 
 _SAVED = "_SAVED"
@@ -22,8 +30,13 @@ def train(examples: DataFrame, warehouse: Warehouse) -> LogisticRegressionModel:
     return model
 
 
-def score(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Breach probabilities from the newest saved model, without training."""
+def score(features: Table, warehouse: Warehouse, start: int | None = None) -> DataFrame:
+    """Breach probabilities of the rows from ``start`` on, by the newest saved model."""
+    if start is None:
+        examples = breach_examples(features.read())
+    else:
+        with_history = features.read(start - BREACH_MEMORY)
+        examples = breach_examples(with_history).where(F.col("ts") >= instant(start))
     models = _models(warehouse)
     for version in map(models.child, reversed(models.names())):
         if version.holds(_SAVED):

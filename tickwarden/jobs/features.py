@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import or_zero
-from tickwarden.functions.time import DAY, MINUTE, align_down
+from tickwarden.functions.time import HOUR, MINUTE, align_down, align_up
 from tickwarden.jobs.passes import passes_due
 from tickwarden.operators.grid import clock_ticks
 from tickwarden.operators.latest import TimeSpan, time_span
@@ -26,21 +26,28 @@ from tickwarden.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def bootstrap_features(warehouse: Warehouse) -> Table:
-    """Create the feature table and its view, and leave one row per key so it can be upserted."""
+def bootstrap_features(
+    warehouse: Warehouse, start: int | None = None, end: int | None = None
+) -> Table:
+    """Create the feature table and its view, and leave one row per key so it can be upserted.
+
+    With a range, only the hours that it touches are examined.
+    """
     table = warehouse.create(FEATURES)
     warehouse.offer_view(table)
-    repeats = _span_of_repeats(table.read())
+    if table.is_empty():
+        return table
+    repeats = _span_of_repeats(_whole_hours(table, start, end))
     if not repeats.is_empty:
-        days = align_down(repeats.first, DAY), align_down(repeats.last, DAY) + DAY
-        table.replace_partitions(current_features(table.read(*days)))
-        if not _span_of_repeats(table.read(*days)).is_empty:
+        bounds = repeats.first, repeats.last + 1
+        table.replace_partitions(current_features(_whole_hours(table, *bounds)))
+        if not _span_of_repeats(_whole_hours(table, *bounds)).is_empty:
             raise RuntimeError(f"{table.path} still repeats keys; is another job writing to it?")
     return table
 
 
 def refresh_features(
-    quotes: Table, features: Table, now: int, lookback: int = REFRESH_LOOKBACK
+    quotes: Table, warehouse: Warehouse, now: int, lookback: int = REFRESH_LOOKBACK
 ) -> DataFrame:
     """Rebuild the closed minutes within ``lookback`` of ``now``, and return the rows written.
 
@@ -49,12 +56,12 @@ def refresh_features(
     open_minute = align_down(now, MINUTE)
     first_minute = align_down(open_minute - lookback, MINUTE)
     rebuilt = minute_features(quotes.read(first_minute, open_minute), as_of=now)
-    features.upsert(rebuilt)
+    bootstrap_features(warehouse, first_minute, open_minute).upsert(rebuilt)
     return rebuilt
 
 
 def backfill_features(
-    quotes: Table, features: Table, start: int | None = None, end: int | None = None
+    quotes: Table, warehouse: Warehouse, start: int | None = None, end: int | None = None
 ) -> DataFrame:
     """Rebuild every minute from that of ``start`` up to, but without, that of ``end``.
 
@@ -62,7 +69,7 @@ def backfill_features(
     """
     bounds = (None if moment is None else align_down(moment, MINUTE) for moment in (start, end))
     rebuilt = minute_features(quotes.read(*bounds))
-    features.upsert(rebuilt)
+    warehouse.create(FEATURES).upsert(rebuilt)
     return rebuilt
 
 
@@ -94,5 +101,13 @@ def take_minute_snapshots(quotes: Table, warehouse: Warehouse, until: int | None
     pass_log.append_new(passes.withColumn("rows_inserted", or_zero("count")))
 
 
+def _whole_hours(table: Table, start: int | None, end: int | None) -> DataFrame:
+    """All rows of the partitions that ``[start, end)`` touches."""
+    return table.read(
+        None if start is None else align_down(start, HOUR),
+        None if end is None else align_up(end, HOUR),
+    )
+
+
 def _span_of_repeats(features: DataFrame) -> TimeSpan:
     return time_span(features.groupBy(*FEATURES.key).count().where(F.col("count") > 1), "ts")

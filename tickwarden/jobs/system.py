@@ -19,8 +19,5 @@ def run_all(
     """Run the three stages in turn. They share only tables, so each can also be run alone."""
     ingestion = Ingestion(warehouse, venues)
     ingestion.store(frames)
-
-    features = warehouse.create(FEATURES)
-    backfill_features(ingestion.quotes, features)
-
-    replay(features, rules.pin(), warehouse.create(ALERTS))
+    backfill_features(ingestion.quotes, warehouse)
+    replay(warehouse.table(FEATURES), rules.pin(), warehouse.create(ALERTS))

@@ -11,15 +11,14 @@ only one way: by deciding which of its first few events fires first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.arrays import count_leading, with_state_before
+from tickwarden.functions.arrays import count_below, with_state_before
 from tickwarden.functions.numbers import truncated_div
 from tickwarden.functions.time import instant
 from tickwarden.operators.timeline import SLICE, Timeline
+from tickwarden.sources.scratch import materialise
 
 _NEVER = -(2**62)
 
@@ -28,29 +27,40 @@ def apply_cooloff(
     events: DataFrame,
     timeline: Timeline,
     cooloff: Column | int,
-    era: Column | None = None,
+    holds_since: Column | None = None,
     last_fired: DataFrame | None = None,
 ) -> DataFrame:
     """The events that fire. Of a key's events at one time, only the first in order can.
 
-    ``cooloff`` may differ between keys. If it also changes over time, ``era`` must name the
-    unbroken period in which each value holds. ``last_fired`` continues an earlier run: it has the
-    key columns and, under the name of the time column, one firing time before all of ``events``.
+    ``cooloff`` may differ between keys. If it also changes over time, ``holds_since`` must give
+    the position of its last change. ``last_fired`` continues an earlier run: it has the key
+    columns and, under the name of the time column, one firing time before all of ``events``.
     """
     keys, (time, *ties) = list(timeline.keys), timeline.order
-    carried = [*ties, *(name for name in events.columns if name not in (*keys, time, *ties))]
-    slices = _slices(events, timeline, cooloff, era, carried)
+    others = [name for name in events.columns if name not in (*keys, time, *ties)]
+    sliced = timeline.sliced(events)
+    if holds_since is not None:
+        sliced = sliced.withColumn(SLICE, F.greatest(SLICE, holds_since))
+    event = F.struct(timeline.position.alias("_at"), *ties, *others)
+    # Not ``_events._at``: Catalyst takes that for cheap, and would redo it at every step of a search.
+    times = F.transform("_events", lambda event: event["_at"])
+    slices = materialise(
+        _gathered(sliced, timeline, event, cooloff)
+        .withColumn("_times", times)
+        .withColumn("_outcomes", _outcomes(timeline.width))
+        .drop("_times")
+    )
 
-    chains, fired_before = _chains(slices, timeline), F.lit(_NEVER)
+    chains, fired_before = slices.groupBy(*keys).agg(_chain().alias("_chain")), F.lit(_NEVER)
     if last_fired is not None:
-        chains = chains.join(last_fired.select(*keys, timeline.position.alias("_seed")), keys, "left")
-        fired_before = F.coalesce("_seed", fired_before)
-    entries = chains.select(
+        seeds = last_fired.select(*keys, timeline.position.alias("_seed"))
+        chains, fired_before = chains.join(seeds, keys, "left"), F.coalesce("_seed", fired_before)
+    entered = chains.select(
         *keys, F.inline(with_state_before(F.col("_chain"), _tally(fired_before, 0), _cross))
-    ).select(*keys, f"item.{SLICE}", "item._era", F.col("state.last").alias("_fired"))
+    ).select(*keys, f"item.{SLICE}", F.col("state.last").alias("_fired"))
 
     return (
-        slices.join(entries, [*timeline.groups, "_era"], "left")
+        slices.join(entered, timeline.groups, "left")
         .select(*keys, F.inline(_firings()))
         .withColumn(time, instant(F.col("_at")))
         .select(*events.columns)
@@ -59,39 +69,23 @@ def apply_cooloff(
 
 def count_firings(events: DataFrame, timeline: Timeline, cooloff: Column | int) -> DataFrame:
     """Per key, how many ``events`` and ``firings`` there are. The summaries alone tell."""
-    chains = _chains(_slices(events, timeline, cooloff, era=None, carried=()), timeline)
-    total = F.aggregate("_chain", _tally(F.lit(_NEVER), 0), _cross)
-    return chains.select(*timeline.keys, "events", total["firings"].alias("firings"))
-
-
-def _slices(
-    events: DataFrame,
-    timeline: Timeline,
-    cooloff: Column | int,
-    era: Column | None,
-    carried: Sequence[str],
-) -> DataFrame:
-    event = F.struct(timeline.position.alias("_at"), *carried)
+    total = F.aggregate(_chain(), _tally(F.lit(_NEVER), 0), _cross)
     return (
-        timeline.sliced(events)
-        .withColumn("_era", F.lit(0) if era is None else era)
-        .groupBy(*timeline.groups, "_era")
-        .agg(
-            F.sort_array(F.collect_list(event)).alias("_events"),
-            F.greatest(F.max(F.lit(cooloff).cast("long")), F.lit(1)).alias("_cooloff"),
-        )
+        _gathered(timeline.sliced(events), timeline, timeline.position, cooloff)
+        .withColumnRenamed("_events", "_times")
+        .withColumn("_outcomes", _outcomes(timeline.width))
+        .groupBy(*timeline.keys)
+        .agg(F.sum(F.size("_times")).alias("events"), total["firings"].alias("firings"))
     )
 
 
-def _chains(slices: DataFrame, timeline: Timeline) -> DataFrame:
-    summary = F.struct(
-        F.expr("_events[0]._at").alias("start"),
-        *(SLICE, "_era", "_cooloff"),
-        _outcomes(timeline.width).alias("outcomes"),
-    )
-    return slices.groupBy(*timeline.keys).agg(
-        F.sort_array(F.collect_list(summary)).alias("_chain"),
-        F.sum(F.size("_events")).alias("events"),
+def _gathered(
+    sliced: DataFrame, timeline: Timeline, event: Column, cooloff: Column | int
+) -> DataFrame:
+    """One row per slice. The cool-off is at least one tick, so that a moment fires only once."""
+    return sliced.groupBy(*timeline.groups).agg(
+        F.sort_array(F.collect_list(event)).alias("_events"),
+        F.greatest(F.max(F.lit(cooloff).cast("long")), F.lit(1)).alias("_cooloff"),
     )
 
 
@@ -101,34 +95,32 @@ def _tally(last: Column, firings: Column | int) -> Column:
 
 def _outcomes(width: int) -> Column:
     """For each event that ``opens`` the slice's firings, the ``tally`` that the slice ends with."""
-    events, cooloff = F.col("_events"), F.col("_cooloff")
-    final = F.element_at(events, -1)["_at"]
-
-    def too_soon_after(fired: Column) -> Column:
-        return count_leading(events, lambda event: event["_at"] < fired + cooloff)
+    times, cooloff = F.col("_times"), F.col("_cooloff")
 
     def hop(tally: Column, _: Column) -> Column:
-        following = F.get(events, too_soon_after(tally["last"]))["_at"]
-        advanced = _tally(following, tally["firings"] + 1)
-        return F.when(tally["last"] + cooloff <= final, advanced).otherwise(tally)
-
-    most_hops = F.least(F.size(events), truncated_div(F.lit(width), cooloff)).cast("int")
-    hops = F.array_repeat(F.lit(0), most_hops)
-    openers = F.slice(events, 1, too_soon_after(events[0]["_at"]) + 1)["_at"]
-    return F.transform(
-        openers,
-        lambda at: F.struct(at.alias("opens"), F.aggregate(hops, _tally(at, 1), hop).alias("tally")),
-    )
+        ready = tally["last"] + cooloff
+        advanced = _tally(F.get(times, count_below(times, ready)), tally["firings"] + 1)
+        return F.when(ready <= F.element_at(times, -1), advanced).otherwise(tally)
+
+    def outcome(opener: Column) -> Column:
+        most_hops = F.least(F.size(times), truncated_div(F.lit(width), cooloff)).cast("int")
+        tally = F.aggregate(F.array_repeat(F.lit(0), most_hops), _tally(opener, 1), hop)
+        return F.struct(opener.alias("opens"), tally.alias("tally"))
+
+    within_reach_of_the_past = count_below(times, F.col(SLICE) + cooloff)
+    return F.transform(F.slice(times, 1, within_reach_of_the_past + 1), outcome)
+
+
+def _chain() -> Column:
+    return F.sort_array(F.collect_list(F.struct(SLICE, "_cooloff", "_outcomes")))
 
 
 def _cross(tally: Column, summary: Column) -> Column:
     """Carry a key's tally over one slice."""
     ready = tally["last"] + summary["_cooloff"]
-    taken = F.get(F.filter(summary["outcomes"], lambda outcome: outcome["opens"] >= ready), 0)["tally"]
-    return _tally(
-        F.coalesce(taken["last"], tally["last"]),
-        tally["firings"] + F.coalesce(taken["firings"], F.lit(0)),
-    )
+    possible = F.filter(summary["_outcomes"], lambda outcome: outcome["opens"] >= ready)
+    inside = F.coalesce(F.get(possible, 0)["tally"], _tally(tally["last"], 0))
+    return _tally(inside["last"], tally["firings"] + inside["firings"])
 
 
 def _firings() -> Column:

@@ -26,32 +26,34 @@ def collapse_runs(
     totals: Totals,
     compared: Sequence[str] = (),
     keep: Column | None = None,
+    count_copies: bool = True,
 ) -> DataFrame:
     """One row per run: its keys, its ``first`` and ``last`` row, and its ``totals``.
 
     ``first`` and ``last`` are structs of the order columns and the ``compared`` ones, and so are
     the two arguments of ``continues``, which says whether a row extends the run of the row before
     it. ``totals`` maps columns to aggregates that can be applied to their own results, such as
-    ``sum`` and ``max``. ``keep`` filters the runs, and spares shuffling those it turns down.
+    ``sum`` and ``max``; without ``count_copies``, rows equal in all order columns add to them once.
+    ``keep`` filters the runs, and spares sorting and shuffling most of those it turns down.
     """
-    point = F.struct(*timeline.order, *compared)
-    before, first = F.col("_before"), F.col("first")
-    keep = F.lit(True) if keep is None else keep
-
+    before, own, after = F.col("_before"), F.col("first"), F.col("_after")
     in_slice = timeline.within_slice
+    point = F.struct(*timeline.order, *compared).alias("first")
     marked = (
         timeline.sliced(rows)
-        .select(*timeline.groups, *timeline.order, *totals, point.alias("first"))
-        .withColumns(
-            {
-                "_before": F.lag("first").over(in_slice),
-                "_at_cut": F.lead(timeline.order[0]).over(in_slice).isNull(),
-            }
-        )
-        .withColumns({"last": first, "_at_cut": F.col("_at_cut") | before.isNull()})
+        .select(*timeline.groups, *timeline.order, *totals, point)
+        .withColumns({"_before": F.lag(own).over(in_slice), "_after": F.lead(own).over(in_slice)})
+        .withColumns({"last": own, "_at_cut": before.isNull() | after.isNull()})
     )
+    if not count_copies:
+        is_copy = F.expr(" AND ".join(f"_before.{name} <=> {name}" for name in timeline.order))
+        marked = marked.withColumns({name: F.when(~is_copy, F.col(name)) for name in totals})
+    if keep is None:
+        keep = F.lit(True)
+    else:
+        marked = marked.where(F.col("_at_cut") | continues(before, own) | continues(own, after) | keep)
     pieces = _merge(
-        marked, timeline.groups, in_slice, continues(before, first), {**totals, "_at_cut": F.max}
+        marked, timeline.groups, in_slice, continues(before, own), {**totals, "_at_cut": F.max}
     )
 
     # Only the first and last piece of a slice can go on beyond it. They meet in their key's
@@ -68,7 +70,7 @@ def collapse_runs(
             }
         )
     )
-    stitched = _merge(laned, lanes, in_lane, F.col("_after_cut") & continues(before, first), totals)
+    stitched = _merge(laned, lanes, in_lane, F.col("_after_cut") & continues(before, own), totals)
     return stitched.where(keep).drop("_lane")
 
 

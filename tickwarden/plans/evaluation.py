@@ -21,9 +21,9 @@ from tickwarden.plans.rules import (
     as_previous,
     breaches,
     last_firings,
-    metrics_as_doubles,
     readings,
     set_in_force,
+    with_values,
 )
 from tickwarden.sources.rules import RuleBook
 from tickwarden.sources.schemas import ALERT_KEY, MARKET
@@ -35,12 +35,15 @@ def completed_at() -> Column:
     return shifted("ts", MINUTE)
 
 
+def with_previous_row(features: DataFrame, reach: int) -> DataFrame:
+    """The current feature rows with their ``values``, and the ``previous`` row within ``reach``."""
+    rows = with_values(current_features(features))
+    return with_previous(rows, Timeline.of_series(rows, MARKET, "ts"), "previous", as_previous(), reach)
+
+
 def replay_readings(features: DataFrame, rules: RuleBook) -> DataFrame:
     """Test every feature row once, at the moment it is complete."""
-    rows = metrics_as_doubles(current_features(features))
-    timeline = Timeline.of_series(rows, MARKET, "ts")
-    rows = with_previous(rows, timeline, "previous", as_previous(), rules.longest_lookback)
-    return readings(rows, completed_at(), rules)
+    return readings(with_previous_row(features, rules.longest_lookback), completed_at(), rules)
 
 
 def pass_readings(features: DataFrame, rules: RuleBook, now: int) -> DataFrame:
@@ -48,7 +51,7 @@ def pass_readings(features: DataFrame, rules: RuleBook, now: int) -> DataFrame:
     visible = F.col("ts").between(instant(now - rules.longest_lookback), instant(now - MINUTE))
     newest_first = Window.partitionBy(*MARKET).orderBy(F.desc("ts"))
     newest = (
-        metrics_as_doubles(current_features(features.where(visible)))
+        with_values(current_features(features.where(visible)))
         .withColumn("place", F.row_number().over(newest_first))
         .where(F.col("place") <= 2)
         .withColumn("previous", F.lead(as_previous()).over(newest_first))
@@ -78,7 +81,7 @@ def loop_readings(
     from when it is complete until the next row is, or until it leaves the lookback.
     """
     reach = rules.longest_lookback
-    rows = metrics_as_doubles(current_features(features))
+    rows = with_values(current_features(features))
     timeline = Timeline.of_series(rows, MARKET, "ts")
     neighbours = {
         "previous": neighbour(timeline, as_previous(), -1, reach),

@@ -195,10 +195,10 @@ def field_profile(frames: DataFrame, venues: Venues = DEFAULT_VENUES) -> DataFra
         json.member(document, "data", "ARRAY<MAP<STRING, VARIANT>>"),
         F.array(json.member(document, "data", "MAP<STRING, VARIANT>")),
     )
-    content = F.struct(topic.alias("topic"), records.alias("records"))
+    content = F.array(F.struct(topic.alias("topic"), records.alias("records")))
     return (
         parse_frames(frames)
-        .select("venue", "received_at", F.inline(F.array(content)))
+        .select("venue", "received_at", F.inline(F.when(json.is_object(document), content)))
         .where(F.col("topic").isNotNull())
         .select("venue", "topic", "received_at", F.explode("records").alias("record"))
         .select("venue", "topic", "received_at", F.explode("record").alias("field_name", "value"))

@@ -19,7 +19,8 @@ from tickwarden.sources.schemas import MARKET, MARKET_TIME
 from tickwarden.sources.scratch import materialise
 
 # The breach model sees how often a market was in breach over each of these spans.
-_RECENT_SPANS = (5 * MINUTE, 20 * MINUTE, 60 * MINUTE)
+BREACH_MEMORY = 60 * MINUTE
+_RECENT_SPANS = (5 * MINUTE, 20 * MINUTE, BREACH_MEMORY)
 _LARGEST_LOG_RATIO = 3.0
 
 _REGIME_AXES = ("spread_z", "depth_z", "imbalance_z")
@@ -52,7 +53,7 @@ def breach_examples(features: DataFrame) -> DataFrame:
         "signals": F.array(*(signal.cast("double") for signal in signals)),
         "label": neighbour(timeline, breached, 1, MINUTE),
     }
-    examples = with_nearby(rows, timeline, columns, behind=max(_RECENT_SPANS), ahead=MINUTE)
+    examples = with_nearby(rows, timeline, columns, behind=BREACH_MEMORY, ahead=MINUTE)
     return examples.select(*MARKET_TIME, *columns)
 
 

@@ -132,12 +132,13 @@ def frozen_quote_runs(quotes: DataFrame, min_quotes: int = 5) -> DataFrame:
         return reduce(and_, (before[name].eqNullSafe(after[name]) for name in QUOTE_VALUES))
 
     runs = collapse_runs(
-        distinct_quotes(quotes, *QUOTE_VALUES).withColumn("quotes", F.lit(1)),
+        quotes.withColumn("quotes", F.lit(1)),
         Timeline.of_ticks(quotes, MARKET, *QUOTE_ORDER),
         unchanged,
         totals={"quotes": F.sum},
         compared=QUOTE_VALUES,
         keep=(F.col("quotes") >= min_quotes) & (elapsed("first.ts", "last.ts") > STALE_AFTER),
+        count_copies=False,
     )
     return runs.select(
         F.col("first.seq").alias("first_seq"),

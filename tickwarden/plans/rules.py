@@ -3,20 +3,22 @@
 Every way of raising alerts, be it one pass, a replay or a stream, prepares *readings* and hands
 them to the functions here. A reading is a feature row about to be tested. It has:
 
-* ``ts``, the time of the test, ``venue``, ``symbol``, ``feature_ts`` and the five metrics;
-* ``previous``, a struct of the ``ts`` and metrics of the market's row before, or null;
-* ``set_id``, ``lookback`` and ``cooloff`` of the rule set in force at ``ts``.
+* ``ts``, the time of the test, and the row's ``venue``, ``symbol`` and ``feature_ts``;
+* ``values``, the five metrics as an array of doubles;
+* ``previous``, a struct with the ``ts`` and ``values`` of the market's row before, or null;
+* ``set_id`` and the settings of the rule set in force at ``ts``.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.arrays import count_leading
+from tickwarden.functions.arrays import count_below
 from tickwarden.functions.limits import COMPARISONS
 from tickwarden.functions.numbers import or_zero
 from tickwarden.functions.time import MINUTE, elapsed
@@ -47,21 +49,23 @@ def set_in_force(rules: RuleBook, time: Column | str) -> Column:
     )
     if rules.pinned or not by_time:
         return F.get(versions, 0)
-    saved = count_leading(versions, lambda version: version["saved_at"] <= F.unix_micros(time))
+    saved = count_below(versions["saved_at"], F.unix_micros(time) + 1)
     return F.get(versions, saved - 1)
 
 
-def metrics_as_doubles(features: DataFrame) -> DataFrame:
-    return features.withColumns({name: F.col(name).cast("double") for name in METRICS})
+def with_values(features: DataFrame) -> DataFrame:
+    """Replace the metric columns by the array ``values``, which a rule can index."""
+    values = ", ".join(f"double({name})" for name in METRICS)
+    return features.withColumn("values", F.expr(f"array({values})")).drop(*METRICS)
 
 
 def as_previous() -> Column:
     """A feature row in the form in which the next reading remembers it."""
-    return F.struct("ts", *METRICS)
+    return F.struct("ts", "values")
 
 
 def readings(features: DataFrame, tested_at: Column, rules: RuleBook) -> DataFrame:
-    """Make readings from feature rows that have a ``previous`` column.
+    """Make readings from feature rows that have ``values`` and ``previous``.
 
     Rows tested while no rule is in force are left out. The previous row is forgotten if it lies
     outside the set's lookback, or if the set reads a single row per market.
@@ -77,9 +81,10 @@ def readings(features: DataFrame, tested_at: Column, rules: RuleBook) -> DataFra
         "ts",
         *MARKET,
         "feature_ts",
-        *METRICS,
+        "values",
         F.when(remembered, F.col("previous")).alias("previous"),
         "set_id",
+        (F.lit(None).cast("long") if rules.pinned else F.col("saved_at")).alias("in_force_since"),
         "min_rows",
         "lookback",
         (F.col("cooloff_minutes") * MINUTE).alias("cooloff"),
@@ -95,6 +100,8 @@ def breaches(tested: DataFrame, rules: RuleBook) -> DataFrame:
     entries = rules.entries.where(_defect().isNull()).select(
         *("set_id", "entry_id", "rule_id", "metric", "op", "threshold", "scope_venue"),
         _scope_key("scope_symbol").alias("scope"),
+        _place_among(METRICS, "metric").alias("metric_no"),
+        _place_among(COMPARISONS, "op").alias("op_no"),
     )
     pairs = lookup(
         tested.withColumn("scope", F.explode(F.array(F.lit(_ANY), _scope_key("symbol")))),
@@ -104,21 +111,21 @@ def breaches(tested: DataFrame, rules: RuleBook) -> DataFrame:
         table_rows=rules.entry_count,
     )
     value, previous, threshold = F.col("value"), F.col("prev_value"), F.col("threshold")
-    tests = {op: test(value, previous, threshold) for op, test in COMPARISONS.items()}
+    tests = [test(value, previous, threshold) for test in COMPARISONS.values()]
     return (
-        pairs.where(F.coalesce("scope_venue", "venue") == F.col("venue"))
-        .withColumns({"value": _named_metric(""), "prev_value": _named_metric("previous.")})
-        .where(_choose("op", tests))
+        pairs.where("scope_venue IS NULL OR scope_venue = venue")
+        .selectExpr("*", "get(values, metric_no) value", "get(previous.values, metric_no) prev_value")
+        .where(_pick(F.col("op_no"), tests))
     )
 
 
 def fire(breached: DataFrame, last_fired: DataFrame | None = None) -> DataFrame:
-    """Keep the breaches that the cool-off lets through; entries of one ``rule_id`` share a timer."""
+    """Keep the breaches that the cool-off lets through. Entries of one rule id share a timer."""
     return apply_cooloff(
-        breached.select(*ALERT_KEY, "entry_id", "value", "feature_ts", "set_id", "cooloff"),
+        breached.select(*ALERT_KEY, "entry_id", "value", "feature_ts", "cooloff", "in_force_since"),
         Timeline.of_series(breached, COOLOFF_KEY, "ts", "entry_id"),
         F.col("cooloff"),
-        era=F.col("set_id"),
+        holds_since=F.col("in_force_since"),
         last_fired=last_fired,
     )
 
@@ -194,7 +201,7 @@ def scope_coverage(features: DataFrame, rules: RuleBook) -> DataFrame:
         "rule_id",
         or_zero("markets").alias("markets"),
         or_zero("rows").alias("feature_rows"),
-        or_zero(_choose("metric", {name: F.col(name) for name in METRICS})).alias("testable_rows"),
+        or_zero(F.get(F.array(*METRICS), _place_among(METRICS, "metric"))).alias("testable_rows"),
     )
 
 
@@ -213,13 +220,14 @@ def _scope_key(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), name), F.lit(_ANY))
 
 
-def _named_metric(prefix: str) -> Column:
-    return _choose("metric", {name: F.col(prefix + name).cast("double") for name in METRICS})
+def _place_among(names: Iterable[str], column: str) -> Column:
+    """Where the column's text stands among ``names``, counted from 0; -1 if it is none of them."""
+    return (F.array_position(F.lit(list(names)), F.col(column)) - 1).cast("int")
 
 
-def _choose(selector: str, options: dict[str, Column]) -> Column:
-    (first_name, first_option), *others = options.items()
-    chosen = F.when(F.col(selector) == first_name, first_option)
-    for name, option in others:
-        chosen = chosen.when(F.col(selector) == name, option)
+def _pick(place: Column, options: list[Column]) -> Column:
+    """The option at ``place``. Only that one is evaluated."""
+    chosen = F.when(place == 0, options[0])
+    for number, option in enumerate(options[1:], start=1):
+        chosen = chosen.when(place == number, option)
     return chosen

@@ -13,9 +13,9 @@ from tickwarden.functions.time import MINUTE, bucket_start
 from tickwarden.operators.cooloff import count_firings
 from tickwarden.operators.lookup import lookup
 from tickwarden.operators.timeline import Timeline
-from tickwarden.plans.evaluation import replay_readings
+from tickwarden.plans.evaluation import completed_at, with_previous_row
 from tickwarden.plans.features import current_features
-from tickwarden.plans.rules import COOLOFF_KEY, breaches, fire
+from tickwarden.plans.rules import COOLOFF_KEY, breaches, fire, readings
 from tickwarden.sources.rules import DEFAULT_COOLOFF, RuleBook
 from tickwarden.sources.schemas import ALERT_KEY, MARKET, MARKET_TIME
 from tickwarden.sources.scratch import materialise, scratch_table
@@ -60,9 +60,11 @@ def threshold_backtest(
 
 def compare_rule_sets(features: DataFrame, old: RuleBook, new: RuleBook) -> DataFrame:
     """Replay history under two rule sets, and count the alerts kept, lost and gained."""
+    reach = max(old.longest_lookback, new.longest_lookback)
+    rows = materialise(with_previous_row(features, reach))
 
     def replay(rules: RuleBook, is_new: bool) -> DataFrame:
-        fired = fire(breaches(replay_readings(features, rules), rules))
+        fired = fire(breaches(readings(rows, completed_at(), rules), rules))
         return fired.select(*ALERT_KEY, F.lit(is_new).alias("is_new"))
 
     in_old, in_new = F.col("in_old"), F.col("in_new")

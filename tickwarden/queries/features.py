@@ -41,18 +41,18 @@ def feature_table_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after one refresh at the last arrival; ``rebuilt`` marks what it wrote."""
-    quotes, features = _quotes(spark, data_dir), _stored_features(spark, data_dir)
-    rebuilt = jobs.refresh_features(quotes, features, now=_last_arrival(quotes))
-    return _marked(features.read().drop("id"), rebuilt, "rebuilt")
+    quotes, target = _quotes(spark, data_dir), _with_stored_features(spark, data_dir)
+    rebuilt = jobs.refresh_features(quotes, target, now=_last_arrival(quotes))
+    return _marked(target.read(FEATURES).drop("id"), rebuilt, "rebuilt")
 
 
 def minute_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after every closed minute was rebuilt, with each row's ``outcome``."""
-    quotes, features = _quotes(spark, data_dir), _stored_features(spark, data_dir)
-    rebuilt = jobs.backfill_features(quotes, features, end=_last_arrival(quotes))
+    quotes, target = _quotes(spark, data_dir), _with_stored_features(spark, data_dir)
+    rebuilt = jobs.backfill_features(quotes, target, end=_last_arrival(quotes))
     stored = read_table(spark, data_dir, FEATURES)
     outcome = F.when(~F.col("rebuilt"), "kept").when(F.col("stored"), "replaced").otherwise("inserted")
-    merged = _marked(_marked(features.read(), rebuilt, "rebuilt"), stored, "stored")
+    merged = _marked(_marked(target.read(FEATURES), rebuilt, "rebuilt"), stored, "stored")
     return merged.select(*MARKET_TIME, *METRICS, outcome.alias("outcome"))
 
 
@@ -92,12 +92,11 @@ def _last_arrival(quotes: Table) -> int:
     return time_span(quotes.read(), "received_at").last
 
 
-def _stored_features(spark: SparkSession, data_dir: str) -> Table:
-    """A copy of the stored features that is ready for upserts."""
-    target = Warehouse.scratch(spark)
-    stored = plans.current_features(read_table(spark, data_dir, FEATURES))
-    load_history(target.create(FEATURES), stored)
-    return jobs.bootstrap_features(target)
+def _with_stored_features(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A fresh warehouse with a copy of the stored features, one row per key."""
+    target, stored = Warehouse.scratch(spark), read_table(spark, data_dir, FEATURES)
+    load_history(target.create(FEATURES), plans.current_features(stored))
+    return target
 
 
 def _marked(features: DataFrame, others: DataFrame, name: str) -> DataFrame:

@@ -19,7 +19,8 @@ class TableSpec:
     """A table's name, its columns with their SQL types, and how its rows are identified.
 
     ``key`` is what writers match on to stay idempotent; its columns may not be null. A table is
-    partitioned by the UTC day of ``time``, or into a few shards if it has no time.
+    partitioned by the UTC day of ``time``, or into a few shards if it has no time. One that is
+    upserted all the time is partitioned ``hourly``, so that an upsert rewrites little.
     ``arrives_in_order`` says that rows reach the writer roughly in time order already, so that
     writing them needs no shuffle.
     """
@@ -28,6 +29,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     time: str | None = "ts"
+    hourly: bool = False
     arrives_in_order: bool = False
 
     @property
@@ -107,7 +109,9 @@ SUBSCRIPTIONS = TableSpec(
 )
 
 # ``id`` is the insertion order of a loaded history. Rows that the builder upserts need none.
-FEATURES = TableSpec("features_1m", {"id": "BIGINT", **_MARKET_TIME, **_METRICS}, key=MARKET_TIME)
+FEATURES = TableSpec(
+    "features_1m", {"id": "BIGINT", **_MARKET_TIME, **_METRICS}, key=MARKET_TIME, hourly=True
+)
 SNAPSHOTS = TableSpec("feature_snapshots", {**_MARKET_TIME, **_METRICS}, key=MARKET_TIME)
 SNAPSHOT_PASSES = TableSpec(
     "snapshot_passes", {"ts": "TIMESTAMP", "rows_inserted": "BIGINT"}, key=("ts",)
@@ -165,6 +169,9 @@ SCORES = TableSpec(
     key=MARKET_TIME,
 )
 
+# The tables that the named queries read.
+INPUT_TABLES = (FRAMES, TRADES, QUOTES, SUBSCRIPTIONS, FEATURES, RULE_SETS, RULES, ALERTS)
+
 # How far each continuous stage has got. The next stage follows these as a stream.
 INGEST_PROGRESS = TableSpec("ingest_progress", {"ts": "TIMESTAMP"}, key=("ts",))
 FEATURE_PROGRESS = TableSpec("feature_progress", {"ts": "TIMESTAMP"}, key=("ts",))
@@ -212,6 +219,7 @@ TRADE_FLOW = TableSpec(
     },
     key=(*MARKET, "window_start"),
     time="window_start",
+    hourly=True,
 )
 OFF_MARKET_TRADES = TableSpec(
     "off_market_trades",

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from operator import ge, le
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.time import epoch_micros, instant, utc_date
+from tickwarden.functions.time import MINUTE, bucket_start, instant
 from tickwarden.session import temporary_settings
 from tickwarden.sources.folders import Folder, WorkFolder
+from tickwarden.sources.partitioning import partitioning
 from tickwarden.sources.schemas import TableSpec
 from tickwarden.sources.scratch import cached
 
-_SHARDS = 16
+# Writers are dealt stretches of time this long, so that each file covers little of the clock.
+_WRITE_STRETCH = 15 * MINUTE
+
 _STAGING, _READY, _PUBLISHED = "_staging", "_READY", "_PUBLISHED"
 
 # Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
@@ -28,36 +33,33 @@ class Table:
         self.spec = spec
         self.path = path
         self.catalog_name = catalog_name
-        self.partition, self.partition_type = ("day", "DATE") if spec.time else ("shard", "INT")
+        self.partition = partitioning(spec)
 
     @property
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
     def is_empty(self) -> bool:
-        return not self.folder.holds(f"{self.partition}=*")
+        return not self.folder.holds(f"{self.partition.name}=*")
 
     def read(self, start: int | None = None, end: int | None = None) -> DataFrame:
-        """Rows whose time lies in ``[start, end)``. Days outside the range are not opened."""
-        rows = self._scan()
-        by_day = self.partition in rows.columns
-        if start is not None:
-            rows = rows.where(F.col(self.spec.time) >= instant(start))
-            if by_day:
-                rows = rows.where(F.col(self.partition) >= utc_date(instant(start)))
-        if end is not None:
-            rows = rows.where(F.col(self.spec.time) < instant(end))
-            if by_day:
-                rows = rows.where(F.col(self.partition) <= utc_date(instant(end - 1)))
-        return rows.drop(self.partition) if by_day else rows
+        """Rows whose time lies in ``[start, end)``. Partitions outside it are not opened."""
+        rows, partition = self._scan(), self.partition
+        is_partitioned = partition.name in rows.columns
+        for moment, compare in ((start, ge), (None if end is None else end - 1, le)):
+            if moment is not None:
+                rows = rows.where(compare(F.col(self.spec.time), instant(moment)))
+                if is_partitioned:
+                    rows = rows.where(compare(F.col(partition.name), partition.of(instant(moment))))
+        return rows.drop(partition.name) if is_partitioned else rows
 
     def latest_time(self) -> int | None:
-        """The greatest time stored, read from the newest day alone; None for an empty table."""
-        days = self.folder.names(f"{self.partition}=*")
-        if not days:
+        """The greatest time stored, from the newest partition alone; None for an empty table."""
+        names = self.folder.names(f"{self.partition.name}=*")
+        if not names:
             return None
-        newest_day = self.read(start=epoch_micros(days[-1].partition("=")[2]))
-        return newest_day.agg(F.unix_micros(F.max(self.spec.time))).first()[0]
+        newest = self.spark.read.schema(self.spec.ddl).parquet(f"{self.path}/{names[-1]}")
+        return newest.agg(F.unix_micros(F.max(self.spec.time))).first()[0]
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
@@ -136,7 +138,7 @@ class Table:
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
     def _publish(self, staged: Folder) -> None:
-        schema = f"{self.spec.ddl}, {self.partition} {self.partition_type}"
+        schema = f"{self.spec.ddl}, {self.partition.ddl}"
         rows = self._sorted(self.spark.read.schema(schema).parquet(staged.path))
         with temporary_settings(self.spark, _WRITE_SETTINGS):
             writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -148,25 +150,19 @@ class Table:
         return self.spark.read.schema(self.spec.ddl).parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition)
-
-    def _partition_value(self) -> Column:
-        time = self.spec.time
-        if time is None:
-            return F.pmod(F.hash(self._typed(self.spec.key[0])), F.lit(_SHARDS))
-        return F.col(time) if self.spec.columns[time] == "DATE" else utc_date(time)
-
-    def _typed(self, name: str) -> Column:
-        return F.col(name).cast(self.spec.columns[name])
+        return rows.write.partitionBy(self.partition.name)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """The declared columns, checked, and arranged so that files are large and sorted."""
         given = set(rows.columns)
         rows = rows.selectExpr(*(self._stored_value(name, given) for name in self.spec.columns))
-        rows = rows.withColumn(self.partition, self._partition_value())
+        rows = rows.withColumn(self.partition.name, self.partition.value)
         if self.spec.arrives_in_order:
             return rows
-        return self._sorted(rows.hint("rebalance", self.partition))
+        dealt_by = self.partition.value
+        if self.spec.columns.get(self.spec.time) == "TIMESTAMP":
+            dealt_by = bucket_start(self.spec.time, _WRITE_STRETCH)
+        return self._sorted(rows.withColumn("_lot", dealt_by).hint("rebalance", "_lot").drop("_lot"))
 
     def _stored_value(self, name: str, given: set[str]) -> str:
         if name in self.spec.key:
@@ -176,13 +172,13 @@ class Table:
         return f"CAST({value} AS {self.spec.columns[name]}) AS `{name}`"
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.partition, self.spec.time or self.spec.key[0])
+        return rows.sortWithinPartitions(self.partition.name, self.partition.source)
 
     def _extent(self, rows: DataFrame) -> tuple[Column, Column] | None:
         """Filters for the partitions and the key times that ``rows`` touch; None for no rows."""
         times = [name for name in self.spec.key if self.spec.columns[name] == "TIMESTAMP"]
         partitions, *ranges = rows.agg(
-            F.collect_set(self._partition_value()),
+            F.collect_set(self.partition.value),
             *(F.array(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))) for name in times),
         ).first()
         if not partitions:
@@ -190,4 +186,4 @@ class Table:
         within = F.lit(True)
         for name, (first, last) in zip(times, ranges):
             within &= F.col(name).between(instant(first), instant(last))
-        return F.col(self.partition).isin(partitions), within
+        return F.col(self.partition.name).isin(partitions), within

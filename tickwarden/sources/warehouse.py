@@ -72,7 +72,7 @@ class Warehouse:
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({table.spec.ddl}) USING parquet"
-            f" PARTITIONED BY ({table.partition} {table.partition_type})"
+            f" PARTITIONED BY ({table.partition.ddl})"
             f" LOCATION {_literal(location)}"
         )
         if not table.is_empty():

@@ -20,7 +20,7 @@ from tickwarden.operators.lookup import lookup
 from tickwarden.operators.running import with_running_max
 from tickwarden.operators.timeline import Timeline
 from tickwarden.plans.evaluation import completed_at
-from tickwarden.plans.rules import last_firings, metrics_as_doubles, raise_alerts, readings
+from tickwarden.plans.rules import last_firings, raise_alerts, readings, with_values
 from tickwarden.plans.scores import SCORE_SPAN, rolling_scores, trouble_flags
 from tickwarden.sources.rules import RuleBook, RuleFile, RuleFileError, save_rule_set
 from tickwarden.sources.schemas import (
@@ -29,7 +29,6 @@ from tickwarden.sources.schemas import (
     LIVE_RULE_ALERTS,
     MARKET,
     MARKET_TIME,
-    METRICS,
     SCORES,
     TableSpec,
 )
@@ -109,7 +108,7 @@ def _start_alerting(
         log_alerts(alert_log, alerts)
         cooling.save(batch_id, last_firings(after(last_fired, alerts.select(*ALERT_KEY))))
 
-    return start(features, warehouse, spec.name, handle, every)
+    return start(with_values(features), warehouse, spec.name, handle, every)
 
 
 def _advancing(batch: DataFrame, batch_id: int, newest: Carry) -> DataFrame:
@@ -118,9 +117,9 @@ def _advancing(batch: DataFrame, batch_id: int, newest: Carry) -> DataFrame:
     The greatest row so far, by time and then by earliest insertion, is both the row that a new one
     must beat and its ``previous`` row if it does. Rows without an id count as inserted by time.
     """
-    inserted = F.coalesce("id", F.unix_micros("ts"))
-    rows = metrics_as_doubles(batch).withColumns(
-        {"id": inserted, "row": F.struct("ts", F.bitwise_not(inserted).alias("seniority"), *METRICS)}
+    content = batch.drop("id", *MARKET_TIME).columns
+    rows = batch.withColumn("id", F.coalesce("id", F.unix_micros("ts"))).withColumn(
+        "row", F.struct("ts", F.bitwise_not("id").alias("seniority"), *content)
     )
     timeline = Timeline.of_counter(rows, MARKET, "id")
     rows = with_running_max(rows, timeline, "previous", F.col("row"), include_own=False)
@@ -134,4 +133,4 @@ def _advancing(batch: DataFrame, batch_id: int, newest: Carry) -> DataFrame:
         rows.where("previous IS NULL OR ts > previous.ts").select(*MARKET, "row", "previous")
     )
     newest.save(batch_id, after(carried, advancing).groupBy(*MARKET).agg(F.max("row").alias("row")))
-    return advancing.select("*", "row.*").select(*MARKET_TIME, *METRICS, "previous")
+    return advancing.select("*", "row.*").select(*MARKET_TIME, *content, "previous")
