@@ -9,9 +9,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
+from tests.rows import write_table
 from tickwarden import session
+from tickwarden.sources.schemas import INPUT_TABLES
 from tickwarden.sources.warehouse import Warehouse
 
+# Makes small data take the paths of large data, in a session that is not set to UTC.
+CRAMPED = {
+    session.TICK_SLICE_SECONDS.name: "7",
+    session.SERIES_SLICE_SECONDS.name: "250",
+    session.BROADCAST_ROWS.name: "0",
+    session.SEGMENT_TASK_ROWS.name: "40",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -43,6 +54,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for spec in INPUT_TABLES:
+        write_table(folder, spec, [])
+    return str(folder)
+
+
 @pytest.fixture
 def source(spark: SparkSession, awkward_dir: str) -> Warehouse:
     return Warehouse(spark, awkward_dir)
@@ -60,13 +79,5 @@ def namespace() -> str:
 
 @pytest.fixture
 def cramped(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths of large data, in a session that is not set to UTC."""
-    settings = {
-        session.TICK_SLICE_SECONDS.name: "7",
-        session.SERIES_SLICE_SECONDS.name: "250",
-        session.BROADCAST_ROWS.name: "0",
-        session.SEGMENT_TASK_ROWS.name: "40",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with session.temporary_settings(spark, settings):
+    with session.temporary_settings(spark, CRAMPED):
         yield

@@ -79,6 +79,10 @@ def table(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFra
     return spark.createDataFrame(arrow_table(spec, rows))
 
 
+def from_records(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
 def write_table(folder: Path, spec: TableSpec, rows: Iterable[dict]) -> None:
     pq.write_table(arrow_table(spec, rows), folder / f"{spec.name}.parquet")
 

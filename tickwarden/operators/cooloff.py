@@ -44,10 +44,12 @@ def apply_cooloff(
     event = F.struct(timeline.position.alias("_at"), *ties, *others)
     # Not ``_events._at``: Catalyst takes that for cheap, and would redo it at every step of a search.
     times = F.transform("_events", lambda event: event["_at"])
+    # An earlier run may have fired inside a slice, at any time up to the slice's first event.
+    past_ends = F.col(SLICE) if last_fired is None else F.col("_times")[0]
     slices = materialise(
         _gathered(sliced, timeline, event, cooloff)
         .withColumn("_times", times)
-        .withColumn("_outcomes", _outcomes(timeline.width))
+        .withColumn("_outcomes", _outcomes(timeline.width, past_ends))
         .drop("_times")
     )
 
@@ -73,7 +75,7 @@ def count_firings(events: DataFrame, timeline: Timeline, cooloff: Column | int)
     return (
         _gathered(timeline.sliced(events), timeline, timeline.position, cooloff)
         .withColumnRenamed("_events", "_times")
-        .withColumn("_outcomes", _outcomes(timeline.width))
+        .withColumn("_outcomes", _outcomes(timeline.width, F.col(SLICE)))
         .groupBy(*timeline.keys)
         .agg(F.sum(F.size("_times")).alias("events"), total["firings"].alias("firings"))
     )
@@ -93,7 +95,7 @@ def _tally(last: Column, firings: Column | int) -> Column:
     return F.struct(last.alias("last"), F.lit(firings).cast("long").alias("firings"))
 
 
-def _outcomes(width: int) -> Column:
+def _outcomes(width: int, past_ends: Column) -> Column:
     """For each event that ``opens`` the slice's firings, the ``tally`` that the slice ends with."""
     times, cooloff = F.col("_times"), F.col("_cooloff")
 
@@ -107,7 +109,7 @@ def _outcomes(width: int) -> Column:
         tally = F.aggregate(F.array_repeat(F.lit(0), most_hops), _tally(opener, 1), hop)
         return F.struct(opener.alias("opens"), tally.alias("tally"))
 
-    within_reach_of_the_past = count_below(times, F.col(SLICE) + cooloff)
+    within_reach_of_the_past = count_below(times, past_ends + cooloff)
     return F.transform(F.slice(times, 1, within_reach_of_the_past + 1), outcome)
 
 

@@ -26,7 +26,7 @@ def with_nearby(
     ``behind`` before it to ``ahead`` after it. It may see further, which must not matter to the
     columns. Each of the ``steps`` may use the columns of those before it.
     """
-    width = max(timeline.width, behind + ahead)
+    width = max(timeline.width, 2 * (behind + ahead))
     position = timeline.position
     needed_by = F.sequence(
         floor_to(position - ahead, width), floor_to(position + behind, width), F.lit(width)
@@ -62,7 +62,7 @@ def trailing_sum(timeline: Timeline, value: Column, span: int) -> Column:
     def total(up_to: int) -> Column:
         return F.sum(value).over(by_position.rangeBetween(Window.unboundedPreceding, up_to))
 
-    return total(0) - or_zero(total(-span))
+    return or_zero(total(0)) - or_zero(total(-span))
 
 
 def with_trailing_halves(
@@ -82,7 +82,9 @@ def with_trailing_halves(
     """
     position = F.unix_micros(time)
     own = F.col("_own")
-    placed = rows.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumns(
+    contributes = F.expr(" OR ".join(f"{column} IS NOT NULL" for _, column in aggregates.values()))
+    cells = F.when(contributes, F.lit([True, False])).otherwise(F.lit([True]))
+    placed = rows.withColumn("_own", F.explode(cells)).withColumns(
         {
             "_cell": floor_to(position, span) + F.when(own, 0).otherwise(span),
             "_offset": F.pmod(position, F.lit(span)),

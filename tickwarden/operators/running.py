@@ -26,7 +26,7 @@ def with_running_total(rows: DataFrame, timeline: Timeline, name: str, value: Co
         name,
         summary=F.sum(name),
         fold=F.sum,
-        merge=lambda local, earlier: local + or_zero(earlier),
+        merge=lambda local, earlier: or_zero(local) + or_zero(earlier),
         include_own=True,
     )
 

@@ -5,7 +5,7 @@ A minute's row is complete, and so can be tested, one minute after its ``ts``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import or_zero
@@ -46,15 +46,22 @@ def replay_readings(features: DataFrame, rules: RuleBook) -> DataFrame:
     return readings(with_previous_row(features, rules.longest_lookback), completed_at(), rules)
 
 
+def recent_features(features: DataFrame, now: int, lookback: int, count: int) -> DataFrame:
+    """Each market's ``count`` newest complete rows within ``lookback``; ``place`` 1 is the newest."""
+    visible = F.col("ts").between(instant(now - lookback), instant(now - MINUTE))
+    return (
+        current_features(features.where(visible))
+        .withColumn("place", F.row_number().over(_newest_first()))
+        .where(F.col("place") <= count)
+        .drop("id")
+    )
+
+
 def pass_readings(features: DataFrame, rules: RuleBook, now: int) -> DataFrame:
     """What one pass at ``now`` tests: each market's newest complete row within the lookback."""
-    visible = F.col("ts").between(instant(now - rules.longest_lookback), instant(now - MINUTE))
-    newest_first = Window.partitionBy(*MARKET).orderBy(F.desc("ts"))
     newest = (
-        with_values(current_features(features.where(visible)))
-        .withColumn("place", F.row_number().over(newest_first))
-        .where(F.col("place") <= 2)
-        .withColumn("previous", F.lead(as_previous()).over(newest_first))
+        with_values(recent_features(features, now, rules.longest_lookback, count=2))
+        .withColumn("previous", F.lead(as_previous()).over(_newest_first()))
         .where(F.col("place") == 1)
     )
     return readings(newest, instant(now), rules).where(_in_view())
@@ -129,5 +136,9 @@ def pass_counts(
     )
 
 
+def _newest_first() -> WindowSpec:
+    return Window.partitionBy(*MARKET).orderBy(F.desc("ts"))
+
+
 def _in_view() -> Column:
     return (F.col("min_rows") >= 1) & (elapsed("feature_ts", "ts") <= F.col("lookback"))

@@ -6,7 +6,7 @@ best bid and ask, which stand in for the depth within ten basis points that thei
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.market import has_valid_prices, imbalance, mid_price, spread_bps
@@ -25,6 +25,7 @@ from tickwarden.operators.latest import latest_rows
 from tickwarden.operators.running import with_running_max
 from tickwarden.operators.timeline import Timeline
 from tickwarden.sources.schemas import MARKET, MARKET_TIME, METRICS, QUOTE_VALUES
+from tickwarden.sources.scratch import materialise
 
 # The later of two quotes is the one with the later venue time, then the one that arrived later.
 QUOTE_ORDER = ("ts", "seq")
@@ -43,19 +44,18 @@ def current_features(features: DataFrame) -> DataFrame:
     )
 
 
-def distinct_quotes(quotes: DataFrame, *columns: str) -> DataFrame:
-    """Each quote once, without the copies that retried writes leave, with the given columns."""
-    return quotes.select("seq", *MARKET_TIME, *columns).distinct()
+def without_copies(quotes: DataFrame) -> DataFrame:
+    """Each quote once. Retried writes repeat whole rows, and most go before the shuffle."""
+    copy_no = F.row_number().over(Window.partitionBy("seq").orderBy("seq"))
+    return quotes.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 
 def quote_features(quotes: DataFrame) -> DataFrame:
     """Features of every valid quote; freshness is its age when it arrived."""
-    valid = distinct_quotes(quotes.where(has_valid_prices()), *QUOTE_VALUES, "received_at")
-    return valid.select(
-        "seq",
-        *MARKET_TIME,
-        mid_price().alias("mid_price"),
-        *_metrics(truncated_millis(elapsed("ts", "received_at"))),
+    age = truncated_millis(elapsed("ts", "received_at"))
+    valid = quotes.where(has_valid_prices())
+    return without_copies(
+        valid.select("seq", *MARKET_TIME, mid_price().alias("mid_price"), *_metrics(age))
     )
 
 
@@ -118,12 +118,12 @@ def snapshot_history(quotes: DataFrame, first_pass: int, last_pass: int) -> Data
     carries it on until a newer one arrives.
     """
     first_seen = F.greatest(next_boundary("received_at", MINUTE), instant(first_pass))
-    arrivals = (
+    news = materialise(
         quotes.where(F.col("received_at") <= instant(last_pass))
-        .withColumns({"pass_ts": first_seen, "quote": F.struct(*QUOTE_ORDER, *QUOTE_VALUES)})
+        .groupBy(first_seen.alias("pass_ts"), *MARKET)
+        .agg(F.max(F.struct(*QUOTE_ORDER, *QUOTE_VALUES)).alias("quote"))
     )
-    news = arrivals.groupBy("pass_ts", *MARKET).agg(F.max("quote").alias("quote"))
-    markets = arrivals.groupBy(*MARKET).agg(F.min("pass_ts").alias("since"))
+    markets = news.groupBy(*MARKET).agg(F.min("pass_ts").alias("since"))
     passes = expand_spans(markets, MARKET, "since", instant(last_pass), MINUTE, "pass_ts")
     standing = with_running_max(
         news.withColumn("is_pass", F.lit(False)).unionByName(
@@ -133,7 +133,8 @@ def snapshot_history(quotes: DataFrame, first_pass: int, last_pass: int) -> Data
         "quote",
         F.col("quote"),
     )
-    return _snapshot(standing.where("is_pass").select("pass_ts", *MARKET, "quote.*"), F.col("pass_ts"))
+    newest = standing.where("is_pass").select("pass_ts", *MARKET, "quote.*")
+    return _snapshot(newest, F.col("pass_ts"))
 
 
 def _snapshot(newest_quotes: DataFrame, taken_at: Column) -> DataFrame:

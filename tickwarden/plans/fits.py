@@ -25,9 +25,8 @@ ANOMALY_SCORE = 16.27
 
 _NEGLIGIBLE = 1e-12
 
-# The forecast blends averages that forget at these rates per minute, over this many minutes.
-_FORGETTING_RATES = (0.5, 0.25, 0.1)
-_FORECAST_MEMORY = 30
+# The forecast blends averages over these spans, by their errors over the longest of them.
+_FORECAST_SPANS = (2 * MINUTE, 6 * MINUTE, 20 * MINUTE)
 
 
 def anomaly_scores(features: DataFrame, min_points: int = 30) -> DataFrame:
@@ -148,28 +147,22 @@ def trade_rate_forecast(trades: DataFrame, warm_up: int = 10 * MINUTE) -> DataFr
         .fillna(0, ["trades"])
     )
     timeline = Timeline.of_series(series, MARKET, "minute_start")
-    recent = timeline.within_slice.rowsBetween(-_FORECAST_MEMORY, -1)
-    experts = range(len(_FORGETTING_RATES))
-    forecasts = with_nearby(
-        series,
-        timeline,
-        {"history": F.collect_list("trades").over(recent)},
-        {f"guess{i}": _moving_average("history", _FORGETTING_RATES[i]) for i in experts},
-        {
-            f"trust{i}": F.pow(1 + or_zero(F.avg(F.expr(f"pow(trades - guess{i}, 2)")).over(recent)), -2)
-            for i in experts
-        },
-        behind=2 * _FORECAST_MEMORY * MINUTE,
-    )
-    blend = sum(F.expr(f"trust{i} * guess{i}") for i in experts) / sum(F.col(f"trust{i}") for i in experts)
-    return forecasts.where(elapsed("since", "minute_start") >= warm_up).select(
-        *MARKET, "minute_start", "trades", blend.alias("forecast")
-    )
+    memory, experts = max(_FORECAST_SPANS), range(len(_FORECAST_SPANS))
+
+    def mean_before(value: Column, span: int) -> Column:
+        return F.avg(value).over(timeline.within_slice.rowsBetween(-span // MINUTE, -1))
 
+    def trust(guess: str) -> Column:
+        return F.pow(1 + or_zero(mean_before(F.expr(f"pow(trades - {guess}, 2)"), memory)), -2)
 
-def _moving_average(history: str, rate: float) -> Column:
-    oldest = F.get(history, 0).cast("double")
-    return F.aggregate(history, oldest, lambda level, count: level + (count - level) * rate)
+    guesses = {f"guess{i}": mean_before(F.col("trades"), _FORECAST_SPANS[i]) for i in experts}
+    trusts = {f"trust{i}": trust(f"guess{i}") for i in experts}
+    blend = sum(F.expr(f"trust{i} * guess{i}") for i in experts) / sum(map(F.col, trusts))
+    return (
+        with_nearby(series, timeline, guesses, trusts, behind=2 * memory)
+        .where(elapsed("since", "minute_start") >= warm_up)
+        .select(*MARKET, "minute_start", "trades", blend.alias("forecast"))
+    )
 
 
 def _slope() -> Column:

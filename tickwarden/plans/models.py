@@ -90,7 +90,7 @@ def liquidity_regimes(features: DataFrame, regimes: int = 4) -> DataFrame:
     )
     if points.isEmpty():
         return points.select(*MARKET_TIME, *_REGIME_AXES, F.lit(0).alias("regime"))
-    clustered = KMeans(k=regimes, seed=_REGIME_SEED, maxIter=50, tol=5e-3).fit(points).transform(points)
+    clustered = KMeans(k=regimes, seed=_REGIME_SEED, maxIter=50, tol=5e-3, solver="row").fit(points).transform(points)
     calmest_first = (
         clustered.groupBy("prediction").agg(F.avg("spread_z").alias("mean")).orderBy("mean", "prediction")
     ).take(regimes)

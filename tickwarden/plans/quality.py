@@ -28,12 +28,7 @@ from tickwarden.operators.running import with_running_max
 from tickwarden.operators.runs import collapse_runs, gap_at_most
 from tickwarden.operators.timeline import Timeline
 from tickwarden.plans.dashboards import raw_rows
-from tickwarden.plans.features import (
-    QUOTE_ORDER,
-    REFRESH_LOOKBACK,
-    arrived_in_time,
-    distinct_quotes,
-)
+from tickwarden.plans.features import QUOTE_ORDER, REFRESH_LOOKBACK, arrived_in_time, without_copies
 from tickwarden.sources.schemas import MARKET, MARKET_TIME, QUOTE_VALUES
 from tickwarden.sources.scratch import materialise
 
@@ -68,9 +63,10 @@ def quote_quality(quotes: DataFrame) -> DataFrame:
 def quote_disorder(quotes: DataFrame) -> DataFrame:
     """How far each market's quotes lag behind the newest that arrived before them."""
     timeline = Timeline.of_counter(quotes, MARKET, "seq")
+    arrivals = without_copies(quotes.select("seq", *MARKET_TIME))
     lag = elapsed("ts", "newest_ts")
     return (
-        with_running_max(distinct_quotes(quotes), timeline, "newest_ts", F.col("ts"))
+        with_running_max(arrivals, timeline, "newest_ts", F.col("ts"))
         .groupBy(*MARKET)
         .agg(
             F.count("*").alias("quotes"),
@@ -83,7 +79,7 @@ def quote_disorder(quotes: DataFrame) -> DataFrame:
 
 def late_quote_impact(quotes: DataFrame, lookback: int = REFRESH_LOOKBACK) -> DataFrame:
     """The minutes that had quotes too late for the refresh, and what that did to their row."""
-    flagged = distinct_quotes(quotes.withColumn("late", ~arrived_in_time(lookback)), "late")
+    flagged = without_copies(quotes.withColumn("late", ~arrived_in_time(lookback)))
     effect = (
         F.when(F.bool_and("late"), "missing")
         .when(F.max(F.struct(*QUOTE_ORDER, "late"))["late"], "outdated")

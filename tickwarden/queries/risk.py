@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tickwarden.functions.time import MINUTE
 from tickwarden.jobs import alerts as jobs
 from tickwarden.jobs.catalog import load_history
+from tickwarden.jobs.features import backfill_features
 from tickwarden.jobs.reports import write_risk_scores
 from tickwarden.jobs.system import run_all
 from tickwarden.operators.latest import time_span
 from tickwarden.plans import evaluation, rules
-from tickwarden.sources.rules import RuleBook
+from tickwarden.sources.rules import RuleBook, RuleFile
 from tickwarden.sources.schemas import (
     ALERTS,
     ENGINE_ALERTS,
@@ -20,6 +21,7 @@ from tickwarden.sources.schemas import (
     FRAMES,
     LIVE_RULE_ALERTS,
     MARKET,
+    QUOTES,
     RULE_SETS,
     RULES,
     SCORES,
@@ -51,12 +53,20 @@ def rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recent_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the engine's next pass will read: each market's newest rows within the lookback."""
+    source = Warehouse(spark, data_dir)
+    features, current = source.read(FEATURES), RuleBook.load(source).pin()
+    rows_read = max((version.min_rows for version in current.versions), default=0)
+    return evaluation.recent_features(features, _next_pass(source), current.longest_lookback, rows_read)
+
+
 def risk_evaluation_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that one pass adds to the stored log, once the newest feature row is complete."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, registered=True)
     load_history(target.create(ALERTS), source.read(ALERTS))
-    now = time_span(source.read(FEATURES), "ts").last + MINUTE
-    return jobs.run_pass(source.table(FEATURES), RuleBook.load(source), target, now).alerts
+    report = jobs.run_pass(source.table(FEATURES), RuleBook.load(source), target, _next_pass(source))
+    return report.alerts
 
 
 def risk_engine_loop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +92,14 @@ def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_log.read().drop("id")
 
 
+def standard_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the standard rule file raises on features built from the stored quotes."""
+    target, standard = Warehouse.scratch(spark), RuleBook.from_file(spark, RuleFile.standard())
+    backfill_features(Warehouse(spark, data_dir).table(QUOTES), target)
+    jobs.replay(target.table(FEATURES), standard, target.create(ALERTS))
+    return target.read(ALERTS).drop("id")
+
+
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log after the features have streamed past the current rules."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
@@ -120,3 +138,8 @@ def risk_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
     streams.start_risk_scores(source.stream(FEATURES), target).awaitTermination()
     return target.read(SCORES)
+
+
+def _next_pass(source: Warehouse) -> int:
+    """The moment at which the newest stored feature row is complete."""
+    return time_span(source.read(FEATURES), "ts").last + MINUTE

@@ -42,7 +42,7 @@ class Setting:
 # How much of one market's history a task sorts at a time: for quotes, trades and frames, and
 # for series with about one row a minute.
 TICK_SLICE_SECONDS = Setting("spark.tickwarden.tickSliceSeconds", 300)
-SERIES_SLICE_SECONDS = Setting("spark.tickwarden.seriesSliceSeconds", 4 * 3600)
+SERIES_SLICE_SECONDS = Setting("spark.tickwarden.seriesSliceSeconds", 2 * 3600)
 
 # A lookup table with more rows than this is joined through a salted shuffle, not broadcast.
 BROADCAST_ROWS = Setting("spark.tickwarden.broadcastRows", 200_000)

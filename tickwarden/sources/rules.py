@@ -77,16 +77,18 @@ class RuleBook:
     @classmethod
     def from_tables(cls, rule_sets: DataFrame, entries: DataFrame) -> RuleBook:
         sizes = entries.groupBy("set_id").agg(F.count("*").alias("entry_count"))
-        versions = (
-            rule_sets.fillna(DEFAULT_SETTINGS)
-            .join(sizes, "set_id", "left")
-            .withColumns({"saved_at": F.unix_micros("saved_at"), "entry_count": or_zero("entry_count")})
+        sets = (
+            rule_sets.withColumn("saved_at", F.unix_micros("saved_at"))
+            .join(sizes, "set_id", "full")
+            .fillna({**DEFAULT_SETTINGS, "entry_count": 0})
             .orderBy("set_id")
             .take(MAX_VERSIONS + 1)
         )
-        if len(versions) > MAX_VERSIONS:
+        if len(sets) > MAX_VERSIONS:
             raise ValueError(f"More than {MAX_VERSIONS} rule sets are saved; archive the oldest")
-        return cls(tuple(RuleSet(**row.asDict()) for row in versions), entries)
+        never_saved = [row.set_id for row in sets if row.saved_at is None]
+        versions = tuple(RuleSet(**row.asDict()) for row in sets if row.saved_at is not None)
+        return cls(versions, entries.where(~F.col("set_id").isin(never_saved)))
 
     @classmethod
     def from_file(cls, spark: SparkSession, rule_file: RuleFile) -> RuleBook:

@@ -18,7 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _local_stand_in(spark))
+        folder = configured or _local_stand_in(spark)
+        context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwarden.sources.folders import Folder
 from tickwarden.sources.schemas import TableSpec
 from tickwarden.sources.scratch import scratch_folder
 from tickwarden.sources.tables import Table
@@ -66,14 +69,19 @@ class Warehouse:
 
     def _register(self, table: Table) -> None:
         location = table.folder.uri
+        if self.spark.catalog.tableExists(table.catalog_name):
+            described = self.spark.sql(f"DESCRIBE EXTENDED {table.catalog_name} AS JSON").first()[0]
+            registered_at = unquote(json.loads(described)["location"])
+            if Folder(self.spark, registered_at).uri != location:
+                raise ValueError(f"{table.catalog_name} is registered at {registered_at}")
+            return
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)}"
-            f" LOCATION {_literal(location.rpartition('/')[0] + '/catalog')}"
+            f" LOCATION {_literal(Folder(self.spark, self.root).child('catalog').uri)}"
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({table.spec.ddl}) USING parquet"
-            f" PARTITIONED BY ({table.partition.ddl})"
-            f" LOCATION {_literal(location)}"
+            f" PARTITIONED BY ({table.partition.ddl}) LOCATION {_literal(location)}"
         )
         if not table.is_empty():
             table.refresh_catalog()
