@@ -24,6 +24,9 @@ _MARKETS = [("alder", "abcusd")] * 3 + [
 ]
 _TICK = 1e-6
 _DELAYS = [0] * 8 + [-0.5, 0.0005, 0.0015, 5, 180, 180 + _TICK, 235, 900]
+_ODD_PRICES = [102, "102.01", "99.8001", "100.2001", "100.3", 97, 0, None]
+_ODD_SPREADS = [10.0, 25.0, 25.5, 60.0, 400.0, 0.0, -5.0, None]
+_ACTIONS = [None, [], ["watch"], ["watch", "watch", None], ['{"a": 1}', "halt"]]
 _RAW_SECONDS = [s for s in range(2700, 4200, 5) if not 3300 < s < 3320]
 
 
@@ -52,7 +55,8 @@ def _arrivals(random: Random, count: int) -> list[tuple[float, float, dict]]:
     """``(arrival, venue time, market)`` in arrival order; one venue is down for three minutes."""
     drawn = []
     for _ in range(count):
-        arrival, market = random.choice(_RAW_SECONDS) + random.choice([0, 0, 0, _TICK]), _market(random)
+        arrival = random.choice(_RAW_SECONDS) + random.choice([0, 0, 0, _TICK])
+        market = _market(random)
         if market["venue"] != "birch" or not 3500 < arrival < 3690:
             drawn.append((arrival, arrival - random.choice(_DELAYS), market))
     return sorted(drawn, key=lambda item: item[0])
@@ -79,7 +83,7 @@ def _trades(random: Random) -> list[dict]:
         trade(
             seq // 2,
             time,
-            random.choice([100] * 12 + [102, "102.01", "99.8001", "100.2001", "100.3", 97, 0, None]),
+            random.choice([100] * 12 + _ODD_PRICES),
             random.choice([1, 2, "0.0000000003", 40, 0, -1, None]),
             random.choice(["buy", "sell", "b", "a", "BUY", "unknown", None]),
             received_at=at(arrival),
@@ -94,13 +98,14 @@ def _trades(random: Random) -> list[dict]:
 def _features(random: Random) -> list[dict]:
     rows = []
     for place in range(1100):
-        minute = place // 14 - random.choice([0] * 12 + [1, 4]) + random.choice([0] * 9 + [0.5, 0.01])
+        minute = place // 14 - random.choice([0] * 12 + [1, 4])
+        minute += random.choice([0] * 9 + [0.5, 0.01])
         if not 40 <= minute < 47:
             rows.append(
                 feature(
                     7 * place - 100,
                     minute,
-                    random.choice([2.0, 3.0, 2.5, 4.0] * 6 + [10.0, 25.0, 25.5, 60.0, 400.0, 0.0, -5.0, None]),
+                    random.choice([2.0, 3.0, 2.5, 4.0] * 6 + _ODD_SPREADS),
                     depth_10bps_bid=random.choice([50, 20, 5, "4.9999999999", 0, None]),
                     depth_10bps_ask=random.choice([50, 60, 70, 5, 1, -1, None]),
                     imbalance=random.choice([0.0, 0.1, 0.7, -0.7, -0.71, 3.0, None]),
@@ -122,7 +127,7 @@ def _alerts(random: Random) -> list[dict]:
             severity=random.choice(["warn", "WARN", "info", "Info", "Critical", "page"]),
             value=random.choice([1.5, None]),
             message=random.choice(["made up", None]),
-            actions=random.choice([None, [], ["watch"], ["watch", "watch", None], ['{"a": 1}', "halt"]]),
+            actions=random.choice(_ACTIONS),
             **(_market(random) if row_id % 20 else {"symbol": f"rare{row_id % 60}"}),
         )
         for row_id in range(260)
@@ -131,7 +136,11 @@ def _alerts(random: Random) -> list[dict]:
 
 def _frames(random: Random) -> list[dict]:
     def amount() -> object:
-        return random.choice(["99.9", "100", "100.1", 100.125, "1.7e1", 3] * 6 + ["0", "NaN", "", None])
+        numbers = ["99.9", "100", "100.1", 100.125, "1.7e1", 3]
+        return random.choice(numbers * 6 + ["0", "NaN", "", None])
+
+    def amounts(keys: str) -> dict:
+        return {key: amount() for key in keys}
 
     def damaged(record: dict) -> dict:
         if random.random() < 0.15:
@@ -147,12 +156,13 @@ def _frames(random: Random) -> list[dict]:
     rows = []
     for seq, (arrival, time, market) in enumerate(_arrivals(random, 500)):
         name, millis = market["symbol"].upper(), round(at(time).timestamp() * 1000)
-        ticker = {"s": name, "E": millis, "T": millis - 1, "m": random.choice([True, False, 1, "0"])}
+        is_sale = random.choice([True, False, 1, "0"])
+        ticker = {"s": name, "E": millis, "T": millis - 1, "m": is_sale}
         listed = {"coin": name, "time": millis, "side": "B", "px": amount(), "sz": amount()}
         choices = {
             "alder": [
-                {"stream": "x@trade", "data": damaged(ticker | {"p": amount(), "q": amount()})},
-                *[{"stream": "x@bookTicker", "data": damaged(ticker | {k: amount() for k in "bBaA"})}] * 2,
+                {"stream": "x@trade", "data": damaged(ticker | amounts("pq"))},
+                *[{"stream": "x@bookTicker", "data": damaged(ticker | amounts("bBaA"))}] * 2,
             ],
             "birch": [
                 {"channel": "trades", "data": [damaged(dict(listed)), "gap", listed]},
@@ -161,15 +171,17 @@ def _frames(random: Random) -> list[dict]:
         }
         text = json.dumps(random.choice(choices.get(market["venue"], choices["alder"])))
         noise = [None, text[:-9], text + "]", "[]", '{"channel": "ping"}', '{"channel": "ping"}']
-        rows.append(frame(10_000 + seq, market["venue"], random.choice([text] * 30 + noise), arrival))
+        payload = random.choice([text] * 30 + noise)
+        rows.append(frame(10_000 + seq, market["venue"], payload, arrival))
     return rows
 
 
 def _subscriptions() -> list[dict]:
     lists = [("alder", " AbcUsd,\tØREUSD\n,, abcusd"), ("alder", "abcusd,ghost"), ("birch", None)]
+    lists += [("Birch", "abc"), ("all", "abc"), ("all", "")]
     return [
         {"subscription_id": number, "venue": venue, "symbol_list": text}
-        for number, (venue, text) in enumerate([*lists, ("Birch", "abc"), ("all", "abc"), ("all", "")])
+        for number, (venue, text) in enumerate(lists)
     ]
 
 
@@ -184,7 +196,8 @@ def _rule_sets() -> list[dict]:
         (8, 3900, 3, 2, 7),
         (9, 3310, None, 2, None),
     ]
-    return [dict(zip(schemas.RULE_SETS.columns, (n, at(time), *rest))) for n, time, *rest in versions]
+    names = schemas.RULE_SETS.columns
+    return [dict(zip(names, (set_id, at(time), *rest))) for set_id, time, *rest in versions]
 
 
 def _rules(random: Random) -> list[dict]:

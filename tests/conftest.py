@@ -27,7 +27,6 @@ CRAMPED = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        **session.LOCAL_MODE_SETTINGS,
         # The tests run thousands of tiny jobs, on which the JVM's optimising compiler is a loss.
         "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",

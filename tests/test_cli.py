@@ -47,7 +47,8 @@ def test_scheduled_passes_with_the_standard_rules(source, warehouse, run):
 
 def test_monitors_run_together(source, warehouse, run):
     run("stream-monitors", "--source", source.root)
-    for spec, name in ((schemas.TRADE_FLOW, "trade_flow_stream"), (schemas.SCORES, "risk_score_stream")):
+    checked = {"trade_flow_stream": schemas.TRADE_FLOW, "risk_score_stream": schemas.SCORES}
+    for name, spec in checked.items():
         assert_same_table(warehouse.read(spec), run_sql(plain_sql(name), source.root))
 
 

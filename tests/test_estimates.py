@@ -33,7 +33,8 @@ def frame_of(name: str, data_dir: str) -> pd.DataFrame:
 
 
 def current(data_dir: str) -> pd.DataFrame:
-    return frame_of("current_features", data_dir).astype(dict.fromkeys(MEASURES, float)).sort_values("ts")
+    features = frame_of("current_features", data_dir)
+    return features.astype(dict.fromkeys(MEASURES, float)).sort_values("ts")
 
 
 def rank_bounds(values: pd.Series, share: float, slack: float) -> tuple[float, float]:
@@ -56,11 +57,12 @@ def test_spread_percentiles(spark, data_dir):
 
 def test_latency_percentiles(spark, data_dir):
     rows = frame_of("raw_rows", data_dir)
-    latency = (rows["received_at"] - rows["ts"]) / pd.Timedelta(milliseconds=1)
+    venues, arrival = rows["venue"], rows["received_at"]
+    latency = (arrival - rows["ts"]) / pd.Timedelta(milliseconds=1)
     periods = {
         (venue, grain, start): values
         for grain, unit in (("hour", "h"), ("day", "D"))
-        for (venue, start), values in latency.groupby([rows["venue"], rows["received_at"].dt.floor(unit)])
+        for (venue, start), values in latency.groupby([venues, arrival.dt.floor(unit)])
     }
     estimates = records(dashboards.approx_latency_rollup(spark, data_dir))
     assert len(estimates) == len(periods)
@@ -73,9 +75,10 @@ def test_latency_percentiles(spark, data_dir):
 
 
 def test_coverage_counts(spark, data_dir):
-    quotes = run_sql("SELECT venue, symbol, date_trunc('second', ts) AS ts FROM raw_book_l1", data_dir).to_pandas()
-    day = quotes["ts"].dt.floor("D")
-    starts = {"hour": quotes["ts"].dt.floor("h"), "day": day, "all": day.groupby(quotes["venue"]).transform("min")}
+    sql = "SELECT venue, symbol, date_trunc('second', ts) AS ts FROM raw_book_l1"
+    quotes = run_sql(sql, data_dir).to_pandas()
+    hour, day = quotes["ts"].dt.floor("h"), quotes["ts"].dt.floor("D")
+    starts = {"hour": hour, "day": day, "all": day.groupby(quotes["venue"]).transform("min")}
     periods = {
         (venue, grain, start): rows
         for grain in starts
@@ -93,7 +96,8 @@ def test_coverage_counts(spark, data_dir):
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     scores = tuning.feature_anomaly_scores(spark, data_dir).toArrow().to_pandas().sort_values("ts")
     rows = current(data_dir)
-    markets = rows[(rows[MEASURES] > 0).all(axis=1)].groupby(list(MARKET)).filter(lambda m: len(m) >= 30)
+    positive = rows[(rows[MEASURES] > 0).all(axis=1)]
+    markets = positive.groupby(list(MARKET)).filter(lambda market: len(market) >= 30)
     assert len(scores) == len(markets) > 0
     for market, own in markets.groupby(list(MARKET)):
         points = np.log(own[MEASURES].to_numpy())
@@ -105,7 +109,7 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
 
 
 def test_market_whose_depths_move_as_one_gets_no_anomaly_scores(spark):
-    rows = [feature(n, n, 1.0 + n % 7, depth_10bps_bid=1 + n, depth_10bps_ask=1 + n) for n in range(40)]
+    rows = [feature(n, n, 1.0 + n % 7, depth_10bps_bid=n, depth_10bps_ask=n) for n in range(1, 41)]
     assert fits.anomaly_scores(table(spark, FEATURES, rows)).isEmpty()
 
 
@@ -115,7 +119,8 @@ def test_change_points_tile_each_history_and_leave_no_cut(spark, data_dir):
     assert sum(segment["feature_rows"] for segment in found) == len(spreads)
     for segment in found:
         own = spreads.groupby(list(MARKET)).get_group((segment["venue"], segment["symbol"]))
-        x = np.log(own[own["ts"].between(segment["first_ts"], segment["last_ts"])]["spread_bps"].to_numpy())
+        inside = own[own["ts"].between(segment["first_ts"], segment["last_ts"])]
+        x = np.log(inside["spread_bps"].to_numpy())
         assert len(x) == segment["feature_rows"]
         assert segment["typical_spread_bps"] == pytest.approx(np.exp(x.mean()))
         for cut in range(15, len(x) - 14):
@@ -133,12 +138,13 @@ def test_regimes_are_tight_clusters_in_order_of_spread(spark, data_dir):
     distances = ((points[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     assert list(means.index) == [0, 1, 2, 3] and means["spread_z"].is_monotonic_increasing
     assert (distances.argmin(axis=1) == rows["regime"]).mean() >= 0.98
-    assert distances[rows.index, rows["regime"]].sum() <= 0.55 * points.var(axis=0).sum() * len(rows)
+    assert distances[rows.index, rows["regime"]].mean() <= 0.55 * points.var(axis=0).sum()
 
 
 @pytest.mark.parametrize("count", [0, 1, 5])
 def test_regimes_of_too_few_different_rows(spark, count):
-    regimes = models.liquidity_regimes(table(spark, FEATURES, [feature(n, n) for n in range(count)]))
+    features = table(spark, FEATURES, [feature(n, n) for n in range(count)])
+    regimes = models.liquidity_regimes(features)
     assert [(row["spread_z"], row["regime"]) for row in records(regimes)] == [(0.0, 0)] * count
 
 
@@ -150,16 +156,19 @@ def sticky_breaches() -> list[dict]:
         for minute in range(300):
             wide ^= random.random() < 0.08
             spread = random.choice([40.0 if wide else 4.0] * 20 + [None, -1.0, 1e300])
-            rows.append(feature(len(rows), minute + random.choice([0] * 30 + [0.5, 1]), spread, symbol=symbol))
+            shift = random.choice([0] * 30 + [0.5, 1])
+            rows.append(feature(len(rows), minute + shift, spread, symbol=symbol))
     return rows
 
 
 @pytest.mark.parametrize("tables", ["realistic", "made up"])
 def test_breach_warning_beats_the_base_rate_on_later_rows(spark, sample_dir, tmp_path, tables):
     write_table(tmp_path, FEATURES, sticky_breaches())
-    held_out = tuning.breach_prediction(spark, sample_dir if tables == "realistic" else str(tmp_path)).toPandas()
-    assert held_out["probability"].between(0, 1).all()
-    assert ((held_out["probability"] - held_out["label"]) ** 2).mean() <= 0.8 * held_out["label"].var(ddof=0)
+    data_dir = sample_dir if tables == "realistic" else str(tmp_path)
+    held_out = tuning.breach_prediction(spark, data_dir).toPandas()
+    probability, label = held_out["probability"], held_out["label"]
+    assert probability.between(0, 1).all()
+    assert ((probability - label) ** 2).mean() <= 0.8 * label.var(ddof=0)
 
 
 def test_saved_warning_model_scores_without_seeing_later_rows(spark, warehouse):
@@ -168,7 +177,7 @@ def test_saved_warning_model_scores_without_seeing_later_rows(spark, warehouse):
     with pytest.raises(FileNotFoundError):
         early_warning.score(features, warehouse)
     early_warning.train(models.breach_examples(features.read()), warehouse)
-    known_then = early_warning.score(features, warehouse, start=micros_at(8000)).drop("label").toArrow()
+    known_then = early_warning.score(features, warehouse, micros_at(8000)).drop("label").toArrow()
 
     features.append(table(spark, FEATURES, [row for row in rows if row["ts"] > at(9000)]))
     in_hindsight = early_warning.score(features, warehouse).drop("label")
@@ -176,7 +185,7 @@ def test_saved_warning_model_scores_without_seeing_later_rows(spark, warehouse):
 
 
 def test_forecast_beats_repeating_the_last_minute(spark, data_dir):
-    rows = trading.trade_rate_forecast(spark, data_dir).toArrow().to_pandas().sort_values("minute_start")
+    rows = pd.DataFrame(records(trading.trade_rate_forecast(spark, data_dir), "minute_start"))
     counts = rows.merge(frame_of("ingestion_health", data_dir), on=[*MARKET, "minute_start"])
     assert len(counts) == len(rows) and counts["trades_x"].equals(counts["trades_y"])
     assert np.isfinite(rows["forecast"]).all() and (rows["forecast"] >= 0).all()
@@ -187,11 +196,15 @@ def test_forecast_beats_repeating_the_last_minute(spark, data_dir):
 
 def test_forecast_uses_no_later_trade_whatever_the_slices(spark, sample_dir, request):
     trades, cut = read_table(spark, sample_dir, TRADES), instant(micros_at(3000))
-    with_future = fits.trade_rate_forecast(trades).where(F.col("minute_start") == cut).drop("trades").toArrow()
+
+    def forecast_for_the_cut(known):
+        return fits.trade_rate_forecast(known).where(F.col("minute_start") == cut).drop("trades")
+
+    with_future = forecast_for_the_cut(trades).toArrow()
     request.getfixturevalue("cramped")
     closing_trade = table(spark, TRADES, [trade(0, 3060, symbol="new")])
-    without = fits.trade_rate_forecast(trades.where(F.col("received_at") < cut).union(closing_trade))
-    assert_same_table(without.where(F.col("minute_start") == cut).drop("trades"), with_future)
+    past = trades.where(F.col("received_at") < cut).union(closing_trade)
+    assert_same_table(forecast_for_the_cut(past), with_future)
 
 
 def test_planted_causes_are_found(spark):
@@ -204,8 +217,8 @@ def test_planted_causes_are_found(spark):
         if not outage <= second < outage + 90
     ]
     features = [
-        feature(minute, minute, 30.0 if minute == stress // 60 and symbol < "e" else 3.0, symbol=symbol)
-        for symbol in symbols
+        feature(minute, minute, 30.0 if 60 * minute == stress and name < "e" else 3.0, symbol=name)
+        for name in symbols
         for minute in range(60)
     ]
     raised = [
@@ -217,7 +230,8 @@ def test_planted_causes_are_found(spark):
     ]
     alerts = [alert(n, seconds, symbol=symbol) for n, (seconds, symbol) in enumerate(raised)]
     given = zip((ALERTS, FEATURES, TRADES, QUOTES), (alerts, features, [], quotes))
-    bursts = records(root_causes.root_causes(*(table(spark, *pair) for pair in given)), "burst_start")
+    tables = [table(spark, spec, rows) for spec, rows in given]
+    bursts = records(root_causes.root_causes(*tables), "burst_start")
     summary = ("cause", "origin_symbol", "markets", "alerts", "feed_observed")
     assert [tuple(burst[name] for name in summary) for burst in bursts] == [
         (root_causes.MARKET_LIQUIDITY, "a", 1, 1, False),

@@ -29,14 +29,16 @@ def test_last_quote_decides_even_if_unusable(spark):
     last = [quote(100 + n, 58, *values, symbol=str(n)) for n, (values, *_) in enumerate(BOOKS)]
     quotes = table(spark, QUOTES, earlier + last)
     minutes = records(minute_features(quotes), "symbol")
-    snapshots = {row["symbol"]: row["imbalance"] for row in records(snapshot_features(quotes, micros_at(60)))}
+    snapshots = records(snapshot_features(quotes, micros_at(60)))
+    leans = {row["symbol"]: row["imbalance"] for row in snapshots}
     assert [
-        (row["spread_bps"], row["imbalance"], snapshots.get(row["symbol"], NO_ROW)) for row in minutes
+        (row["spread_bps"], row["imbalance"], leans.get(row["symbol"], NO_ROW)) for row in minutes
     ] == [tuple(expected) for _, *expected in BOOKS]
 
 
 def test_minutes_own_their_start_and_arrival_breaks_ties(spark):
-    quotes = table(spark, QUOTES, [quote(2, 58, bid_size=1), quote(1, 58, bid_size=9), quote(0, 60)])
+    tied = [quote(2, 58, bid_size=1), quote(1, 58, bid_size=9)]
+    quotes = table(spark, QUOTES, [*tied, quote(0, 60)])
     assert [
         (row["ts"], row["depth_10bps_bid"], row["freshness_ms"])
         for row in records(minute_features(quotes), "ts")
@@ -51,12 +53,14 @@ def test_minute_age_is_rounded_and_snapshot_age_is_cut(spark):
 
 def test_refresh_rewrites_three_closed_minutes_and_can_be_repeated(spark, warehouse):
     quotes = warehouse.create(QUOTES)
-    quotes.append(table(spark, QUOTES, [quote(n, 60 * n + 5, bid=0 if n == 3 else "99.9") for n in range(6)]))
+    one_a_minute = [quote(n, 60 * n + 5, bid=0 if n == 3 else "99.9") for n in range(6)]
+    quotes.append(table(spark, QUOTES, one_a_minute))
     stored = [feature(1, 1, 7.0), feature(2, 1, 8.0), feature(3, 3, 9.0), feature(4, -90, 6.0)]
     warehouse.create(FEATURES).append(table(spark, FEATURES, stored))
     for _ in range(2):
         jobs.refresh_features(quotes, warehouse, micros_at(320))
-        assert [(row["ts"], row["spread_bps"]) for row in records(warehouse.read(FEATURES), "ts")] == [
+        rows = records(warehouse.read(FEATURES), "ts")
+        assert [(row["ts"], row["spread_bps"]) for row in rows] == [
             (at(-5400), 6.0),
             (at(60), 8.0),
             (at(120), 20.0),
@@ -75,7 +79,8 @@ def test_second_bootstrap_touches_no_file(spark, warehouse):
 
 def test_snapshot_reports_only_rows_that_it_inserted(spark, warehouse):
     quotes = warehouse.create(QUOTES)
-    quotes.append(table(spark, QUOTES, [quote(1, 0), quote(2, 0, symbol="other"), quote(3, 99, symbol="later")]))
+    arrived = [quote(1, 0), quote(2, 0, symbol="other"), quote(3, 99, symbol="later")]
+    quotes.append(table(spark, QUOTES, arrived))
     assert [jobs.take_snapshot(quotes, warehouse, micros_at(30)) for _ in range(2)] == [2, 0]
 
 

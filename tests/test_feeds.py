@@ -8,7 +8,7 @@ import pytest
 
 from tests.rows import at, frame, records, table
 from tickwarden.plans import books, feeds
-from tickwarden.sources.schemas import FRAMES
+from tickwarden.sources.schemas import FRAMES, QUOTE_VALUES
 
 NOW = round(at(0).timestamp() * 1000)
 ABSENT = object()
@@ -29,7 +29,8 @@ def ticker_quote(**changes):
 
 
 def listed(**changes):
-    return _without_absent({"coin": "ABC", "side": "B", "px": "7", "sz": "1", "time": NOW} | changes)
+    usual = {"coin": "ABC", "side": "B", "px": "7", "sz": "1", "time": NOW}
+    return _without_absent(usual | changes)
 
 
 def trade_list(*items):
@@ -49,18 +50,21 @@ def rejected(reason):
 
 
 BIDS, ASKS = levels(("9", "1")), levels(("11", "1"))
+SALE_FLAGS = {"buy": [None, False, 0, 0.0, "", [], {}], "sell": [1, "0", "false"]}
+BAD_AMOUNTS = ("", "NaN", "Infinity", "1,5", "9" * 25, "1e999999999", "1e-999999999", True, [1])
+BAD_PAYLOADS = (None, "", "17", "[]", '{"a": 1', '{"a": 1} x', '{"a": 1}]', "{}, {}", "{'a': 1}")
 CASES = {
     "a trade": (
         ticker_trade(),
-        [dict(kind="trade", symbol="abcusd", ts=at(0), price=Decimal("100.5"), size=2, side="sell")],
+        [dict(kind="trade", symbol="abcusd", ts=at(0), price=100.5, size=2, side="sell")],
     ),
     "a quote, whose keys differ only by case": (
         ticker_quote(),
-        [dict(symbol="øreusd", ts=at(0), bid_price=1, bid_size=2, ask_price=3, ask_size=4, side=None)],
+        [dict(symbol="øreusd", ts=at(0), side=None) | dict(zip(QUOTE_VALUES, (1, 2, 3, 4)))],
     ),
     **{
         f"sale flag {flag!r}": (ticker_trade(m=flag), [{"side": side}])
-        for side, flags in {"buy": [None, False, 0, 0.0, "", [], {}], "sell": [1, "0", "false"]}.items()
+        for side, flags in SALE_FLAGS.items()
         for flag in flags
     },
     "no sale flag": (ticker_trade(m=ABSENT), [{"side": "buy"}]),
@@ -78,7 +82,7 @@ CASES = {
     ),
     **{
         f"amount {amount!r}": (ticker_trade(p=amount), [rejected("bad_number")])
-        for amount in ("", "NaN", "Infinity", "1,5", "9" * 25, "1e999999999", "1e-999999999", True, [1])
+        for amount in BAD_AMOUNTS
     },
     "a quote's field on a trade": (ticker_trade(b="junk"), [{"bid_price": None}]),
     "symbol is a number": (ticker_trade(s=404, T="x", p="x"), [rejected("bad_symbol")]),
@@ -89,14 +93,16 @@ CASES = {
     ),
     **{
         f"payload {text!r}": (("birch", text), [rejected("bad_json")])
-        for text in (None, "", "17", "[]", '{"a": 1', '{"a": 1} x', '{"a": 1}]', "{}, {}", "{'a': 1}")
+        for text in BAD_PAYLOADS
     },
     "topic in the wrong case": (("alder", {"stream": "x@Trade", "data": {}}), []),
     "topic of the other venue": (("alder", trade_list(listed())[1]), []),
     "unknown venue": (("cedar", "junk"), []),
     "trades that are no list": (("birch", {"channel": "trades", "data": listed()}), []),
     "a bad trade spares its neighbours": (
-        trade_list(listed(time=ABSENT), "gap", listed(side=""), listed(sz=None), listed(px=0, time=0)),
+        trade_list(
+            listed(time=ABSENT), "gap", listed(side=""), listed(sz=None), listed(px=0, time=0)
+        ),
         [
             *map(rejected, ("bad_time", "bad_symbol", "bad_side", "bad_number")),
             {"pos": 4, "price": 0, "side": "b"},
@@ -141,7 +147,8 @@ def test_venues_can_be_given_other_names(spark):
 def test_depth_band_includes_its_bounds(spark):
     bids = levels(("99.95", 1), ("99.9", 2), ("99.8999999999", 4))
     asks = levels(("100.05", 1), ("100.1", 2), ("100.1", 8), ("100.1000000001", 4))
-    (depth,) = records(books.depth_near_mid(books.order_books(table(spark, FRAMES, [frame(1, *book(bids, asks))]))))
+    frames = table(spark, FRAMES, [frame(1, *book(bids, asks))])
+    (depth,) = records(books.depth_near_mid(books.order_books(frames)))
     assert (depth["bid_depth"], depth["bid_levels"]) == (3, 2)
     assert (depth["ask_depth"], depth["ask_levels"]) == (11, 3)
 

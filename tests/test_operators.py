@@ -136,7 +136,8 @@ def fired_one_by_one(cooloff_at, seeds=()) -> set:
 def test_cooloff_equals_walking_each_key(rows, timeline, cooloff):
     expected = fired_one_by_one(lambda _: cooloff)
     assert set(by_row(apply_cooloff(rows, timeline, cooloff))) == expected
-    counted = {row["key"]: row["firings"] for row in records(count_firings(rows, timeline, cooloff))}
+    counts = records(count_firings(rows, timeline, cooloff))
+    counted = {row["key"]: row["firings"] for row in counts}
     assert counted == Counter(key for key, _ in expected)
 
 
@@ -146,7 +147,8 @@ def test_cooloff_may_change_over_time_and_continue_an_earlier_run(spark, rows, t
     changed_at = F.when(t >= 31, 31).when(t >= -20, -20)
     seed = from_records(spark, [{"key": "hot", "t": -151}]).withColumn("ts", instant(t))
     fired = apply_cooloff(rows, timeline, cooloff, changed_at, last_fired=seed)
-    assert set(by_row(fired)) == fired_one_by_one(lambda t: 17 if -20 <= t < 31 else 3, {"hot": -151})
+    expected = fired_one_by_one(lambda t: 17 if -20 <= t < 31 else 3, {"hot": -151})
+    assert set(by_row(fired)) == expected
 
 
 def test_smoothing_equals_the_recurrence(rows, timeline):
@@ -169,7 +171,8 @@ def cut_by_trying_everything(values, start=0) -> list[tuple[int, int]]:
     if not gains or max(gains) <= 4:
         return [(start, len(values))]
     cut = cuts[np.argmax(gains)]
-    return cut_by_trying_everything(values[:cut], start) + cut_by_trying_everything(values[cut:], start + cut)
+    left = cut_by_trying_everything(values[:cut], start)
+    return left + cut_by_trying_everything(values[cut:], start + cut)
 
 
 @pytest.mark.parametrize("task_rows", [45, 10_000])
@@ -184,8 +187,9 @@ def test_segments_are_the_same_in_a_task_and_on_the_cluster(spark, task_rows):
     points = from_records(
         spark, [{"key": key, "t": t, "x": x} for key in series for t, x in enumerate(series[key])]
     )
+    timeline = Timeline(("key",), ("t",), F.col("t"), 16)
     with temporary_settings(spark, {SEGMENT_TASK_ROWS.name: str(task_rows)}):
-        found = records(segments(points, Timeline(("key",), ("t",), F.col("t"), 16), "x", 5, 4), "first")
+        found = records(segments(points, timeline, "x", min_rows=5, min_gain=4), "first")
     for key, values in series.items():
         own = [segment for segment in found if segment["key"] == key]
         assert [(part["first"], part["rows"]) for part in own] == cut_by_trying_everything(values)
@@ -196,10 +200,10 @@ def test_segments_are_the_same_in_a_task_and_on_the_cluster(spark, task_rows):
 def test_similar_pairs_equal_comparing_all_sets(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_SETS_PER_BLOCK", 10)
     random = Random(2)
-    sets = {
-        number: {0, *random.sample(range(-70, 70, random.choice([5, 9, 14])), random.randint(0, 10))}
-        for number in range(80)
-    }
+    sets = {}
+    for number in range(80):
+        pool = range(-70, 70, random.choice([5, 9, 14]))
+        sets[number] = {0, *random.sample(pool, random.randint(0, 10))}
     expected = [
         (a, b)
         for a, b in combinations(sets, 2)
@@ -214,14 +218,16 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain, star, pair = range(150), range(200, 260), (300, 301)
     edges = [*zip(chain, chain[1:]), *((star[0], tip) for tip in star[1:]), pair]
     members = defaultdict(set)
-    for row in records(connected_components(from_records(spark, [dict(a=a, b=b) for a, b in edges]))):
+    graph = from_records(spark, [{"a": a, "b": b} for a, b in edges])
+    for row in records(connected_components(graph)):
         members[row["component"]].add(row["node"])
     assert sorted(members.values(), key=min) == [set(chain), set(star), set(pair)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_join_equals_a_plain_one(spark, rows, how):
-    names = from_records(spark, [{"key": key, "n": n} for n, key in enumerate(["hot", "hot", "lone"])])
+    keys = ["hot", "hot", "lone"]
+    names = from_records(spark, [{"key": key, "n": n} for n, key in enumerate(keys)])
     salted = salted_join(rows, names, ("key",), ("t",), how, rows_per_salt=20)
     assert Counter(salted.collect()) == Counter(rows.join(names, "key", how).collect())
 
@@ -230,4 +236,5 @@ def test_grids_include_both_ends(spark):
     spans = from_records(spark, [{"key": 1, "a": -4, "b": 6000}, {"key": 2, "a": 3, "b": 2}])
     steps = expand_spans(spans, ("key",), instant(F.col("a")), instant(F.col("b")), 2, "ts")
     assert sorted(steps.select(F.unix_micros("ts")).collect()) == [(t,) for t in range(-4, 6001, 2)]
-    assert clock_ticks(spark, -7, 10, 5).select(F.unix_micros("ts")).collect() == [(-5,), (0,), (5,), (10,)]
+    ticks = clock_ticks(spark, -7, 10, 5)
+    assert ticks.select(F.unix_micros("ts")).collect() == [(-5,), (0,), (5,), (10,)]

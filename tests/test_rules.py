@@ -56,7 +56,8 @@ def test_operators_and_scopes(spark):
         (12, 1.0): {"below", "at_most"},
         (13, None): set(),
     }
-    features = table(spark, FEATURES, [feature(minute, minute, spread) for minute, spread in expected])
+    rows = [feature(minute, minute, spread) for minute, spread in expected]
+    features = table(spark, FEATURES, rows)
     found = records(breaches(replay_readings(features, rules), rules).drop("previous"))
     for (minute, _), rule_ids in expected.items():
         assert {row["rule_id"] for row in found if row["feature_ts"] == at(60 * minute)} == rule_ids
@@ -64,7 +65,8 @@ def test_operators_and_scopes(spark):
 
 @pytest.mark.parametrize(("breached", "fired"), [(range(7), [0, 3, 6]), ([0, 2, 4], [0, 4])])
 def test_only_a_firing_restarts_the_cooloff(spark, standard, breached, fired):
-    features = table(spark, FEATURES, [feature(n, n, 30.0 if n in breached else 1.0) for n in range(7)])
+    rows = [feature(minute, minute, 30.0 if minute in breached else 1.0) for minute in range(7)]
+    features = table(spark, FEATURES, rows)
     alerts = records(raise_alerts(replay_readings(features, standard), standard), "ts")
     assert [alert["ts"] for alert in alerts] == [at(60 * (minute + 1)) for minute in fired]
     assert {name: alerts[0][name] for name in ("rule_id", "severity", "message", "actions")} == {
@@ -76,15 +78,17 @@ def test_only_a_firing_restarts_the_cooloff(spark, standard, breached, fired):
 
 
 def test_standard_rules_alert_on_the_standard_limits():
-    typed = [(rule["metric"], rule["op"], rule["threshold"]) for rule in RuleFile.standard().entries]
+    entries = RuleFile.standard().entries
+    typed = [(entry["metric"], entry["op"], entry["threshold"]) for entry in entries]
     assert typed == [(limit.metric, limit.op, limit.threshold) for limit in STANDARD_LIMITS]
 
 
 def test_rule_file_defaults_and_object_actions():
-    assert RuleFile.parse("") == RuleFile({"lookback_minutes": 5, "min_rows": 2, "cooloff_minutes": 3}, [])
-    parsed = RuleFile.parse("defaults: {cooloff_minutes: 0}\nrules: [{id: 7, actions: [a, {to: desk}]}]")
-    assert parsed.settings["cooloff_minutes"] == 0
-    assert (parsed.entries[0]["rule_id"], parsed.entries[0]["actions"]) == ("7", ["a", '{"to": "desk"}'])
+    defaults = {"lookback_minutes": 5, "min_rows": 2, "cooloff_minutes": 3}
+    assert RuleFile.parse("") == RuleFile(defaults, [])
+    assert RuleFile.parse("defaults: {cooloff_minutes: 0}").settings["cooloff_minutes"] == 0
+    (entry,) = RuleFile.parse("rules: [{id: 7, actions: [a, {to: desk}]}]").entries
+    assert (entry["rule_id"], entry["actions"]) == ("7", ["a", '{"to": "desk"}'])
 
 
 @pytest.mark.parametrize(
@@ -97,7 +101,8 @@ def test_unreadable_rule_file_is_refused(text):
 
 def test_only_a_changed_file_is_saved_as_a_new_set(warehouse):
     files = [RuleFile.standard(), RuleFile.standard(), RuleFile.parse("")]
-    assert [save_rule_set(warehouse, file, micros_at(n)) for n, file in enumerate(files)] == [1, 1, 2]
+    set_ids = [save_rule_set(warehouse, file, micros_at(n)) for n, file in enumerate(files)]
+    assert set_ids == [1, 1, 2]
     versions = RuleBook.load(warehouse).versions
     assert [(v.saved_at, v.entry_count) for v in versions] == [(micros_at(0), 5), (micros_at(2), 0)]
 
@@ -139,7 +144,8 @@ def test_replay_in_ranges_equals_one_replay_and_repeats_add_nothing(source, ware
 def test_running_the_whole_system_again_doubles_nothing(source, warehouse):
     def run() -> list[int]:
         run_all(source.read(FRAMES), RuleBook.load(source), warehouse)
-        return [warehouse.read(spec).count() for spec in (TRADES, QUOTES, QUARANTINE, FEATURES, ALERTS)]
+        written = (TRADES, QUOTES, QUARANTINE, FEATURES, ALERTS)
+        return [warehouse.read(spec).count() for spec in written]
 
     counts = run()
     assert all(counts) and run() == counts

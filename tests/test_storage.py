@@ -62,17 +62,17 @@ def test_row_without_its_market_or_time_is_refused(spark, warehouse, missing):
     assert column(features.read(), "id") == [1]
 
 
-@pytest.mark.parametrize(("spec", "row"), [(TRADES, trade), (FEATURES, lambda n, s: feature(n, s / 60))])
-def test_range_is_half_open_and_skips_other_partitions(spark, warehouse, spec, row):
+@pytest.mark.parametrize("spec", [TRADES, FEATURES], ids=["by day", "by hour"])
+def test_range_is_half_open_and_skips_other_partitions(spark, warehouse, spec):
     stored = warehouse.create(spec)
-    stored.append(table(spark, spec, [row(n, s) for n, s in enumerate([-90_000, 59, 60, 3599, 3600])]))
+    stored.append(table(spark, spec, [trade(1, time) for time in (-90_000, 59, 60, 3599, 3600)]))
     oldest, _, newest = sorted(Path(stored.path).glob("*=*"))
     for file in (*oldest.glob("*.parquet"), *newest.glob("*.parquet")):
         file.write_text("corrupted on purpose: opening this file fails the test")
     assert column(stored.read(micros_at(60), micros_at(3600)), "ts") == [at(60), at(3599)]
 
 
-def test_catalog_shows_later_writes_and_survives_a_second_start(spark, source, warehouse, namespace):
+def test_catalog_survives_a_restart_and_shows_later_writes(spark, source, warehouse, namespace):
     warehouse = replace(warehouse, namespace=namespace)
     for _ in range(2):
         register_tables(warehouse, history=source)
@@ -82,7 +82,8 @@ def test_catalog_shows_later_writes_and_survives_a_second_start(spark, source, w
 
     warehouse.create(FEATURES).append(table(spark, FEATURES, [feature(1, 9_999)]))
     view = spark.table("default.features_1m")
-    assert (view.columns, view.count()) == (list(FEATURES.columns), source.read(FEATURES).count() + 1)
+    assert view.columns == list(FEATURES.columns)
+    assert view.count() == source.read(FEATURES).count() + 1
 
 
 def test_one_name_cannot_stand_for_two_folders(warehouse, namespace, tmp_path):

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tests.comparison import assert_same_table, run_sql
@@ -55,8 +56,8 @@ class Landing:
             self.land(spec, rows.slice(start, third))
         return self.tables.stream(spec, files_per_batch=1)
 
-    def expected(self, name: str) -> pa.Table:
-        return run_sql(plain_sql(name), self.source.root)
+    def check(self, written: DataFrame, query_name: str) -> None:
+        assert_same_table(written, run_sql(plain_sql(query_name), self.source.root))
 
 
 @pytest.fixture
@@ -102,67 +103,67 @@ def test_ingestion(landing, warehouse, crash_and_restart):
 def test_minute_features(landing, warehouse, crash_and_restart):
     quotes = landing.in_thirds(QUOTES)
     query = crash_and_restart(lambda: features.start_minute_features(quotes, warehouse))
-    assert_same_table(warehouse.read(FEATURES).drop("id"), landing.expected("minute_feature_stream"))
+    landing.check(warehouse.read(FEATURES).drop("id"), "minute_feature_stream")
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
 
 
 def test_trade_flow(landing, warehouse, crash_and_restart):
     trades = landing.in_thirds(TRADES)
     query = crash_and_restart(lambda: features.start_trade_flow(trades, warehouse))
-    assert_same_table(warehouse.read(schemas.TRADE_FLOW), landing.expected("trade_flow_stream"))
+    landing.check(warehouse.read(schemas.TRADE_FLOW), "trade_flow_stream")
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
 
 
 def test_quote_board_in_any_order(landing, warehouse, crash_and_restart):
     quotes = landing.in_thirds(QUOTES, order="bid_size")
     crash_and_restart(lambda: features.start_quote_board(quotes, warehouse))
-    assert_same_table(warehouse.read(schemas.QUOTE_BOARD), landing.expected("latest_quote_stream"))
+    landing.check(warehouse.read(schemas.QUOTE_BOARD), "latest_quote_stream")
 
 
 def test_alerts(landing, source, warehouse, crash_and_restart):
     rows = landing.in_thirds(FEATURES, order="id")
     crash_and_restart(lambda: alerts.start_alerts(rows, RuleBook.load(source), warehouse))
-    assert_same_table(warehouse.read(ALERTS).drop("id"), landing.expected("alert_stream"))
+    landing.check(warehouse.read(ALERTS).drop("id"), "alert_stream")
 
 
 def test_live_rule_alerts(landing, source, warehouse, crash_and_restart):
     rows = landing.in_thirds(FEATURES, order="id")
     crash_and_restart(lambda: alerts.start_live_rule_alerts(rows, source, warehouse))
     logged = warehouse.read(schemas.LIVE_RULE_ALERTS)
-    assert_same_table(logged, landing.expected("alert_stream_live_rules"))
+    landing.check(logged, "alert_stream_live_rules")
 
 
 def test_risk_scores(landing, warehouse, crash_and_restart):
     rows = landing.in_thirds(FEATURES, order="id")
     crash_and_restart(lambda: alerts.start_risk_scores(rows, warehouse))
-    assert_same_table(warehouse.read(schemas.SCORES), landing.expected("risk_score_stream"))
+    landing.check(warehouse.read(schemas.SCORES), "risk_score_stream")
 
 
 def test_silences(landing, warehouse, crash_and_restart):
     quotes = landing.in_thirds(QUOTES)
     crash_and_restart(lambda: feed_monitors.start_silence_monitor(quotes, warehouse))
-    assert_same_table(feed_monitors.silences(warehouse), landing.expected("feed_silence_stream"))
+    landing.check(feed_monitors.silences(warehouse), "feed_silence_stream")
 
 
 def test_resent_frames(landing, warehouse, crash_and_restart):
     frames = landing.in_thirds(FRAMES)
     crash_and_restart(lambda: feed_monitors.start_resend_monitor(frames, warehouse))
     resent = warehouse.read(schemas.RESENT_FRAMES).drop("received_at")
-    assert_same_table(resent, landing.expected("resent_frame_stream"))
+    landing.check(resent, "resent_frame_stream")
 
 
 def test_off_market_trades(landing, warehouse, crash_and_restart):
     trades, quotes = landing.in_thirds(TRADES), landing.in_thirds(QUOTES)
     crash_and_restart(lambda: off_market.start_off_market_check(trades, quotes, warehouse))
     flagged = off_market.off_market_trades(warehouse)
-    assert_same_table(flagged, landing.expected("off_market_trade_stream"))
+    landing.check(flagged, "off_market_trade_stream")
     assert 0 < warehouse.read(schemas.OFF_MARKET_TRADES).count() < flagged.count()
 
 
 def test_incidents_in_any_order(landing, warehouse, crash_and_restart):
     logged = landing.in_thirds(ALERTS, order="id")
     crash_and_restart(lambda: incidents.start_incidents(logged, warehouse))
-    assert_same_table(incidents.current_incidents(warehouse), landing.expected("alert_incident_stream"))
+    landing.check(incidents.current_incidents(warehouse), "alert_incident_stream")
 
 
 def test_late_alert_joins_two_incidents(landing, warehouse):
@@ -184,7 +185,7 @@ def test_all_stages_running_side_by_side(landing, source, warehouse):
         for stage in stages:
             stage.stop()
     system.start_all(frames, rules, warehouse)
-    assert_same_table(warehouse.read(ALERTS).drop("id"), landing.expected("frames_to_alerts_stream"))
+    landing.check(warehouse.read(ALERTS).drop("id"), "frames_to_alerts_stream")
     assert warehouse.read(schemas.ALERT_PROGRESS).count() > 1
 
 

@@ -19,7 +19,7 @@ from tickwarden.plans.feeds import DEFAULT_VENUES, Venues
 from tickwarden.queries import all_queries
 from tickwarden.session import build_session
 from tickwarden.sources.rules import RuleBook, RuleFile, save_rule_set
-from tickwarden.sources.schemas import ALERTS, FEATURES, FRAMES, QUOTES, TRADES, TableSpec
+from tickwarden.sources.schemas import ALERTS, FEATURES, FRAMES, QUOTES, TAPE, TRADES, TableSpec
 from tickwarden.sources.tables import Table
 from tickwarden.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from tickwarden.streaming import alerts as alert_streams
@@ -161,7 +161,8 @@ def refresh_features(run: Run) -> None:
 @command(*_TABLES, "--start", "--end")
 def backfill_features(run: Run) -> None:
     """Rebuild the features of a range of time, however late their quotes came."""
-    features.backfill_features(run.source.table(QUOTES), run.warehouse, run.args.start, run.args.end)
+    quotes = run.source.table(QUOTES)
+    features.backfill_features(quotes, run.warehouse, run.args.start, run.args.end)
 
 
 @command(*_TABLES, "--lookback-minutes", *_STREAM)
@@ -220,7 +221,8 @@ def stream_alerts(run: Run) -> StreamingQuery:
 @command(*_TABLES, "--rules", *_STREAM)
 def stream_live_rule_alerts(run: Run) -> StreamingQuery:
     """Raise alerts as feature rows arrive, following edits of the rule file or new saved sets."""
-    store, watched = (run.warehouse, run.args.rules) if run.names_rule_file else (run.rule_store, None)
+    watched = run.args.rules if run.names_rule_file else None
+    store = run.warehouse if watched else run.rule_store
     return alert_streams.start_live_rule_alerts(
         run.stream(FEATURES), store, run.warehouse, watched, run.every
     )
@@ -275,6 +277,12 @@ def write_tape(run: Run) -> None:
     reports.write_tape(run.source, run.warehouse)
 
 
+@command("--warehouse", "--namespace", "--start", "--end", "--output")
+def read_tape(run: Run) -> None:
+    """Read a range of time back from the exported tape."""
+    run.deliver(run.warehouse.read(TAPE, run.args.start, run.args.end))
+
+
 @command(*_TABLES)
 def train_warning(run: Run) -> None:
     """Train and save the model that warns of a liquidity breach a minute ahead."""
@@ -294,6 +302,7 @@ def query(run: Run) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickwarden", description=__doc__)
+    parser.add_argument("--master", help="Spark master, such as local[8], unless already given")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(handler: Handler, options: Sequence[str]) -> argparse.ArgumentParser:
@@ -316,7 +325,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    started = args.handler(Run(spark or build_session(), args))
+    started = args.handler(Run(spark or build_session(args.master), args))
     if started:
         _await_all(started if isinstance(started, list) else [started])
 

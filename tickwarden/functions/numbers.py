@@ -11,7 +11,7 @@ TOTAL = "DECIMAL(38,10)"
 # One digit narrower than a total, so that adding or subtracting two keeps all ten decimals.
 RUNNING_TOTAL = "DECIMAL(37,10)"
 
-_SHORT_DECIMAL_SCALE = 1e8
+_SHORT_DECIMAL_SCALE = 1e10
 _DIVISION_ERROR = 1e-15
 
 

@@ -56,9 +56,9 @@ def run_pass(features: Table, rules: RuleBook, warehouse: Warehouse, now: int) -
     logged = alert_log.read(start=now - rules.longest_cooloff)
     alerts = materialise(evaluation.pass_alerts(tested, rules, logged).select(*ALERT_COLUMNS))
     log_alerts(alert_log, alerts)
-    report = PassReport(tested.count(), alerts.count(), alerts)
-    log.info("Pass tested %d markets and raised %d alerts", report.markets_checked, report.alerts_fired)
-    return report
+    markets, fired = tested.count(), alerts.count()
+    log.info("Pass tested %d markets and raised %d alerts", markets, fired)
+    return PassReport(markets, fired, alerts)
 
 
 def run_passes(
@@ -80,7 +80,7 @@ def run_passes(
     if due.is_empty:
         return
     in_reach = features.read(due.first - rules.longest_lookback, due.last)
-    tested = materialise(evaluation.loop_readings(in_reach, rules, due, interval))
+    tested = evaluation.loop_readings(in_reach, rules, due, interval)
     alert_log.append_new(raise_alerts(tested, rules, _cooling_at(alert_log, rules, due.first)))
     fired = alert_log.read(due.first, due.last + 1)
     pass_log.append_new(evaluation.pass_counts(tested, fired, rules, due, interval))
@@ -102,7 +102,8 @@ def replay(
         tested, cooling = evaluation.replay_readings(features.read(end=end), rules), None
     else:
         in_reach = features.read(start - rules.longest_lookback, end)
-        tested = evaluation.replay_readings(in_reach, rules).where(F.col("feature_ts") >= instant(start))
+        in_range = F.col("feature_ts") >= instant(start)
+        tested = evaluation.replay_readings(in_reach, rules).where(in_range)
         cooling = _cooling_at(alert_log, rules, start + MINUTE)
     log_alerts(alert_log, raise_alerts(tested, rules, cooling))
 

@@ -18,7 +18,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That removes a constant share of the nodes whatever the graph's shape, so a long chain takes
     as few steps as a clique, logarithmically many at most. Components are named by any member.
     """
-    edges = scratch_table(edges.select("a", "b"))
     labels = None
     for step in count():
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")

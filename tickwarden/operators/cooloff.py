@@ -42,7 +42,7 @@ def apply_cooloff(
     if holds_since is not None:
         sliced = sliced.withColumn(SLICE, F.greatest(SLICE, holds_since))
     event = F.struct(timeline.position.alias("_at"), *ties, *others)
-    # Not ``_events._at``: Catalyst takes that for cheap, and would redo it at every step of a search.
+    # Not ``_events._at``: Catalyst takes that for cheap and would redo it at each search step.
     times = F.transform("_events", lambda event: event["_at"])
     # An earlier run may have fired inside a slice, at any time up to the slice's first event.
     past_ends = F.col(SLICE) if last_fired is None else F.col("_times")[0]

@@ -51,7 +51,8 @@ def collapse_runs(
     if keep is None:
         keep = F.lit(True)
     else:
-        marked = marked.where(F.col("_at_cut") | continues(before, own) | continues(own, after) | keep)
+        has_company = F.col("_at_cut") | continues(before, own) | continues(own, after)
+        marked = marked.where(has_company | keep)
     pieces = _merge(
         marked, timeline.groups, in_slice, continues(before, own), {**totals, "_at_cut": F.max}
     )

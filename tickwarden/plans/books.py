@@ -54,13 +54,13 @@ def depth_near_mid(books: DataFrame, band_bps: int = 10) -> DataFrame:
 
 def slippage(books: DataFrame, order_sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """How a market order of each size and side would fill against each book."""
-    sides = F.array(
-        F.struct(F.lit("buy").alias("side"), _ladder("asks", cheapest_first=True).alias("ladder")),
-        F.struct(F.lit("sell").alias("side"), _ladder("bids", cheapest_first=False).alias("ladder")),
+    ladders = F.create_map(
+        *(F.lit("buy"), _ladder("asks", cheapest_first=True)),
+        *(F.lit("sell"), _ladder("bids", cheapest_first=False)),
     )
     filled = F.col("order_size") - F.col("fill.open")
     return (
-        books.select("seq", "ts", "symbol", F.inline(sides))
+        books.select("seq", "ts", "symbol", F.explode(ladders).alias("side", "ladder"))
         .withColumn("order_size", F.explode(F.lit(list(order_sizes))))
         .withColumn("fill", _walk(F.col("ladder"), F.col("order_size")))
         .select(
@@ -98,6 +98,7 @@ def _walk(ladder: Column, order_size: Column) -> Column:
     def take(fill: Column, level: Column) -> Column:
         taken = F.least(fill["open"], level["sz"])
         cost = fill["cost"] + taken.cast("double") * level["px"].cast("double")
-        return F.when(fill["open"] > 0, state(fill["open"] - taken, cost, level["px"])).otherwise(fill)
+        after = state(fill["open"] - taken, cost, level["px"])
+        return F.when(fill["open"] > 0, after).otherwise(fill)
 
     return F.aggregate(ladder, state(order_size, F.lit(0.0), F.lit(None).cast(AMOUNT)), take)

@@ -167,7 +167,9 @@ def volume_trends(trades: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
 def filled_minute_series(features: DataFrame, max_age: int = DEFAULT_LOOKBACK) -> DataFrame:
     """Gap-free minutes for charts. A missing minute repeats a row at most ``max_age`` older."""
     whole_minutes = features.where(on_boundary("ts", MINUTE))
-    spans = whole_minutes.groupBy(*MARKET).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    spans = whole_minutes.groupBy(*MARKET).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
     stored = current_features(whole_minutes).select(
         *MARKET_TIME, F.struct(F.col("ts").alias("source_ts"), *METRICS).alias("source")
     )
@@ -185,7 +187,8 @@ def filled_minute_series(features: DataFrame, max_age: int = DEFAULT_LOOKBACK) -
 
 def worst_markets_hourly(features: DataFrame, places: int = 5) -> DataFrame:
     """Each venue's markets with the most rows outside the standard limits, hour by hour."""
-    worst_first = Window.partitionBy("venue", "hour_start").orderBy(F.desc("unhealthy_rows"), "symbol")
+    venue_hour = Window.partitionBy("venue", "hour_start")
+    worst_first = venue_hour.orderBy(F.desc("unhealthy_rows"), "symbol")
     return (
         current_features(features)
         .groupBy(*MARKET, bucket_start("ts", HOUR).alias("hour_start"))

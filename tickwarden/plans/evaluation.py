@@ -38,7 +38,8 @@ def completed_at() -> Column:
 def with_previous_row(features: DataFrame, reach: int) -> DataFrame:
     """The current feature rows with their ``values``, and the ``previous`` row within ``reach``."""
     rows = with_values(current_features(features))
-    return with_previous(rows, Timeline.of_series(rows, MARKET, "ts"), "previous", as_previous(), reach)
+    timeline = Timeline.of_series(rows, MARKET, "ts")
+    return with_previous(rows, timeline, "previous", as_previous(), reach)
 
 
 def replay_readings(features: DataFrame, rules: RuleBook) -> DataFrame:
@@ -47,7 +48,7 @@ def replay_readings(features: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def recent_features(features: DataFrame, now: int, lookback: int, count: int) -> DataFrame:
-    """Each market's ``count`` newest complete rows within ``lookback``; ``place`` 1 is the newest."""
+    """Each market's ``count`` newest complete rows within ``lookback``, numbered by ``place``."""
     visible = F.col("ts").between(instant(now - lookback), instant(now - MINUTE))
     return (
         current_features(features.where(visible))
@@ -94,7 +95,8 @@ def loop_readings(
         "previous": neighbour(timeline, as_previous(), -1, reach),
         "next_ts": neighbour(timeline, F.col("ts"), 1, reach),
     }
-    first = F.unix_micros(next_boundary(F.greatest(completed_at(), instant(passes.first)), interval))
+    testable_from = F.greatest(completed_at(), instant(passes.first))
+    first = F.unix_micros(next_boundary(testable_from, interval))
     last = F.least(
         F.unix_micros("next_ts") + (MINUTE - 1), F.unix_micros("ts") + reach, F.lit(passes.last)
     )

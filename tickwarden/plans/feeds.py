@@ -103,11 +103,12 @@ def ticker_records(frames: DataFrame) -> DataFrame:
         for name in names
     }
     time = F.coalesce(F.when(is_trade, json.unless_null(data["traded_at"])), data["sent_at"])
+    side = F.when(json.is_truthy(data["is_sale"]), "sell").otherwise("buy")
     records = records.withColumns(
         {
             "symbol": F.lower(json.string_value(data["symbol"])),
             "ts": json.epoch_millis_value(time),
-            "side": F.when(is_trade, F.when(json.is_truthy(data["is_sale"]), "sell").otherwise("buy")),
+            "side": F.when(is_trade, side),
             **{name: json.amount_value(text) for name, text in texts.items()},
         }
     )
@@ -124,7 +125,8 @@ def book_records(frames: DataFrame) -> DataFrame:
     channel = json.member(document, "channel", "string")
 
     def tagged(items: Column, of_kind: str) -> Column:
-        return F.transform(items, lambda item: F.struct(F.lit(of_kind).alias("kind"), item.alias("data")))
+        label = F.lit(of_kind).alias("kind")
+        return F.transform(items, lambda item: F.struct(label, item.alias("data")))
 
     trades = json.member(document, "data", f"ARRAY<{BOOK_RECORD}>")
     books = F.array_compact(F.array(json.member(document, "data", BOOK_RECORD)))
@@ -169,7 +171,7 @@ def route_counts(frames: DataFrame, venues: Venues = DEFAULT_VENUES) -> DataFram
     kind = F.when(venue.isin(*venues.ticker), _ticker_kind(document)).when(
         venue.isin(*venues.book), _book_kind(document)
     )
-    route = F.when(json.is_object(document), F.coalesce(kind, F.lit("ignored"))).otherwise("invalid")
+    route = F.coalesce(F.when(~json.is_object(document), "invalid"), kind, F.lit("ignored"))
     return (
         parse_frames(frames)
         .withColumns({"minute_start": bucket_start("received_at", MINUTE), "route": route})
@@ -266,11 +268,13 @@ def _is_blank(name: str) -> Column:
 
 
 def _usable_levels(levels: Column) -> Column:
-    amounts = F.transform(
-        levels,
-        lambda level: F.struct(*(json.amount_value(level[name]).alias(name) for name in ("px", "sz"))),
-    )
-    return F.filter(amounts, lambda level: level["px"].isNotNull() & level["sz"].isNotNull())
+    def parsed(level: Column) -> Column:
+        return F.struct(*(json.amount_value(level[name]).alias(name) for name in ("px", "sz")))
+
+    def is_usable(level: Column) -> Column:
+        return level["px"].isNotNull() & level["sz"].isNotNull()
+
+    return F.filter(F.transform(levels, parsed), is_usable)
 
 
 def _size_at(levels: str, price: str) -> Column:

@@ -123,7 +123,8 @@ def systemic_spread(features: DataFrame, min_observations: int = 30) -> DataFram
             _r_squared().alias("r_squared"),
             F.least(F.var_pop("x"), F.var_pop("y")).alias("least_variance"),
         )
-        .where((F.col("observations") >= min_observations) & (F.col("least_variance") > _NEGLIGIBLE))
+        .where(F.col("observations") >= min_observations)
+        .where(F.col("least_variance") > _NEGLIGIBLE)
         .drop("least_variance")
     )
 

@@ -23,12 +23,16 @@ BREACH_MEMORY = 60 * MINUTE
 _RECENT_SPANS = (5 * MINUTE, 20 * MINUTE, BREACH_MEMORY)
 _LARGEST_LOG_RATIO = 3.0
 
-_REGIME_AXES = ("spread_z", "depth_z", "imbalance_z")
+_REGIME_AXES = {
+    "spread_z": "ln(spread_bps)",
+    "depth_z": "ln(depth_10bps_bid + depth_10bps_ask)",
+    "imbalance_z": "abs(imbalance)",
+}
 _REGIME_SEED = 7
 
 
 def breach_examples(features: DataFrame) -> DataFrame:
-    """Whole-minute rows with the ``signals`` known at the time, and a ``label``.
+    """Whole-minute rows with the signals known at the time, and a ``label``.
 
     The label says whether the next minute breached a liquidity limit; it is null if that minute
     has no row, as for the newest one.
@@ -38,21 +42,21 @@ def breach_examples(features: DataFrame) -> DataFrame:
     )
     timeline = Timeline.of_series(rows, MARKET, "ts")
     breached = F.col("breached")
-    signals = [
-        breached,
-        STALE.breached(),
-        F.least(F.abs(or_zero("imbalance")), F.lit(1.0)),
-        *(limit.breached() for limit in LIQUIDITY_LIMITS),
-        *(_log_ratio_to(limit) for limit in LIQUIDITY_LIMITS),
-        *(
-            trailing_sum(timeline, indicator(breached), span) / trailing_sum(timeline, F.lit(1), span)
-            for span in _RECENT_SPANS
-        ),
-    ]
-    columns = {
-        "signals": F.array(*(signal.cast("double") for signal in signals)),
-        "label": neighbour(timeline, breached, 1, MINUTE),
+
+    def share_in_breach(span: int) -> Column:
+        in_breach = trailing_sum(timeline, indicator(breached), span)
+        return in_breach / trailing_sum(timeline, F.lit(1), span)
+
+    signals = {
+        "in_breach": breached,
+        "stale": STALE.breached(),
+        "lean": F.least(F.abs(or_zero("imbalance")), F.lit(1.0)),
+        **{f"{limit.metric}_breached": limit.breached() for limit in LIQUIDITY_LIMITS},
+        **{f"{limit.metric}_to_limit": _log_ratio_to(limit) for limit in LIQUIDITY_LIMITS},
+        **{f"share_of_{span // MINUTE}_minutes": share_in_breach(span) for span in _RECENT_SPANS},
     }
+    columns = {name: signal.cast("double") for name, signal in signals.items()}
+    columns["label"] = neighbour(timeline, breached, 1, MINUTE)
     examples = with_nearby(rows, timeline, columns, behind=BREACH_MEMORY, ahead=MINUTE)
     return examples.select(*MARKET_TIME, *columns)
 
@@ -63,20 +67,21 @@ def train_breach_model(examples: DataFrame) -> LogisticRegressionModel:
     One blank example of each label is added as a prior. It keeps the fit defined, and the model
     short of certain, on a history without any breach or without any row.
     """
-    blank = F.array_repeat(F.lit(0.0), 3 + 2 * len(LIQUIDITY_LIMITS) + len(_RECENT_SPANS))
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-        blank.alias("signals"), (F.col("id") == 1).alias("label")
-    )
-    training = examples.dropna(subset="label").select(*prior.columns).unionByName(prior)
-    return LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(
-        training.select(array_to_vector("signals").alias("features"), F.col("label").cast("double"))
+    prior = examples.sparkSession.range(0, 2, numPartitions=1).toDF("label")
+    training = (
+        examples.dropna(subset="label")
+        .withColumn("label", F.col("label").cast("long"))
+        .unionByName(prior, allowMissingColumns=True)
+        .fillna(0)
     )
+    return LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(_with_vector(training))
 
 
 def breach_probabilities(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """The chance that each example's market breaches a liquidity limit in the next minute."""
-    scored = model.transform(examples.withColumn("features", array_to_vector("signals")))
-    return scored.select(*MARKET_TIME, "label", vector_to_array("probability")[1].alias("probability"))
+    scored = model.transform(_with_vector(examples))
+    probability = vector_to_array("probability")[1].alias("probability")
+    return scored.select(*MARKET_TIME, "label", probability)
 
 
 def liquidity_regimes(features: DataFrame, regimes: int = 4) -> DataFrame:
@@ -90,15 +95,20 @@ def liquidity_regimes(features: DataFrame, regimes: int = 4) -> DataFrame:
     )
     if points.isEmpty():
         return points.select(*MARKET_TIME, *_REGIME_AXES, F.lit(0).alias("regime"))
-    clustered = KMeans(k=regimes, seed=_REGIME_SEED, maxIter=50, tol=5e-3, solver="row").fit(points).transform(points)
-    calmest_first = (
-        clustered.groupBy("prediction").agg(F.avg("spread_z").alias("mean")).orderBy("mean", "prediction")
-    ).take(regimes)
+    k_means = KMeans(k=regimes, seed=_REGIME_SEED, maxIter=50, tol=5e-3, solver="row")
+    clustered = k_means.fit(points).transform(points)
+    clusters = clustered.groupBy("prediction").agg(F.avg("spread_z").alias("mean"))
+    calmest_first = clusters.orderBy("mean", "prediction").take(regimes)
     order = F.lit([cluster.prediction for cluster in calmest_first])
     regime = (F.array_position(order, F.col("prediction")) - 1).cast("int")
     return clustered.select(*MARKET_TIME, *_REGIME_AXES, regime.alias("regime"))
 
 
+def _with_vector(examples: DataFrame) -> DataFrame:
+    signals = examples.drop(*MARKET_TIME, "label").columns
+    return examples.withColumn("features", array_to_vector(F.array(*signals)))
+
+
 def _log_ratio_to(limit: Limit) -> Column:
     """How near a metric is to its limit, bounded so that wild readings carry no extra weight."""
     value = F.col(limit.metric).cast("double")
@@ -107,12 +117,11 @@ def _log_ratio_to(limit: Limit) -> Column:
 
 
 def _standardised(features: DataFrame) -> DataFrame:
-    measures = ("ln(spread_bps)", "ln(depth_10bps_bid + depth_10bps_ask)", "abs(imbalance)")
     rows = materialise(
         current_features(features)
         .where("spread_bps > 0 AND depth_10bps_bid > 0 AND depth_10bps_ask > 0")
         .dropna(subset="imbalance")
-        .select(*MARKET_TIME, *(F.expr(sql).alias(axis) for axis, sql in zip(_REGIME_AXES, measures)))
+        .selectExpr(*MARKET_TIME, *(f"{sql} AS {axis}" for axis, sql in _REGIME_AXES.items()))
     )
     scales = rows.groupBy(*MARKET).agg(
         *(F.avg(axis).alias(f"{axis}_mean") for axis in _REGIME_AXES),

@@ -179,7 +179,8 @@ def venue_outages(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         outages, outage, shifted(opening, MINUTE), shifted(closing, -MINUTE), MINUTE, "minute"
     )
     inner = inner_minutes.join(arrivals.groupBy("minute").count(), "minute").drop("minute")
-    edge_minutes = outages.withColumn("minute", F.explode(F.array_distinct(F.array(opening, closing))))
+    both_ends = F.array_distinct(F.array(opening, closing))
+    edge_minutes = outages.withColumn("minute", F.explode(both_ends))
     edges = (
         lookup(arrivals, edge_minutes, on=("minute",), spread_by=("received_at",))
         .where("silent_from < received_at AND received_at < resumed_at")
@@ -212,7 +213,8 @@ def outlier_trades(
         return F.abs(F.col(price) - median) * 100 > median * max_percent
 
     whole_group = Window.partitionBy(*group)
-    past_middle = 2 * F.sum("count").over(whole_group.orderBy("price")) >= F.sum("count").over(whole_group)
+    up_to_price = F.sum("count").over(whole_group.orderBy("price"))
+    past_middle = 2 * up_to_price >= F.sum("count").over(whole_group)
     suspects = (
         priced.groupBy(*group, "price")
         .count()

@@ -70,7 +70,7 @@ def root_causes(
         gap_at_most("minute", INCIDENT_GAP),
         totals={},
     ).withColumn("burst", F.col("first.minute"))
-    minutes = expand_spans(bursts, [*series, "burst"], "first.minute", "last.minute", MINUTE, "minute")
+    minutes = expand_spans(bursts, [*series, "burst"], "burst", "last.minute", MINUTE, "minute")
     origin = F.min("origin")
     return (
         cells.join(minutes, ["minute", *series])
@@ -94,39 +94,49 @@ def _with_causes(alerts: DataFrame, features: DataFrame, arrivals: DataFrame) ->
             F.avg((elapsed("ts", "received_at") > STALE_AFTER).cast("int")).alias("late_share")
         )
     )
-    signs = (
-        _lasting(_outage_minutes(arrivals), "down", "venue"),
-        _lasting(feed.where(F.col("late_share") >= LAGGING_SHARE), "lagging", *MARKET),
-        _lasting(_stressed_minutes(features), "stressed", "venue"),
-        _lasting(feed, "flowing", "venue"),
-    )
+    lagging = feed.where(F.col("late_share") >= LAGGING_SHARE)
+    evidence = {
+        "down": (_outage_minutes(arrivals), ["venue"]),
+        "lagging": (lagging, list(MARKET)),
+        "stressed": (_stressed_minutes(features), ["venue"]),
+        "flowing": (feed, ["venue"]),
+    }
     alerts = alerts.withColumn("minute", bucket_start("ts", MINUTE))
-    for sign in signs:
-        *on, _ = sign.columns
-        alerts = alerts.join(sign, on, "left")
+    for name, (minutes, keys) in evidence.items():
+        alerts = (
+            alerts.join(_lasting(minutes, keys), ["minute", *keys], "left")
+            .withColumn(name, (F.col("since") <= F.col("ts")).eqNullSafe(True))
+            .drop("since")
+        )
     cause = (
         F.when(F.col("down"), VENUE_OUTAGE)
         .when(F.col("lagging") | (F.col("metric") == STALE.metric), FEED_LAG)
         .when(F.col("stressed"), MARKET_WIDE_STRESS)
         .otherwise(MARKET_LIQUIDITY)
     )
-    return alerts.withColumns({"cause": cause, "observed": F.coalesce("down", "flowing", F.lit(False))})
+    return alerts.withColumns({"cause": cause, "observed": F.col("down") | F.col("flowing")})
 
 
-def _lasting(minutes: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Flag, under ``name``, every minute whose alerts the given minutes can explain."""
-    delay = F.explode(F.lit(list(range(0, EVIDENCE_LASTS + 1, MINUTE))))
+def _lasting(minutes: DataFrame, keys: list[str]) -> DataFrame:
+    """Every minute whose alerts the given ones can explain, and ``since`` when they can."""
+    began = "since" if "since" in minutes.columns else "minute"
+    delays = F.lit(list(range(0, EVIDENCE_LASTS + 1, MINUTE)))
     return (
-        minutes.withColumn("delay", delay)
-        .select(shifted("minute", F.col("delay")).alias("minute"), *keys, F.lit(True).alias(name))
-        .distinct()
+        minutes.withColumn("since", F.col(began))
+        .withColumn("delay", F.explode(delays))
+        .groupBy(shifted("minute", F.col("delay")).alias("minute"), *keys)
+        .agg(F.min("since").alias("since"))
     )
 
 
 def _outage_minutes(arrivals: DataFrame) -> DataFrame:
-    outages = venue_silences(arrivals).where(elapsed("silent_from", "resumed_at") >= SHORTEST_OUTAGE)
-    first = bucket_start("silent_from", MINUTE)
-    return expand_spans(outages, ("venue",), first, "resumed_at", MINUTE, "minute")
+    outages = (
+        venue_silences(arrivals)
+        .withColumnRenamed("silent_from", "since")
+        .where(elapsed("since", "resumed_at") >= SHORTEST_OUTAGE)
+    )
+    first = bucket_start("since", MINUTE)
+    return expand_spans(outages, ("venue", "since"), first, "resumed_at", MINUTE, "minute")
 
 
 def _stressed_minutes(features: DataFrame) -> DataFrame:

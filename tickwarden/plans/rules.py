@@ -114,7 +114,8 @@ def breaches(tested: DataFrame, rules: RuleBook) -> DataFrame:
     tests = [test(value, previous, threshold) for test in COMPARISONS.values()]
     return (
         pairs.where("scope_venue IS NULL OR scope_venue = venue")
-        .selectExpr("*", "get(values, metric_no) value", "get(previous.values, metric_no) prev_value")
+        .withColumn("value", F.get("values", "metric_no"))
+        .withColumn("prev_value", F.get("previous.values", "metric_no"))
         .where(_pick(F.col("op_no"), tests))
     )
 
@@ -132,7 +133,7 @@ def fire(breached: DataFrame, last_fired: DataFrame | None = None) -> DataFrame:
 
 def as_alerts(fired: DataFrame, rules: RuleBook) -> DataFrame:
     """Alert rows for fired breaches, followed by their ``set_id`` and ``feature_ts``."""
-    message = F.format_string(MESSAGE_FORMAT, "description", "metric", "value", "threshold", *MARKET)
+    parts = ("description", "metric", "value", "threshold", *MARKET)
     return (
         lookup(
             fired.select("ts", *MARKET, "entry_id", "value", "feature_ts"),
@@ -141,7 +142,7 @@ def as_alerts(fired: DataFrame, rules: RuleBook) -> DataFrame:
             spread_by=("ts", *MARKET),
             table_rows=rules.entry_count,
         )
-        .withColumn("message", message)
+        .withColumn("message", F.format_string(MESSAGE_FORMAT, *parts))
         .select(*ALERT_COLUMNS, "set_id", "feature_ts")
     )
 

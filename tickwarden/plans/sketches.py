@@ -70,9 +70,8 @@ def latency_rollup(summaries: DataFrame) -> DataFrame:
     return (
         _per_grain(summaries, {"hour": F.col("hour_start"), "day": bucket_start("hour_start", DAY)})
         .select(*period, F.explode("histogram").alias("bin", "count"))
-        .withColumns(
-            {"up_to": F.sum("count").over(whole.orderBy("bin")), "total": F.sum("count").over(whole)}
-        )
+        .withColumn("up_to", F.sum("count").over(whole.orderBy("bin")))
+        .withColumn("total", F.sum("count").over(whole))
         .groupBy(*period)
         .agg(
             F.sum("count").alias("row_count"),
@@ -128,5 +127,5 @@ def busiest_markets(quotes: DataFrame, min_percent: int = 2) -> DataFrame:
 
 def _per_grain(summaries: DataFrame, starts: Mapping[str, Column]) -> DataFrame:
     """Repeat each hourly summary for the period of every grain that it falls in."""
-    periods = F.create_map(*(part for grain, start in starts.items() for part in (F.lit(grain), start)))
+    periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     return summaries.select("*", F.explode(periods).alias("grain", "period_start"))

@@ -38,7 +38,8 @@ def breach_episodes(features: DataFrame, limits: tuple[Limit, ...] = STANDARD_LI
         return F.when(limit.breached(), reading)
 
     rows = current_features(features)
-    rows = with_previous(rows, Timeline.of_series(rows, MARKET, "ts"), "follows", F.col("ts"), MINUTE)
+    timeline = Timeline.of_series(rows, MARKET, "ts")
+    rows = with_previous(rows, timeline, "follows", F.col("ts"), reach=MINUTE)
     breaching = (
         rows.select(*MARKET_TIME, "follows", F.inline(F.array(*map(breach, limits))))
         .dropna(subset="metric")
@@ -97,7 +98,9 @@ def smoothed_spread(features: DataFrame, half_life: int = 5 * MINUTE) -> DataFra
     """The smoothed spread, and a flag that is set above the limit and cleared only well below."""
     spreads = known_spreads(features)
     timeline = Timeline.of_series(spreads, MARKET, "ts")
-    smoothed = materialise(with_smoothed(spreads, timeline, "smoothed_bps", "spread_bps", half_life))
+    smoothed = materialise(
+        with_smoothed(spreads, timeline, "smoothed_bps", "spread_bps", half_life)
+    )
     level = F.col("smoothed_bps")
     switch = F.when(level > WIDE_SPREAD.threshold, True).when(level < CALM_SPREAD_BPS, False)
     return (

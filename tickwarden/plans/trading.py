@@ -120,9 +120,10 @@ def time_weighted_spread(quotes: DataFrame) -> DataFrame:
     repeated quote ends its own copy at once, so copies need no removing.
     """
     time, minute = F.unix_micros("ts"), F.col("minute")
-    minutes = F.sequence(floor_to(time, MINUTE), floor_to(time + STALE_AFTER, MINUTE), F.lit(MINUTE))
+    expires = time + STALE_AFTER
+    minutes = F.sequence(floor_to(time, MINUTE), floor_to(expires, MINUTE), F.lit(MINUTE))
     replaced = F.lead(time).over(Window.partitionBy("minute", *MARKET).orderBy(*QUOTE_ORDER))
-    stood = F.least(replaced, time + STALE_AFTER, minute + MINUTE) - F.greatest(time, minute)
+    stood = F.least(replaced, expires, minute + MINUTE) - F.greatest(time, minute)
     return (
         quotes.select(*MARKET, *QUOTE_ORDER, spread_bps().alias("spread"))
         .withColumn("minute", F.explode(minutes))

@@ -93,11 +93,11 @@ def calibrate_thresholds(
     spreads = materialise(current_features(features).select(*MARKET_TIME, "spread_bps"))
     searching = materialise(_threshold_bounds(spreads, budget_percent, cooloff))
     found = []
-    while market_count := searching.count():
-        narrowed = scratch_table(_narrow(spreads, searching, market_count, cooloff))
+    while not found or not searching.isEmpty():
+        narrowed = scratch_table(_narrow(spreads, searching, cooloff))
         found.append(narrowed.where("low = high"))
         searching = narrowed.where("low < high").drop("alerts")
-    return reduce(DataFrame.unionByName, found, searching.withColumn("alerts", F.col("budget"))).select(
+    return reduce(DataFrame.unionByName, found).select(
         *MARKET, "budget", F.col("high").alias("threshold_bps"), "alerts"
     )
 
@@ -123,17 +123,20 @@ def _threshold_bounds(spreads: DataFrame, budget_percent: int, cooloff: int) ->
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("cells"))
         .withColumns({"cells": cells, "budget": budget})
         .groupBy(*MARKET, "budget")
-        .agg(first_level_beyond("2 * budget").alias("low"), first_level_beyond("budget").alias("high"))
+        .agg(
+            first_level_beyond("2 * budget").alias("low"),
+            first_level_beyond("budget").alias("high"),
+        )
     )
 
 
-def _narrow(spreads: DataFrame, bounds: DataFrame, market_count: int, cooloff: int) -> DataFrame:
+def _narrow(spreads: DataFrame, bounds: DataFrame, cooloff: int) -> DataFrame:
     """One step of the search: tighter bounds, and the ``alerts`` that the new ``high`` gives."""
     rung = F.col("rung")
     stride = truncated_div(F.col("high") - F.col("low"), _THRESHOLDS_PER_STEP) + 1
     ladder = F.explode(F.sequence("high", "low", -stride))
     breached = (
-        lookup(spreads, bounds, MARKET, spread_by=("ts",), table_rows=market_count)
+        lookup(spreads, bounds, MARKET, spread_by=("ts",), table_rows=bounds.count())
         .where("spread_bps > low")
         .withColumn("rung", ladder)
         .where("spread_bps > rung")

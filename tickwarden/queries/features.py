@@ -51,7 +51,9 @@ def minute_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes, target = _quotes(spark, data_dir), _with_stored_features(spark, data_dir)
     rebuilt = jobs.backfill_features(quotes, target, end=_last_arrival(quotes))
     stored = read_table(spark, data_dir, FEATURES)
-    outcome = F.when(~F.col("rebuilt"), "kept").when(F.col("stored"), "replaced").otherwise("inserted")
+    outcome = (
+        F.when(~F.col("rebuilt"), "kept").when(F.col("stored"), "replaced").otherwise("inserted")
+    )
     merged = _marked(_marked(target.read(FEATURES), rebuilt, "rebuilt"), stored, "stored")
     return merged.select(*MARKET_TIME, *METRICS, outcome.alias("outcome"))
 

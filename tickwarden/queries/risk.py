@@ -26,7 +26,6 @@ from tickwarden.sources.schemas import (
     RULES,
     SCORES,
 )
-from tickwarden.sources.scratch import materialise
 from tickwarden.sources.warehouse import Warehouse, read_tables
 from tickwarden.streaming import alerts as streams
 from tickwarden.streaming.system import start_all
@@ -47,7 +46,8 @@ def rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row and current rule that it breaches, before any cool-off."""
     source = Warehouse(spark, data_dir)
     current = RuleBook.load(source).pin()
-    return rules.breaches(evaluation.replay_readings(source.read(FEATURES), current), current).select(
+    tested = evaluation.replay_readings(source.read(FEATURES), current)
+    return rules.breaches(tested, current).select(
         F.col("feature_ts").alias("ts"),
         *(*MARKET, "entry_id", "rule_id", "metric", "op", "value", "prev_value", "threshold"),
     )
@@ -56,17 +56,17 @@ def rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the engine's next pass will read: each market's newest rows within the lookback."""
     source = Warehouse(spark, data_dir)
-    features, current = source.read(FEATURES), RuleBook.load(source).pin()
-    rows_read = max((version.min_rows for version in current.versions), default=0)
-    return evaluation.recent_features(features, _next_pass(source), current.longest_lookback, rows_read)
+    current, now = RuleBook.load(source).pin(), _next_pass(source)
+    count = max((version.min_rows for version in current.versions), default=0)
+    return evaluation.recent_features(source.read(FEATURES), now, current.longest_lookback, count)
 
 
 def risk_evaluation_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that one pass adds to the stored log, once the newest feature row is complete."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, registered=True)
     load_history(target.create(ALERTS), source.read(ALERTS))
-    report = jobs.run_pass(source.table(FEATURES), RuleBook.load(source), target, _next_pass(source))
-    return report.alerts
+    book, now = RuleBook.load(source), _next_pass(source)
+    return jobs.run_pass(source.table(FEATURES), book, target, now).alerts
 
 
 def risk_engine_loop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def risk_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Warehouse(spark, data_dir)
     features, book = source.read(FEATURES), RuleBook.load(source)
     passes = evaluation.loop_span(time_span(features, "ts"))
-    tested = materialise(evaluation.loop_readings(features, book, passes))
+    tested = evaluation.loop_readings(features, book, passes)
     return evaluation.pass_counts(tested, rules.fire(rules.breaches(tested, book)), book, passes)
 
 

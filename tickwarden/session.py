@@ -8,25 +8,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# These can only be given before the session starts. Cleaning matters to continuous jobs, whose
+# every batch leaves checkpoints in the shared folder.
+_START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # For one machine, where a single JVM runs every task and its default heap is too small.
-LOCAL_MODE_SETTINGS = {
+_LOCAL_MODE_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These apply unless the cluster's configuration says otherwise.
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -54,11 +59,22 @@ SEGMENT_TASK_ROWS = Setting("spark.tickwarden.segmentTaskRows", 100_000)
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; ``spark-submit`` supplies the master."""
-    builder = SparkSession.builder.appName("tickwarden")
+    """Start a session with the recommended settings. The library also works in any other."""
+    builder = SparkSession.builder.appName("tickwarden").config(map=_START_UP_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+        if is_local(master):
+            builder = builder.config(map=_LOCAL_MODE_SETTINGS)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -17,7 +17,7 @@ _SHARDS = 16
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The partition column ``name``, and the function ``of`` the ``source`` column that gives it."""
+    """The partition column ``name``, which is a function ``of`` the ``source`` column."""
 
     name: str
     sql_type: str

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from importlib import resources
 from typing import Any
 
@@ -178,7 +178,7 @@ def save_rule_set(warehouse: Warehouse, rule_file: RuleFile, saved_at: int) -> i
 def _holds_same_rules(pinned: RuleBook, rule_file: RuleFile) -> bool:
     if not pinned.versions or pinned.entry_count != len(rule_file.entries):
         return False
-    if any(getattr(pinned.versions[0], name) != value for name, value in rule_file.settings.items()):
+    if not rule_file.settings.items() <= asdict(pinned.versions[0]).items():
         return False
     stored = pinned.entries.orderBy("entry_id").select(*_ENTRY_FIELDS).take(pinned.entry_count)
     return [row.asDict() for row in stored] == rule_file.entries
@@ -188,7 +188,7 @@ def _as_entry(rule: Mapping[str, Any]) -> dict[str, Any]:
     scope, threshold = rule.get("scope") or {}, rule.get("threshold")
     actions = rule.get("actions")
     if actions is not None:
-        actions = [_as_text(action) for action in (actions if isinstance(actions, list) else [actions])]
+        actions = list(map(_as_text, actions if isinstance(actions, list) else [actions]))
     return {
         "rule_id": _as_text(rule.get("id")),
         "description": _as_text(rule.get("desc")),

@@ -48,6 +48,7 @@ _METRICS = {
     "imbalance": "DOUBLE",
     "freshness_ms": "BIGINT",
 }
+_SCORES = dict.fromkeys(("liq_score", "vol_score", "infra_score", "composite"), "INT")
 _ALERT = {
     **_MARKET_TIME,
     "rule_id": "STRING",
@@ -163,11 +164,7 @@ ENGINE_PASSES = TableSpec(
     },
     key=("ts",),
 )
-SCORES = TableSpec(
-    "risk_scores",
-    {**_MARKET_TIME, **dict.fromkeys(("liq_score", "vol_score", "infra_score", "composite"), "INT")},
-    key=MARKET_TIME,
-)
+SCORES = TableSpec("risk_scores", {**_MARKET_TIME, **_SCORES}, key=MARKET_TIME)
 
 # The tables that the named queries read.
 INPUT_TABLES = (FRAMES, TRADES, QUOTES, SUBSCRIPTIONS, FEATURES, RULE_SETS, RULES, ALERTS)

@@ -162,7 +162,8 @@ class Table:
         dealt_by = self.partition.value
         if self.spec.columns.get(self.spec.time) == "TIMESTAMP":
             dealt_by = bucket_start(self.spec.time, _WRITE_STRETCH)
-        return self._sorted(rows.withColumn("_lot", dealt_by).hint("rebalance", "_lot").drop("_lot"))
+        dealt = rows.withColumn("_lot", dealt_by).hint("rebalance", "_lot").drop("_lot")
+        return self._sorted(dealt)
 
     def _stored_value(self, name: str, given: set[str]) -> str:
         if name in self.spec.key:

@@ -48,7 +48,10 @@ class Warehouse:
     def create(self, spec: TableSpec) -> Table:
         """A table for writing. Its folder, namespace and catalog entry are made if absent."""
         table = self.table(spec)
-        table.folder.create()
+        folder = table.folder
+        if folder.is_file() or folder.holds("*.parquet"):
+            raise ValueError(f"{table.path} is not partitioned; load it into a new warehouse")
+        folder.create()
         if self.namespace:
             table.catalog_name = f"{_identifier(self.namespace)}.{spec.name}"
             self._register(table)
@@ -61,7 +64,8 @@ class Warehouse:
             name = table.spec.name
             view = f"TEMPORARY VIEW {name}" if self.temporary else f"VIEW default.{name}"
             columns = ", ".join(map(_identifier, table.spec.columns))
-            self.spark.sql(f"CREATE OR REPLACE {view} AS SELECT {columns} FROM {table.catalog_name}")
+            query = f"SELECT {columns} FROM {table.catalog_name}"
+            self.spark.sql(f"CREATE OR REPLACE {view} AS {query}")
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse records its progress."""

@@ -18,14 +18,7 @@ from tickwarden.plans.features import (
     latest_quotes,
     settles_at,
 )
-from tickwarden.sources.schemas import (
-    FEATURES,
-    MARKET,
-    QUOTE_BOARD,
-    QUOTE_VALUES,
-    TRADE_FLOW,
-    TableSpec,
-)
+from tickwarden.sources.schemas import FEATURES, MARKET, QUOTE_BOARD, TRADE_FLOW, TableSpec
 from tickwarden.sources.warehouse import Warehouse
 from tickwarden.streaming.runtime import start, with_expiry
 
@@ -40,12 +33,12 @@ def start_minute_features(
 
     The open minute is written too. State is one quote per market and unsettled minute.
     """
-    counting = with_expiry(quotes.where(arrived_in_time(lookback)), "settles_at", settles_at(lookback))
-    minute = ("settles_at", "minute", *MARKET)
+    in_time = quotes.where(arrived_in_time(lookback))
+    counting = with_expiry(in_time, "settles_at", settles_at(lookback))
     closing = latest_rows(
-        counting.withColumn("minute", bucket_start("ts", MINUTE)).select(*minute, *QUOTE_ORDER, *QUOTE_VALUES),
-        minute,
-        QUOTE_ORDER,
+        counting.withColumn("minute", bucket_start("ts", MINUTE)),
+        keys=("settles_at", "minute", *MARKET),
+        order=QUOTE_ORDER,
     )
     return _upsert_changes(closing_quote_features(closing), warehouse, FEATURES, every)
 
@@ -64,18 +57,25 @@ def start_trade_flow(
     every: int | None = None,
 ) -> StreamingQuery:
     """Keep buying and selling volume per market, over five minutes that slide by the minute."""
-    counting = trades.where(
-        (F.col("size") > 0) & trade_direction().isNotNull() & (elapsed("ts", "received_at") <= max_delay)
-    ).withColumn("window", F.window("ts", "5 minutes", "1 minute"))
+    counting = (
+        trades.where(elapsed("ts", "received_at") <= max_delay)
+        .where((F.col("size") > 0) & trade_direction().isNotNull())
+        .withColumn("window", F.window("ts", "5 minutes", "1 minute"))
+    )
 
     def volume(direction: int) -> Column:
-        return or_zero(F.sum(F.when(trade_direction() == direction, F.col("size")))).cast(RUNNING_TOTAL)
+        size = F.when(trade_direction() == direction, F.col("size"))
+        return or_zero(F.sum(size)).cast(RUNNING_TOTAL)
 
     bought, sold = F.col("buy_volume"), F.col("sell_volume")
     windows = (
         with_expiry(counting, "closes_at", shifted("window.end", max_delay))
         .groupBy("closes_at", F.col("window.start").alias("window_start"), *MARKET)
-        .agg(F.count("*").alias("trades"), volume(1).alias("buy_volume"), volume(-1).alias("sell_volume"))
+        .agg(
+            F.count("*").alias("trades"),
+            volume(1).alias("buy_volume"),
+            volume(-1).alias("sell_volume"),
+        )
         .withColumn("flow_imbalance", ratio(bought - sold, bought + sold))
     )
     return _upsert_changes(windows, warehouse, TRADE_FLOW, every)

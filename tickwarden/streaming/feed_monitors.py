@@ -19,6 +19,9 @@ from tickwarden.streaming.runtime import Carry, after, start
 
 RESEND_HORIZON = 3 * MINUTE
 
+_SAME_PAYLOAD = ("venue", "digest")
+_ARRIVAL_ORDER = ("received_at", "seq")
+
 
 def start_silence_monitor(
     quotes: DataFrame, warehouse: Warehouse, every: int | None = None
@@ -33,20 +36,8 @@ def start_silence_monitor(
     def handle(batch: DataFrame, _: int) -> None:
         known = status.read().select(*MARKET, F.col("last_received_at").alias("received_at"))
         arrivals = batch.unionByName(known)
-        timeline = Timeline.of_ticks(arrivals, MARKET, "received_at")
-        pause = elapsed("silent_from", "resumed_at")
-        ended.append_new(
-            with_running_max(arrivals, timeline, "silent_from", F.col("received_at"), include_own=False)
-            .withColumnRenamed("received_at", "resumed_at")
-            .where(pause > STALE_AFTER)
-            .withColumn("silent_ms", truncated_millis(pause))
-        )
-        last_heard = arrivals.groupBy(*MARKET).agg(F.max("received_at").alias("last_received_at"))
-        last_heard = materialise(last_heard)
-        quiet = elapsed("last_received_at", instant(time_span(last_heard, "last_received_at").last))
-        status.replace_partitions(
-            last_heard.withColumns({"quiet_ms": truncated_millis(quiet), "silent": quiet > STALE_AFTER})
-        )
+        ended.append_new(_ended_silences(arrivals))
+        status.replace_partitions(_status(arrivals))
 
     return start(quotes.select(*MARKET, "received_at"), warehouse, FEED_STATUS.name, handle, every)
 
@@ -70,22 +61,43 @@ def start_resend_monitor(
     """
     resent = warehouse.create(RESENT_FRAMES)
     recent = Carry(warehouse, RESENT_FRAMES.name, "recent")
-    payload, order = ("venue", "digest"), ("received_at", "seq")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(after(recent.before(batch_id), batch)) as seen:
-            timeline = Timeline.of_ticks(seen, payload, *order)
-            resent.append_new(
-                with_previous(seen, timeline, "previous", F.struct(*order), reach=horizon)
-                .where("is_new AND previous IS NOT NULL")
-                .withColumn("previous_seq", F.col("previous.seq"))
-                .withColumn("gap_ms", truncated_millis(elapsed("previous.received_at", "received_at")))
-            )
+            resent.append_new(_resends(seen, horizon).where("is_new"))
             oldest_needed = instant(time_span(seen, "received_at").last - horizon)
             in_reach = seen.where(F.col("received_at") >= oldest_needed).drop("is_new")
-            recent.save(batch_id, latest_rows(in_reach, payload, order))
+            recent.save(batch_id, latest_rows(in_reach, _SAME_PAYLOAD, _ARRIVAL_ORDER))
 
     digests = frames.dropna(subset="payload").select(
-        "venue", F.unhex(F.sha2("payload", 256)).alias("digest"), *order
+        "venue", F.unhex(F.sha2("payload", 256)).alias("digest"), *_ARRIVAL_ORDER
     )
     return start(digests, warehouse, RESENT_FRAMES.name, handle, every)
+
+
+def _ended_silences(arrivals: DataFrame) -> DataFrame:
+    timeline = Timeline.of_ticks(arrivals, MARKET, "received_at")
+    pause = elapsed("silent_from", "resumed_at")
+    return (
+        with_running_max(arrivals, timeline, "silent_from", F.col("received_at"), include_own=False)
+        .withColumnRenamed("received_at", "resumed_at")
+        .where(pause > STALE_AFTER)
+        .withColumn("silent_ms", truncated_millis(pause))
+    )
+
+
+def _status(arrivals: DataFrame) -> DataFrame:
+    last_arrival = F.max("received_at").alias("last_received_at")
+    markets = materialise(arrivals.groupBy(*MARKET).agg(last_arrival))
+    quiet = elapsed("last_received_at", instant(time_span(markets, "last_received_at").last))
+    return markets.withColumns({"quiet_ms": truncated_millis(quiet), "silent": quiet > STALE_AFTER})
+
+
+def _resends(frames: DataFrame, horizon: int) -> DataFrame:
+    timeline = Timeline.of_ticks(frames, _SAME_PAYLOAD, *_ARRIVAL_ORDER)
+    return (
+        with_previous(frames, timeline, "previous", F.struct(*_ARRIVAL_ORDER), reach=horizon)
+        .dropna(subset="previous")
+        .withColumn("previous_seq", F.col("previous.seq"))
+        .withColumn("gap_ms", truncated_millis(elapsed("previous.received_at", "received_at")))
+    )

@@ -34,7 +34,8 @@ def start_incidents(
         # Counts must not be added twice, so a batch that comes again reuses its first answer.
         table.upsert(journal.save(batch_id, changes))
 
-    return start(alerts.select(*MARKET_TIME, "rule_id", "severity"), warehouse, INCIDENTS.name, handle, every)
+    needed = alerts.select(*MARKET_TIME, "rule_id", "severity")
+    return start(needed, warehouse, INCIDENTS.name, handle, every)
 
 
 def current_incidents(warehouse: Warehouse) -> DataFrame:
@@ -66,5 +67,6 @@ def _merged(stored: DataFrame, new: DataFrame, gap: int) -> DataFrame:
         F.max("last_ts").alias("last_ts"),
         *(total(name).alias(name) for name, total in INCIDENT_TOTALS.items()),
     )
-    absorbed = parts.where("is_stored AND first_ts != start").withColumnRenamed("start", "merged_into")
-    return joined.unionByName(absorbed.drop("is_stored"), allowMissingColumns=True)
+    absorbed = parts.where("is_stored AND first_ts != start").drop("is_stored")
+    pointers = absorbed.withColumnRenamed("start", "merged_into")
+    return joined.unionByName(pointers, allowMissingColumns=True)

@@ -15,7 +15,7 @@ from tickwarden.functions.market import BASIS_POINTS, has_valid_prices
 from tickwarden.functions.time import elapsed, instant
 from tickwarden.operators.nearby import with_trailing_halves
 from tickwarden.plans.features import REFRESH_LOOKBACK
-from tickwarden.sources.schemas import MARKET, MARKET_TIME, OFF_MARKET_TRADES
+from tickwarden.sources.schemas import MARKET, OFF_MARKET_TRADES
 from tickwarden.sources.warehouse import Warehouse
 from tickwarden.streaming.runtime import ARRIVAL_DISORDER, Carry, after, start
 
@@ -35,8 +35,8 @@ def start_off_market_check(
     ``max_delay`` late are not used.
     """
     flagged, waiting = warehouse.create(OFF_MARKET_TRADES), _waiting(warehouse)
-    priced = trades.where(F.col("price") > 0).select("seq", *MARKET_TIME, "price", "size", "received_at")
-    quoted = quotes.where(has_valid_prices()).select(*MARKET_TIME, "bid_price", "ask_price", "received_at")
+    priced = trades.where(F.col("price") > 0).drop("side")
+    quoted = quotes.where(has_valid_prices()).drop("seq", "bid_size", "ask_size")
     both = priced.unionByName(quoted, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -70,8 +70,9 @@ def _is_trade() -> Column:
 def _slower_clock(rows: DataFrame) -> int | None:
     """The arrival time that both streams have reached; None until both have sent something."""
     arrival = F.unix_micros("received_at")
-    clocks = rows.agg(F.max(F.when(_is_trade(), arrival)), F.max(F.when(~_is_trade(), arrival))).first()
-    return None if None in tuple(clocks) else min(clocks)
+    clocks = rows.agg(*(F.max(F.when(kind, arrival)) for kind in (_is_trade(), ~_is_trade())))
+    reached = tuple(clocks.first())
+    return None if None in reached else min(reached)
 
 
 def _off_market(rows: DataFrame) -> DataFrame:

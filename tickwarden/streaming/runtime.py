@@ -31,7 +31,7 @@ def start(
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_id)`` for each micro-batch. A failed batch comes again."""
     spark = warehouse.spark
-    trigger = {"processingTime": f"{every // MILLISECOND} milliseconds"} if every else {"availableNow": True}
+    trigger = {"processingTime": _interval(every)} if every else {"availableNow": True}
     with temporary_settings(spark, _STREAM_SETTINGS):
         return (
             stream.writeStream.queryName(f"{name} into {warehouse.root}")
@@ -43,6 +43,10 @@ def start(
         )
 
 
+def _interval(duration: int) -> str:
+    return f"{duration // MILLISECOND} milliseconds"
+
+
 def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """A batch comes in a copy of the session that has adaptive execution turned off."""
     return spark.range(0).drop("id").unionByName(rows, allowMissingColumns=True)
@@ -54,7 +58,7 @@ def with_expiry(stream: DataFrame, name: str, expires_at: Column) -> DataFrame:
     The watermark follows ``received_at``, our own clock. Were it to follow the venue's time, one
     row dated in the future would close every open group and have their later rows discarded.
     """
-    clocked = stream.withWatermark("received_at", f"{ARRIVAL_DISORDER // MILLISECOND} milliseconds")
+    clocked = stream.withWatermark("received_at", _interval(ARRIVAL_DISORDER))
     watermarked = clocked.schema["received_at"].metadata
     return clocked.select("*", expires_at.alias(name, metadata=watermarked)).drop("received_at")
 
