@@ -62,6 +62,11 @@ def _arrivals(random: Random, count: int) -> list[tuple[float, float, dict]]:
     return sorted(drawn, key=lambda item: item[0])
 
 
+def _copies(random: Random, rows: list[dict]) -> list[dict]:
+    """Some rows once more, and a few many times."""
+    return random.choices(rows, k=60) + random.choices(rows, k=8) * 30
+
+
 def _quotes(random: Random) -> list[dict]:
     rows = []
     for seq, (arrival, time, market) in enumerate(_arrivals(random, 1500)):
@@ -75,7 +80,7 @@ def _quotes(random: Random) -> list[dict]:
             values = ("99.9", None, "100.1", 2)
         rows.append(quote(3 * seq, time, *values, received_at=at(arrival), **market))
     from_the_future = quote(1, 86_400 * 400, received_at=at(_RAW_SECONDS[0]))
-    return [*rows, *random.choices(rows, k=60), from_the_future]
+    return [*rows, *_copies(random, rows), from_the_future]
 
 
 def _trades(random: Random) -> list[dict]:
@@ -92,7 +97,7 @@ def _trades(random: Random) -> list[dict]:
         for seq, (arrival, time, market) in enumerate(_arrivals(random, 900))
     ]
     from_the_future = trade(0, 86_400 * 400, received_at=at(_RAW_SECONDS[0]))
-    return [*rows, *random.choices(rows, k=60), from_the_future, trade(9, 2800, symbol="unquoted")]
+    return [*rows, *_copies(random, rows), from_the_future, trade(9, 2800, symbol="unquoted")]
 
 
 def _features(random: Random) -> list[dict]:

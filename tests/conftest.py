@@ -18,6 +18,7 @@ from tickwarden.sources.warehouse import Warehouse
 CRAMPED = {
     session.TICK_SLICE_SECONDS.name: "7",
     session.SERIES_SLICE_SECONDS.name: "250",
+    session.SLICE_ROWS.name: "8",
     session.BROADCAST_ROWS.name: "0",
     session.SEGMENT_TASK_ROWS.name: "40",
     "spark.sql.session.timeZone": "Asia/Kathmandu",

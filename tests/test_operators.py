@@ -12,19 +12,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import from_records, records
-from tickwarden.functions.time import instant
+from tickwarden.functions.time import SECOND, instant
 from tickwarden.operators import similarity
 from tickwarden.operators.components import connected_components
 from tickwarden.operators.cooloff import apply_cooloff, count_firings
+from tickwarden.operators.copies import fold_copies
 from tickwarden.operators.grid import clock_ticks, expand_spans
 from tickwarden.operators.lookup import salted_join
 from tickwarden.operators.nearby import neighbour, trailing_sum, with_nearby, with_trailing_halves
-from tickwarden.operators.running import with_last_seen, with_running_max, with_running_total
+from tickwarden.operators.running import with_last_seen, with_running_max, with_running_totals
 from tickwarden.operators.runs import collapse_runs
 from tickwarden.operators.segmentation import segments
 from tickwarden.operators.smoothing import with_smoothed
 from tickwarden.operators.timeline import Timeline
-from tickwarden.session import SEGMENT_TASK_ROWS, temporary_settings
+from tickwarden.session import SEGMENT_TASK_ROWS, SLICE_ROWS, temporary_settings
 
 
 def _series() -> dict[str, list[dict]]:
@@ -72,7 +73,7 @@ def known(rows) -> list:
 
 def test_running_values_span_all_slices(rows, timeline):
     x = F.col("x")
-    totals = by_row(with_running_total(rows, timeline, "value", x))
+    totals = by_row(with_running_totals(rows, timeline, {"value": x}))
     maxima = by_row(with_running_max(rows, timeline, "value", x))
     seen = by_row(with_last_seen(rows, timeline, "value", x, include_own=False))
     for row, history in with_history():
@@ -232,6 +233,29 @@ def test_salted_join_equals_a_plain_one(spark, rows, how):
     assert Counter(salted.collect()) == Counter(rows.join(names, "key", how).collect())
 
 
+@pytest.mark.parametrize(("copies", "crowded", "folds"), [(0, False, False), (500, True, True)])
+def test_a_flood_of_copies_is_folded_and_comes_back_whole(spark, rows, copies, crowded, folds):
+    flood = rows.where("key = 'lone'").withColumn("n", F.explode(F.array_repeat(F.lit(0), copies)))
+    flooded = rows.union(flood.drop("n"))
+    with temporary_settings(spark, {SLICE_ROWS.name: "200"}):
+        timeline = Timeline.of_ticks(flooded, ("key",), "ts")
+        folded = fold_copies(flooded, timeline)
+        restored = folded.unfold(folded.rows).select(*rows.columns)
+    assert (timeline.is_crowded, folded.has_multiples) == (crowded, folds)
+    assert folded.rows.count() == rows.count()
+    assert Counter(restored.collect()) == Counter(flooded.collect())
+
+
+def test_slices_narrow_to_fit_a_busy_key(spark):
+    ticks = spark.range(0, 600 * SECOND, SECOND // 10).select(
+        F.lit("busy").alias("key"), instant(F.col("id")).alias("ts")
+    )
+    with temporary_settings(spark, {SLICE_ROWS.name: "100"}):
+        timeline = Timeline.of_ticks(ticks, ("key",), "ts")
+        assert not fold_copies(ticks, timeline).has_multiples
+    assert timeline.width == 10 * SECOND
+
+
 def test_grids_include_both_ends(spark):
     spans = from_records(spark, [{"key": 1, "a": -4, "b": 6000}, {"key": 2, "a": 3, "b": 2}])
     steps = expand_spans(spans, ("key",), instant(F.col("a")), instant(F.col("b")), 2, "ts")

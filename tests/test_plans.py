@@ -19,16 +19,16 @@ SHUFFLE_BUDGETS = {
     "minute_features": 1,
     "quote_features": 1,
     "trade_bars": 1,
-    "time_weighted_spread": 1,
+    "time_weighted_spread": 2,
     "effective_spread": 2,
     "frozen_quote_runs": 2,
     "rule_breaches": 2,
     "alert_escalations": 2,
     "action_periods": 2,
     "spread_baseline_alerts": 2,
-    "trading_around_alerts": 2,
     "volume_trends": 2,
     "trades_with_quotes": 4,
+    "trading_around_alerts": 5,
 }
 
 

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.rows import at, column, feature, micros_at, table, trade
+from tests.rows import at, column, feature, micros_at, table, trade, write_table
 from tickwarden.jobs.catalog import CORE_TABLES, register_tables
 from tickwarden.sources import scratch
 from tickwarden.sources.schemas import FEATURES, SCORES, TRADES
@@ -24,6 +24,15 @@ def test_append_new_keeps_equal_trades_but_not_a_repeated_frame(spark, warehouse
     assert column(trades.read(), "seq") == [1, 1, 2, 2, 3]
 
 
+def test_files_that_a_killed_writer_left_behind_are_not_published(spark, warehouse):
+    trades = warehouse.create(TRADES)
+    leftovers = Path(trades.path, "_temporary/0/task_202503120000_0001_m_000000/day=2025-03-11")
+    leftovers.mkdir(parents=True)
+    write_table(leftovers, TRADES, [trade(1, 0)])
+    trades.append_new(table(spark, TRADES, [trade(1, 0)]))
+    assert column(trades.read(), "seq") == [1]
+
+
 def test_upsert_leaves_other_partitions_alone(spark, warehouse):
     features = warehouse.create(FEATURES)
     features.upsert(table(spark, FEATURES, [feature(1, 0), feature(2, 61), feature(3, 62)]))

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import floor_to, or_zero
+from tickwarden.operators.running import with_last_seen
 from tickwarden.operators.timeline import SLICE, Timeline
 
 _POSITION = "_position"
 
 
 def with_nearby(
-    rows: DataFrame, timeline: Timeline, *steps: dict[str, Column], behind: int, ahead: int = 0
+    rows: DataFrame, timeline: Timeline, *steps: dict[str, Column], behind: int = 0, ahead: int = 0
 ) -> DataFrame:
     """Add window columns, partitioned by ``timeline.groups``, that look a limited way around.
 
@@ -48,6 +49,12 @@ def with_previous(
     rows: DataFrame, timeline: Timeline, name: str, value: Column, reach: int
 ) -> DataFrame:
     """Add the preceding row's ``value``; null if that row is more than ``reach`` older."""
+    if timeline.is_crowded:
+        # Lending rows would keep slices at least as wide as the reach, which here is too wide.
+        row = F.struct(timeline.position.alias("position"), value.alias("value"))
+        in_reach = timeline.position - F.col(name)["position"] <= reach
+        seen = with_last_seen(rows, timeline, name, row, include_own=False)
+        return seen.withColumn(name, F.when(in_reach, F.col(name)["value"]))
     previous = neighbour(timeline, value, -1, reach)
     return with_nearby(rows, timeline, {name: previous}, behind=max(reach, 0))
 
@@ -71,7 +78,7 @@ def with_trailing_halves(
     time: str,
     span: int,
     aggregates: Mapping[str, tuple[Callable[[Column], Column], str]],
-    include_own_time: bool,
+    include_own_time: bool = True,
 ) -> DataFrame:
     """Aggregate from ``time - span`` up to each row's time, for aggregates that cannot subtract.
 

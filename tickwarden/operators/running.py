@@ -12,23 +12,25 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.numbers import or_zero
+from tickwarden.functions.numbers import RUNNING_TOTAL, or_zero
 from tickwarden.operators.timeline import SLICE, Timeline
 
 _EARLIER = "_earlier"
 
 
-def with_running_total(rows: DataFrame, timeline: Timeline, name: str, value: Column) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row. A value of 1 numbers the rows."""
-    return _accumulate(
-        rows.withColumn(name, value),
-        timeline,
-        name,
-        summary=F.sum(name),
-        fold=F.sum,
-        merge=lambda local, earlier: or_zero(local) + or_zero(earlier),
-        include_own=True,
-    )
+def with_running_totals(
+    rows: DataFrame, timeline: Timeline, values: dict[str, Column]
+) -> DataFrame:
+    """Add each value's sum up to and including the row. A value of 1 numbers the rows."""
+    rows = rows.withColumns(values)
+    types = dict(rows.dtypes)
+
+    def add(name: str, local: Column, earlier: Column) -> Column:
+        if types[name].startswith("decimal"):
+            local, earlier = local.cast(RUNNING_TOTAL), earlier.cast(RUNNING_TOTAL)
+        return or_zero(local) + or_zero(earlier)
+
+    return _accumulate(rows, timeline, list(values), F.sum, F.sum, add, include_own=True)
 
 
 def with_running_max(
@@ -38,10 +40,10 @@ def with_running_max(
     return _accumulate(
         rows.withColumn(name, value),
         timeline,
-        name,
-        summary=F.max(name),
+        [name],
+        summarise=F.max,
         fold=F.max,
-        merge=F.greatest,
+        merge=lambda _, local, earlier: F.greatest(local, earlier),
         include_own=include_own,
     )
 
@@ -54,10 +56,10 @@ def with_last_seen(
     return _accumulate(
         rows.withColumn(name, value),
         timeline,
-        name,
-        summary=F.max_by(name, rank),
+        [name],
+        summarise=lambda column: F.max_by(column, rank),
         fold=partial(F.last, ignorenulls=True),
-        merge=F.coalesce,
+        merge=lambda _, local, earlier: F.coalesce(local, earlier),
         include_own=include_own,
     )
 
@@ -65,25 +67,27 @@ def with_last_seen(
 def _accumulate(
     rows: DataFrame,
     timeline: Timeline,
-    name: str,
-    summary: Column,
+    names: list[str],
+    summarise: Callable[[str], Column],
     fold: Callable[[str], Column],
-    merge: Callable[[Column, Column], Column],
+    merge: Callable[[str, Column, Column], Column],
     include_own: bool,
 ) -> DataFrame:
+    """``summarise`` each slice, ``fold`` over rows and over summaries, and ``merge`` the two."""
     rows = timeline.sliced(rows)
     earlier_slices = (
         Window.partitionBy(*timeline.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
+    earlier = F.struct(*(fold(name).over(earlier_slices).alias(name) for name in names))
     carried = (
         rows.groupBy(*timeline.groups)
-        .agg(summary.alias(name))
-        .select(*timeline.groups, fold(name).over(earlier_slices).alias(_EARLIER))
+        .agg(*(summarise(name).alias(name) for name in names))
+        .select(*timeline.groups, earlier.alias(_EARLIER))
     )
     so_far = timeline.within_slice.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     return (
-        rows.withColumn(name, fold(name).over(so_far))
+        rows.withColumns({name: fold(name).over(so_far) for name in names})
         .join(carried, timeline.groups, "left")
-        .withColumn(name, merge(F.col(name), F.col(_EARLIER)))
+        .withColumns({name: merge(name, F.col(name), F.col(_EARLIER)[name]) for name in names})
         .drop(SLICE, _EARLIER)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import truncated_div
 from tickwarden.operators.lookup import lookup
-from tickwarden.operators.running import with_running_total
+from tickwarden.operators.running import with_running_totals
 from tickwarden.operators.timeline import Timeline
 from tickwarden.session import SEGMENT_TASK_ROWS
 from tickwarden.sources.scratch import materialise, scratch_table
@@ -76,8 +76,7 @@ def _cut_on_cluster(
     ``n`` and the running ``sum`` there.
     """
     keys = list(timeline.keys)
-    points = with_running_total(points, timeline, "n", F.lit(1))
-    points = with_running_total(points, timeline, "sum", F.col("x") - F.col("centre"))
+    points = with_running_totals(points, timeline, {"n": F.lit(1), "sum": F.expr("x - centre")})
     points = scratch_table(points.select(*keys, "at", "x", F.struct("n", "sum").alias("mark")))
 
     def inside(stretches: DataFrame) -> DataFrame:

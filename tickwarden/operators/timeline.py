@@ -7,19 +7,21 @@ slice, or the few rows at its edge, across the cut. Slice widths never change a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import floor_to
 from tickwarden.functions.time import SECOND
-from tickwarden.session import SERIES_SLICE_SECONDS, TICK_SLICE_SECONDS
+from tickwarden.session import SERIES_SLICE_SECONDS, SLICE_ROWS, TICK_SLICE_SECONDS
 
 SLICE = "_slice"
 
 _SLICES_PER_CORE = 8
+_NARROWEST_SLICE = SECOND // 10
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,19 +29,24 @@ class Timeline:
     """Rows of equal ``keys`` follow one another by ``order``.
 
     ``position`` is the first order column as a whole number, and ``width`` is the length of a
-    slice on that scale. Key columns may not be null.
+    slice on that scale. ``is_crowded`` says that it had to be narrowed. Keys may not be null.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     position: Column
     width: int
+    is_crowded: bool = False
 
     @classmethod
     def of_ticks(cls, rows: DataFrame, keys: Sequence[str], time: str, *ties: str) -> Timeline:
-        """For quotes, trades and frames, which may come thousands to the second."""
-        width = TICK_SLICE_SECONDS.read(rows.sparkSession) * SECOND
-        return cls(tuple(keys), (time, *ties), F.unix_micros(time), width)
+        """For quotes, trades and frames, whose rate has no limit and is therefore measured."""
+        spark = rows.sparkSession
+        width = TICK_SLICE_SECONDS.read(spark) * SECOND
+        widest = cls(tuple(keys), (time, *ties), F.unix_micros(time), width)
+        sizes = widest.sliced(rows).groupBy(*widest.groups).count()
+        parts = math.ceil((sizes.agg(F.max("count")).first()[0] or 1) / SLICE_ROWS.read(spark))
+        return replace(widest, width=max(width // parts, _NARROWEST_SLICE), is_crowded=parts > 1)
 
     @classmethod
     def of_series(cls, rows: DataFrame, keys: Sequence[str], time: str, *ties: str) -> Timeline:

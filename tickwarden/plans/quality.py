@@ -21,6 +21,7 @@ from tickwarden.functions.time import (
     shifted,
     truncated_millis,
 )
+from tickwarden.operators.copies import fold_copies
 from tickwarden.operators.grid import expand_spans
 from tickwarden.operators.latest import time_span
 from tickwarden.operators.lookup import lookup
@@ -127,9 +128,10 @@ def frozen_quote_runs(quotes: DataFrame, min_quotes: int = 5) -> DataFrame:
     def unchanged(before: Column, after: Column) -> Column:
         return reduce(and_, (before[name].eqNullSafe(after[name]) for name in QUOTE_VALUES))
 
+    timeline = Timeline.of_ticks(quotes, MARKET, *QUOTE_ORDER)
     runs = collapse_runs(
-        quotes.withColumn("quotes", F.lit(1)),
-        Timeline.of_ticks(quotes, MARKET, *QUOTE_ORDER),
+        fold_copies(quotes, timeline).rows.withColumn("quotes", F.lit(1)),
+        timeline,
         unchanged,
         totals={"quotes": F.sum},
         compared=QUOTE_VALUES,

@@ -22,8 +22,9 @@ from tickwarden.functions.time import (
     instant,
     truncated_millis,
 )
-from tickwarden.operators.nearby import with_nearby, with_previous
-from tickwarden.operators.running import with_last_seen, with_running_total
+from tickwarden.operators.copies import fold_copies
+from tickwarden.operators.nearby import neighbour, with_nearby, with_previous
+from tickwarden.operators.running import with_last_seen, with_running_totals
 from tickwarden.operators.timeline import Timeline
 from tickwarden.plans.features import QUOTE_ORDER, minute_mids
 from tickwarden.plans.feeds import QUOTE, TRADE
@@ -36,7 +37,10 @@ def tape(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         quotes.withColumn("kind", F.lit(QUOTE)), allowMissingColumns=True
     )
     timeline = Timeline.of_ticks(rows, MARKET, "ts", "seq", "kind", *TRADE_VALUES)
-    return with_running_total(rows, timeline, "tape_no", F.lit(1)).select(*TAPE.columns)
+    folded = fold_copies(rows.drop("received_at"), timeline)
+    numbered = with_running_totals(folded.rows, timeline, {"last_no": F.col("copies")})
+    tape_no = F.col("last_no") - F.col("copy_no")
+    return folded.unfold(numbered).withColumn("tape_no", tape_no).select(*TAPE.columns)
 
 
 def trade_bars(trades: DataFrame) -> DataFrame:
@@ -79,14 +83,14 @@ def with_standing_quote(
         allowMissingColumns=True,
     )
     timeline = Timeline.of_ticks(rows, MARKET, "ts", "is_trade", "seq")
-    age = elapsed("quote.quote_ts", "ts")
+    folded, age = fold_copies(rows, timeline), elapsed("quote.quote_ts", "ts")
     if max_age is None:
-        rows = with_last_seen(rows, timeline, "quote", F.col("quote"))
+        rows = with_last_seen(folded.rows, timeline, "quote", F.col("quote"))
     else:
         last_quote = F.last("quote", ignorenulls=True).over(timeline.up_to_own_row)
-        rows = with_nearby(rows, timeline, {"quote": last_quote}, behind=max_age)
+        rows = with_nearby(folded.rows, timeline, {"quote": last_quote}, behind=max_age)
         rows = rows.withColumn("quote", F.when(age <= max_age, F.col("quote")))
-    return rows.where("is_trade").select(
+    return folded.unfold(rows.where("is_trade")).select(
         *("seq", *MARKET_TIME, *TRADE_VALUES),
         *("quote.quote_seq", "quote.bid_price", "quote.ask_price"),
         truncated_millis(age).alias("quote_age_ms"),
@@ -116,27 +120,24 @@ def effective_spread(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def time_weighted_spread(quotes: DataFrame) -> DataFrame:
     """Each minute's spread, weighted by how long quotes stood, which is five seconds at most.
 
-    A quote is sent to every minute that it could stand in, so that minutes are independent. A
-    repeated quote ends its own copy at once, so copies need no removing.
+    A repeated quote ends its own copy at once, so copies add nothing.
     """
-    time, minute = F.unix_micros("ts"), F.col("minute")
-    expires = time + STALE_AFTER
-    minutes = F.sequence(floor_to(time, MINUTE), floor_to(expires, MINUTE), F.lit(MINUTE))
-    replaced = F.lead(time).over(Window.partitionBy("minute", *MARKET).orderBy(*QUOTE_ORDER))
-    stood = F.least(replaced, expires, minute + MINUTE) - F.greatest(time, minute)
+    rows = quotes.select(*MARKET, *QUOTE_ORDER, spread_bps().alias("spread"))
+    timeline = Timeline.of_ticks(rows, MARKET, *QUOTE_ORDER)
+    start, end, minute = timeline.position, F.col("end"), F.col("minute")
+    ends = F.least(neighbour(timeline, start, 1, STALE_AFTER), start + STALE_AFTER)
+    minutes = F.sequence(floor_to(start, MINUTE), floor_to(end - 1, MINUTE), F.lit(MINUTE))
+    stood = F.least(end, minute + MINUTE) - F.greatest(start, minute)
     return (
-        quotes.select(*MARKET, *QUOTE_ORDER, spread_bps().alias("spread"))
+        with_nearby(fold_copies(rows, timeline).rows, timeline, {"end": ends}, ahead=STALE_AFTER)
+        .where((end > start) & F.col("spread").isNotNull())
         .withColumn("minute", F.explode(minutes))
-        .withColumn("stood", stood)
-        .where((F.col("stood") > 0) & F.col("spread").isNotNull())
-        .groupBy(*MARKET, "minute")
+        .groupBy(*MARKET, instant(minute).alias("minute_start"))
         .agg(
-            instant(minute).alias("minute_start"),
-            (F.sum("stood") / SECOND).alias("covered_seconds"),
-            (F.sum(F.col("spread") * F.col("stood")) / F.sum("stood")).alias("mean_spread_bps"),
+            (F.sum(stood) / SECOND).alias("covered_seconds"),
+            (F.sum(F.col("spread") * stood) / F.sum(stood)).alias("mean_spread_bps"),
             F.max("spread").alias("max_spread_bps"),
         )
-        .drop("minute")
     )
 
 

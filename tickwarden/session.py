@@ -44,11 +44,14 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# How much of one market's history a task sorts at a time: for quotes, trades and frames, and
-# for series with about one row a minute.
+# The most of one market's history that is sorted in one piece: of quotes, trades and frames, and
+# of series with about one row a minute.
 TICK_SLICE_SECONDS = Setting("spark.tickwarden.tickSliceSeconds", 300)
 SERIES_SLICE_SECONDS = Setting("spark.tickwarden.seriesSliceSeconds", 2 * 3600)
 
+# Slices of quotes, trades and frames are narrowed until the fullest has about this many rows.
+SLICE_ROWS = Setting("spark.tickwarden.sliceRows", 250_000)
+
 # A lookup table with more rows than this is joined through a salted shuffle, not broadcast.
 BROADCAST_ROWS = Setting("spark.tickwarden.broadcastRows", 200_000)
 

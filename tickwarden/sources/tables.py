@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from operator import ge, le
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +19,7 @@ from tickwarden.sources.scratch import cached
 _WRITE_STRETCH = 15 * MINUTE
 
 _STAGING, _READY, _PUBLISHED = "_staging", "_READY", "_PUBLISHED"
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 
 # Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -150,7 +152,10 @@ class Table:
         return self.spark.read.schema(self.spec.ddl).parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition.name)
+        # A killed job leaves finished task files behind, and Hadoop's committer would publish them
+        # along with those of the next job that has the same attempt number.
+        attempt = secrets.randbits(31)
+        return rows.write.partitionBy(self.partition.name).option(_ATTEMPT_NUMBER, attempt)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """The declared columns, checked, and arranged so that files are large and sorted."""

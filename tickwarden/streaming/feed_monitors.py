@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.functions.limits import STALE_AFTER
 from tickwarden.functions.time import MINUTE, elapsed, instant, truncated_millis
+from tickwarden.operators.copies import fold_copies
 from tickwarden.operators.latest import latest_rows, time_span
 from tickwarden.operators.nearby import with_previous
 from tickwarden.operators.running import with_running_max
@@ -77,6 +78,7 @@ def start_resend_monitor(
 
 def _ended_silences(arrivals: DataFrame) -> DataFrame:
     timeline = Timeline.of_ticks(arrivals, MARKET, "received_at")
+    arrivals = fold_copies(arrivals, timeline).rows
     pause = elapsed("silent_from", "resumed_at")
     return (
         with_running_max(arrivals, timeline, "silent_from", F.col("received_at"), include_own=False)

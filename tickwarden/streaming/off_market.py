@@ -13,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwarden.functions.limits import STALE_AFTER
 from tickwarden.functions.market import BASIS_POINTS, has_valid_prices
 from tickwarden.functions.time import elapsed, instant
+from tickwarden.operators.copies import fold_copies
 from tickwarden.operators.nearby import with_trailing_halves
+from tickwarden.operators.timeline import Timeline
 from tickwarden.plans.features import REFRESH_LOOKBACK
 from tickwarden.sources.schemas import MARKET, OFF_MARKET_TRADES
 from tickwarden.sources.warehouse import Warehouse
@@ -78,13 +80,14 @@ def _slower_clock(rows: DataFrame) -> int | None:
 def _off_market(rows: DataFrame) -> DataFrame:
     extremes = {"low": (F.min, "bid_price"), "high": (F.max, "ask_price")}
     price = F.col("price") * BASIS_POINTS
-    return (
-        with_trailing_halves(rows, MARKET, "ts", STALE_AFTER, extremes, include_own_time=True)
+    folded = fold_copies(rows, Timeline.of_ticks(rows, MARKET, "ts"))
+    outside = (
+        with_trailing_halves(folded.rows, MARKET, "ts", STALE_AFTER, extremes)
         .withColumn("low_bid", F.least("older.low", "newer.low"))
         .withColumn("high_ask", F.greatest("older.high", "newer.high"))
         .where(
             (price < F.col("low_bid") * (BASIS_POINTS - TOLERANCE_BPS))
             | (price > F.col("high_ask") * (BASIS_POINTS + TOLERANCE_BPS))
         )
-        .select(*OFF_MARKET_TRADES.columns)
     )
+    return folded.unfold(outside).select(*OFF_MARKET_TRADES.columns)
