@@ -52,6 +52,37 @@ def test_monitors_run_together(source, warehouse, run):
         assert_same_table(warehouse.read(spec), run_sql(plain_sql(name), source.root))
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("run-all --frames {frames} --rules standard", schemas.ALERTS),
+        ("stream-all --frames {frames} --book-venue birch --source {source}", schemas.ALERTS),
+        ("stream-resends --frames {frames}", schemas.RESENT_FRAMES),
+        ("stream-features --source {source}", schemas.FEATURES),
+        ("snapshot-passes --source {source}", schemas.SNAPSHOT_PASSES),
+        ("evaluate-passes --source {source}", schemas.ENGINE_ALERTS),
+        ("stream-alerts --source {source}", schemas.ALERTS),
+        ("stream-live-rule-alerts --source {source}", schemas.LIVE_RULE_ALERTS),
+        ("write-reports --source {source}", schemas.COVERAGE_SUMMARIES),
+    ],
+    ids=lambda given: given.split()[0] if isinstance(given, str) else given.name,
+)
+def test_command_fills_its_table(spark, source, namespace, run, command, written):
+    paths = {"source": source.root, "frames": source.table(schemas.FRAMES).path}
+    run(*(word.format(**paths) for word in command.split()))
+    assert not spark.table(f"{namespace}.{written.name}").isEmpty()
+
+
+def test_tape_and_warnings_are_read_back(source, run, capsys):
+    run("write-tape", "--source", source.root)
+    run("read-tape", "--start", at(3000).isoformat(), "--end", at(3010).isoformat())
+    run("train-warning", "--source", source.root)
+    run("score-warning", "--source", source.root, "--start", at(4620).isoformat())
+    tape, _, warnings = capsys.readouterr().out.partition("probability")
+    assert "2025-03-11 23:50:05" in tape and "23:50:10" not in tape
+    assert "2025-03-12 00:17:00" in warnings
+
+
 def test_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "nonsense", "--source", "anywhere"])

@@ -24,7 +24,7 @@ SHUFFLE_BUDGETS = {
     "frozen_quote_runs": 2,
     "rule_breaches": 2,
     "alert_escalations": 2,
-    "action_periods": 2,
+    "action_periods": 3,
     "spread_baseline_alerts": 2,
     "volume_trends": 2,
     "trades_with_quotes": 4,
@@ -64,7 +64,7 @@ def test_scans_read_only_the_columns_and_times_asked_for(spark, source, plan_of)
     coverage = plan_of(all_queries()["market_coverage"](spark, source.root))
     assert "ReadSchema: struct<ts:timestamp,venue:string,symbol:string>" in coverage
     ranged = plan_of(source.read(QUOTES, micros_at(0), micros_at(60)))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThanOrEqual\(ts,", ranged)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,", ranged)
 
 
 @pytest.mark.parametrize(("limit", "shuffled"), [("1000", False), ("3", True)])

@@ -72,7 +72,9 @@ def test_only_a_firing_restarts_the_cooloff(spark, standard, breached, fired):
     assert {name: alerts[0][name] for name in ("rule_id", "severity", "message", "actions")} == {
         "rule_id": "wide_spread",
         "severity": "warn",
-        "message": "Bid and ask are far apart | spread_bps=30.000000 thr=25.000000 | alder:abcusd",
+        "message": (
+            "Bid-ask spread unusually wide | spread_bps=30.000000 thr=25.000000 | alder:abcusd"
+        ),
         "actions": ["reduce_position_size", "widen_slippage"],
     }
 

@@ -40,7 +40,7 @@ def test_upsert_leaves_other_partitions_alone(spark, warehouse):
     features.upsert(table(spark, FEATURES, [feature(4, 62), feature(5, 63)]))
     assert column(features.read(), "id") == [1, 2, 4, 5]
     assert untouched and set(untouched) < set(features.read().inputFiles())
-    assert features.latest_time() == micros_at(63 * 60)
+    assert features.time_span() == (micros_at(0), micros_at(63 * 60))
 
 
 def test_swap_that_dies_half_way_is_finished_by_the_next_writer(spark, warehouse, monkeypatch):

@@ -10,6 +10,7 @@ import os
 import time
 from collections.abc import Callable
 from pathlib import Path
+from queue import Queue
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tests.comparison import assert_same_table, run_sql
 from tests.rows import alert, arrow_table, at, column, feature, records
-from tickwarden.functions.time import MILLISECOND
+from tickwarden.functions.time import MILLISECOND, wall_clock
 from tickwarden.queries import plain_sql
 from tickwarden.sources import schemas
 from tickwarden.sources.rules import RuleBook
@@ -28,6 +29,7 @@ from tickwarden.sources.schemas import ALERTS, FEATURES, FRAMES, QUOTES, TRADES,
 from tickwarden.sources.warehouse import Warehouse
 from tickwarden.streaming import alerts, features, feed_monitors, incidents, off_market, system
 from tickwarden.streaming.ingest import start_ingestion
+from tickwarden.streaming.periodic import start_periodic
 
 CRASH = "made-up crash"
 
@@ -189,6 +191,20 @@ def test_all_stages_running_side_by_side(landing, source, warehouse):
     assert warehouse.read(schemas.ALERT_PROGRESS).count() > 1
 
 
+def test_periodic_job_outlives_a_failed_pass(warehouse):
+    passes = Queue()
+
+    def job(now: int) -> None:
+        passes.put(now)
+        raise OSError(CRASH)
+
+    query = start_periodic(job, warehouse, "failing", every=50 * MILLISECOND)
+    try:
+        assert passes.get(timeout=60) < passes.get(timeout=60) <= wall_clock()
+    finally:
+        query.stop()
+
+
 def test_rule_file_is_followed_while_running(landing, warehouse, tmp_path):
     rule_file = tmp_path / "rules.yaml"
     rule = 'rules: [{{id: wide, metric: spread_bps, op: ">", threshold: {}}}]'

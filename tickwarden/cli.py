@@ -6,12 +6,11 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.functions.time import MINUTE, SECOND, epoch_micros
+from tickwarden.functions.time import MINUTE, SECOND, epoch_micros, wall_clock
 from tickwarden.jobs import alerts, catalog, early_warning, features, reports, system
 from tickwarden.plans import models
 from tickwarden.plans.features import REFRESH_LOOKBACK
@@ -24,7 +23,7 @@ from tickwarden.sources.tables import Table
 from tickwarden.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from tickwarden.streaming import alerts as alert_streams
 from tickwarden.streaming import features as feature_streams
-from tickwarden.streaming import feed_monitors, incidents, ingest, off_market
+from tickwarden.streaming import feed_monitors, incidents, ingest, off_market, periodic
 from tickwarden.streaming import system as system_streams
 
 STANDARD_RULES = "standard"
@@ -44,12 +43,13 @@ _OPTIONS = {
     "--lookback-minutes": dict(
         type=int, default=REFRESH_LOOKBACK // MINUTE, help="how long a closed minute is revised"
     ),
-    "--every-seconds": dict(type=int, help="keep running at this interval (default: catch up)"),
+    "--every-seconds": dict(type=int, help="keep running at this interval (default: run once)"),
     "--files-per-batch": dict(type=int, help="most files to take into one micro-batch"),
     "--output": dict(help="new Parquet folder for the result (default: print its first rows)"),
 }
 _TABLES = ("--warehouse", "--namespace", "--source")
 _FEED = ("--frames", "--ticker-venue", "--book-venue")
+_CLOCK = ("--as-of", "--every-seconds")
 _STREAM = ("--every-seconds", "--files-per-batch")
 
 
@@ -99,7 +99,7 @@ class Run:
 
     @property
     def now(self) -> int:
-        return epoch_micros(datetime.now(UTC)) if self.args.as_of is None else self.args.as_of
+        return wall_clock() if self.args.as_of is None else self.args.as_of
 
     @property
     def lookback(self) -> int:
@@ -113,6 +113,15 @@ class Run:
         table = self.frames if spec is FRAMES else self.source.table(spec)
         return table.stream(self.args.files_per_batch)
 
+    def once_or_repeatedly(self, job: Callable[[int], object]) -> StreamingQuery | None:
+        """Run ``job(now)`` once, or at every interval if one is given."""
+        if not self.every:
+            job(self.now)
+            return None
+        if self.args.as_of is not None:
+            raise SystemExit("--as-of cannot be combined with --every-seconds")
+        return periodic.start_periodic(job, self.warehouse, self.args.handler.__name__, self.every)
+
     def deliver(self, result: DataFrame) -> None:
         if self.args.output:
             result.write.parquet(self.args.output)
@@ -152,10 +161,13 @@ def bootstrap_features(run: Run) -> None:
     features.bootstrap_features(run.warehouse)
 
 
-@command(*_TABLES, "--as-of", "--lookback-minutes")
-def refresh_features(run: Run) -> None:
+@command(*_TABLES, *_CLOCK, "--lookback-minutes")
+def refresh_features(run: Run) -> StreamingQuery | None:
     """Rebuild the last few closed minutes of features."""
-    features.refresh_features(run.source.table(QUOTES), run.warehouse, run.now, run.lookback)
+    quotes = run.source.table(QUOTES)
+    return run.once_or_repeatedly(
+        lambda now: features.refresh_features(quotes, run.warehouse, now, run.lookback)
+    )
 
 
 @command(*_TABLES, "--start", "--end")
@@ -172,10 +184,11 @@ def stream_features(run: Run) -> StreamingQuery:
     return feature_streams.start_minute_features(quotes, run.warehouse, run.lookback, run.every)
 
 
-@command(*_TABLES, "--as-of")
-def snapshot(run: Run) -> None:
-    """Append one snapshot of every market's newest quote."""
-    features.take_snapshot(run.source.table(QUOTES), run.warehouse, run.now)
+@command(*_TABLES, *_CLOCK)
+def snapshot(run: Run) -> StreamingQuery | None:
+    """Append a snapshot of every market's newest quote."""
+    quotes = run.source.table(QUOTES)
+    return run.once_or_repeatedly(lambda now: features.take_snapshot(quotes, run.warehouse, now))
 
 
 @command(*_TABLES, "--until")
@@ -193,10 +206,13 @@ def save_rules(run: Run) -> None:
     print(f"Rule set {save_rule_set(run.warehouse, rule_file, run.now)} is current")
 
 
-@command(*_TABLES, "--rules", "--as-of")
-def evaluate(run: Run) -> None:
-    """Run one pass of the risk engine."""
-    alerts.run_pass(run.source.table(FEATURES), run.rules, run.warehouse, run.now)
+@command(*_TABLES, "--rules", *_CLOCK)
+def evaluate(run: Run) -> StreamingQuery | None:
+    """Run a pass of the risk engine. The rules are read anew for every pass."""
+    stored = run.source.table(FEATURES)
+    return run.once_or_repeatedly(
+        lambda now: alerts.run_pass(stored, run.rules, run.warehouse, now)
+    )
 
 
 @command(*_TABLES, "--rules", "--until")
@@ -221,6 +237,8 @@ def stream_alerts(run: Run) -> StreamingQuery:
 @command(*_TABLES, "--rules", *_STREAM)
 def stream_live_rule_alerts(run: Run) -> StreamingQuery:
     """Raise alerts as feature rows arrive, following edits of the rule file or new saved sets."""
+    if run.args.rules == STANDARD_RULES:
+        raise SystemExit("The standard rules never change; use stream-alerts for them")
     watched = run.args.rules if run.names_rule_file else None
     store = run.warehouse if watched else run.rule_store
     return alert_streams.start_live_rule_alerts(

@@ -7,8 +7,9 @@ passed as an argument is an ``int`` of microseconds since the epoch (see ``epoch
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import floor_to, truncated_div
@@ -22,6 +23,27 @@ DAY = 24 * HOUR
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+class TimeSpan(NamedTuple):
+    """From ``first`` to ``last``, both included."""
+
+    first: int
+    last: int
+
+    @property
+    def is_empty(self) -> bool:
+        return self.last < self.first
+
+
+def time_span(rows: DataFrame, time: str) -> TimeSpan:
+    """The earliest and latest ``time``. No rows give an empty span."""
+    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return TimeSpan(0, -1) if first is None else TimeSpan(first, last)
+
+
+def wall_clock() -> int:
+    return epoch_micros(datetime.now(UTC))
+
+
 def epoch_micros(moment: datetime | str) -> int:
     """Convert a datetime or ISO 8601 text; one without a zone is taken as UTC."""
     if isinstance(moment, str):

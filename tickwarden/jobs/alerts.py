@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.time import MINUTE, instant
 from tickwarden.jobs.passes import passes_due
-from tickwarden.operators.latest import time_span
 from tickwarden.plans import evaluation
 from tickwarden.plans.rules import last_firings, raise_alerts
 from tickwarden.sources.rules import RuleBook
@@ -73,7 +72,7 @@ def run_passes(
     Passes run from the first feature row until ``until``, by default until the last is complete.
     """
     alert_log, pass_log = warehouse.create(ENGINE_ALERTS), warehouse.create(ENGINE_PASSES)
-    history = evaluation.loop_span(time_span(features.read(), "ts"))
+    history = evaluation.loop_span(features.time_span())
     if history.is_empty:
         return
     due = passes_due(pass_log, history if until is None else history._replace(last=until), interval)

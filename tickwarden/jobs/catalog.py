@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import or_zero
 from tickwarden.sources.schemas import ALERTS, FEATURES, MARKET, QUOTES, SCORES, TRADES
-from tickwarden.sources.tables import Table
+from tickwarden.sources.tables import Table, write_together
 from tickwarden.sources.warehouse import Warehouse
 
 CORE_TABLES = (TRADES, QUOTES, FEATURES, ALERTS, SCORES)
@@ -21,14 +21,18 @@ _HISTORY_LOADED = "_HISTORY_LOADED"
 def register_tables(warehouse: Warehouse, history: Warehouse | None = None) -> list[Table]:
     """Create the core tables and the feature view if absent, and load ``history`` once."""
     tables = [warehouse.create(spec) for spec in CORE_TABLES]
-    for table in tables:
-        if table.spec is FEATURES:
-            warehouse.offer_view(table)
-        if history is not None and table.spec is not SCORES:
-            load_history(table, history.read(table.spec))
+    warehouse.offer_view(tables[CORE_TABLES.index(FEATURES)])
+    if history is not None:
+        load_histories([table for table in tables if table.spec is not SCORES], history)
     return tables
 
 
+def load_histories(tables: Sequence[Table], history: Warehouse) -> None:
+    """Give each table the rows of its namesake in ``history``."""
+    loads = (partial(load_history, table, history.read(table.spec)) for table in tables)
+    write_together(history.spark, *loads)
+
+
 def load_history(table: Table, rows: DataFrame) -> None:
     """Copy ``rows``, repeats included, into a table that has not been given its history yet."""
     if not table.folder.holds(_HISTORY_LOADED):

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import or_zero
-from tickwarden.functions.time import HOUR, MINUTE, align_down, align_up
+from tickwarden.functions.time import HOUR, MINUTE, TimeSpan, align_down, align_up, time_span
 from tickwarden.jobs.passes import passes_due
 from tickwarden.operators.grid import clock_ticks
-from tickwarden.operators.latest import TimeSpan, time_span
 from tickwarden.plans.features import (
     REFRESH_LOOKBACK,
     current_features,

@@ -18,6 +18,7 @@ from tickwarden.sources.schemas import (
     TableSpec,
 )
 from tickwarden.sources.scratch import cached
+from tickwarden.sources.tables import write_together
 from tickwarden.sources.warehouse import Warehouse
 
 
@@ -33,9 +34,13 @@ class Ingestion:
     def store(self, frames: DataFrame) -> None:
         """Parse ``frames`` once and append the results. Frames already stored add nothing."""
         with cached(feeds.feed_records(over_all_cores(frames, "seq"), self.venues)) as records:
+            # The first write fills the cache; started together, each might parse for itself.
             self.quotes.append_new(feeds.accepted_quotes(records))
-            self.trades.append_new(feeds.accepted_trades(records))
-            self.quarantine.append_new(feeds.rejected(records))
+            write_together(
+                frames.sparkSession,
+                lambda: self.trades.append_new(feeds.accepted_trades(records)),
+                lambda: self.quarantine.append_new(feeds.rejected(records)),
+            )
 
 
 def growth_report(before: Warehouse, after: Warehouse) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from tickwarden.functions.time import align_down, align_up
+from tickwarden.functions.time import TimeSpan, align_down, align_up, time_span
 from tickwarden.operators.grid import clock_ticks
-from tickwarden.operators.latest import TimeSpan, time_span
 from tickwarden.sources.tables import Table
 
 

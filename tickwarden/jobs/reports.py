@@ -1,4 +1,4 @@
-"""Derived tables that dashboards and reviews read. A rerun replaces the days that it computes."""
+"""Derived tables for dashboards and export. A rerun replaces the days that it computes."""
 
 from __future__ import annotations
 

@@ -1,25 +1,13 @@
-"""The newest row of each key, and the time span of a whole table."""
+"""The newest row of each key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class TimeSpan(NamedTuple):
-    """From ``first`` to ``last``, both included."""
-
-    first: int
-    last: int
-
-    @property
-    def is_empty(self) -> bool:
-        return self.last < self.first
-
-
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order``; the other columns settle remaining ties.
 
@@ -29,9 +17,3 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     others = [name for name in rows.columns if name not in (*keys, *order)]
     newest = F.max(F.struct(*order, *others)).alias("_newest")
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
-
-
-def time_span(rows: DataFrame, time: str) -> TimeSpan:
-    """The earliest and latest ``time``. No rows give an empty span."""
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return TimeSpan(0, -1) if first is None else TimeSpan(first, last)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwarden.functions.time import elapsed
+from tickwarden.functions.time import bucket_start, elapsed
 from tickwarden.operators.timeline import SLICE, Timeline
 
 Continues = Callable[[Column, Column], Column]
@@ -19,6 +19,27 @@ def gap_at_most(time: str, gap: int) -> Continues:
     return lambda before, after: elapsed(before[time], after[time]) <= gap
 
 
+def sessions(rows: DataFrame, keys: Sequence[str], gap: int, totals: Totals) -> DataFrame:
+    """Runs of ``ts`` without a pause above ``gap``: keys, ``first_ts``, ``last_ts`` and totals.
+
+    No such pause fits inside a cell of time that long, so each cell is aggregated before anything
+    is sorted, and a key costs the same however many rows it has.
+    """
+    cells = rows.groupBy(bucket_start("ts", gap), *keys).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        *(aggregate(name).alias(name) for name, aggregate in totals.items()),
+    )
+    runs = collapse_runs(
+        cells,
+        Timeline.of_series(cells, keys, "first_ts"),
+        lambda before, after: elapsed(before["last_ts"], after["first_ts"]) <= gap,
+        totals,
+        compared=("last_ts",),
+    )
+    return runs.select(*keys, "first.first_ts", "last.last_ts", *totals)
+
+
 def collapse_runs(
     rows: DataFrame,
     timeline: Timeline,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.limits import STALE_AFTER_MS, STANDARD_LIMITS, breaches_any, is_critical
@@ -17,41 +17,27 @@ from tickwarden.functions.time import (
     elapsed,
     instant,
     on_boundary,
+    time_span,
     truncated_millis,
     utc_date,
 )
 from tickwarden.operators.grid import expand_spans
-from tickwarden.operators.latest import time_span
 from tickwarden.operators.nearby import with_nearby, with_previous
 from tickwarden.operators.timeline import Timeline
+from tickwarden.plans.arrivals import minute_counts, raw_rows
 from tickwarden.plans.features import current_features
 from tickwarden.sources.rules import DEFAULT_LOOKBACK
 from tickwarden.sources.schemas import MARKET, MARKET_TIME, METRICS
 from tickwarden.sources.scratch import materialise
 
 
-def raw_rows(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Trades and quotes as one table of arrivals, told apart by ``is_trade``."""
-    shared = (*MARKET_TIME, "received_at")
-    return trades.select(*shared, F.lit(True).alias("is_trade")).unionByName(
-        quotes.select(*shared, F.lit(False).alias("is_trade"))
-    )
-
-
 def ingestion_health(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Rows received per market and minute. Silent minutes show as zero, up to the present."""
-    counts = materialise(
-        raw_rows(trades, quotes)
-        .groupBy(*MARKET, bucket_start("received_at", MINUTE).alias("minute_start"))
-        .agg(F.count_if("is_trade").alias("trades"), F.count_if(~F.col("is_trade")).alias("quotes"))
-    )
-    present = instant(time_span(counts, "minute_start").last)
-    markets = counts.groupBy(*MARKET).agg(F.min("minute_start").alias("since"))
+    counts = {"trades": F.count_if("is_trade"), "quotes": F.count_if(~F.col("is_trade"))}
     return (
-        expand_spans(markets, MARKET, "since", present, MINUTE, "minute_start")
-        .join(counts, [*MARKET, "minute_start"], "left")
-        .withColumn("silent", F.col("trades").isNull())
-        .fillna(0, ["trades", "quotes"])
+        minute_counts(raw_rows(trades, quotes), counts, with_open=True)
+        .withColumn("silent", F.col("trades") + F.col("quotes") == 0)
+        .drop("since")
     )
 
 
@@ -223,7 +209,7 @@ def daily_scorecard(
     """One row per market and UTC day that sums up all four histories."""
     day = ("utc_date", *MARKET)
 
-    def per_day(rows: DataFrame, **measures) -> DataFrame:
+    def per_day(rows: DataFrame, **measures: Column) -> DataFrame:
         grouped = rows.withColumn("utc_date", utc_date("ts")).groupBy(*day)
         return grouped.agg(*(measure.alias(name) for name, measure in measures.items()))
 

@@ -9,9 +9,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import or_zero
-from tickwarden.functions.time import MINUTE, SECOND, elapsed, instant, next_boundary, shifted
+from tickwarden.functions.time import (
+    MINUTE,
+    SECOND,
+    TimeSpan,
+    elapsed,
+    instant,
+    next_boundary,
+    shifted,
+)
 from tickwarden.operators.grid import clock_ticks
-from tickwarden.operators.latest import TimeSpan
 from tickwarden.operators.nearby import neighbour, with_nearby, with_previous
 from tickwarden.operators.timeline import Timeline
 from tickwarden.plans.features import current_features

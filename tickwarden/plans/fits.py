@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.market import BASIS_POINTS, trade_direction
 from tickwarden.functions.numbers import or_zero
-from tickwarden.functions.time import MINUTE, bucket_start, elapsed, instant, on_boundary
-from tickwarden.operators.grid import expand_spans
-from tickwarden.operators.latest import time_span
+from tickwarden.functions.time import MINUTE, bucket_start, elapsed, on_boundary
 from tickwarden.operators.lookup import lookup
 from tickwarden.operators.nearby import with_nearby
 from tickwarden.operators.timeline import Timeline
+from tickwarden.plans.arrivals import minute_counts
 from tickwarden.plans.features import current_features
 from tickwarden.plans.trading import minute_returns
 from tickwarden.sources.schemas import MARKET, MARKET_TIME
@@ -135,18 +134,7 @@ def trade_rate_forecast(trades: DataFrame, warm_up: int = 10 * MINUTE) -> DataFr
     The forecast blends a fast, a medium and a slow moving average. Each market learns its own
     blend as it goes: an average counts for more the smaller its recent errors there were.
     """
-    counts = materialise(
-        trades.groupBy(*MARKET, bucket_start("received_at", MINUTE).alias("minute_start")).agg(
-            F.count("*").alias("trades")
-        )
-    )
-    last_closed = instant(time_span(counts, "minute_start").last - MINUTE)
-    markets = counts.groupBy(*MARKET).agg(F.min("minute_start").alias("since"))
-    series = (
-        expand_spans(markets, (*MARKET, "since"), "since", last_closed, MINUTE, "minute_start")
-        .join(counts, [*MARKET, "minute_start"], "left")
-        .fillna(0, ["trades"])
-    )
+    series = minute_counts(trades, {"trades": F.count("*")}, with_open=False)
     timeline = Timeline.of_series(series, MARKET, "minute_start")
     memory, experts = max(_FORECAST_SPANS), range(len(_FORECAST_SPANS))
 

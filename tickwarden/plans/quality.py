@@ -19,16 +19,16 @@ from tickwarden.functions.time import (
     elapsed,
     instant,
     shifted,
+    time_span,
     truncated_millis,
 )
 from tickwarden.operators.copies import fold_copies
 from tickwarden.operators.grid import expand_spans
-from tickwarden.operators.latest import time_span
 from tickwarden.operators.lookup import lookup
 from tickwarden.operators.running import with_running_max
 from tickwarden.operators.runs import collapse_runs, gap_at_most
 from tickwarden.operators.timeline import Timeline
-from tickwarden.plans.dashboards import raw_rows
+from tickwarden.plans.arrivals import raw_rows, venue_silences
 from tickwarden.plans.features import QUOTE_ORDER, REFRESH_LOOKBACK, arrived_in_time, without_copies
 from tickwarden.sources.schemas import MARKET, MARKET_TIME, QUOTE_VALUES
 from tickwarden.sources.scratch import materialise
@@ -148,23 +148,6 @@ def frozen_quote_runs(quotes: DataFrame, min_quotes: int = 5) -> DataFrame:
     )
 
 
-def venue_silences(arrivals: DataFrame) -> DataFrame:
-    """Pauses of more than five seconds between neighbouring arrivals of a venue.
-
-    No such pause fits inside a five-second cell, so a cell's first and last arrival stand for all
-    of its rows, and almost nothing is shuffled.
-    """
-    cells = arrivals.groupBy("venue", bucket_start("received_at", STALE_AFTER)).agg(
-        F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last_arrival")
-    )
-    timeline = Timeline.of_series(cells, ("venue",), "resumed_at")
-    return (
-        with_running_max(cells, timeline, "silent_from", F.col("last_arrival"), include_own=False)
-        .where(elapsed("silent_from", "resumed_at") > STALE_AFTER)
-        .select("venue", "silent_from", "resumed_at")
-    )
-
-
 def venue_outages(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """When a whole venue delivered nothing, and how many rows the others delivered meanwhile.
 

@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.limits import STALE, STALE_AFTER
+from tickwarden.functions.numbers import indicator
 from tickwarden.functions.time import MINUTE, SECOND, bucket_start, elapsed, shifted
 from tickwarden.operators.grid import expand_spans
 from tickwarden.operators.lookup import lookup
-from tickwarden.operators.runs import collapse_runs, gap_at_most
-from tickwarden.operators.timeline import Timeline
+from tickwarden.operators.runs import sessions
 from tickwarden.plans.alert_log import INCIDENT_GAP
-from tickwarden.plans.dashboards import raw_rows
-from tickwarden.plans.quality import venue_silences
+from tickwarden.plans.arrivals import raw_rows, venue_silences
 from tickwarden.plans.spread_history import known_spreads
 from tickwarden.sources.schemas import MARKET
 from tickwarden.sources.scratch import materialise
@@ -42,101 +41,102 @@ STRESSED_SPREAD_FACTOR = 2
 STRESSED_SHARE = 1 / 3
 FEWEST_STRESSED_MARKETS = 3
 
+_EVIDENCE = ("outage_seconds", "late_share", "stressed_share", "feed_observed")
+
 
 def root_causes(
     alerts: DataFrame, features: DataFrame, trades: DataFrame, quotes: DataFrame
 ) -> DataFrame:
-    """One row per burst. Every alert belongs to exactly one.
+    """One row per burst, with the strongest evidence seen in it. Each alert is in exactly one.
 
-    ``feed_observed`` is false for bursts outside the raw history. There an outage cannot be seen,
-    and shows as feed lag at most.
+    The evidence is the length of the outage, the share of a market's rows that came late and the
+    share of markets that were stressed, each null if it was too weak to count. ``feed_observed``
+    is false outside the raw history, where an outage cannot be seen and shows as feed lag at most.
     """
-    judged = _with_causes(alerts, features, raw_rows(trades, quotes))
     venue_wide = F.col("cause").isin(VENUE_OUTAGE, MARKET_WIDE_STRESS)
     series = ["venue", "cause", "scope"]
+    strongest = [F.max(name).alias(name) for name in _EVIDENCE]
     cells = materialise(
-        judged.withColumn("scope", F.when(venue_wide, "").otherwise(F.col("symbol")))
+        _with_causes(alerts, features, raw_rows(trades, quotes))
+        .withColumn("scope", F.when(venue_wide, "").otherwise(F.col("symbol")))
         .groupBy("minute", *series, "symbol")
         .agg(
             F.count("*").alias("alerts"),
             F.min(F.struct("ts", "id", "symbol", "rule_id")).alias("origin"),
-            F.max("ts").alias("last_ts"),
-            F.bool_or("observed").alias("observed"),
+            F.max("ts").alias("burst_end"),
+            *strongest,
         )
     )
-    bursts = collapse_runs(
-        cells.select("minute", *series).distinct(),
-        Timeline.of_series(cells, series, "minute"),
-        gap_at_most("minute", INCIDENT_GAP),
-        totals={},
-    ).withColumn("burst", F.col("first.minute"))
-    minutes = expand_spans(bursts, [*series, "burst"], "burst", "last.minute", MINUTE, "minute")
+    bursts = sessions(cells.withColumnRenamed("minute", "ts"), series, INCIDENT_GAP, totals={})
+    minutes = expand_spans(bursts, [*series, "first_ts"], "first_ts", "last_ts", MINUTE, "minute")
     origin = F.min("origin")
     return (
         cells.join(minutes, ["minute", *series])
-        .groupBy(*series, "burst")
+        .groupBy(*series, "first_ts")
         .agg(
             origin["ts"].alias("burst_start"),
-            F.max("last_ts").alias("burst_end"),
+            F.max("burst_end").alias("burst_end"),
             origin["symbol"].alias("origin_symbol"),
             origin["rule_id"].alias("origin_rule_id"),
             F.count_distinct("symbol").alias("markets"),
             F.sum("alerts").alias("alerts"),
-            F.bool_or("observed").alias("feed_observed"),
+            *strongest,
         )
-        .drop("scope", "burst")
+        .fillna(False, ["feed_observed"])
+        .drop("scope", "first_ts")
     )
 
 
 def _with_causes(alerts: DataFrame, features: DataFrame, arrivals: DataFrame) -> DataFrame:
+    is_late = elapsed("ts", "received_at") > STALE_AFTER
     feed = materialise(
-        arrivals.groupBy(bucket_start("received_at", MINUTE).alias("minute"), *MARKET).agg(
-            F.avg((elapsed("ts", "received_at") > STALE_AFTER).cast("int")).alias("late_share")
+        arrivals.groupBy(bucket_start("received_at", MINUTE).alias("since"), *MARKET).agg(
+            F.avg(indicator(is_late)).alias("late_share"), F.lit(True).alias("feed_observed")
         )
     )
-    lagging = feed.where(F.col("late_share") >= LAGGING_SHARE)
-    evidence = {
-        "down": (_outage_minutes(arrivals), ["venue"]),
-        "lagging": (lagging, list(MARKET)),
-        "stressed": (_stressed_minutes(features), ["venue"]),
-        "flowing": (feed, ["venue"]),
+    findings = {
+        "outage_seconds": (_outage_minutes(arrivals), ["venue"]),
+        "stressed_share": (_stressed_minutes(features), ["venue"]),
+        "feed_observed": (feed, ["venue"]),
+        "late_share": (feed.where(F.col("late_share") >= LAGGING_SHARE), list(MARKET)),
     }
     alerts = alerts.withColumn("minute", bucket_start("ts", MINUTE))
-    for name, (minutes, keys) in evidence.items():
+    for name, (found, keys) in findings.items():
         alerts = (
-            alerts.join(_lasting(minutes, keys), ["minute", *keys], "left")
-            .withColumn(name, (F.col("since") <= F.col("ts")).eqNullSafe(True))
+            alerts.join(_lasting(found, keys, name), ["minute", *keys], "left")
+            .withColumn(name, F.when(F.col("since") <= F.col("ts"), F.col(name)))
             .drop("since")
         )
+    is_down = F.col("outage_seconds").isNotNull()
     cause = (
-        F.when(F.col("down"), VENUE_OUTAGE)
-        .when(F.col("lagging") | (F.col("metric") == STALE.metric), FEED_LAG)
-        .when(F.col("stressed"), MARKET_WIDE_STRESS)
+        F.when(is_down, VENUE_OUTAGE)
+        .when(F.col("late_share").isNotNull() | (F.col("metric") == STALE.metric), FEED_LAG)
+        .when(F.col("stressed_share").isNotNull(), MARKET_WIDE_STRESS)
         .otherwise(MARKET_LIQUIDITY)
     )
-    return alerts.withColumns({"cause": cause, "observed": F.col("down") | F.col("flowing")})
+    return alerts.withColumns({"cause": cause, "feed_observed": is_down | F.col("feed_observed")})
 
 
-def _lasting(minutes: DataFrame, keys: list[str]) -> DataFrame:
-    """Every minute whose alerts the given ones can explain, and ``since`` when they can."""
-    began = "since" if "since" in minutes.columns else "minute"
+def _lasting(found: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """Extend findings that hold ``since`` some time to each minute whose alerts they explain."""
     delays = F.lit(list(range(0, EVIDENCE_LASTS + 1, MINUTE)))
+    minute = shifted(bucket_start("since", MINUTE), F.col("delay"))
     return (
-        minutes.withColumn("since", F.col(began))
-        .withColumn("delay", F.explode(delays))
-        .groupBy(shifted("minute", F.col("delay")).alias("minute"), *keys)
-        .agg(F.min("since").alias("since"))
+        found.withColumn("delay", F.explode(delays))
+        .groupBy(minute.alias("minute"), *keys)
+        .agg(F.min("since").alias("since"), F.max(measure).alias(measure))
     )
 
 
 def _outage_minutes(arrivals: DataFrame) -> DataFrame:
-    outages = (
-        venue_silences(arrivals)
-        .withColumnRenamed("silent_from", "since")
-        .where(elapsed("since", "resumed_at") >= SHORTEST_OUTAGE)
+    length = elapsed("silent_from", "resumed_at")
+    outages = venue_silences(arrivals).where(length >= SHORTEST_OUTAGE)
+    first = bucket_start("silent_from", MINUTE)
+    return expand_spans(outages, outages.columns, first, "resumed_at", MINUTE, "minute").select(
+        "venue",
+        F.greatest("minute", "silent_from").alias("since"),
+        (length / SECOND).alias("outage_seconds"),
     )
-    first = bucket_start("since", MINUTE)
-    return expand_spans(outages, ("venue", "since"), first, "resumed_at", MINUTE, "minute")
 
 
 def _stressed_minutes(features: DataFrame) -> DataFrame:
@@ -144,12 +144,12 @@ def _stressed_minutes(features: DataFrame) -> DataFrame:
     spreads = materialise(known_spreads(features).where("spread_bps > 0"))
     typical = spreads.groupBy(*MARKET).agg(F.exp(F.avg(F.ln("spread_bps"))).alias("typical"))
     is_wide = F.col("spread_bps") >= F.col("typical") * STRESSED_SPREAD_FACTOR
-    wide = F.col("wide")
     return (
         lookup(spreads, typical, MARKET, spread_by=("ts",))
-        .groupBy(bucket_start("ts", MINUTE).alias("minute"), *MARKET)
-        .agg(F.bool_or(is_wide).alias("is_wide"))
-        .groupBy("minute", "venue")
-        .agg(F.count_if("is_wide").alias("wide"), F.count("*").alias("markets"))
-        .where((wide >= FEWEST_STRESSED_MARKETS) & (wide >= F.col("markets") * STRESSED_SHARE))
+        .groupBy(bucket_start("ts", MINUTE).alias("since"), *MARKET)
+        .agg(F.max(indicator(is_wide)).alias("wide"))
+        .groupBy("since", "venue")
+        .agg(F.sum("wide").alias("markets"), F.avg("wide").alias("stressed_share"))
+        .where(F.col("markets") >= FEWEST_STRESSED_MARKETS)
+        .where(F.col("stressed_share") >= STRESSED_SHARE)
     )

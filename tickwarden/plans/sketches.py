@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.market import has_valid_prices, spread_bps
 from tickwarden.functions.time import DAY, HOUR, MILLISECOND, SECOND, bucket_start, elapsed
 from tickwarden.operators.lookup import lookup
-from tickwarden.plans.dashboards import raw_rows
+from tickwarden.plans.arrivals import raw_rows
 from tickwarden.sources.schemas import MARKET
 from tickwarden.sources.scratch import materialise
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.functions.time import time_span
 from tickwarden.jobs import features as jobs
 from tickwarden.jobs.catalog import load_history
-from tickwarden.operators.latest import time_span
 from tickwarden.plans import features as plans
 from tickwarden.sources.schemas import (
     FEATURES,

@@ -34,8 +34,7 @@ def ingest_book_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_all_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the backlog of frames to copies of the raw tables, and show how those grew."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    for spec in (TRADES, QUOTES):
-        catalog.load_history(target.create(spec), source.read(spec))
+    catalog.load_histories([target.create(TRADES), target.create(QUOTES)], source)
     Ingestion(target).store(source.read(FRAMES))
     return growth_report(source, target)
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.time import MINUTE
+from tickwarden.functions.time import MINUTE, time_span
 from tickwarden.jobs import alerts as jobs
 from tickwarden.jobs.catalog import load_history
 from tickwarden.jobs.features import backfill_features
 from tickwarden.jobs.reports import write_risk_scores
 from tickwarden.jobs.system import run_all
-from tickwarden.operators.latest import time_span
 from tickwarden.plans import evaluation, rules
 from tickwarden.sources.rules import RuleBook, RuleFile
 from tickwarden.sources.schemas import (
@@ -142,4 +141,4 @@ def risk_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _next_pass(source: Warehouse) -> int:
     """The moment at which the newest stored feature row is complete."""
-    return time_span(source.read(FEATURES), "ts").last + MINUTE
+    return source.table(FEATURES).time_span().last + MINUTE

@@ -3,15 +3,15 @@ WITH rule_sets(set_id, saved_at, lookback_minutes, min_rows, cooloff_minutes) AS
     VALUES (0, 'epoch'::TIMESTAMPTZ, 5, 2, 3)
 ),
 standard(rule_id, description, metric, op, threshold, severity, actions) AS (
-    VALUES ('wide_spread', 'Bid and ask are far apart',
+    VALUES ('wide_spread', 'Bid-ask spread unusually wide',
             'spread_bps', '>', 25::DOUBLE, 'warn', ['reduce_position_size', 'widen_slippage']),
-           ('thin_bid_liquidity', 'Little size at the best bid',
+           ('thin_bid_liquidity', 'Weak bid-side depth near mid',
             'depth_10bps_bid', '<', 5, 'warn', ['limit_long_entries']),
-           ('thin_ask_liquidity', 'Little size at the best ask',
+           ('thin_ask_liquidity', 'Weak ask-side depth near mid',
             'depth_10bps_ask', '<', 5, 'warn', ['limit_short_entries']),
-           ('orderbook_imbalance', 'Size leans heavily to one side',
+           ('orderbook_imbalance', 'Strong order book imbalance detected',
             'imbalance', 'abs>', 0.7, 'info', ['monitor_only']),
-           ('stale_market_data', 'The last quote is too old',
+           ('stale_market_data', 'Market data feed appears stale',
             'freshness_ms', '>', 5000, 'critical', ['halt_trading', 'alert_oncall'])
 ),
 risk_rules AS (

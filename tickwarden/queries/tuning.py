@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.time import instant
+from tickwarden.functions.time import instant, time_span
 from tickwarden.jobs import early_warning
-from tickwarden.operators.latest import time_span
 from tickwarden.plans import fits, models, spread_history, tuning
 from tickwarden.sources.rules import RuleBook
 from tickwarden.sources.schemas import FEATURES

@@ -32,6 +32,14 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A stream that catches up on a long backlog holds more state than fits on an executor's heap.
+_CLUSTER_SQL_DEFAULTS = {
+    **_SQL_DEFAULTS,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -70,7 +78,8 @@ def build_session(
             builder = builder.config(map=_LOCAL_MODE_SETTINGS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     configured = spark.sparkContext.getConf()
-    for name, value in _SQL_DEFAULTS.items():
+    defaults = _SQL_DEFAULTS if is_local(spark.sparkContext.master) else _CLUSTER_SQL_DEFAULTS
+    for name, value in defaults.items():
         if not configured.contains(name):
             spark.conf.set(name, value)
     return spark

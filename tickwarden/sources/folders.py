@@ -30,8 +30,15 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the entries that match a glob pattern."""
-        found = self._files.globStatus(self._location.suffix(f"/{pattern}")) or ()
-        return sorted(status.getPath().getName() for status in found)
+        found = self._files.globStatus(self._location.suffix(f"/{pattern}"))
+        if not found:
+            return []
+        # One call brings all paths over from the JVM; a table may have thousands of partitions.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listed = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        parent = found[0].getPath().getParent().toString()
+        return sorted(f",{listed}".split(f",{parent}/")[1:])
 
     def holds(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._location.suffix(f"/{pattern}")))

@@ -1,15 +1,15 @@
-"""How a table's rows are divided into folders."""
+"""How a table's rows are divided into folders, each named ``<column>=<value>``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import truncated_div
-from tickwarden.functions.time import DAY, HOUR, utc_date
+from tickwarden.functions.time import DAY, HOUR, TimeSpan, epoch_micros, utc_date
 from tickwarden.sources.schemas import TableSpec
 
 _SHARDS = 16
@@ -17,38 +17,40 @@ _SHARDS = 16
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The partition column ``name``, which is a function ``of`` the ``source`` column."""
+    """The partition column. One by time also has the ``width`` and text ``format`` of a value."""
 
     name: str
     sql_type: str
-    source: str
-    of: Callable[[Column], Column]
-
-    @property
-    def value(self) -> Column:
-        return self.of(F.col(self.source))
+    width: int | None = None
+    format: str | None = None
 
     @property
     def ddl(self) -> str:
         return f"{self.name} {self.sql_type}"
 
+    def span(self, folder_name: str) -> TimeSpan:
+        """The times that a partition's folder holds."""
+        value = folder_name.removeprefix(f"{self.name}=").zfill(10)
+        start = epoch_micros(datetime.strptime(value, self.format))
+        return TimeSpan(start, start + self.width - 1)
 
-def partitioning(spec: TableSpec) -> Partitioning:
-    if spec.time is None:
-        return Partitioning("shard", "INT", spec.key[0], _shard)
-    if spec.hourly:
-        return Partitioning("hour", "BIGINT", spec.time, _hour_number)
-    if spec.columns[spec.time] == "DATE":
-        return Partitioning("day", "DATE", spec.time, F.to_date)
-    return Partitioning("day", "DATE", spec.time, utc_date)
 
+BY_DAY = Partitioning("day", "DATE", DAY, "%Y-%m-%d")
+BY_HOUR = Partitioning("hour", "BIGINT", HOUR, "%Y%m%d%H")
+BY_SHARD = Partitioning("shard", "INT")
 
-def _shard(key: Column) -> Column:
-    return F.pmod(F.hash(key.cast("string")), F.lit(_SHARDS))
 
+def partitioning(spec: TableSpec) -> Partitioning:
+    if spec.time is None:
+        return BY_SHARD
+    return BY_HOUR if spec.hourly else BY_DAY
 
-def _hour_number(time: Column) -> Column:
-    """The UTC hour written as one number, such as 2025031223."""
-    day = utc_date(time)
-    hour = truncated_div(F.pmod(F.unix_micros(time), F.lit(DAY)), HOUR)
+
+def partition_value(spec: TableSpec) -> Column:
+    if spec.time is None:
+        return F.pmod(F.hash(F.col(spec.key[0]).cast("string")), F.lit(_SHARDS))
+    day = F.col(spec.time) if spec.columns[spec.time] == "DATE" else utc_date(spec.time)
+    if not spec.hourly:
+        return day
+    hour = truncated_div(F.pmod(F.unix_micros(spec.time), F.lit(DAY)), HOUR)
     return ((F.year(day).cast("long") * 100 + F.month(day)) * 100 + F.dayofmonth(day)) * 100 + hour

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import secrets
-from operator import ge, le
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.time import MINUTE, bucket_start, instant
+from tickwarden.functions.time import MINUTE, TimeSpan, bucket_start, instant, time_span
 from tickwarden.session import temporary_settings
 from tickwarden.sources.folders import Folder, WorkFolder
-from tickwarden.sources.partitioning import partitioning
+from tickwarden.sources.partitioning import partition_value, partitioning
 from tickwarden.sources.schemas import TableSpec
 from tickwarden.sources.scratch import cached
 
@@ -25,8 +27,19 @@ _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run writes to different tables at once, so that one fills the cores that another leaves."""
+    with temporary_settings(spark, _WRITE_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()
+
+
 class Table:
-    """A declared table at a path, optionally known to the catalog as ``catalog_name``."""
+    """A declared table at a path, optionally known to the catalog as ``catalog_name``.
+
+    For reading, the path may also be a single file or a folder without partitions.
+    """
 
     def __init__(
         self, spark: SparkSession, spec: TableSpec, path: str, catalog_name: str | None = None
@@ -41,27 +54,31 @@ class Table:
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    def partitions(self) -> list[str]:
+        return self.folder.names(f"{self.partition.name}=*")
+
     def is_empty(self) -> bool:
-        return not self.folder.holds(f"{self.partition.name}=*")
+        return not self.partitions()
 
     def read(self, start: int | None = None, end: int | None = None) -> DataFrame:
-        """Rows whose time lies in ``[start, end)``. Partitions outside it are not opened."""
-        rows, partition = self._scan(), self.partition
-        is_partitioned = partition.name in rows.columns
-        for moment, compare in ((start, ge), (None if end is None else end - 1, le)):
-            if moment is not None:
-                rows = rows.where(compare(F.col(self.spec.time), instant(moment)))
-                if is_partitioned:
-                    rows = rows.where(compare(F.col(partition.name), partition.of(instant(moment))))
-        return rows.drop(partition.name) if is_partitioned else rows
-
-    def latest_time(self) -> int | None:
-        """The greatest time stored, from the newest partition alone; None for an empty table."""
-        names = self.folder.names(f"{self.partition.name}=*")
-        if not names:
-            return None
-        newest = self.spark.read.schema(self.spec.ddl).parquet(f"{self.path}/{names[-1]}")
-        return newest.agg(F.unix_micros(F.max(self.spec.time))).first()[0]
+        """Rows whose time lies in ``[start, end)``. Other partitions' files are not even listed."""
+        if start is None and end is None:
+            return self._scan(self.path)
+        stored = wanted = self.partitions()
+        time, within = F.col(self.spec.time), F.lit(True)
+        if start is not None:
+            wanted = [name for name in wanted if self.partition.span(name).last >= start]
+            within &= time >= instant(start)
+        if end is not None:
+            wanted = [name for name in wanted if self.partition.span(name).first < end]
+            within &= time < instant(end)
+        return (self._scan_partitions(wanted) if stored else self._scan(self.path)).where(within)
+
+    def time_span(self) -> TimeSpan:
+        """The earliest and latest time stored, from the two outermost partitions alone."""
+        names = sorted(self.partitions(), key=self.partition.span)
+        rows = self._scan_partitions({names[0], names[-1]}) if names else self.read()
+        return time_span(rows, self.spec.time)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
@@ -74,9 +91,8 @@ class Table:
         return reader.parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        """Add all of ``rows``, repeats included."""
-        with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
-            self._writer(self._laid_out(rows)).mode("append").parquet(self.path)
+        """Add all of ``rows``, repeats included. Declared columns that they lack stay null."""
+        self._write(self._laid_out(rows), self.path, "append")
         self.refresh_catalog()
 
     def append_new(self, rows: DataFrame) -> None:
@@ -86,10 +102,9 @@ class Table:
             self.append(rows)
             return
         with cached(rows) as rows:
-            extent = self._extent(rows)
-            if extent is not None:
-                partitions, times = extent
-                stored = self._scan().where(partitions & times)
+            touched, in_key_range = self._extent(rows)
+            if touched:
+                stored = self._scan_partitions(touched & set(self.partitions())).where(in_key_range)
                 self.append(rows.join(stored, list(self.spec.key), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
@@ -99,10 +114,10 @@ class Table:
             self.append(rows)
             return
         with cached(rows) as rows:
-            extent = self._extent(rows)
-            if extent is not None:
-                partitions, _ = extent
-                kept = self._scan().where(partitions).join(rows, list(self.spec.key), "left_anti")
+            touched, _ = self._extent(rows)
+            if touched:
+                stored = self._scan_partitions(touched & set(self.partitions()))
+                kept = stored.join(rows, list(self.spec.key), "left_anti")
                 self.replace_partitions(kept.unionByName(rows, allowMissingColumns=True))
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -117,8 +132,7 @@ class Table:
             return
         staged = WorkFolder(self.folder.child(_STAGING), "swap")
         try:
-            with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
-                self._writer(self._laid_out(rows)).mode("append").parquet(staged.path)
+            self._write(self._laid_out(rows), staged.path, "append")
         except Exception:
             staged.remove()
             raise
@@ -136,39 +150,46 @@ class Table:
                 self._publish(staged)
 
     def refresh_catalog(self) -> None:
-        if self.catalog_name:
+        """Show SQL users the files that were written, and any partition that is new."""
+        if not self.catalog_name:
+            return
+        known = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()
+        if len(known) == len(self.partitions()):
+            self.spark.catalog.refreshTable(self.catalog_name)
+        else:
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
     def _publish(self, staged: Folder) -> None:
         schema = f"{self.spec.ddl}, {self.partition.ddl}"
-        rows = self._sorted(self.spark.read.schema(schema).parquet(staged.path))
-        with temporary_settings(self.spark, _WRITE_SETTINGS):
-            writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.path)
+        rows = self.spark.read.schema(schema).parquet(staged.path)
+        self._write(self._sorted(rows), self.path, "overwrite")
         staged.rename_marker(_READY, _PUBLISHED)
         self.refresh_catalog()
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.spec.ddl).parquet(self.path)
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.spec.ddl).parquet(*paths).drop(self.partition.name)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _scan_partitions(self, names: Iterable[str]) -> DataFrame:
+        return self._scan(*(f"{self.path}/{name}" for name in sorted(names)))
+
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         # A killed job leaves finished task files behind, and Hadoop's committer would publish them
         # along with those of the next job that has the same attempt number.
-        attempt = secrets.randbits(31)
-        return rows.write.partitionBy(self.partition.name).option(_ATTEMPT_NUMBER, attempt)
+        options = {_ATTEMPT_NUMBER: secrets.randbits(31), "partitionOverwriteMode": "dynamic"}
+        with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
+            rows.write.partitionBy(self.partition.name).options(**options).mode(mode).parquet(path)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """The declared columns, checked, and arranged so that files are large and sorted."""
         given = set(rows.columns)
         rows = rows.selectExpr(*(self._stored_value(name, given) for name in self.spec.columns))
-        rows = rows.withColumn(self.partition.name, self.partition.value)
+        rows = rows.withColumn(self.partition.name, partition_value(self.spec))
         if self.spec.arrives_in_order:
             return rows
-        dealt_by = self.partition.value
+        lot = F.col(self.partition.name)
         if self.spec.columns.get(self.spec.time) == "TIMESTAMP":
-            dealt_by = bucket_start(self.spec.time, _WRITE_STRETCH)
-        dealt = rows.withColumn("_lot", dealt_by).hint("rebalance", "_lot").drop("_lot")
-        return self._sorted(dealt)
+            lot = bucket_start(self.spec.time, _WRITE_STRETCH)
+        return self._sorted(rows.withColumn("_lot", lot).hint("rebalance", "_lot").drop("_lot"))
 
     def _stored_value(self, name: str, given: set[str]) -> str:
         if name in self.spec.key:
@@ -178,18 +199,16 @@ class Table:
         return f"CAST({value} AS {self.spec.columns[name]}) AS `{name}`"
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.partition.name, self.partition.source)
+        return rows.sortWithinPartitions(self.partition.name, self.spec.time or self.spec.key[0])
 
-    def _extent(self, rows: DataFrame) -> tuple[Column, Column] | None:
-        """Filters for the partitions and the key times that ``rows`` touch; None for no rows."""
+    def _extent(self, rows: DataFrame) -> tuple[set[str], Column]:
+        """The partitions that ``rows`` fall in, and a filter for the range of their key's times."""
         times = [name for name in self.spec.key if self.spec.columns[name] == "TIMESTAMP"]
-        partitions, *ranges = rows.agg(
-            F.collect_set(self.partition.value),
+        values, *ranges = rows.agg(
+            F.collect_set(partition_value(self.spec)).cast("array<string>"),
             *(F.array(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))) for name in times),
         ).first()
-        if not partitions:
-            return None
         within = F.lit(True)
         for name, (first, last) in zip(times, ranges):
-            within &= F.col(name).between(instant(first), instant(last))
-        return F.col(self.partition.name).isin(partitions), within
+            within &= F.col(name).between(instant(first or 0), instant(last or 0))
+        return {f"{self.partition.name}={value}" for value in values}, within

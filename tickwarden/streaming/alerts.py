@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.functions.time import elapsed, epoch_micros
+from tickwarden.functions.time import elapsed, wall_clock
 from tickwarden.jobs.alerts import log_alerts
 from tickwarden.operators.lookup import lookup
 from tickwarden.operators.running import with_running_max
@@ -33,6 +32,7 @@ from tickwarden.sources.schemas import (
     TableSpec,
 )
 from tickwarden.sources.scratch import materialise
+from tickwarden.sources.tables import write_together
 from tickwarden.sources.warehouse import Warehouse
 from tickwarden.streaming.runtime import Carry, after, start
 
@@ -68,7 +68,7 @@ def start_live_rule_alerts(
             except (FileNotFoundError, RuleFileError) as error:
                 log.warning("Keeping the saved rules: %r", error)
             else:
-                save_rule_set(rule_store, edited, epoch_micros(datetime.now(UTC)))
+                save_rule_set(rule_store, edited, wall_clock())
         return RuleBook.load(rule_store)
 
     return _start_alerting(features, current_rules, warehouse, LIVE_RULE_ALERTS, every)
@@ -83,10 +83,13 @@ def start_risk_scores(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flags = after(recent.before(batch_id), trouble_flags(_advancing(batch, batch_id, newest)))
-        scores.append_new(rolling_scores(flags).where("is_new"))
         fronts = flags.groupBy(*MARKET).agg(F.max("ts").alias("front"))
         in_reach = lookup(flags, fronts, MARKET, ("ts",)).where(elapsed("ts", "front") < SCORE_SPAN)
-        recent.save(batch_id, in_reach.drop("front", "is_new"))
+        write_together(
+            warehouse.spark,
+            lambda: scores.append_new(rolling_scores(flags).where("is_new")),
+            lambda: recent.save(batch_id, in_reach.drop("front", "is_new")),
+        )
 
     return start(features, warehouse, SCORES.name, handle, every)
 
@@ -105,8 +108,12 @@ def _start_alerting(
         rules, last_fired = current_rules(), cooling.before(batch_id)
         tested = readings(_advancing(batch, batch_id, newest), completed_at(), rules)
         alerts = materialise(raise_alerts(tested, rules, last_fired))
-        log_alerts(alert_log, alerts)
-        cooling.save(batch_id, last_firings(after(last_fired, alerts.select(*ALERT_KEY))))
+        fired = last_firings(after(last_fired, alerts.select(*ALERT_KEY)))
+        write_together(
+            warehouse.spark,
+            lambda: log_alerts(alert_log, alerts),
+            lambda: cooling.save(batch_id, fired),
+        )
 
     return start(with_values(features), warehouse, spec.name, handle, every)
 
@@ -128,7 +135,8 @@ def _advancing(batch: DataFrame, batch_id: int, newest: Carry) -> DataFrame:
     if carried is not None:
         known = carried.withColumnRenamed("row", "carried")
         rows = lookup(rows, known, MARKET, ("id",), "left", table_rows=carried.count())
-        rows = rows.withColumn("previous", F.greatest("previous", "carried"))
+        overtaken = "carried IS NULL OR previous.ts > carried.ts"
+        rows = rows.withColumn("previous", F.expr(f"if({overtaken}, previous, carried)"))
     advancing = materialise(
         rows.where("previous IS NULL OR ts > previous.ts").select(*MARKET, "row", "previous")
     )

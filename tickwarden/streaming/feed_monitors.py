@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.functions.limits import STALE_AFTER
-from tickwarden.functions.time import MINUTE, elapsed, instant, truncated_millis
+from tickwarden.functions.time import MINUTE, elapsed, instant, time_span, truncated_millis
 from tickwarden.operators.copies import fold_copies
-from tickwarden.operators.latest import latest_rows, time_span
+from tickwarden.operators.latest import latest_rows
 from tickwarden.operators.nearby import with_previous
 from tickwarden.operators.running import with_running_max
 from tickwarden.operators.timeline import Timeline

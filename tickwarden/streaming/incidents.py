@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.functions.time import elapsed, instant
-from tickwarden.operators.latest import time_span
+from tickwarden.functions.time import elapsed, instant, time_span
 from tickwarden.plans.alert_log import INCIDENT_GAP, INCIDENT_TOTALS, incidents
 from tickwarden.sources.schemas import INCIDENTS, MARKET, MARKET_TIME
 from tickwarden.sources.warehouse import Warehouse

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.functions.time import MINUTE, align_down, instant
+from tickwarden.functions.time import MINUTE, align_down, instant, time_span
 from tickwarden.jobs.alerts import replay
 from tickwarden.jobs.ingest import Ingestion
-from tickwarden.operators.latest import time_span
 from tickwarden.plans.features import REFRESH_LOOKBACK, arrived_in_time, minute_features
 from tickwarden.plans.feeds import DEFAULT_VENUES, Venues
 from tickwarden.sources.rules import RuleBook
@@ -108,7 +107,7 @@ def _follow(
     progress = warehouse.create(own)
 
     def handle(marks: DataFrame, _: int) -> None:
-        since = progress.latest_time()
+        since = None if progress.is_empty() else progress.time_span().last
         until = align_down(time_span(marks, "ts").last - delay, MINUTE)
         if since is None or until > since:
             work(since, until)
