@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same_table, run_sql
 from tests.rows import at
+from tests.side_by_side import side_by_side
 from tickwarden import cli
 from tickwarden.queries import plain_sql
 from tickwarden.sources import schemas
 
+TABLE_OF_COMMAND = {
+    "run-all --frames {frames} --rules standard": schemas.ALERTS,
+    "stream-all --frames {frames} --book-venue birch --source {source}": schemas.ALERTS,
+    "stream-resends --frames {frames}": schemas.RESENT_FRAMES,
+    "stream-features --source {source}": schemas.FEATURES,
+    "snapshot-passes --source {source}": schemas.SNAPSHOT_PASSES,
+    "evaluate-passes --source {source}": schemas.ENGINE_ALERTS,
+    "stream-alerts --source {source}": schemas.ALERTS,
+    "stream-live-rule-alerts --source {source}": schemas.LIVE_RULE_ALERTS,
+    "write-reports --source {source}": schemas.COVERAGE_SUMMARIES,
+}
+
 
 @pytest.fixture
 def run(spark, warehouse, namespace):
@@ -52,25 +66,24 @@ def test_monitors_run_together(source, warehouse, run):
         assert_same_table(warehouse.read(spec), run_sql(plain_sql(name), source.root))
 
 
-@pytest.mark.parametrize(
-    ("command", "written"),
-    [
-        ("run-all --frames {frames} --rules standard", schemas.ALERTS),
-        ("stream-all --frames {frames} --book-venue birch --source {source}", schemas.ALERTS),
-        ("stream-resends --frames {frames}", schemas.RESENT_FRAMES),
-        ("stream-features --source {source}", schemas.FEATURES),
-        ("snapshot-passes --source {source}", schemas.SNAPSHOT_PASSES),
-        ("evaluate-passes --source {source}", schemas.ENGINE_ALERTS),
-        ("stream-alerts --source {source}", schemas.ALERTS),
-        ("stream-live-rule-alerts --source {source}", schemas.LIVE_RULE_ALERTS),
-        ("write-reports --source {source}", schemas.COVERAGE_SUMMARIES),
-    ],
-    ids=lambda given: given.split()[0] if isinstance(given, str) else given.name,
-)
-def test_command_fills_its_table(spark, source, namespace, run, command, written):
-    paths = {"source": source.root, "frames": source.table(schemas.FRAMES).path}
-    run(*(word.format(**paths) for word in command.split()))
-    assert not spark.table(f"{namespace}.{written.name}").isEmpty()
+@pytest.fixture(scope="module")
+def filled(request, spark, awkward_dir, tmp_path_factory) -> Iterator[dict]:
+    folder = tmp_path_factory.mktemp("commands")
+    paths = {"source": awkward_dir, "frames": Path(awkward_dir, "feed_frames.parquet")}
+
+    def rows_written(command: str) -> int:
+        name = command.split()[0].replace("-", "_")
+        words = [word.format(**paths) for word in command.split()]
+        cli.main([*words, "--warehouse", str(folder / name), "--namespace", name], spark)
+        return spark.table(f"{name}.{TABLE_OF_COMMAND[command].name}").count()
+
+    with side_by_side(request, "command", rows_written) as running:
+        yield running
+
+
+@pytest.mark.parametrize("command", TABLE_OF_COMMAND)
+def test_command_fills_its_table(filled, command):
+    assert filled[command].result() > 0
 
 
 def test_tape_and_warnings_are_read_back(source, run, capsys):

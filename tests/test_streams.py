@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 from pathlib import Path
 from queue import Queue
 
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tests.comparison import assert_same_table, run_sql
 from tests.rows import alert, arrow_table, at, column, feature, records
+from tests.side_by_side import side_by_side
 from tickwarden.functions.time import MILLISECOND, wall_clock
 from tickwarden.queries import plain_sql
 from tickwarden.sources import schemas
@@ -32,6 +34,8 @@ from tickwarden.streaming.ingest import start_ingestion
 from tickwarden.streaming.periodic import start_periodic
 
 CRASH = "made-up crash"
+CRASHES = ContextVar("crashes", default=False)
+SCENARIOS = []
 
 
 class Landing:
@@ -67,30 +71,23 @@ def landing(source, tmp_path) -> Landing:
     return Landing(source, tmp_path / "landing")
 
 
-@pytest.fixture
-def crash_and_restart(monkeypatch) -> Callable[[Callable[[], StreamingQuery]], StreamingQuery]:
-    for_each_batch = DataStreamWriter.foreachBatch
+def crash_and_restart(start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    doomed = CRASHES.set(True)
+    with pytest.raises(StreamingQueryException, match=CRASH):
+        start().awaitTermination()
+    CRASHES.reset(doomed)
+    query = start()
+    query.awaitTermination()
+    return query
 
-    def crashing(writer, handle):
-        def handle_then_crash(rows, batch_id):
-            handle(rows, batch_id)
-            if batch_id == 1:
-                raise OSError(CRASH)
 
-        return for_each_batch(writer, handle_then_crash)
+def scenario(function: Callable[[Landing, Warehouse], None]) -> Callable:
+    SCENARIOS.append(function)
+    return function
 
-    def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=CRASH):
-            patch.setattr(DataStreamWriter, "foreachBatch", crashing)
-            start().awaitTermination()
-        query = start()
-        query.awaitTermination()
-        return query
 
-    return run
-
-
-def test_ingestion(landing, warehouse, crash_and_restart):
+@scenario
+def stream_ingestion(landing, warehouse):
     frames = landing.in_thirds(FRAMES)
     crash_and_restart(lambda: start_ingestion(frames, warehouse))
     for spec, wanted in (
@@ -102,59 +99,68 @@ def test_ingestion(landing, warehouse, crash_and_restart):
         assert_same_table(warehouse.read(spec), run_sql(sql, landing.source.root))
 
 
-def test_minute_features(landing, warehouse, crash_and_restart):
+@scenario
+def stream_minute_features(landing, warehouse):
     quotes = landing.in_thirds(QUOTES)
     query = crash_and_restart(lambda: features.start_minute_features(quotes, warehouse))
     landing.check(warehouse.read(FEATURES).drop("id"), "minute_feature_stream")
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
 
 
-def test_trade_flow(landing, warehouse, crash_and_restart):
+@scenario
+def stream_trade_flow(landing, warehouse):
     trades = landing.in_thirds(TRADES)
     query = crash_and_restart(lambda: features.start_trade_flow(trades, warehouse))
     landing.check(warehouse.read(schemas.TRADE_FLOW), "trade_flow_stream")
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
 
 
-def test_quote_board_in_any_order(landing, warehouse, crash_and_restart):
+@scenario
+def stream_quote_board_in_any_order(landing, warehouse):
     quotes = landing.in_thirds(QUOTES, order="bid_size")
     crash_and_restart(lambda: features.start_quote_board(quotes, warehouse))
     landing.check(warehouse.read(schemas.QUOTE_BOARD), "latest_quote_stream")
 
 
-def test_alerts(landing, source, warehouse, crash_and_restart):
+@scenario
+def stream_alerts(landing, warehouse):
     rows = landing.in_thirds(FEATURES, order="id")
-    crash_and_restart(lambda: alerts.start_alerts(rows, RuleBook.load(source), warehouse))
+    crash_and_restart(lambda: alerts.start_alerts(rows, RuleBook.load(landing.source), warehouse))
     landing.check(warehouse.read(ALERTS).drop("id"), "alert_stream")
 
 
-def test_live_rule_alerts(landing, source, warehouse, crash_and_restart):
+@scenario
+def stream_live_rule_alerts(landing, warehouse):
     rows = landing.in_thirds(FEATURES, order="id")
-    crash_and_restart(lambda: alerts.start_live_rule_alerts(rows, source, warehouse))
+    crash_and_restart(lambda: alerts.start_live_rule_alerts(rows, landing.source, warehouse))
     logged = warehouse.read(schemas.LIVE_RULE_ALERTS)
     landing.check(logged, "alert_stream_live_rules")
 
 
-def test_risk_scores(landing, warehouse, crash_and_restart):
+@scenario
+def stream_risk_scores(landing, warehouse):
     rows = landing.in_thirds(FEATURES, order="id")
     crash_and_restart(lambda: alerts.start_risk_scores(rows, warehouse))
     landing.check(warehouse.read(schemas.SCORES), "risk_score_stream")
 
 
-def test_silences(landing, warehouse, crash_and_restart):
+@scenario
+def stream_silences(landing, warehouse):
     quotes = landing.in_thirds(QUOTES)
     crash_and_restart(lambda: feed_monitors.start_silence_monitor(quotes, warehouse))
     landing.check(feed_monitors.silences(warehouse), "feed_silence_stream")
 
 
-def test_resent_frames(landing, warehouse, crash_and_restart):
+@scenario
+def stream_resent_frames(landing, warehouse):
     frames = landing.in_thirds(FRAMES)
     crash_and_restart(lambda: feed_monitors.start_resend_monitor(frames, warehouse))
     resent = warehouse.read(schemas.RESENT_FRAMES).drop("received_at")
     landing.check(resent, "resent_frame_stream")
 
 
-def test_off_market_trades(landing, warehouse, crash_and_restart):
+@scenario
+def stream_off_market_trades(landing, warehouse):
     trades, quotes = landing.in_thirds(TRADES), landing.in_thirds(QUOTES)
     crash_and_restart(lambda: off_market.start_off_market_check(trades, quotes, warehouse))
     flagged = off_market.off_market_trades(warehouse)
@@ -162,12 +168,41 @@ def test_off_market_trades(landing, warehouse, crash_and_restart):
     assert 0 < warehouse.read(schemas.OFF_MARKET_TRADES).count() < flagged.count()
 
 
-def test_incidents_in_any_order(landing, warehouse, crash_and_restart):
+@scenario
+def stream_incidents_in_any_order(landing, warehouse):
     logged = landing.in_thirds(ALERTS, order="id")
     crash_and_restart(lambda: incidents.start_incidents(logged, warehouse))
     landing.check(incidents.current_incidents(warehouse), "alert_incident_stream")
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_dir, tmp_path_factory) -> Iterator[dict]:
+    for_each_batch = DataStreamWriter.foreachBatch
+    folder = tmp_path_factory.mktemp("streams")
+
+    def with_planted_crash(writer, handle):
+        def handle_then_crash(rows, batch_id):
+            handle(rows, batch_id)
+            if batch_id == 1:
+                raise OSError(CRASH)
+
+        return for_each_batch(writer, handle_then_crash if CRASHES.get() else handle)
+
+    def play(job):
+        landing = Landing(Warehouse(spark, awkward_dir), folder / job.__name__ / "landing")
+        job(landing, Warehouse(spark, str(folder / job.__name__ / "warehouse"), namespace=None))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", with_planted_crash)
+        with side_by_side(request, "job", play) as running:
+            yield running
+
+
+@pytest.mark.parametrize("job", SCENARIOS)
+def test_batches_and_a_crash_change_nothing(outcomes, job):
+    outcomes[job].result()
+
+
 def test_late_alert_joins_two_incidents(landing, warehouse):
     for batch in ([alert(1, 3300), alert(2, 3900)], [alert(3, 3600, "thin")]):
         landing.land(ALERTS, arrow_table(ALERTS, batch))

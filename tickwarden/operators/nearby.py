@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import floor_to, or_zero
@@ -102,13 +102,18 @@ def with_trailing_halves(
         Window.unboundedPreceding, 0 if include_own_time else -1
     )
     end = cell.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, 0)
-    halves = {
-        half: F.struct(
+
+    def half(belongs: Column, frame: WindowSpec) -> Column:
+        return F.struct(
             *(
                 function(F.when(belongs, F.col(column))).over(frame).alias(name)
                 for name, (function, column) in aggregates.items()
             )
         )
-        for half, belongs, frame in (("older", ~own, end), ("newer", own, start))
-    }
-    return placed.withColumns(halves).where(own).drop("_own", "_cell", "_offset")
+
+    return (
+        placed.withColumn("older", half(~own, end))
+        .where(own)
+        .withColumn("newer", half(F.lit(True), start))
+        .drop("_own", "_cell", "_offset")
+    )

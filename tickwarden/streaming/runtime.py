@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ _COMPLETE = "_COMPLETE"
 # No job here emits anything from a batch without input.
 _STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# Starting a stream briefly changes the session, so threads take turns at it.
+_STARTING = Lock()
+
 
 def start(
     stream: DataFrame,
@@ -32,7 +36,7 @@ def start(
     """Call ``handle(rows, batch_id)`` for each micro-batch. A failed batch comes again."""
     spark = warehouse.spark
     trigger = {"processingTime": _interval(every)} if every else {"availableNow": True}
-    with temporary_settings(spark, _STREAM_SETTINGS):
+    with _STARTING, temporary_settings(spark, _STREAM_SETTINGS):
         return (
             stream.writeStream.queryName(f"{name} into {warehouse.root}")
             .outputMode("update")
