@@ -7,6 +7,9 @@ only one way: by deciding which of its first few events fires first.
 1. Every slice works out, for each event that might open it, when it would last fire.
 2. These short summaries are chained per key, which gives each slice the firing that precedes it.
 3. Every slice then picks its own firings.
+
+One key's events within one slice are held as an array, so reduce equal times beforehand if there
+can be many.
 """
 
 from __future__ import annotations

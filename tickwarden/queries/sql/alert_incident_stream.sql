@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY venue, symbol ORDER BY ts) + INTERVAL 5 MINUTE, true) AS opens
+    SELECT *, lag(ts) OVER (PARTITION BY venue, symbol ORDER BY ts) AS earlier,
+           coalesce(ts > earlier + INTERVAL 5 MINUTE, true) AS opens
     FROM risk_events
 ),
 grouped AS (

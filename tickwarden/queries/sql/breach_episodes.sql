@@ -14,7 +14,8 @@ marked AS (
     WINDOW series AS (PARTITION BY venue, symbol, metric ORDER BY ts)
 ),
 grouped AS (
-    SELECT *, max(ts) FILTER (goes_on IS NOT true) OVER (PARTITION BY venue, symbol, metric ORDER BY ts) AS first_ts
+    SELECT *, max(ts) FILTER (goes_on IS NOT true)
+              OVER (PARTITION BY venue, symbol, metric ORDER BY ts) AS first_ts
     FROM marked WHERE breached
 )
 SELECT venue, symbol, metric, first_ts, max(ts) AS last_ts, count(*) AS feature_rows,

@@ -6,9 +6,12 @@ WITH RECURSIVE items AS MATERIALIZED (
 subsets AS (
     SELECT basket, [rule_id] AS rules FROM items
     UNION ALL
-    SELECT basket, list_append(rules, rule_id) FROM subsets JOIN items USING (basket) WHERE rule_id > rules[-1]
+    SELECT basket, list_append(rules, rule_id)
+    FROM subsets JOIN items USING (basket) WHERE rule_id > rules[-1]
+),
+support AS (
+    SELECT rules, count(*) AS held, (SELECT max(basket) FROM items) AS total FROM subsets GROUP BY rules
 ),
-support AS (SELECT rules, count(*) AS held, (SELECT max(basket) FROM items) AS total FROM subsets GROUP BY rules),
 splits AS (
     SELECT [other FOR other IN rules IF other != consequent] AS antecedent, consequent, held, total
     FROM support, unnest(rules) AS chosen(consequent)

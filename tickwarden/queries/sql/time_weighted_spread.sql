@@ -6,7 +6,8 @@ WITH standing AS (
 ),
 parts AS (
     SELECT venue, symbol, date_trunc('minute', ts) + to_minutes(ahead) AS minute_start,
-           least(until, epoch_us(minute_start) + 60000000) - greatest(since, epoch_us(minute_start)) AS micros,
+           least(until, epoch_us(minute_start) + 60000000)
+               - greatest(since, epoch_us(minute_start)) AS micros,
            (ask_price - bid_price)::DOUBLE / (ask_price + bid_price)::DOUBLE * 20000 AS spread
     FROM standing, range(2) AS minutes(ahead)
     WHERE bid_price > 0 AND ask_price > 0

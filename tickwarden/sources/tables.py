@@ -153,8 +153,8 @@ class Table:
         """Show SQL users the files that were written, and any partition that is new."""
         if not self.catalog_name:
             return
-        known = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()
-        if len(known) == len(self.partitions()):
+        known = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").count()
+        if known == len(self.partitions()):
             self.spark.catalog.refreshTable(self.catalog_name)
         else:
             self.spark.catalog.recoverPartitions(self.catalog_name)

@@ -102,12 +102,15 @@ def _start_alerting(
     every: int | None,
 ) -> StreamingQuery:
     alert_log = warehouse.create(spec)
-    newest, cooling = (Carry(warehouse, spec.name, name) for name in ("newest", "last_fired"))
+    newest, cooling, journal = (
+        Carry(warehouse, spec.name, name) for name in ("newest", "last_fired", "alerts")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rules, last_fired = current_rules(), cooling.before(batch_id)
         tested = readings(_advancing(batch, batch_id, newest), completed_at(), rules)
-        alerts = materialise(raise_alerts(tested, rules, last_fired))
+        # A batch that comes again keeps its first answer, even if the rules changed in between.
+        alerts = journal.save(batch_id, raise_alerts(tested, rules, last_fired))
         fired = last_firings(after(last_fired, alerts.select(*ALERT_KEY)))
         write_together(
             warehouse.spark,
