@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tests.comparison import assert_same_table, run_sql
-from tests.rows import alert, arrow_table, at, column, feature, records
+from tests.rows import alert, arrow_table, at, column, feature, quote, records
 from tests.side_by_side import side_by_side
 from tickwarden.functions.time import MILLISECOND, wall_clock
 from tickwarden.queries import plain_sql
@@ -45,12 +45,12 @@ class Landing:
         self.source, self.folder, self.landed = source, folder, 0
         self.tables = Warehouse(source.spark, str(folder))
 
-    def land(self, spec: TableSpec, rows: pa.Table) -> None:
+    def land(self, spec: TableSpec, rows: pa.Table, age_days: int = 0) -> None:
         self.landed += 1
         hidden = self.folder / f"{spec.name}.parquet" / "_arriving"
         hidden.parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(rows, hidden)
-        os.utime(hidden, (time.time() + self.landed,) * 2)
+        os.utime(hidden, (time.time() + self.landed - age_days * 86_400,) * 2)
         hidden.rename(hidden.with_name(f"{self.landed}.parquet"))
 
     def in_thirds(self, spec: TableSpec, order: str = "received_at"):
@@ -226,6 +226,13 @@ def test_all_stages_running_side_by_side(landing, source, warehouse):
     assert warehouse.read(schemas.ALERT_PROGRESS).count() > 1
 
 
+def test_backlog_of_old_files_is_not_passed_over(landing, warehouse):
+    for symbol, age_days in (("new", 0), ("old", 400)):
+        landing.land(QUOTES, arrow_table(QUOTES, [quote(1, 0, symbol=symbol)]), age_days)
+        features.start_quote_board(landing.tables.stream(QUOTES), warehouse).awaitTermination()
+    assert column(warehouse.read(schemas.QUOTE_BOARD), "symbol") == ["new", "old"]
+
+
 def test_periodic_job_outlives_a_failed_pass(warehouse):
     passes = Queue()
 

@@ -82,7 +82,9 @@ class Table:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
-        reader = self.spark.readStream.schema(self.spec.ddl).option("recursiveFileLookup", True)
+        # By default the source would pass over files a week older than the newest it has seen.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(self.spec.ddl).options(**options)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self.folder.is_file():
