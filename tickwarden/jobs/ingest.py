@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import or_zero
 from tickwarden.functions.time import utc_date
-from tickwarden.operators.parallelism import over_all_cores
+from tickwarden.operators.parallelism import over_more_cores
 from tickwarden.plans import feeds
 from tickwarden.sources.schemas import (
     INGESTED_TRADES,
@@ -18,7 +18,7 @@ from tickwarden.sources.schemas import (
     TableSpec,
 )
 from tickwarden.sources.scratch import cached
-from tickwarden.sources.tables import write_together
+from tickwarden.sources.tables import Table, write_together
 from tickwarden.sources.warehouse import Warehouse
 
 
@@ -33,13 +33,19 @@ class Ingestion:
 
     def store(self, frames: DataFrame) -> None:
         """Parse ``frames`` once and append the results. Frames already stored add nothing."""
-        with cached(feeds.feed_records(over_all_cores(frames, "seq"), self.venues)) as records:
+        dealt = over_more_cores(frames, "seq")
+
+        def append(table: Table, rows: DataFrame) -> None:
+            # Frames that were dealt out for parsing are gathered again, to avoid tiny files.
+            table.append_new(rows if dealt is frames else rows.hint("rebalance", "seq"))
+
+        with cached(feeds.feed_records(dealt, self.venues)) as records:
             # The first write fills the cache; started together, each might parse for itself.
-            self.quotes.append_new(feeds.accepted_quotes(records))
+            append(self.quotes, feeds.accepted_quotes(records))
             write_together(
                 frames.sparkSession,
-                lambda: self.trades.append_new(feeds.accepted_trades(records)),
-                lambda: self.quarantine.append_new(feeds.rejected(records)),
+                lambda: append(self.trades, feeds.accepted_trades(records)),
+                lambda: append(self.quarantine, feeds.rejected(records)),
             )
 
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Keeps a small micro-batch on a large cluster from becoming thousands of tiny tasks.
+_MOST_TASKS_PER_SPLIT = 16
 
-def over_all_cores(rows: DataFrame, by: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores; leave a larger one be."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() < cores else rows
+
+def over_more_cores(rows: DataFrame, by: str) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores; return a larger one as it is."""
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    tasks = min(cores, splits * _MOST_TASKS_PER_SPLIT)
+    return rows.repartition(tasks, by) if splits < tasks else rows

@@ -54,6 +54,10 @@ class Venues:
     ticker: tuple[str, ...] = ()
     book: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if not (self.ticker or self.book) or set(self.ticker) & set(self.book):
+            raise ValueError("Name at least one venue, and give each a single style")
+
 
 DEFAULT_VENUES = Venues(ticker=("alder",), book=("birch",))
 
@@ -67,9 +71,9 @@ def parse_frames(frames: DataFrame) -> DataFrame:
 
 def feed_records(frames: DataFrame, venues: Venues = DEFAULT_VENUES) -> DataFrame:
     """Every trade, quote and unreadable frame, with a ``reason`` if it must be rejected."""
-    records = ticker_records(frames.where(F.col("venue").isin(*venues.ticker)))
-    from_books = book_records(frames.where(F.col("venue").isin(*venues.book)))
-    return records.unionByName(from_books.drop("bids", "asks"))
+    styles = ((ticker_records, venues.ticker), (book_records, venues.book))
+    parts = (read(frames.where(F.col("venue").isin(*names))) for read, names in styles if names)
+    return reduce(DataFrame.unionByName, (part.drop("bids", "asks") for part in parts))
 
 
 def accepted(records: DataFrame, kind: str) -> DataFrame:

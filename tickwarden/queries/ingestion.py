@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.jobs import catalog
 from tickwarden.jobs.ingest import Ingestion, growth_report
-from tickwarden.operators.parallelism import over_all_cores
+from tickwarden.operators.parallelism import over_more_cores
 from tickwarden.plans import feeds, subscriptions
 from tickwarden.sources.schemas import (
     FRAMES,
@@ -75,7 +75,7 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return over_all_cores(read_table(spark, data_dir, FRAMES), "seq")
+    return over_more_cores(read_table(spark, data_dir, FRAMES), "seq")
 
 
 def _ingested(spark: SparkSession, data_dir: str, venues: feeds.Venues) -> DataFrame:

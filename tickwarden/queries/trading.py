@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.jobs.reports import write_tape
-from tickwarden.operators.parallelism import over_all_cores
+from tickwarden.operators.parallelism import over_more_cores
 from tickwarden.plans import books, fits, trading
 from tickwarden.sources.schemas import FRAMES, QUOTES, TRADE_FLOW, TRADES
 from tickwarden.sources.warehouse import Warehouse, read_table, read_tables
@@ -75,4 +75,4 @@ def trade_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return books.order_books(over_all_cores(read_table(spark, data_dir, FRAMES), "seq"))
+    return books.order_books(over_more_cores(read_table(spark, data_dir, FRAMES), "seq"))
