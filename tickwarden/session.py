@@ -20,7 +20,6 @@ _START_UP_SETTINGS = {
 # For one machine, where a single JVM runs every task and its default heap is too small.
 _LOCAL_MODE_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
     "spark.ui.showConsoleProgress": "false",
 }
 
