@@ -26,11 +26,12 @@ _LOWER, _UPPER, _DIGIT, _JOINER, _ASSIGNMENT = range(1, 6)
 _LENGTH_STEPS = (2, 3, 4, 5, 8, 11, 14, 20)
 
 _CHAIN, _SKIP = range(2)
-_SWEEPS = 6
+_SWEEPS = 10
+_DAMPED_STEP = 0.7
 
 _EPOCHS = 60
 _STEP = 1.5
-_LASSO = 1.0
+_LASSO = 3.0
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ class SkipChainModel:
     def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> SkipChainModel:
         """Maximise the likelihood of labelled texts, by AdaGrad on the propagated marginals.
 
-        A lasso penalty leaves ordinary contexts without weight, so that many plain mentions of a
-        word do not outvote one telling mention.
+        The words before a mention can only speak for an entity, and a lasso penalty leaves ordinary
+        ones without weight. So any number of plain mentions cannot outvote one telling mention.
         """
         kinds = tuple(sorted({kind for own in spans for kind, _, _ in own}))
         classes, labels = character_classes(*_CLASSES), len(kinds) + 1
@@ -54,7 +55,7 @@ class SkipChainModel:
         truth = graph.labels(spans, kinds)
         agreed = np.bincount(graph.edge_type, truth[graph.ends[0]] == truth[graph.ends[1]], 2)
         features, columns = np.unique(graph.features, return_inverse=True)
-        observed = truth == np.arange(labels)[:, None]
+        observed, cues = truth == np.arange(labels)[:, None], np.unique(columns[graph.cues])
 
         weights, couplings = np.zeros((labels, len(features))), np.zeros(2)
         weight_energy, coupling_energy = np.ones_like(weights), np.ones(2)
@@ -72,6 +73,8 @@ class SkipChainModel:
             rate = _STEP / np.sqrt(weight_energy)
             weights += rate * slope
             weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * _LASSO, 0)
+            weights[:, cues] = np.maximum(weights[:, cues], 0)
+            weights[0, cues] = 0
 
             slope = agreed - np.bincount(graph.edge_type, agreement, 2)
             coupling_energy += slope**2
@@ -134,21 +137,22 @@ class TokenGraph:
         self.is_chained[1:] = (self.starts[1:] == self.stops[:-1] + 1) & (kind[1:] == kind[:-1])
         self.is_chained &= points[self.starts - 1] == ord(" ")
         chained = np.flatnonzero(self.is_chained)
-        _, firsts, group, mentions = np.unique(
-            mix(word, self.text), return_index=True, return_inverse=True, return_counts=True
-        )
+        word_in_text = mix(word, self.text)
+        _, firsts, group = np.unique(word_in_text, return_index=True, return_inverse=True)
         later = np.flatnonzero(firsts[group] != np.arange(len(token)))
         self.ends = np.hstack([[chained - 1, chained], [firsts[group[later]], later]])
         self.edge_type = np.repeat([_CHAIN, _SKIP], [len(chained), len(later)])
 
-        # What a word looks like is one piece of evidence, which its mentions share.
-        of_word = [kind, shape, word]
-        of_mention = [previous, mix(previous, gap), mix(earlier, previous)]
+        looks = [kind, shape, word, mix(gap, self.is_chained)]
+        cues = [previous, mix(previous, gap), mix(earlier, previous * ~self.is_chained)]
         self.features = np.array(
-            [mix(mix(values, kind), slot) for slot, values in enumerate(of_word + of_mention)]
+            [mix(mix(values, kind), slot) for slot, values in enumerate(looks + cues)]
         )
-        self.values = np.ones(self.features.shape, np.float32)
-        self.values[: len(of_word)] /= mentions[group]
+        self.cues = slice(len(looks), None)
+        # Repetition adds no evidence: the mentions of a word share its looks, and an equal cue.
+        self.values = np.empty(self.features.shape, np.float32)
+        self.values[: len(looks)] = _shares(word_in_text)
+        self.values[self.cues] = _shares(mix(word_in_text, previous))
 
     def scores(self, weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Log-potentials by label and variable, given each feature's column of ``weights``."""
@@ -169,7 +173,8 @@ def propagate(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Marginals by label and variable, and the chance that the two ends of each edge agree.
 
-    Sum-product messages pass along all edges at once, in both directions, in every sweep.
+    Sum-product messages pass along all edges at once, in both directions, in every sweep. They are
+    damped, since the two words of a repeated name would otherwise keep swapping their opinions.
     """
     edges, senders, receivers = ends.shape[1], ends.ravel(), ends[::-1].ravel()
     gain = np.expm1(np.tile(couplings, 2)).astype(scores.dtype)
@@ -180,7 +185,7 @@ def propagate(
         return _softmax(beliefs.take(senders, axis=1) - np.roll(messages, edges, axis=1))
 
     for _ in range(sweeps):
-        messages = np.log(1 + gain * views())
+        messages += _DAMPED_STEP * (np.log(1 + gain * views()) - messages)
         heard = [np.bincount(receivers, own, scores.shape[1]) for own in messages]
         beliefs = scores + np.array(heard, scores.dtype)
     last = views()
@@ -188,6 +193,12 @@ def propagate(
     return _softmax(beliefs), (1 + gain[:edges]) * alike / (1 + gain[:edges] * alike)
 
 
+def _shares(keys: np.ndarray) -> np.ndarray:
+    """One over the number of times that each key occurs."""
+    _, group, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return 1 / counts[group]
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(np.maximum(scores - scores.max(axis=0), -40))
     return odds / odds.sum(axis=0)
