@@ -1,53 +1,79 @@
 """Document fingerprints from closed syncmers (Edgar 2021), in built-in functions only.
 
-A k-mer, here ``k`` consecutive bytes of UTF-8, is a closed syncmer if its first or last s-mer
-hashes no higher than any other inside it. That depends on the k-mer alone, so a passage has the
-same anchors wherever it stands, and among any ``k - s`` consecutive k-mers there is one.
+A k-mer is ``k`` consecutive symbols. It is a closed syncmer if its first or last s-mer hashes no
+higher than any other inside it. That depends on the k-mer alone, so a passage has the same anchors
+wherever it stands, and among any ``k - s`` consecutive k-mers there is one.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.llm.columns import let, whole_text
 
-KMER_BYTES = 21
-SMER_BYTES = 5
-
 # An anchor is a long: the k-mer's hash in the high 32 bits, and its offset in the low 31.
 _HASH_BITS = -1 << 32
 _SIDE_BIT = 1 << 31
 _OFFSET_BITS = _SIDE_BIT - 1
 
 
-def with_fingerprints(docs: DataFrame, k: int = KMER_BYTES, s: int = SMER_BYTES) -> DataFrame:
+@dataclass(frozen=True)
+class Scheme:
+    """A regular expression for one symbol, and the lengths of k-mers and s-mers in symbols."""
+
+    symbol: str
+    k: int
+    s: int
+
+    def __post_init__(self) -> None:
+        if not 0 < self.s <= self.k:
+            raise ValueError("An s-mer must have at least one symbol, and no more than a k-mer")
+
+
+# Words outlast rewrapping, and are far fewer than characters. From Thai onwards, where the
+# scripts without spaces lie, each character counts as a word.
+BY_WORD = Scheme(r"[!-\u0DFF]+|[^\x00-\x20]", k=8, s=2)
+BY_CHARACTER = Scheme(r"(?s).", k=21, s=5)
+
+
+def with_fingerprints(docs: DataFrame, scheme: Scheme = BY_WORD) -> DataFrame:
     """Add ``anchors``, the ``fingerprint`` of the text. Nothing is shuffled."""
-    return docs.withColumn("anchors", fingerprint(whole_text(), k, s))
+    return docs.withColumn("anchors", fingerprint(whole_text(), scheme))
 
 
-def fingerprint(text: Column, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
+def fingerprint(text: Column, scheme: Scheme = BY_WORD) -> Column:
     """The sorted anchors of a text: each distinct closed syncmer, where it first occurs.
 
     A text too short to have a syncmer is its own only anchor; null counts as empty.
     """
-    if not 0 < s <= k - 2:
-        raise ValueError("An s-mer must be at least one byte long, and two shorter than a k-mer")
+    width = scheme.k - scheme.s + 1
+
+    def syncmers(smers: Column) -> Column:
+        def is_closed(offset: Column) -> Column:
+            edge = F.least(smers[offset], smers[offset + (width - 1)])
+            return edge == F.array_min(F.slice(smers, offset + 1, width))
 
-    def anchors(data: Column) -> Column:
         def anchor(offset: Column) -> Column:
-            return F.xxhash64(F.substring(data, offset + 1, k)).bitwiseAND(_HASH_BITS) + offset
+            return F.xxhash64(F.slice(smers, offset + 1, width)).bitwiseAND(_HASH_BITS) + offset
+
+        offsets = F.filter(F.sequence(F.lit(0), F.size(smers) - width), is_closed)
+        return F.sort_array(F.transform(offsets, anchor))
 
-        starts = F.sequence(F.lit(1), F.length(data) - s + 1)
-        smers = F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, s)))
-        offsets = let(smers, lambda hashes: _closed_windows(hashes, k - s + 1))
-        whole = F.array(F.xxhash64(data).bitwiseAND(_HASH_BITS))
+    def anchors(symbols: Column) -> Column:
+        count = F.size(symbols) - scheme.s + 1
+        smers = F.slice(symbols, 1, count)
+        for start in range(min(2, scheme.s), scheme.s + 1):
+            smers = F.zip_with(smers, F.slice(symbols, start, count), lambda a, b: F.xxhash64(a, b))
+        whole = F.array(F.xxhash64(symbols).bitwiseAND(_HASH_BITS))
         return let(
-            F.when(F.length(data) >= k, F.sort_array(F.transform(offsets, anchor))),
+            F.when(F.size(symbols) >= scheme.k, let(smers, syncmers)),
             lambda found: F.when(F.size(found) > 0, _first_of_each_hash(found)).otherwise(whole),
         )
 
-    return let(F.coalesce(text, F.lit("")).cast("binary"), anchors)
+    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(scheme.symbol), 0), anchors)
 
 
 def fingerprint_text(anchors: Column) -> Column:
@@ -56,7 +82,7 @@ def fingerprint_text(anchors: Column) -> Column:
 
 
 def matching_anchors(first: Column, second: Column) -> Column:
-    """Where two fingerprints agree: each anchor's byte ``offset`` in the first, and its ``shift``.
+    """Where two fingerprints agree: each anchor's ``offset`` in the first, and its ``shift``.
 
     The anchors of a shared passage all have the same shift. An anchor that has moved by a distance
     which no other shares is taken for chance and left out. The result is sorted by shift.
@@ -90,27 +116,6 @@ def likeness(first: Column, second: Column) -> Column:
     )
 
 
-def _closed_windows(hashes: Column, width: int) -> Column:
-    """The offsets of the windows of ``width`` hashes whose least stands at either edge."""
-    # A window's inside always holds one whole aligned block, whose least rules out most windows.
-    block = (width - 1) // 2
-    last = F.size(hashes) - width
-    block_starts = F.sequence(F.lit(block + 1), last + block + 1, F.lit(block))
-
-    def least(start: Column, length: int) -> Column:
-        return F.array_min(F.slice(hashes, start, length))
-
-    def closed(block_least: Column) -> Column:
-        def is_closed(offset: Column) -> Column:
-            edge = F.least(hashes[offset], hashes[offset + (width - 1)])
-            inner_block = block_least[F.call_function("div", offset, F.lit(block))]
-            return (edge <= inner_block) & (edge <= least(offset + 2, width - 2))
-
-        return F.filter(F.sequence(F.lit(0), last), is_closed)
-
-    return let(F.transform(block_starts, lambda start: least(start, block)), closed)
-
-
 def _same_hash(first: Column, second: Column) -> Column:
     return first.bitwiseXOR(second).bitwiseAND(_HASH_BITS) == 0
 
