@@ -31,7 +31,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _CLASSES = (r"\s", r"\p{L}", r"\p{N}")
 _WHITE_SPACE = 1
 
-BROADCAST_WORDS = 500_000
+BROADCAST_WORDS = 1_000_000
 _LONGEST_BROADCAST_WORD = 64
 _CHUNK_BYTES = 4 << 20
 
