@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -87,6 +88,18 @@ def write_table(folder: Path, spec: TableSpec, rows: Iterable[dict]) -> None:
     pq.write_table(arrow_table(spec, rows), folder / f"{spec.name}.parquet")
 
 
+@contextmanager
+def unopened(folder: str, partition: str) -> Iterator[None]:
+    """For the length of a block, make the files of a table's partition fail whoever opens them."""
+    contents = {file: file.read_bytes() for file in Path(folder, partition).glob("*.parquet")}
+    assert contents
+    for file in contents:
+        file.write_text("corrupted on purpose")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries, with times in UTC whatever the machine's zone."""
     return sorted(rows.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])

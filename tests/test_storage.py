@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark.errors import PySparkException
 from tests.rows import at, column, feature, micros_at, table, trade, write_table
 from tickwarden.jobs.catalog import CORE_TABLES, register_tables
 from tickwarden.sources import scratch
+from tickwarden.sources.folders import Folder
 from tickwarden.sources.schemas import FEATURES, SCORES, TRADES
 from tickwarden.sources.tables import Table
 
@@ -33,6 +35,31 @@ def test_files_that_a_killed_writer_left_behind_are_not_published(spark, warehou
     assert column(trades.read(), "seq") == [1]
 
 
+def test_appends_by_several_writers_at_once_all_arrive(spark, warehouse):
+    def append(venue: str) -> None:
+        rows = [trade(n, 86_400 * n, venue=venue) for n in range(3)]
+        warehouse.create(TRADES).append_new(table(spark, TRADES, rows))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(append, "abcd"))
+    assert column(warehouse.read(TRADES), "venue") == sorted("abcd" * 3)
+
+
+def test_append_that_dies_half_way_is_finished_by_the_next_writer(spark, warehouse, monkeypatch):
+    trades, move = warehouse.create(TRADES), Folder._move
+
+    def die_after_one_file(*arguments):
+        move(*arguments)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "_move", die_after_one_file)
+        trades.append(table(spark, TRADES, [trade(1, 0), trade(2, 86_400)]))
+    assert trades.has_partial_append() and trades.read().count() == 1
+    assert column(warehouse.create(TRADES).read(), "seq") == [1, 2]
+    assert not trades.has_partial_append()
+
+
 def test_upsert_leaves_other_partitions_alone(spark, warehouse):
     features = warehouse.create(FEATURES)
     features.upsert(table(spark, FEATURES, [feature(1, 0), feature(2, 61), feature(3, 62)]))

@@ -40,6 +40,17 @@ def time_span(rows: DataFrame, time: str) -> TimeSpan:
     return TimeSpan(0, -1) if first is None else TimeSpan(first, last)
 
 
+def time_spans(rows: DataFrame, time: str) -> list[TimeSpan]:
+    """Spans that cover every ``time``, in order, and leave out the days on which there is none."""
+    micros = F.unix_micros(time)
+    days = rows.groupBy(floor_to(micros, DAY)).agg(F.min(micros), F.max(micros))
+    spans: list[TimeSpan] = []
+    for day, first, last in sorted(days.collect()):
+        goes_on = spans and spans[-1].last >= day - DAY
+        spans.append(TimeSpan(spans.pop().first if goes_on else first, last))
+    return spans
+
+
 def wall_clock() -> int:
     return epoch_micros(datetime.now(UTC))
 

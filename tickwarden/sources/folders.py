@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,18 +45,47 @@ class Folder:
     def holds(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._location.suffix(f"/{pattern}")))
 
-    def mark(self, marker: str) -> None:
-        """Leave an empty marker file in the folder."""
-        self._files.create(self._location.suffix(f"/{marker}")).close()
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._location).getModificationTime()
+
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def mark(self, marker: str, content: bytes = b"") -> None:
+        """Leave a small file in the folder."""
+        stream = self._files.create(self._location.suffix(f"/{marker}"))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def rename_marker(self, old: str, new: str) -> None:
-        source, target = self._location.suffix(f"/{old}"), self._location.suffix(f"/{new}")
-        if not self._files.rename(source, target):
-            raise OSError(f"Could not mark {self.path} as {new}")
+        """Rename a marker, unless another writer has just done so."""
+        self._move(self._location.suffix(f"/{old}"), self._location.suffix(f"/{new}"))
+
+    def move_partition_files(self, target: Folder) -> None:
+        """Move the Parquet files of each subfolder to the subfolder of that name in ``target``."""
+        for status in self._files.globStatus(self._location.suffix("/*/*.parquet")) or ():
+            file = status.getPath()
+            *_, partition, name = file.toString().split("/")
+            self._files.mkdirs(target._location.suffix(f"/{partition}"))
+            self._move(file, target._location.suffix(f"/{partition}/{name}"))
 
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _move(self, source, target) -> None:
+        with suppress(Py4JJavaError):
+            if self._files.rename(source, target):
+                return
+        if self._files.exists(source):
+            raise OSError(f"Could not move {source.toString()} to {target.toString()}")
+
 
 class WorkFolder(Folder):
     """A new, uniquely named folder that this run owns. No other folder can be removed."""

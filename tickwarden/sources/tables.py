@@ -1,10 +1,16 @@
-"""Partitioned Parquet tables, with writes that are safe to repeat. One writer per table."""
+"""Partitioned Parquet tables, with writes that are safe to repeat.
+
+Several jobs may append to a table at once if their keys differ, as with one job per venue. A table
+that is upserted takes one writer.
+"""
 
 from __future__ import annotations
 
 import secrets
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +27,7 @@ from tickwarden.sources.scratch import cached
 _WRITE_STRETCH = 15 * MINUTE
 
 _STAGING, _READY, _PUBLISHED = "_staging", "_READY", "_PUBLISHED"
+_APPEND, _SWAP = "append", "swap"
 _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 
 # Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
@@ -74,6 +81,19 @@ class Table:
             within &= time < instant(end)
         return (self._scan_partitions(wanted) if stored else self._scan(self.path)).where(within)
 
+    def read_spans(self, spans: Iterable[TimeSpan]) -> DataFrame:
+        """The rows of some spans of time that do not overlap."""
+        parts = [self.read(span.first, span.last + 1) for span in spans]
+        return reduce(DataFrame.unionByName, parts or [self.read_files([])])
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the files that ``read().inputFiles()`` lists."""
+        return self._scan(*map(unquote, files))
+
+    def has_partial_append(self) -> bool:
+        """Whether an append is under way, or died, of whose files only some may be visible."""
+        return self.folder.holds(f"{_STAGING}/{_APPEND}-*/{_READY}")
+
     def time_span(self) -> TimeSpan:
         """The earliest and latest time stored, from the two outermost partitions alone."""
         names = sorted(self.partitions(), key=self.partition.span)
@@ -94,8 +114,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows``, repeats included. Declared columns that they lack stay null."""
-        self._write(self._laid_out(rows), self.path, "append")
-        self.refresh_catalog()
+        self._stage_and_publish(rows, _APPEND)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a retry adds nothing twice."""
@@ -129,21 +148,10 @@ class Table:
         content is staged in full first, and ``recover`` finishes an interrupted swap from there.
         """
         self.recover()
-        if self.is_empty():
-            self.append(rows)
-            return
-        staged = WorkFolder(self.folder.child(_STAGING), "swap")
-        try:
-            self._write(self._laid_out(rows), staged.path, "append")
-        except Exception:
-            staged.remove()
-            raise
-        staged.mark(_READY)
-        self._publish(staged)
-        staged.remove()
+        self._stage_and_publish(rows, _APPEND if self.is_empty() else _SWAP)
 
     def recover(self) -> None:
-        """Finish a swap that an earlier writer staged but did not complete."""
+        """Finish a write that an earlier writer staged but did not complete."""
         if not self.folder.holds(f"{_STAGING}/*/{_READY}"):
             return
         staging = self.folder.child(_STAGING)
@@ -161,10 +169,25 @@ class Table:
         else:
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
+    def _stage_and_publish(self, rows: DataFrame, kind: str) -> None:
+        """Write to a folder of our own, since Hadoop's committer cannot share one with another."""
+        staged = WorkFolder(self.folder.child(_STAGING), kind)
+        try:
+            self._write(self._laid_out(rows), staged.path, "append")
+        except Exception:
+            staged.remove()
+            raise
+        staged.mark(_READY)
+        self._publish(staged)
+        staged.remove()
+
     def _publish(self, staged: Folder) -> None:
-        schema = f"{self.spec.ddl}, {self.partition.ddl}"
-        rows = self.spark.read.schema(schema).parquet(staged.path)
-        self._write(self._sorted(rows), self.path, "overwrite")
+        if staged.path.rpartition("/")[2].startswith(_APPEND):
+            staged.move_partition_files(self.folder)
+        else:
+            schema = f"{self.spec.ddl}, {self.partition.ddl}"
+            rows = self.spark.read.schema(schema).parquet(staged.path)
+            self._write(self._sorted(rows), self.path, "overwrite")
         staged.rename_marker(_READY, _PUBLISHED)
         self.refresh_catalog()
 
