@@ -22,7 +22,18 @@ def count_below(items: Column, bound: Column) -> Column:
 def with_state_before(
     items: Column, initial: Column, step: Callable[[Column, Column], Column]
 ) -> Column:
-    """Fold an array, and return it as ``(item, state)`` pairs with the state each item met."""
+    """Fold a non-empty array, and return it as ``(item, state)`` pairs with the state each met.
+
+    Appending to an array copies it, so the fold runs in two levels over about ``sqrt(n)`` blocks.
+    """
+    length = F.ceil(F.sqrt(F.size(items))).cast("int")
+    starts = F.sequence(F.lit(1), F.size(items), length)
+    blocks = F.transform(starts, lambda start: F.slice(items, start, length))
+    entered = _scan(blocks, initial, lambda state, block: F.aggregate(block, state, step))
+    return F.flatten(F.transform(entered, lambda block: _scan(block["item"], block["state"], step)))
+
+
+def _scan(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
     states = F.aggregate(
         items,
         F.array(initial),

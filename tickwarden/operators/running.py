@@ -37,10 +37,17 @@ def with_running_max(
     rows: DataFrame, timeline: Timeline, name: str, value: Column, include_own: bool = True
 ) -> DataFrame:
     """Add the greatest ``value`` so far; null while there has been none."""
+    return with_running_maxima(rows, timeline, {name: value}, include_own)
+
+
+def with_running_maxima(
+    rows: DataFrame, timeline: Timeline, values: dict[str, Column], include_own: bool = True
+) -> DataFrame:
+    """``with_running_max`` of several values, in one pass."""
     return _accumulate(
-        rows.withColumn(name, value),
+        rows.withColumns(values),
         timeline,
-        [name],
+        list(values),
         summarise=F.max,
         fold=F.max,
         merge=lambda _, local, earlier: F.greatest(local, earlier),

@@ -14,14 +14,22 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickwarden.functions.arrays import count_below
 from tickwarden.functions.numbers import floor_to
 from tickwarden.functions.time import SECOND
+from tickwarden.operators.lookup import lookup
 from tickwarden.session import SERIES_SLICE_SECONDS, SLICE_ROWS, TICK_SLICE_SECONDS
+from tickwarden.sources.scratch import materialise
 
 SLICE = "_slice"
 
-_SLICES_PER_CORE = 8
 _NARROWEST_SLICE = SECOND // 10
+_UNBOUNDED_WIDTH = 2**62
+
+# Cuts fall at random rows, so several are drawn for each slice's worth to keep the largest small.
+# They become a constant in the plan; beyond the most that it takes, slices grow evenly instead.
+_CUTS_PER_SLICE = 4
+_MOST_CUTS = 50_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,7 +37,8 @@ class Timeline:
     """Rows of equal ``keys`` follow one another by ``order``.
 
     ``position`` is the first order column as a whole number, and ``width`` is the length of a
-    slice on that scale. ``is_crowded`` says that it had to be narrowed. Keys may not be null.
+    slice on that scale. ``is_crowded`` says that it had to be narrowed. Where no width would
+    do, ``cuts`` is a sorted array of rows after which a slice ends as well. Keys may not be null.
     """
 
     keys: tuple[str, ...]
@@ -37,6 +46,7 @@ class Timeline:
     position: Column
     width: int
     is_crowded: bool = False
+    cuts: Column | None = None
 
     @classmethod
     def of_ticks(cls, rows: DataFrame, keys: Sequence[str], time: str, *ties: str) -> Timeline:
@@ -46,7 +56,19 @@ class Timeline:
         widest = cls(tuple(keys), (time, *ties), F.unix_micros(time), width)
         sizes = widest.sliced(rows).groupBy(*widest.groups).count()
         parts = math.ceil((sizes.agg(F.max("count")).first()[0] or 1) / SLICE_ROWS.read(spark))
-        return replace(widest, width=max(width // parts, _NARROWEST_SLICE), is_crowded=parts > 1)
+        if parts == 1:
+            return widest
+
+        # A burst, or a stuck clock, overfills even a narrow slice.
+        narrow = replace(widest, width=max(width // parts, _NARROWEST_SLICE), is_crowded=True)
+        sliced = narrow.sliced(rows)
+        sizes = sliced.groupBy(*narrow.groups).count()
+        overfull = materialise(sizes.where(F.col("count") > 2 * SLICE_ROWS.read(spark)))
+        slices, total = overfull.agg(F.count("*"), F.sum("count")).first()
+        if not slices:
+            return narrow
+        inside = lookup(sliced, overfull, narrow.groups, narrow.order, "left_semi", slices)
+        return narrow._cut_among(inside, total)
 
     @classmethod
     def of_series(cls, rows: DataFrame, keys: Sequence[str], time: str, *ties: str) -> Timeline:
@@ -56,11 +78,10 @@ class Timeline:
 
     @classmethod
     def of_counter(cls, rows: DataFrame, keys: Sequence[str], counter: str) -> Timeline:
-        """For an arrival counter. It has no natural scale, so its range is measured and divided."""
-        first, last = rows.agg(F.min(counter), F.max(counter)).first()
-        slices = _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        width = 1 if first is None else (last - first) // slices + 1
-        return cls(tuple(keys), (counter,), F.col(counter), width)
+        """For an arrival counter. It has no natural scale and may jump, so it is cut by count."""
+        uncut = cls(tuple(keys), (counter,), F.col(counter), _UNBOUNDED_WIDTH)
+        total = rows.count()
+        return uncut._cut_among(rows, total) if total > SLICE_ROWS.read(rows.sparkSession) else uncut
 
     @property
     def groups(self) -> list[str]:
@@ -75,5 +96,22 @@ class Timeline:
         return self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Label each row with the position at which its slice starts."""
-        return rows.withColumn(SLICE, floor_to(self.position, self.width))
+        """Label each row with its slice. Without ``cuts``, that is the position where it starts."""
+        label = floor_to(self.position, self.width)
+        if self.cuts is not None:
+            label += count_below(self.cuts, self._place())
+        return rows.withColumn(SLICE, label)
+
+    def _place(self) -> Column:
+        return F.struct(self.position.alias("position"), *self.order[1:])
+
+    def _cut_among(self, rows: DataFrame, total: int) -> Timeline:
+        """Add cuts at places that a hash draws from the whole order of these ``total`` rows."""
+        step = max(SLICE_ROWS.read(rows.sparkSession) // _CUTS_PER_SLICE, total // _MOST_CUTS + 1)
+        places = rows.select(self._place().alias("place"))
+        drawn = places.where(F.pmod(F.xxhash64("place"), F.lit(step)) == 0)
+        cuts = drawn.agg(F.sort_array(F.collect_set("place")).alias("cuts"))
+        text = cuts.select(F.to_json("cuts")).first()[0]
+        if text == "[]":
+            return self
+        return replace(self, cuts=F.from_json(F.lit(text), cuts.schema["cuts"].dataType))

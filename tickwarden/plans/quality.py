@@ -80,20 +80,24 @@ def quote_disorder(quotes: DataFrame) -> DataFrame:
 
 def late_quote_impact(quotes: DataFrame, lookback: int = REFRESH_LOOKBACK) -> DataFrame:
     """The minutes that had quotes too late for the refresh, and what that did to their row."""
-    flagged = without_copies(quotes.withColumn("late", ~arrived_in_time(lookback)))
+    minute = ("minute_start", *MARKET)
+    quotes = quotes.withColumns(
+        {"minute_start": bucket_start("ts", MINUTE), "late": ~arrived_in_time(lookback)}
+    )
+    affected = quotes.where("late").select(*minute).distinct()
+    flagged = without_copies(lookup(quotes, affected, minute, ("seq",), "left_semi"))
     effect = (
         F.when(F.bool_and("late"), "missing")
         .when(F.max(F.struct(*QUOTE_ORDER, "late"))["late"], "outdated")
         .otherwise("none")
     )
     return (
-        flagged.groupBy(bucket_start("ts", MINUTE).alias("minute_start"), *MARKET)
+        flagged.groupBy(*minute)
         .agg(
             F.count("*").alias("quotes"),
             F.count_if("late").alias("late_quotes"),
             effect.alias("effect"),
         )
-        .where(F.col("late_quotes") > 0)
         .select(*MARKET, "minute_start", "quotes", "late_quotes", "effect")
     )
 

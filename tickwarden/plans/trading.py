@@ -23,6 +23,7 @@ from tickwarden.functions.time import (
     truncated_millis,
 )
 from tickwarden.operators.copies import fold_copies
+from tickwarden.operators.latest import latest_rows
 from tickwarden.operators.nearby import neighbour, with_nearby, with_previous
 from tickwarden.operators.running import with_last_seen, with_running_totals
 from tickwarden.operators.timeline import Timeline
@@ -84,11 +85,12 @@ def with_standing_quote(
     )
     timeline = Timeline.of_ticks(rows, MARKET, "ts", "is_trade", "seq")
     folded, age = fold_copies(rows, timeline), elapsed("quote.quote_ts", "ts")
-    if max_age is None:
+    if max_age is None or timeline.cuts is not None:
         rows = with_last_seen(folded.rows, timeline, "quote", F.col("quote"))
     else:
         last_quote = F.last("quote", ignorenulls=True).over(timeline.up_to_own_row)
         rows = with_nearby(folded.rows, timeline, {"quote": last_quote}, behind=max_age)
+    if max_age is not None:
         rows = rows.withColumn("quote", F.when(age <= max_age, F.col("quote")))
     return folded.unfold(rows.where("is_trade")).select(
         *("seq", *MARKET_TIME, *TRADE_VALUES),
@@ -120,16 +122,18 @@ def effective_spread(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def time_weighted_spread(quotes: DataFrame) -> DataFrame:
     """Each minute's spread, weighted by how long quotes stood, which is five seconds at most.
 
-    A repeated quote ends its own copy at once, so copies add nothing.
+    Of quotes that share a time only the last ever stood, so copies add nothing.
     """
     rows = quotes.select(*MARKET, *QUOTE_ORDER, spread_bps().alias("spread"))
     timeline = Timeline.of_ticks(rows, MARKET, *QUOTE_ORDER)
+    if timeline.is_crowded:
+        rows = latest_rows(rows, MARKET_TIME, ("seq",))
     start, end, minute = timeline.position, F.col("end"), F.col("minute")
     ends = F.least(neighbour(timeline, start, 1, STALE_AFTER), start + STALE_AFTER)
     minutes = F.sequence(floor_to(start, MINUTE), floor_to(end - 1, MINUTE), F.lit(MINUTE))
     stood = F.least(end, minute + MINUTE) - F.greatest(start, minute)
     return (
-        with_nearby(fold_copies(rows, timeline).rows, timeline, {"end": ends}, ahead=STALE_AFTER)
+        with_nearby(rows, timeline, {"end": ends}, ahead=STALE_AFTER)
         .where((end > start) & F.col("spread").isNotNull())
         .withColumn("minute", F.explode(minutes))
         .groupBy(*MARKET, instant(minute).alias("minute_start"))
