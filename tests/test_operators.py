@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import from_records, records
+from tickwarden.functions.arrays import with_state_before
 from tickwarden.functions.time import SECOND, instant
 from tickwarden.operators import similarity
 from tickwarden.operators.components import connected_components
@@ -198,8 +199,8 @@ def test_segments_are_the_same_in_a_task_and_on_the_cluster(spark, task_rows):
             assert part["mean"] == pytest.approx(values[part["first"] : part["last"] + 1].mean())
 
 
-def test_similar_pairs_equal_comparing_all_sets(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "_SETS_PER_BLOCK", 10)
+@pytest.mark.parametrize("block_size", [4, 1_000])
+def test_similar_pairs_equal_comparing_all_sets(spark, block_size):
     random = Random(2)
     sets = {}
     for number in range(80):
@@ -211,10 +212,21 @@ def test_similar_pairs_equal_comparing_all_sets(spark, monkeypatch):
         if len(sets[a] & sets[b]) >= max(3, Fraction(len(sets[a] | sets[b]), 3))
     ]
     given = from_records(spark, [{"id": number, "items": list(sets[number])} for number in sets])
-    pairs = records(similarity.similar_pairs(given, Fraction(1, 3), 3))
+    pairs = records(similarity.similar_pairs(given, Fraction(1, 3), 3, block_size))
     assert expected and sorted(tuple(sorted(pair.values())) for pair in pairs) == expected
 
 
+def test_thousands_of_dense_sets_yield_only_their_links(spark, capsys):
+    holds = np.random.default_rng(0).random((2_500, 1_440)) < 0.15
+    holds[7, :1_000] = holds[2_000, :1_000]
+    sets = [{"id": number, "items": np.flatnonzero(row)} for number, row in enumerate(holds)]
+    pairs = similarity.similar_pairs(from_records(spark, sets), Fraction(1, 3), 3)
+    pairs.explain()
+    after_comparing = capsys.readouterr().out.partition("FlatMapGroupsInArrow")[0]
+    assert not any(step in after_comparing for step in ("Exchange", "Join", "Filter"))
+    assert [sorted(pair) for pair in pairs.collect()] == [[7, 2_000]]
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain, star, pair = range(150), range(200, 260), (300, 301)
     edges = [*zip(chain, chain[1:]), *((star[0], tip) for tip in star[1:]), pair]
@@ -256,6 +268,28 @@ def test_slices_narrow_to_fit_a_busy_key(spark):
     assert timeline.width == 10 * SECOND
 
 
+@pytest.mark.parametrize("trouble", ["a counter that jumps", "a stuck clock"])
+def test_slices_are_cut_by_count(spark, trouble):
+    rows = spark.range(20_000).selectExpr(
+        "'hot' AS key", "timestamp_micros(5) AS ts", "if(id < 19999, id, id << 40) AS seq", "id"
+    )
+    with temporary_settings(spark, {SLICE_ROWS.name: "500"}):
+        if trouble == "a stuck clock":
+            timeline = Timeline.of_ticks(rows, ("key",), "ts", "seq")
+        else:
+            timeline = Timeline.of_counter(rows, ("key",), "seq")
+    sizes = timeline.sliced(rows).groupBy(*timeline.groups).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 1_000
+    assert with_running_totals(rows, timeline, {"no": F.lit(1)}).where("no != id + 1").isEmpty()
+
+
+@pytest.mark.parametrize("length", [1, 2, 10, 50_000])
+def test_each_item_meets_the_fold_of_those_before_it(spark, length):
+    scanned = with_state_before(F.sequence(F.lit(1), "id"), F.lit(0).cast("long"), lambda a, b: a + b)
+    (states,) = spark.range(length, length + 1).select(scanned["state"]).first()
+    assert states == [n * (n + 1) // 2 for n in range(length)]
+
+
 def test_grids_include_both_ends(spark):
     spans = from_records(spark, [{"key": 1, "a": -4, "b": 6000}, {"key": 2, "a": 3, "b": 2}])
     steps = expand_spans(spans, ("key",), instant(F.col("a")), instant(F.col("b")), 2, "ts")
