@@ -51,8 +51,10 @@ def rejected(reason):
 
 BIDS, ASKS = levels(("9", "1")), levels(("11", "1"))
 SALE_FLAGS = {"buy": [None, False, 0, 0.0, "", [], {}], "sell": [1, "0", "false"]}
-BAD_AMOUNTS = ("", "NaN", "Infinity", "1,5", "9" * 25, "1e999999999", "1e-999999999", True, [1])
+BAD_AMOUNTS = ("", "NaN", "Infinity", "1,5", "9" * 25, "1e999999999", "x1e-99999", True, [1])
 BAD_PAYLOADS = (None, "", "17", "[]", '{"a": 1', '{"a": 1} x', '{"a": 1}]', "{}, {}", "{'a': 1}")
+BAD_PAYLOADS += ('{"a": 1},"end of payload"',)
+TINY_AMOUNTS = {"1e-10000": 0, "-9.9e-999999999": 0, "1" + "0" * 10_000 + "e-10000": 1}
 CASES = {
     "a trade": (
         ticker_trade(),
@@ -67,6 +69,10 @@ CASES = {
         for side, flags in SALE_FLAGS.items()
         for flag in flags
     },
+    **{
+        f"amount ending in {text[-16:]}": (ticker_trade(q=text), [{"size": size}])
+        for text, size in TINY_AMOUNTS.items()
+    },
     "no sale flag": (ticker_trade(m=ABSENT), [{"side": "buy"}]),
     "no trade time": (ticker_trade(T=ABSENT), [{"ts": at(1)}]),
     "null trade time": (ticker_trade(T=None), [{"ts": at(1)}]),

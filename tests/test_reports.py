@@ -11,11 +11,13 @@ from tickwarden.plans import (
     associations,
     dashboards,
     quality,
+    scores,
     spread_history,
+    subscriptions,
     trading,
     tuning,
 )
-from tickwarden.sources.schemas import ALERTS, FEATURES, QUOTES, TRADES
+from tickwarden.sources.schemas import ALERTS, FEATURES, QUOTES, SUBSCRIPTIONS, TRADES
 
 
 def values(rows, *names: str) -> list[tuple]:
@@ -126,3 +128,69 @@ def test_association_with_exactly_the_least_support_is_found(spark):
     logged += [alert(n, 300 * n, "rare") for n in range(7)]
     found = associations.rule_associations(table(spark, ALERTS, logged), min_support_percent=7)
     assert values(found, "consequent", "antecedent", "baskets") == [("common", ["rare"], 7)]
+
+
+def test_calibration_keeps_markets_with_enormous_spreads(spark):
+    markets = {"huge": 5e18, "plain": 7.5, "vast": 1e300}
+    rows = [feature(n, 9 * n, markets[name], symbol=name) for name in markets for n in (0, 1)]
+    calibrated = tuning.calibrate_thresholds(table(spark, FEATURES, rows))
+    assert values(calibrated, "symbol", "threshold_bps", "alerts") == [
+        ("huge", 5 * 10**18, 0),
+        ("plain", 8, 0),
+        ("vast", None, None),
+    ]
+
+
+def test_lists_select_markets_by_venue_whatever_their_case_and_spacing(spark):
+    lists = [("alder", " AbcUSD ,,abcusd"), ("birch", "xyzusd"), ("alder", None)]
+    typed = [dict(subscription_id=0, venue=venue, symbol_list=text) for venue, text in lists]
+    trades = table(spark, TRADES, [trade(1, 0), trade(1, 0), trade(2, 0, symbol="xyzusd")])
+    chosen = subscriptions.only_subscribed(trades, table(spark, SUBSCRIPTIONS, typed))
+    assert column(chosen, "seq") == [1, 1]
+
+
+def test_silent_minutes_show_in_ingestion_health_and_coverage(spark):
+    quotes = table(spark, QUOTES, [quote(1, 10), quote(2, 59), quote(3, 200)])
+    health = dashboards.ingestion_health(table(spark, TRADES, [trade(4, 60)]), quotes)
+    minutes = values(health, "minute_start", "trades", "quotes", "silent")
+    assert [row[1:] for row in minutes] == [(0, 2, False), (1, 0, False), (0, 0, True), (0, 1, False)]
+    coverage = dashboards.market_coverage(quotes)
+    assert values(coverage, "quotes", "active_minutes", "span_minutes", "coverage") == [(3, 2, 4, 0.5)]
+
+
+def test_market_health_uses_the_newest_version_of_each_minute(spark):
+    rows = [feature(1, 0, 99.0), feature(2, 0, 10.0), feature(3, 1, 30.0), feature(4, 2, None)]
+    health = dashboards.market_health(table(spark, FEATURES, rows))
+    names = [f"{measure}_spread_bps" for measure in ("avg", "max", "median", "p95")]
+    assert values(health, "feature_rows", *names) == [pytest.approx((3, 20, 30, 20, 29))]
+
+
+def test_volume_changes_only_against_the_step_just_before(spark):
+    given = [trade(1, 0, size=2), trade(2, 299, "50", 4), trade(3, 300), trade(4, 900, size=7)]
+    trends = dashboards.volume_trends(table(spark, TRADES, given))
+    assert values(trends, "bucket_start", "volume", "notional", "volume_change") == [
+        (at(0), 6, 400, None),
+        (at(300), 1, 100, -5),
+        (at(900), 7, 700, None),
+    ]
+
+
+def test_risk_monitor_counts_back_an_hour_from_the_newest_alert(spark):
+    given = [alert(1, 0, value=1.0), alert(3, 1, value=3.0), alert(2, 1, value=2.0)]
+    monitor = dashboards.risk_monitor(table(spark, ALERTS, [*given, alert(4, 3600, "thin")]))
+    assert values(monitor, "rule_id", "alerts", "alerts_last_hour", "latest_value") == [
+        ("thin", 1, 1, None),
+        ("wide", 3, 2, 3.0),
+    ]
+
+
+def test_risk_scores_are_shares_of_the_last_fifteen_minutes(spark):
+    rows = [feature(1, 0, 30.0), feature(2, 1, 10.0, freshness_ms=5001), feature(3, 2, 15.0)]
+    scored = scores.risk_scores(table(spark, FEATURES, [*rows, feature(4, 15, 15.0)]))
+    found = values(scored, "ts", "liq_score", "vol_score", "infra_score", "composite")
+    assert [row[1:] for row in found] == [
+        (100, 0, 0, 33),
+        (50, 50, 50, 50),
+        (33, 33, 33, 33),
+        (0, 33, 33, 22),
+    ]

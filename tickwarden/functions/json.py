@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from tickwarden.functions.numbers import AMOUNT
 
 # Spark's parser stops after the first value and ignores the rest of the text. A payload is parsed
 # as ``[payload, marker]`` instead, so that trailing text displaces the marker or breaks the parse.
-_END_MARKER = "end of payload"
+# The marker is drawn at random, so that no sender can supply it.
+_END_MARKER = secrets.token_hex(8)
 
-# Rescaling a number such as 1e-999999999 would stall a task, so it is not taken as an amount.
-_VANISHING = r"[eE]-0*[1-9]\d{4}"
+_WITH_NEGATIVE_EXPONENT = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)[eE]-(\d++)\s*$"
+_AMOUNT_DECIMALS = 10
 
 # Epoch milliseconds of the years 1 to 9999.
 _FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
@@ -74,4 +77,8 @@ def epoch_millis_value(value: Column) -> Column:
 
 def amount_value(text: Column) -> Column:
     """A price or size from its text, rounded half up; null unless it is a number that fits."""
-    return F.when(~(text.contains("-") & text.rlike(_VANISHING)), text).try_cast(AMOUNT)
+    # Rescaling 1e-999999999 would stall a task. Whatever its digits, such a number rounds to zero.
+    exponent = F.regexp_extract(text, _WITH_NEGATIVE_EXPONENT, 1).try_cast("double")
+    vanishes = text.contains("-") & (exponent > F.length(text) + _AMOUNT_DECIMALS)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(vanishes, "0").when(is_ascii, text).try_cast(AMOUNT)

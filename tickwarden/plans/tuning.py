@@ -24,7 +24,9 @@ BACKTEST_THRESHOLDS_BPS = (10, 15, 20, 25, 35, 50, 100)
 BACKTEST_COOLOFF_MINUTES = (1, 3, 5, 15)
 
 _THRESHOLDS_PER_STEP = 16
-_HIGHEST_THRESHOLD = 2.0**62
+
+# Stands for spreads beyond every bigint. No double has this value, so no real answer does.
+_OUT_OF_REACH = 2**63 - 2
 
 
 def threshold_backtest(
@@ -89,16 +91,23 @@ def calibrate_thresholds(
 
     Alerts never increase with the threshold, so all markets are searched together: every step
     tries a ladder of thresholds between each market's bounds, and keeps the rung with the answer.
+    A market that no bigint would calm keeps its row, with a null threshold and null alerts.
     """
-    spreads = materialise(current_features(features).select(*MARKET_TIME, "spread_bps"))
+    spread = F.greatest("spread_bps", F.lit(0.0))
+    level = F.when(spread < 2.0**63, F.ceil(spread)).otherwise(_OUT_OF_REACH)
+    spreads = materialise(current_features(features).select(*MARKET_TIME, level.alias("level")))
     searching = materialise(_threshold_bounds(spreads, budget_percent, cooloff))
     found = []
     while not found or not searching.isEmpty():
         narrowed = scratch_table(_narrow(spreads, searching, cooloff))
         found.append(narrowed.where("low = high"))
         searching = narrowed.where("low < high").drop("alerts")
+    exists = F.col("high") < _OUT_OF_REACH
     return reduce(DataFrame.unionByName, found).select(
-        *MARKET, "budget", F.col("high").alias("threshold_bps"), "alerts"
+        *MARKET,
+        "budget",
+        F.when(exists, F.col("high")).alias("threshold_bps"),
+        F.when(exists, F.col("alerts")).alias("alerts"),
     )
 
 
@@ -108,7 +117,6 @@ def _threshold_bounds(spreads: DataFrame, budget_percent: int, cooloff: int) ->
     A cell of time as long as the cool-off holds one firing at most, and of the cells with a
     breach at least every second one holds a firing. Counting cells therefore brackets the answer.
     """
-    level = F.ceil(F.least(F.greatest(F.max("spread_bps"), F.lit(0.0)), F.lit(_HIGHEST_THRESHOLD)))
     market = Window.partitionBy(*MARKET)
     cells = F.sum("cells").over(market.orderBy(F.desc("level")))
     budget = truncated_div(F.sum("rows").over(market) * budget_percent, 100)
@@ -118,7 +126,7 @@ def _threshold_bounds(spreads: DataFrame, budget_percent: int, cooloff: int) ->
 
     return (
         spreads.groupBy(bucket_start("ts", cooloff), *MARKET)
-        .agg(F.count("*").alias("rows"), level.alias("level"))
+        .agg(F.count("*").alias("rows"), F.max("level").alias("level"))
         .groupBy(*MARKET, "level")
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("cells"))
         .withColumns({"cells": cells, "budget": budget})
@@ -137,9 +145,9 @@ def _narrow(spreads: DataFrame, bounds: DataFrame, cooloff: int) -> DataFrame:
     ladder = F.explode(F.sequence("high", "low", -stride))
     breached = (
         lookup(spreads, bounds, MARKET, spread_by=("ts",), table_rows=bounds.count())
-        .where("spread_bps > low")
+        .where("level > low")
         .withColumn("rung", ladder)
-        .where("spread_bps > rung")
+        .where("level > rung")
     )
     tried = count_firings(breached, Timeline.of_series(spreads, (*MARKET, "rung"), "ts"), cooloff)
     firings = or_zero("firings")
