@@ -21,6 +21,7 @@ CRAMPED = {
     session.SLICE_ROWS.name: "8",
     session.BROADCAST_ROWS.name: "0",
     session.SEGMENT_TASK_ROWS.name: "40",
+    session.INLINED_RULE_SETS.name: "1",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 

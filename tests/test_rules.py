@@ -9,10 +9,17 @@ from tests.rows import at, column, feature, micros_at, records, table
 from tickwarden.functions.limits import STANDARD_LIMITS
 from tickwarden.jobs import alerts as jobs
 from tickwarden.jobs.system import run_all
+from tickwarden.plans.dashboards import risk_monitor
 from tickwarden.plans.evaluation import replay_readings
-from tickwarden.plans.rules import breaches, raise_alerts
+from tickwarden.plans.rules import breaches, raise_alerts, with_set_in_force
 from tickwarden.queries import plain_sql
-from tickwarden.sources.rules import RuleBook, RuleFile, RuleFileError, save_rule_set
+from tickwarden.sources.rules import (
+    DEFAULT_SETTINGS,
+    RuleBook,
+    RuleFile,
+    RuleFileError,
+    save_rule_set,
+)
 from tickwarden.sources.schemas import (
     ALERTS,
     ENGINE_ALERTS,
@@ -94,7 +101,18 @@ def test_rule_file_defaults_and_object_actions():
 
 
 @pytest.mark.parametrize(
-    "text", ["rules: [", "- a list", "rules: [{threshold: high}]", "rules: [{scope: {venue: }}]"]
+    "text",
+    [
+        "rules: [",
+        "- a list",
+        "rules: [{threshold: high}]",
+        "rules: [{threshold: .nan}]",
+        "rules: [{scope: {venue: }}]",
+        "defaults: {cooloff_minutes: .inf}",
+        "defaults: {lookback_minutes: 99999999999}",
+        "defaults: !!bool perhaps",
+        b"\xff\x00 not text",
+    ],
 )
 def test_unreadable_rule_file_is_refused(text):
     with pytest.raises(RuleFileError):
@@ -131,7 +149,21 @@ def test_engine_cycle_resumes_with_its_cooloffs(source, warehouse):
     for until in (micros_at(1500), None, None):
         jobs.run_passes(source.table(FEATURES), rules, warehouse, until)
     for spec, name in ((ENGINE_ALERTS, "risk_engine_loop"), (ENGINE_PASSES, "risk_run_counts")):
-        assert_same_table(warehouse.read(spec), run_sql(plain_sql(name), source.root))
+        assert_same_table(warehouse.read(spec).drop("id"), run_sql(plain_sql(name), source.root))
+    monitored = sum(column(risk_monitor(warehouse.read(ALERTS)), "alerts"))
+    assert monitored == sum(column(warehouse.read(ENGINE_PASSES), "alerts_fired")) > 0
+
+
+def test_any_number_of_rule_sets_is_resolved_without_collecting_them(spark):
+    numbers = spark.range(50_001)
+    settings = [f"int(NULL) AS {name}" for name in DEFAULT_SETTINGS]
+    sets = numbers.selectExpr("id AS set_id", "timestamp_seconds(id div 2) AS saved_at", *settings)
+    book = RuleBook.from_tables(sets, numbers.selectExpr("id AS set_id"))
+    assert book.versions is None and book.entry_count == 50_001
+    assert [book.pin(back).versions[0].set_id for back in (0, 1)] == [50_000, 49_999]
+    times = spark.sql("SELECT timestamp_seconds(col) AS ts FROM explode(array(-1, 7, 99999))")
+    in_force = with_set_in_force(times, book).select("ts", "rule_set.set_id")
+    assert column(in_force, "set_id", "ts") == [None, 15, 50_000]
 
 
 def test_replay_in_ranges_equals_one_replay_and_repeats_add_nothing(source, warehouse):

@@ -79,9 +79,10 @@ def run_passes(
     if due.is_empty:
         return
     in_reach = features.read(due.first - rules.longest_lookback, due.last)
-    tested = evaluation.loop_readings(in_reach, rules, due, interval)
-    alert_log.append_new(raise_alerts(tested, rules, _cooling_at(alert_log, rules, due.first)))
-    fired = alert_log.read(due.first, due.last + 1)
+    tested = materialise(evaluation.loop_readings(in_reach, rules, due, interval))
+    log_alerts(alert_log, raise_alerts(tested, rules, _cooling_at(alert_log, rules, due.first)))
+    # Other jobs write to the same log, but only this one records ``feature_ts``.
+    fired = alert_log.read(due.first, due.last + 1).dropna(subset="feature_ts")
     pass_log.append_new(evaluation.pass_counts(tested, fired, rules, due, interval))
 
 

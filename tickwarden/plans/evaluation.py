@@ -29,7 +29,7 @@ from tickwarden.plans.rules import (
     breaches,
     last_firings,
     readings,
-    set_in_force,
+    with_set_in_force,
     with_values,
 )
 from tickwarden.sources.rules import RuleBook
@@ -131,8 +131,7 @@ def pass_counts(
     checked = tested.groupBy("ts").agg(F.count("*").alias("markets_checked"))
     raised = fired.groupBy("ts").agg(F.count("*").alias("alerts_fired"))
     return (
-        clock_ticks(tested.sparkSession, *passes, interval)
-        .withColumn("rule_set", set_in_force(rules, "ts"))
+        with_set_in_force(clock_ticks(tested.sparkSession, *passes, interval), rules)
         .join(checked, "ts", "left")
         .join(raised, "ts", "left")
         .select(

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tickwarden.functions.arrays import count_below
 from tickwarden.functions.limits import COMPARISONS
 from tickwarden.functions.numbers import or_zero
-from tickwarden.functions.time import MINUTE, elapsed
+from tickwarden.functions.time import MINUTE, elapsed, instant
 from tickwarden.operators.cooloff import apply_cooloff
 from tickwarden.operators.lookup import lookup
+from tickwarden.operators.running import with_running_max
 from tickwarden.operators.timeline import Timeline
 from tickwarden.plans.features import current_features
 from tickwarden.sources.rules import DEFAULT_SETTINGS, DEFAULT_SEVERITY, RuleBook
@@ -34,23 +35,37 @@ COOLOFF_KEY = ("rule_id", *MARKET)
 # Description, metric, value, threshold, venue and symbol.
 MESSAGE_FORMAT = "%s | %s=%.6f thr=%.6f | %s:%s"
 
-_VERSION_TYPE = (
-    "STRUCT<set_id: BIGINT, saved_at: BIGINT, lookback_minutes: BIGINT, min_rows: INT,"
-    " cooloff_minutes: BIGINT, entry_count: BIGINT>"
-)
+# In this order, the greater of two sets is the one that takes over from the other.
+_VERSION_FIELDS = ("saved_at", "set_id", *DEFAULT_SETTINGS, "entry_count")
+_VERSION_TYPE = "STRUCT<" + ", ".join(f"{name}: BIGINT" for name in _VERSION_FIELDS) + ">"
 _ANY = "*"
 
 
-def set_in_force(rules: RuleBook, time: Column | str) -> Column:
-    """The ``RuleSet`` that applies at ``time``, as a struct; null if there is none."""
+def with_set_in_force(rows: DataFrame, rules: RuleBook) -> DataFrame:
+    """Add ``rule_set``: the ``RuleSet`` that applies at ``ts``, as a struct; null if none does."""
+    if rules.versions is None:
+        in_force = _sets_at(rows.select("ts").distinct(), rules.sets)
+        return lookup(rows, in_force, ("ts",), spread_by=rows.columns, how="left")
     by_time = sorted(rules.versions, key=lambda version: (version.saved_at, version.set_id))
     versions = F.from_json(
         F.lit(json.dumps([asdict(version) for version in by_time])), f"ARRAY<{_VERSION_TYPE}>"
     )
     if rules.pinned or not by_time:
-        return F.get(versions, 0)
-    saved = count_below(versions["saved_at"], F.unix_micros(time) + 1)
-    return F.get(versions, saved - 1)
+        return rows.withColumn("rule_set", F.get(versions, 0))
+    saved = count_below(versions["saved_at"], F.unix_micros("ts") + 1)
+    return rows.withColumn("rule_set", F.get(versions, saved - 1))
+
+
+def _sets_at(times: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each ``ts``, the ``rule_set`` saved last at or before it."""
+    version = F.struct(*(F.col(name).cast("long").alias(name) for name in _VERSION_FIELDS))
+    events = times.withColumn("is_asked", F.lit(True)).unionByName(
+        sets.select(instant(F.col("saved_at")).alias("ts"), version.alias("rule_set")),
+        allowMissingColumns=True,
+    )
+    timeline = Timeline.of_series(events, (), "ts", "is_asked")
+    in_force = with_running_max(events, timeline, "rule_set", F.col("rule_set"))
+    return in_force.where("is_asked").drop("is_asked")
 
 
 def with_values(features: DataFrame) -> DataFrame:
@@ -71,8 +86,8 @@ def readings(features: DataFrame, tested_at: Column, rules: RuleBook) -> DataFra
     outside the set's lookback, or if the set reads a single row per market.
     """
     rows = (
-        features.withColumns({"feature_ts": F.col("ts"), "ts": tested_at})
-        .select("*", F.inline(F.array(set_in_force(rules, "ts"))))
+        with_set_in_force(features.withColumns({"feature_ts": F.col("ts"), "ts": tested_at}), rules)
+        .select("*", F.inline(F.array("rule_set")))
         .where(F.col("entry_count") > 0)
         .withColumn("lookback", F.col("lookback_minutes") * MINUTE)
     )

@@ -31,14 +31,6 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# A stream that catches up on a long backlog holds more state than fits on an executor's heap.
-_CLUSTER_SQL_DEFAULTS = {
-    **_SQL_DEFAULTS,
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
 
 @dataclass(frozen=True)
 class Setting:
@@ -62,6 +54,9 @@ SLICE_ROWS = Setting("spark.tickwarden.sliceRows", 250_000)
 # A lookup table with more rows than this is joined through a salted shuffle, not broadcast.
 BROADCAST_ROWS = Setting("spark.tickwarden.broadcastRows", 200_000)
 
+# Up to this many saved rule sets become constants in a plan. More are joined by their times.
+INLINED_RULE_SETS = Setting("spark.tickwarden.inlinedRuleSets", 1_000)
+
 # A stretch of a series with more rows than this is segmented by the cluster, not by one task.
 SEGMENT_TASK_ROWS = Setting("spark.tickwarden.segmentTaskRows", 100_000)
 
@@ -77,8 +72,7 @@ def build_session(
             builder = builder.config(map=_LOCAL_MODE_SETTINGS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     configured = spark.sparkContext.getConf()
-    defaults = _SQL_DEFAULTS if is_local(spark.sparkContext.master) else _CLUSTER_SQL_DEFAULTS
-    for name, value in defaults.items():
+    for name, value in _SQL_DEFAULTS.items():
         if not configured.contains(name):
             spark.conf.set(name, value)
     return spark

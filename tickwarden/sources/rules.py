@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 import json
+import logging
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from importlib import resources
 from typing import Any
 
 import yaml
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import or_zero
-from tickwarden.functions.time import MINUTE, instant
+from tickwarden.functions.time import MILLISECOND, MINUTE, instant
+from tickwarden.session import INLINED_RULE_SETS
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.schemas import RULE_SETS, RULES
 from tickwarden.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # What a rule set's settings mean when they are left out.
 DEFAULT_SETTINGS = {"lookback_minutes": 5, "min_rows": 2, "cooloff_minutes": 3}
 DEFAULT_SEVERITY = "warn"
 DEFAULT_LOOKBACK = DEFAULT_SETTINGS["lookback_minutes"] * MINUTE
 DEFAULT_COOLOFF = DEFAULT_SETTINGS["cooloff_minutes"] * MINUTE
 
-# The settings of the saved versions, a few numbers each, become constants in query plans.
-MAX_VERSIONS = 50_000
+# About two thousand years in minutes. Longer times could overflow once they are added up.
+_LARGEST_SETTING = 10**9
 
 _ENTRY_IDS_PER_SET = 10**9
 _ENTRY_FIELDS = tuple(name for name in RULES.columns if name not in RULES.key)
@@ -46,32 +53,24 @@ class RuleSet:
     cooloff_minutes: int
     entry_count: int
 
-    @property
-    def lookback(self) -> int:
-        return self.lookback_minutes * MINUTE
-
-    @property
-    def cooloff(self) -> int:
-        return self.cooloff_minutes * MINUTE
-
 
 @dataclass(frozen=True)
 class RuleBook:
-    """Saved rule sets, in ``set_id`` order, and a DataFrame of their entries.
+    """Saved rule ``sets``, with the columns of ``RuleSet``, and the rows of their entries.
 
-    Each set applies from the time it was saved, unless the book is ``pinned`` to one set that
-    then applies at all times.
+    Each set applies from the time it was saved, unless the book is pinned: then the one
+    ``chosen`` set, if there is one, applies at all times.
     """
 
-    versions: tuple[RuleSet, ...]
-    entries: DataFrame
-    pinned: bool = False
+    sets: DataFrame | None
+    entry_rows: DataFrame
+    chosen: tuple[RuleSet, ...] = ()
 
     @classmethod
     def load(cls, source: Warehouse) -> RuleBook:
         """Read the rule tables. Where they do not exist yet, there are no rules."""
         if not all(source.table(spec).folder.exists() for spec in (RULE_SETS, RULES)):
-            return cls((), _entry_rows(source.spark, []))
+            return cls(None, _entry_rows(source.spark, []))
         return cls.from_tables(source.read(RULE_SETS), source.read(RULES))
 
     @classmethod
@@ -79,40 +78,80 @@ class RuleBook:
         sizes = entries.groupBy("set_id").agg(F.count("*").alias("entry_count"))
         sets = (
             rule_sets.withColumn("saved_at", F.unix_micros("saved_at"))
-            .join(sizes, "set_id", "full")
+            .join(sizes, "set_id", "left")
             .fillna({**DEFAULT_SETTINGS, "entry_count": 0})
-            .orderBy("set_id")
-            .take(MAX_VERSIONS + 1)
         )
-        if len(sets) > MAX_VERSIONS:
-            raise ValueError(f"More than {MAX_VERSIONS} rule sets are saved; archive the oldest")
-        never_saved = [row.set_id for row in sets if row.saved_at is None]
-        versions = tuple(RuleSet(**row.asDict()) for row in sets if row.saved_at is not None)
-        return cls(versions, entries.where(~F.col("set_id").isin(never_saved)))
+        return cls(sets, entries)
 
     @classmethod
     def from_file(cls, spark: SparkSession, rule_file: RuleFile) -> RuleBook:
         """Apply a rule file at all times, without saving it."""
         version = RuleSet(0, 0, **rule_file.settings, entry_count=len(rule_file.entries))
-        return cls((version,), _entry_rows(spark, rule_file.numbered(0)), pinned=True)
+        return cls(None, _entry_rows(spark, rule_file.numbered(0)), (version,))
+
+    @classmethod
+    def following(cls, store: Warehouse, path: str) -> RuleBook:
+        """The rule file at ``path`` as it is now, pinned, and saved to ``store`` if it has changed.
+
+        While the file is missing or unreadable, the last good set stays in force.
+        """
+        try:
+            edited = RuleFile.read(store.spark, path)
+            edited_at = Folder(store.spark, path).modified_millis() * MILLISECOND
+        except (FileNotFoundError, Py4JJavaError, RuleFileError) as error:
+            log.warning("Keeping the saved rules: %r", error)
+        else:
+            save_rule_set(store, edited, edited_at)
+        return cls.load(store).pin()
 
     def pin(self, versions_back: int = 0) -> RuleBook:
         """The newest set, or an earlier one, applied at all times. It may be absent."""
-        chosen = self.versions[::-1][versions_back : versions_back + 1]
-        entries = self.entries.where(F.col("set_id").isin([version.set_id for version in chosen]))
-        return RuleBook(chosen, entries, pinned=True)
+        if self.pinned:
+            return RuleBook(None, self.entry_rows, self.chosen[versions_back:])
+        found = self.sets.orderBy(F.desc("set_id")).offset(versions_back).take(1)
+        return RuleBook(None, self.entry_rows, tuple(RuleSet(**row.asDict()) for row in found))
+
+    @property
+    def pinned(self) -> bool:
+        return self.sets is None
+
+    @cached_property
+    def versions(self) -> tuple[RuleSet, ...] | None:
+        """The sets by ``set_id``, or None if they are too many to become constants in a plan."""
+        if self.pinned:
+            return self.chosen
+        most = INLINED_RULE_SETS.read(self.sets.sparkSession)
+        found = self.sets.orderBy("set_id").take(most + 1)
+        return tuple(RuleSet(**row.asDict()) for row in found) if len(found) <= most else None
+
+    @property
+    def entries(self) -> DataFrame:
+        if self.versions is None:
+            return self.entry_rows.join(self.sets, "set_id", "left_semi")
+        return self.entry_rows.where(F.col("set_id").isin([own.set_id for own in self.versions]))
 
     @property
     def entry_count(self) -> int:
-        return sum(version.entry_count for version in self.versions)
+        return self._totals[0]
 
     @property
     def longest_lookback(self) -> int:
-        return max((0, *(version.lookback for version in self.versions)))
+        return max(self._totals[1], 0) * MINUTE
 
     @property
     def longest_cooloff(self) -> int:
-        return max((0, *(version.cooloff for version in self.versions)))
+        return max(self._totals[2], 0) * MINUTE
+
+    @cached_property
+    def _totals(self) -> tuple[int, int, int]:
+        if self.versions is None:
+            totals = F.sum("entry_count"), F.max("lookback_minutes"), F.max("cooloff_minutes")
+            return self.sets.agg(*totals).first()
+        return (
+            sum(version.entry_count for version in self.versions),
+            max((version.lookback_minutes for version in self.versions), default=0),
+            max((version.cooloff_minutes for version in self.versions), default=0),
+        )
 
 
 @dataclass(frozen=True)
@@ -123,26 +162,27 @@ class RuleFile:
     entries: list[dict[str, Any]]
 
     @classmethod
-    def parse(cls, text: str) -> RuleFile:
+    def parse(cls, text: str | bytes) -> RuleFile:
         """An empty file has no rules. Incomplete rules are kept as typed, and never fire."""
         try:
             document = yaml.safe_load(text) or {}
             given = document.get("defaults") or {}
             settings = {
-                name: default if given.get(name) is None else int(given[name])
+                name: default if given.get(name) is None else _as_setting(name, given[name])
                 for name, default in DEFAULT_SETTINGS.items()
             }
             return cls(settings, [_as_entry(rule) for rule in document.get("rules") or ()])
-        except (yaml.YAMLError, AttributeError, TypeError, ValueError) as error:
+        except Exception as error:
+            # YAML's constructors raise all manner of errors, and none may stop a running job.
             raise RuleFileError(f"Unreadable rule file: {error}") from error
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> RuleFile:
         """Read from any file system that Spark can reach."""
-        if not Folder(spark, path).is_file():
+        file = Folder(spark, path)
+        if not file.is_file():
             raise FileNotFoundError(path)
-        content = spark.read.text(path, wholetext=True).first()
-        return cls.parse(content.value if content else "")
+        return cls.parse(file.read_bytes())
 
     @classmethod
     def standard(cls) -> RuleFile:
@@ -184,8 +224,16 @@ def _holds_same_rules(pinned: RuleBook, rule_file: RuleFile) -> bool:
     return [row.asDict() for row in stored] == rule_file.entries
 
 
+def _as_setting(name: str, value: Any) -> int:
+    if not abs(float(value)) <= _LARGEST_SETTING:
+        raise ValueError(f"{name} must be a number of at most {_LARGEST_SETTING}")
+    return int(value)
+
+
 def _as_entry(rule: Mapping[str, Any]) -> dict[str, Any]:
     scope, threshold = rule.get("scope") or {}, rule.get("threshold")
+    if threshold is not None and not math.isfinite(float(threshold)):
+        raise ValueError(f"the threshold {threshold} is not a finite number")
     actions = rule.get("actions")
     if actions is not None:
         actions = list(map(_as_text, actions if isinstance(actions, list) else [actions]))
@@ -210,9 +258,9 @@ def _scope(scope: Mapping[str, Any], name: str) -> str | None:
 
 def _as_text(value: Any) -> str | None:
     """Text stays as it is; anything else, such as an action given as an object, becomes JSON."""
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, default=str)
+    if isinstance(value, str):
+        return value.encode(errors="replace").decode()
+    return None if value is None else json.dumps(value, default=str)
 
 
 def _entry_rows(spark: SparkSession, entries: list[dict[str, Any]]) -> DataFrame:

@@ -113,6 +113,22 @@ SUBSCRIPTIONS = TableSpec(
 FEATURES = TableSpec(
     "features_1m", {"id": "BIGINT", **_MARKET_TIME, **_METRICS}, key=MARKET_TIME, hourly=True
 )
+# The streaming builder keeps the quote behind each feature row, and each row again once it is final.
+CLOSING_QUOTES = TableSpec(
+    "closing_quotes",
+    {"minute": "TIMESTAMP", **_MARKET, "ts": "TIMESTAMP", "seq": "BIGINT", **_QUOTE},
+    key=("minute", *MARKET),
+    time="minute",
+    hourly=True,
+)
+SETTLED_FEATURES = replace(FEATURES, name="settled_features", hourly=False)
+# What the snapshot builder remembers of each market: its newest quote, and when its quotes came.
+STANDING_QUOTES = TableSpec(
+    "standing_quotes",
+    {**QUOTES.columns, "first_arrival": "TIMESTAMP", "last_arrival": "TIMESTAMP"},
+    key=MARKET,
+    time=None,
+)
 SNAPSHOTS = TableSpec("feature_snapshots", {**_MARKET_TIME, **_METRICS}, key=MARKET_TIME)
 SNAPSHOT_PASSES = TableSpec(
     "snapshot_passes", {"ts": "TIMESTAMP", "rows_inserted": "BIGINT"}, key=("ts",)
@@ -149,10 +165,9 @@ RULES = TableSpec(
     time=None,
 )
 ALERTS = TableSpec("risk_events", {"id": "BIGINT", **_ALERT}, key=ALERT_KEY)
-LIVE_RULE_ALERTS = TableSpec("live_rule_alerts", {**_ALERT, "set_id": "BIGINT"}, key=ALERT_KEY)
-ENGINE_ALERTS = TableSpec(
-    "engine_alerts", {**_ALERT, "set_id": "BIGINT", "feature_ts": "TIMESTAMP"}, key=ALERT_KEY
-)
+# The same log as written by the jobs under changing rules, which also record what they tested.
+LIVE_RULE_ALERTS = replace(ALERTS, columns={**ALERTS.columns, "set_id": "BIGINT"})
+ENGINE_ALERTS = replace(ALERTS, columns={**LIVE_RULE_ALERTS.columns, "feature_ts": "TIMESTAMP"})
 ENGINE_PASSES = TableSpec(
     "engine_passes",
     {
@@ -182,7 +197,13 @@ QUOTE_BOARD = TableSpec(
 )
 FEED_STATUS = TableSpec(
     "feed_status",
-    {**_MARKET, "last_received_at": "TIMESTAMP", "quiet_ms": "BIGINT", "silent": "BOOLEAN"},
+    {
+        **_MARKET,
+        "first_received_at": "TIMESTAMP",
+        "last_received_at": "TIMESTAMP",
+        "quiet_ms": "BIGINT",
+        "silent": "BOOLEAN",
+    },
     key=MARKET,
     time=None,
 )
@@ -218,14 +239,23 @@ TRADE_FLOW = TableSpec(
     time="window_start",
     hourly=True,
 )
+# ``trade_id`` tells apart the trades of one frame, equal ones included.
 OFF_MARKET_TRADES = TableSpec(
     "off_market_trades",
     {
         "seq": "BIGINT",
         **_MARKET_TIME,
         **dict.fromkeys(("price", "size", "low_bid", "high_ask"), AMOUNT),
+        "trade_id": "BIGINT",
     },
-    key=("seq", *MARKET_TIME),
+    key=(*MARKET, "ts", "seq", "trade_id"),
+)
+# A verdict that was withdrawn or has settled is no longer ``standing``, and goes at the next write.
+PROVISIONAL_OFF_MARKET_TRADES = replace(
+    OFF_MARKET_TRADES,
+    name="provisional_off_market_trades",
+    columns={**OFF_MARKET_TRADES.columns, "standing": "BOOLEAN"},
+    time=None,
 )
 INCIDENTS = TableSpec(
     "alert_incidents",
