@@ -12,18 +12,30 @@ from tickwarden.functions.time import HOUR, MINUTE, TimeSpan, align_down, align_
 from tickwarden.jobs.passes import passes_due
 from tickwarden.operators.grid import clock_ticks
 from tickwarden.plans.features import (
+    QUOTE_ORDER,
     REFRESH_LOOKBACK,
     current_features,
     minute_features,
     snapshot_features,
     snapshot_history,
 )
-from tickwarden.sources.schemas import FEATURES, SNAPSHOT_PASSES, SNAPSHOTS
-from tickwarden.sources.tables import Table
+from tickwarden.sources.bookmark import unread_rows
+from tickwarden.sources.schemas import (
+    FEATURES,
+    MARKET,
+    QUOTE_VALUES,
+    SNAPSHOT_PASSES,
+    SNAPSHOTS,
+    STANDING_QUOTES,
+)
+from tickwarden.sources.scratch import materialise
+from tickwarden.sources.tables import Table, write_together
 from tickwarden.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_ARRIVALS = {"first_arrival": F.min, "last_arrival": F.max}
+
 
 def bootstrap_features(
     warehouse: Warehouse, start: int | None = None, end: int | None = None
@@ -76,7 +88,10 @@ def take_snapshot(quotes: Table, warehouse: Warehouse, now: int) -> int:
     """Append every market's features as they stand at ``now``. Returns the rows inserted."""
     snapshots = warehouse.create(SNAPSHOTS)
     before = 0 if snapshots.is_empty() else snapshots.read(now, now + 1).count()
-    snapshots.append_new(snapshot_features(quotes.read(), now))
+    with unread_rows(quotes, warehouse, STANDING_QUOTES.name) as new:
+        history = _QuoteHistory(quotes, warehouse, new)
+        features = snapshot_features(history.deciding_from(now), now)
+        write_together(warehouse.spark, lambda: snapshots.append_new(features), history.remember)
     inserted = snapshots.read(now, now + 1).count() - before
     log.info("Snapshot added %d rows", inserted)
     return inserted
@@ -88,18 +103,53 @@ def take_minute_snapshots(quotes: Table, warehouse: Warehouse, until: int | None
     Passes run from the first arrival until ``until``, by default the last arrival.
     """
     snapshots, pass_log = warehouse.create(SNAPSHOTS), warehouse.create(SNAPSHOT_PASSES)
-    arrivals = time_span(quotes.read(), "received_at")
-    if arrivals.is_empty:
-        return
-    due = passes_due(pass_log, arrivals if until is None else arrivals._replace(last=until), MINUTE)
-    if due.is_empty:
-        return
-    snapshots.append_new(snapshot_history(quotes.read(), *due))
+    with unread_rows(quotes, warehouse, STANDING_QUOTES.name) as new:
+        history = _QuoteHistory(quotes, warehouse, new)
+        span = history.arrivals()
+        if span.is_empty:
+            return
+        due = passes_due(pass_log, span if until is None else span._replace(last=until), MINUTE)
+        if due.is_empty:
+            history.remember()
+            return
+        features = snapshot_history(history.deciding_from(due.first), *due)
+        write_together(warehouse.spark, lambda: snapshots.append_new(features), history.remember)
     written = snapshots.read(due.first, due.last + 1).groupBy("ts").count()
     passes = clock_ticks(warehouse.spark, *due, MINUTE).join(written, "ts", "left")
     pass_log.append_new(passes.withColumn("rows_inserted", or_zero("count")))
 
 
+class _QuoteHistory:
+    """A quote table as the ``new`` rows and, for all before them, the newest of each market."""
+
+    def __init__(self, quotes: Table, warehouse: Warehouse, new: DataFrame):
+        self._quotes, self._standing = quotes, warehouse.create(STANDING_QUOTES)
+        self._rows = new.withColumns(dict.fromkeys(_ARRIVALS, F.col("received_at")))
+        self._stands_from = None
+        if not self._standing.is_empty():
+            known = materialise(self._standing.read())
+            self._rows = self._rows.unionByName(known)
+            self._stands_from = time_span(known, "received_at").last
+
+    def arrivals(self) -> TimeSpan:
+        return time_span(self._rows.select(F.explode(F.array(*_ARRIVALS)).alias("at")), "at")
+
+    def deciding_from(self, moment: int) -> DataFrame:
+        """Quotes that give the right snapshots from ``moment`` on.
+
+        Only a snapshot of the past, from before a remembered quote arrived, needs the whole table.
+        """
+        is_past = self._stands_from is not None and moment < self._stands_from
+        return self._quotes.read() if is_past else self._rows
+
+    def remember(self) -> None:
+        newest = self._rows.groupBy(*MARKET).agg(
+            F.max(F.struct(*QUOTE_ORDER, *QUOTE_VALUES, "received_at")).alias("quote"),
+            *(outermost(name).alias(name) for name, outermost in _ARRIVALS.items()),
+        )
+        self._standing.replace_partitions(newest.select(*MARKET, "quote.*", *_ARRIVALS))
+
+
 def _whole_hours(table: Table, start: int | None, end: int | None) -> DataFrame:
     """All rows of the partitions that ``[start, end)`` touches."""
     return table.read(

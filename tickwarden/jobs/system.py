@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tickwarden.functions.time import MINUTE, TimeSpan, align_down, time_spans
 from tickwarden.jobs.alerts import replay
-from tickwarden.jobs.features import backfill_features
 from tickwarden.jobs.ingest import Ingestion
+from tickwarden.plans.features import minute_features
 from tickwarden.plans.feeds import DEFAULT_VENUES, Venues
+from tickwarden.sources.bookmark import unread_rows
 from tickwarden.sources.rules import RuleBook
 from tickwarden.sources.schemas import ALERTS, FEATURES
 from tickwarden.sources.warehouse import Warehouse
@@ -16,8 +18,19 @@ from tickwarden.sources.warehouse import Warehouse
 def run_all(
     frames: DataFrame, rules: RuleBook, warehouse: Warehouse, venues: Venues = DEFAULT_VENUES
 ) -> None:
-    """Run the three stages in turn. They share only tables, so each can also be run alone."""
+    """Run the three stages in turn. They share only tables, so each can also be run alone.
+
+    Features are rebuilt for the times of the quotes that are new since the last finished run, late
+    ones included, and are tested from the earliest of those on. A logged alert is never withdrawn.
+    """
     ingestion = Ingestion(warehouse, venues)
+    features, alert_log = warehouse.create(FEATURES), warehouse.create(ALERTS)
     ingestion.store(frames)
-    backfill_features(ingestion.quotes, warehouse)
-    replay(warehouse.table(FEATURES), rules.pin(), warehouse.create(ALERTS))
+    with unread_rows(ingestion.quotes, warehouse, "run_all") as new:
+        minutes = [
+            TimeSpan(align_down(first, MINUTE), align_down(last, MINUTE) + MINUTE - 1)
+            for first, last in time_spans(new, "ts")
+        ]
+        if minutes:
+            features.upsert(minute_features(ingestion.quotes.read_spans(minutes)))
+            replay(features, rules.pin(), alert_log, start=minutes[0].first)
