@@ -1,7 +1,8 @@
 """Continuous jobs must end with the same tables however their input is cut up.
 
-Each job gets its input as three files in arrival order, one per micro-batch. It crashes after doing
-all the work of the second batch but before Spark records that, and is then started again.
+Each job gets its input as several files, one per micro-batch: three made by the test, or those that
+ingestion wrote. It crashes after doing all the work of the second batch but before Spark records
+that, and is then started again.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ import os
 import time
 from collections.abc import Callable, Iterator
 from contextvars import ContextVar
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from queue import Queue
 
@@ -21,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tests.comparison import assert_same_table, run_sql
-from tests.rows import alert, arrow_table, at, column, feature, quote, records
+from tests.rows import alert, arrow_table, at, column, feature, quote, records, trade, unopened
 from tests.side_by_side import side_by_side
 from tickwarden.functions.time import MILLISECOND, wall_clock
 from tickwarden.queries import plain_sql
 from tickwarden.sources import schemas
-from tickwarden.sources.rules import RuleBook
+from tickwarden.sources.rules import RuleBook, RuleFile
 from tickwarden.sources.schemas import ALERTS, FEATURES, FRAMES, QUOTES, TRADES, TableSpec
 from tickwarden.sources.warehouse import Warehouse
 from tickwarden.streaming import alerts, features, feed_monitors, incidents, off_market, system
@@ -71,14 +74,12 @@ def landing(source, tmp_path) -> Landing:
     return Landing(source, tmp_path / "landing")
 
 
-def crash_and_restart(start: Callable[[], StreamingQuery]) -> StreamingQuery:
+def crash_and_restart(start: Callable[[], StreamingQuery]) -> None:
     doomed = CRASHES.set(True)
     with pytest.raises(StreamingQueryException, match=CRASH):
         start().awaitTermination()
     CRASHES.reset(doomed)
-    query = start()
-    query.awaitTermination()
-    return query
+    start().awaitTermination()
 
 
 def scenario(function: Callable[[Landing, Warehouse], None]) -> Callable:
@@ -86,6 +87,30 @@ def scenario(function: Callable[[Landing, Warehouse], None]) -> Callable:
     return function
 
 
+@scenario
+def stream_the_files_that_ingestion_wrote(landing, warehouse):
+    # Without coalescing, a small batch is written as a large one is: each file spans all its time.
+    spark = warehouse.spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    raw = Warehouse(spark, str(landing.folder), namespace=None)
+    start_ingestion(replace(landing.source, spark=spark).stream(FRAMES), raw).awaitTermination()
+    assert len(raw.read(QUOTES).inputFiles()) > len(raw.table(QUOTES).partitions())
+
+    def results(name: str, files: int | None, run: Callable) -> list[DataFrame]:
+        tables, target = landing.tables, replace(warehouse, root=f"{warehouse.root}/{name}")
+        run(lambda: features.start_minute_features(tables.stream(QUOTES, files), target))
+        run(lambda: features.start_trade_flow(tables.stream(TRADES, files), target))
+        run(lambda: feed_monitors.start_silence_monitor(tables.stream(QUOTES, files), target))
+        run(lambda: off_market.start_off_market_check(tables, target, files_per_batch=files))
+        written = [target.read(spec) for spec in (FEATURES, schemas.TRADE_FLOW)]
+        return [*written, feed_monitors.silences(target), off_market.off_market_trades(target)]
+
+    whole = results("whole", None, lambda start: start().awaitTermination())
+    for cut_up, expected in zip(results("cut", 1, crash_and_restart), whole):
+        assert_same_table(cut_up, expected)
+
+
 @scenario
 def stream_ingestion(landing, warehouse):
     frames = landing.in_thirds(FRAMES)
@@ -102,17 +127,15 @@ def stream_ingestion(landing, warehouse):
 @scenario
 def stream_minute_features(landing, warehouse):
     quotes = landing.in_thirds(QUOTES)
-    query = crash_and_restart(lambda: features.start_minute_features(quotes, warehouse))
+    crash_and_restart(lambda: features.start_minute_features(quotes, warehouse))
     landing.check(warehouse.read(FEATURES).drop("id"), "minute_feature_stream")
-    assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
 
 
 @scenario
 def stream_trade_flow(landing, warehouse):
     trades = landing.in_thirds(TRADES)
-    query = crash_and_restart(lambda: features.start_trade_flow(trades, warehouse))
+    crash_and_restart(lambda: features.start_trade_flow(trades, warehouse))
     landing.check(warehouse.read(schemas.TRADE_FLOW), "trade_flow_stream")
-    assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
 
 
 @scenario
@@ -134,7 +157,8 @@ def stream_live_rule_alerts(landing, warehouse):
     rows = landing.in_thirds(FEATURES, order="id")
     crash_and_restart(lambda: alerts.start_live_rule_alerts(rows, landing.source, warehouse))
     logged = warehouse.read(schemas.LIVE_RULE_ALERTS)
-    landing.check(logged, "alert_stream_live_rules")
+    landing.check(logged.drop("id"), "alert_stream_live_rules")
+    assert_same_table(logged.drop("set_id"), warehouse.read(ALERTS))
 
 
 @scenario
@@ -161,13 +185,66 @@ def stream_resent_frames(landing, warehouse):
 
 @scenario
 def stream_off_market_trades(landing, warehouse):
-    trades, quotes = landing.in_thirds(TRADES), landing.in_thirds(QUOTES)
-    crash_and_restart(lambda: off_market.start_off_market_check(trades, quotes, warehouse))
+    for spec in (TRADES, QUOTES):
+        landing.in_thirds(spec)
+    crash_and_restart(
+        lambda: off_market.start_off_market_check(landing.tables, warehouse, files_per_batch=1)
+    )
     flagged = off_market.off_market_trades(warehouse)
     landing.check(flagged, "off_market_trade_stream")
     assert 0 < warehouse.read(schemas.OFF_MARKET_TRADES).count() < flagged.count()
 
 
+@scenario
+def stream_silences_in_any_order(landing, warehouse):
+    quotes = landing.in_thirds(QUOTES, order="bid_size")
+    crash_and_restart(lambda: feed_monitors.start_silence_monitor(quotes, warehouse))
+    landing.check(feed_monitors.silences(warehouse), "feed_silence_stream")
+
+
+@scenario
+def each_stage_of_the_system_resumes(landing, warehouse):
+    rules, frames = RuleBook.load(landing.source), pq.read_table(landing.source.table(FRAMES).path)
+    frames, half = frames.sort_by("seq"), frames.num_rows // 2
+    landing.land(FRAMES, frames[:half])
+    system.start_all(landing.tables.stream(FRAMES), rules, warehouse)
+    landing.land(FRAMES, frames[half:])
+    crash_and_restart(lambda: system.start_raw_stage(landing.tables.stream(FRAMES), warehouse))
+    crash_and_restart(lambda: system.start_feature_stage(warehouse))
+    crash_and_restart(lambda: system.start_alert_stage(lambda: rules, warehouse))
+    landing.check(warehouse.read(ALERTS).drop("id"), "frames_to_alerts_stream")
+
+
+@scenario
+def verdicts_are_withdrawn_or_settled_while_trades_are_silent(landing, warehouse):
+    def after_quotes(*quotes: dict) -> list[list[int]]:
+        landing.land(QUOTES, arrow_table(QUOTES, quotes))
+        off_market.start_off_market_check(landing.tables, warehouse).awaitTermination()
+        standing = warehouse.read(schemas.PROVISIONAL_OFF_MARKET_TRADES).where("standing")
+        return [column(rows, "seq") for rows in (standing, warehouse.read(schemas.OFF_MARKET_TRADES))]
+
+    landing.land(TRADES, arrow_table(TRADES, [trade(1, 2, "90"), *[trade(2, 2, "110")] * 2]))
+    assert after_quotes(quote(3, 0)) == [[1, 2, 2], []]
+    assert after_quotes(quote(4, 1, bid="90", received_at=at(100))) == [[2, 2], []]
+    assert after_quotes(*(quote(seconds, seconds) for seconds in range(183, 999))) == [[], [2, 2]]
+    state = Path(warehouse.checkpoint(schemas.OFF_MARKET_TRADES.name)).rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in state) == 1
+
+
+@scenario
+def chained_streams_never_test_an_open_minute(landing, warehouse):
+    standard = RuleBook.from_file(warehouse.spark, RuleFile.standard())
+    healthy = partial(quote, ask_size=6)
+    for quotes in ([healthy(1, 5)], [healthy(2, 59), healthy(3, 119, ask="101"), healthy(4, 301)]):
+        landing.land(QUOTES, arrow_table(QUOTES, quotes))
+        features.start_minute_features(landing.tables.stream(QUOTES), warehouse).awaitTermination()
+        features.start_settled_features(landing.tables.table(QUOTES), warehouse).awaitTermination()
+        rows = features.follow_features(warehouse)
+        alerts.start_alerts(rows, standard, warehouse).awaitTermination()
+    assert column(warehouse.read(FEATURES), "freshness_ms", "ts") == [1_000, 1_000, 59_000]
+    assert column(warehouse.read(ALERTS), "rule_id") == ["wide_spread"]
+
+
 @scenario
 def stream_incidents_in_any_order(landing, warehouse):
     logged = landing.in_thirds(ALERTS, order="id")
@@ -212,6 +289,17 @@ def test_late_alert_joins_two_incidents(landing, warehouse):
     assert column(warehouse.read(schemas.INCIDENTS), "merged_into", "first_ts") == [None, at(3300)]
 
 
+def test_finished_incidents_stay_shut(landing, warehouse):
+    def add(*logged: dict) -> None:
+        landing.land(ALERTS, arrow_table(ALERTS, logged))
+        incidents.start_incidents(landing.tables.stream(ALERTS), warehouse).awaitTermination()
+
+    add(alert(1, -86_400), alert(2, 3590))
+    with unopened(warehouse.table(schemas.INCIDENTS).path, "day=2025-03-10"):
+        add(alert(3, 3610))
+    assert column(incidents.current_incidents(warehouse), "alerts", "first_ts") == [1, 2]
+
+
 def test_all_stages_running_side_by_side(landing, source, warehouse):
     frames, rules = landing.in_thirds(FRAMES), RuleBook.load(source)
     stages = system.start_all(frames, rules, warehouse, every=200 * MILLISECOND)
@@ -250,8 +338,9 @@ def test_periodic_job_outlives_a_failed_pass(warehouse):
 def test_rule_file_is_followed_while_running(landing, warehouse, tmp_path):
     rule_file = tmp_path / "rules.yaml"
     rule = 'rules: [{{id: wide, metric: spread_bps, op: ">", threshold: {}}}]'
-    soon = int(time.time() - at(0).timestamp()) // 60 + 60
-    edits_before_minute = {0: None, 1: rule.format(20), 2: rule.format(10), 4: "rules: ["}
+    rule_file.write_text(rule.format(20))
+    endless = "defaults: {cooloff_minutes: .inf}"
+    edits_before_minute = {0: None, 1: rule.format(10), 3: endless}
 
     landing.land(FEATURES, arrow_table(FEATURES, []))
     query = alerts.start_live_rule_alerts(
@@ -261,12 +350,12 @@ def test_rule_file_is_followed_while_running(landing, warehouse, tmp_path):
         for minute, text in edits_before_minute.items():
             if text:
                 rule_file.write_text(text)
-            landing.land(FEATURES, arrow_table(FEATURES, [feature(minute, soon + minute, 30.0)]))
+            landing.land(FEATURES, arrow_table(FEATURES, [feature(minute, minute, 30.0)]))
             query.processAllAvailable()
     finally:
         query.stop()
     logged = records(warehouse.read(schemas.LIVE_RULE_ALERTS), "ts")
     assert [(row["ts"], row["threshold"]) for row in logged] == [
-        (at(60 * (soon + 2)), 20.0),
-        (at(60 * (soon + 5)), 10.0),
+        (at(60), 20.0),
+        (at(240), 10.0),
     ]

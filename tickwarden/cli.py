@@ -97,6 +97,12 @@ class Run:
             return RuleBook.from_file(self.spark, rule_file)
         return RuleBook.load(self.rule_store)
 
+    def current_rules(self) -> RuleBook:
+        """The rules for a running job, which a bad edit of their file must not stop."""
+        if self.names_rule_file:
+            return RuleBook.following(self.warehouse, self.args.rules)
+        return self.rules
+
     @property
     def now(self) -> int:
         return wall_clock() if self.args.as_of is None else self.args.as_of
@@ -110,6 +116,8 @@ class Run:
         return self.args.every_seconds and self.args.every_seconds * SECOND
 
     def stream(self, spec: TableSpec) -> DataFrame:
+        if spec is FEATURES:
+            return feature_streams.follow_features(self.source, self.args.files_per_batch)
         table = self.frames if spec is FRAMES else self.source.table(spec)
         return table.stream(self.args.files_per_batch)
 
@@ -178,10 +186,13 @@ def backfill_features(run: Run) -> None:
 
 
 @command(*_TABLES, "--lookback-minutes", *_STREAM)
-def stream_features(run: Run) -> StreamingQuery:
-    """Keep the feature table current as quotes arrive."""
-    quotes = run.stream(QUOTES)
-    return feature_streams.start_minute_features(quotes, run.warehouse, run.lookback, run.every)
+def stream_features(run: Run) -> list[StreamingQuery]:
+    """Keep the feature table current as quotes arrive, and pass settled minutes on to alerts."""
+    quotes, shared = run.source.table(QUOTES), (run.warehouse, run.lookback, run.every)
+    return [
+        feature_streams.start_minute_features(run.stream(QUOTES), *shared),
+        feature_streams.start_settled_features(quotes, *shared, run.args.files_per_batch),
+    ]
 
 
 @command(*_TABLES, *_CLOCK)
@@ -254,9 +265,11 @@ def run_all(run: Run) -> None:
 
 @command(*_TABLES, *_FEED, "--rules", "--lookback-minutes", *_STREAM)
 def stream_all(run: Run) -> list[StreamingQuery]:
-    """Turn landed frames into raw tables, settled features and alerts, continuously."""
+    """Turn landed frames into raw tables, settled features and alerts, following rule edits."""
+    if run.names_rule_file and not run.current_rules().versions:
+        raise SystemExit(f"{run.args.rules} is unreadable, and no earlier version of it is saved")
     return system_streams.start_all(
-        run.stream(FRAMES), run.rules, run.warehouse, run.venues, run.lookback, run.every
+        run.stream(FRAMES), run.current_rules, run.warehouse, run.venues, run.lookback, run.every
     )
 
 
@@ -268,7 +281,9 @@ def stream_monitors(run: Run) -> list[StreamingQuery]:
         feature_streams.start_quote_board(quotes, target, every),
         feed_monitors.start_silence_monitor(quotes, target, every),
         feature_streams.start_trade_flow(trades, target, every=every),
-        off_market.start_off_market_check(trades, quotes, target, every=every),
+        off_market.start_off_market_check(
+            run.source, target, every=every, files_per_batch=run.args.files_per_batch
+        ),
         alert_streams.start_risk_scores(run.stream(FEATURES), target, every),
         incidents.start_incidents(run.stream(ALERTS), target, every=every),
     ]

@@ -62,6 +62,5 @@ def resent_frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def off_market_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that printed outside the range quoted in the five seconds before."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    trades, quotes = source.stream(TRADES), source.stream(QUOTES)
-    off_market.start_off_market_check(trades, quotes, target).awaitTermination()
+    off_market.start_off_market_check(source, target).awaitTermination()
     return off_market.off_market_trades(target)

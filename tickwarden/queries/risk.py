@@ -27,6 +27,7 @@ from tickwarden.sources.schemas import (
 )
 from tickwarden.sources.warehouse import Warehouse, read_tables
 from tickwarden.streaming import alerts as streams
+from tickwarden.streaming.features import follow_features
 from tickwarden.streaming.system import start_all
 
 
@@ -72,7 +73,7 @@ def risk_engine_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of a pass every thirty seconds over all history, under the rules of each time."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
     jobs.run_passes(source.table(FEATURES), RuleBook.load(source), target)
-    return target.read(ENGINE_ALERTS)
+    return target.read(ENGINE_ALERTS).drop("id")
 
 
 def risk_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,15 +103,15 @@ def standard_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log after the features have streamed past the current rules."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    streams.start_alerts(source.stream(FEATURES), RuleBook.load(source), target).awaitTermination()
+    streams.start_alerts(follow_features(source), RuleBook.load(source), target).awaitTermination()
     return target.read(ALERTS).drop("id")
 
 
 def alert_stream_live_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log after the features have streamed past rules that changed on the way."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    streams.start_live_rule_alerts(source.stream(FEATURES), source, target).awaitTermination()
-    return target.read(LIVE_RULE_ALERTS)
+    streams.start_live_rule_alerts(follow_features(source), source, target).awaitTermination()
+    return target.read(LIVE_RULE_ALERTS).drop("id")
 
 
 def frames_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score table after the features have streamed in."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    streams.start_risk_scores(source.stream(FEATURES), target).awaitTermination()
+    streams.start_risk_scores(follow_features(source), target).awaitTermination()
     return target.read(SCORES)
 
 

@@ -1,11 +1,11 @@
-"""Continuous jobs. Each ``start_*`` function takes streaming DataFrames and a warehouse.
+"""Continuous jobs. Each ``start_*`` function takes its input and a warehouse to write to.
 
 With ``every`` set a job runs until it is stopped, starting a batch at that interval. Without, it
 works off what has landed and ends. Either way it resumes from its checkpoint in the warehouse, and
 neither batch boundaries nor restarts change what it writes.
 
-State lives in Spark's state store wherever it is an aggregate, since those shrink a hot market
-before the shuffle. Spark's per-key state functions would instead pass all of a hot market's rows
-through one task. Jobs that need rows in order therefore run the sliced batch operators on each
-micro-batch, and carry a small table over to the next.
+Files need not come in the order in which their rows arrived; those of one ingestion batch do not.
+So no job sets a watermark, which would discard rows. Each reduces a micro-batch with the batch
+operators, which stay parallel on a hot market, and merges the result into the partitions that it
+touches. Whatever else a job must remember is carried to the next batch in a small table.
 """

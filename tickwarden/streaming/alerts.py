@@ -6,14 +6,13 @@ so nothing that has been written ever needs withdrawing.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.functions.time import elapsed, wall_clock
+from tickwarden.functions.time import elapsed
 from tickwarden.jobs.alerts import log_alerts
 from tickwarden.operators.lookup import lookup
 from tickwarden.operators.running import with_running_max
@@ -21,7 +20,7 @@ from tickwarden.operators.timeline import Timeline
 from tickwarden.plans.evaluation import completed_at
 from tickwarden.plans.rules import last_firings, raise_alerts, readings, with_values
 from tickwarden.plans.scores import SCORE_SPAN, rolling_scores, trouble_flags
-from tickwarden.sources.rules import RuleBook, RuleFile, RuleFileError, save_rule_set
+from tickwarden.sources.rules import RuleBook
 from tickwarden.sources.schemas import (
     ALERT_KEY,
     ALERTS,
@@ -31,20 +30,18 @@ from tickwarden.sources.schemas import (
     SCORES,
     TableSpec,
 )
-from tickwarden.sources.scratch import materialise
+from tickwarden.sources.scratch import cached, materialise
 from tickwarden.sources.tables import write_together
 from tickwarden.sources.warehouse import Warehouse
 from tickwarden.streaming.runtime import Carry, after, start
 
-log = logging.getLogger(__name__)
-
 
 def start_alerts(
     features: DataFrame, rules: RuleBook, warehouse: Warehouse, every: int | None = None
 ) -> StreamingQuery:
     """Test each new feature row against the newest rule set, and append what fires to the log."""
     pinned = rules.pin()
-    return _start_alerting(features, lambda: pinned, warehouse, ALERTS, every)
+    return _start_alerting(features, lambda: pinned, warehouse, ALERTS, ALERTS.name, every)
 
 
 def start_live_rule_alerts(
@@ -56,22 +53,17 @@ def start_live_rule_alerts(
 ) -> StreamingQuery:
     """Like ``start_alerts``, but each row meets the rule set that was in force at its time.
 
-    The saved sets are read again for every batch, and cool-offs carry across a change. If
-    ``rule_file`` is given, each edit of it is saved to ``rule_store`` as a new set; while it is
-    missing or unreadable, the last good set stays in force.
+    The saved sets are read again for every batch, and cool-offs carry across a change.
+
+    If ``rule_file`` is given, each batch instead meets that file as it then is, however old its rows
+    are. Every edit is saved to ``rule_store`` as a new set; see ``RuleBook.following``.
     """
 
     def current_rules() -> RuleBook:
-        if rule_file:
-            try:
-                edited = RuleFile.read(warehouse.spark, rule_file)
-            except (FileNotFoundError, RuleFileError) as error:
-                log.warning("Keeping the saved rules: %r", error)
-            else:
-                save_rule_set(rule_store, edited, wall_clock())
-        return RuleBook.load(rule_store)
+        return RuleBook.following(rule_store, rule_file) if rule_file else RuleBook.load(rule_store)
 
-    return _start_alerting(features, current_rules, warehouse, LIVE_RULE_ALERTS, every)
+    name = "live_rule_alerts"
+    return _start_alerting(features, current_rules, warehouse, LIVE_RULE_ALERTS, name, every)
 
 
 def start_risk_scores(
@@ -99,11 +91,12 @@ def _start_alerting(
     current_rules: Callable[[], RuleBook],
     warehouse: Warehouse,
     spec: TableSpec,
+    stream_name: str,
     every: int | None,
 ) -> StreamingQuery:
     alert_log = warehouse.create(spec)
     newest, cooling, journal = (
-        Carry(warehouse, spec.name, name) for name in ("newest", "last_fired", "alerts")
+        Carry(warehouse, stream_name, name) for name in ("newest", "last_fired", "alerts")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -118,7 +111,7 @@ def _start_alerting(
             lambda: cooling.save(batch_id, fired),
         )
 
-    return start(with_values(features), warehouse, spec.name, handle, every)
+    return start(with_values(features), warehouse, stream_name, handle, every)
 
 
 def _advancing(batch: DataFrame, batch_id: int, newest: Carry) -> DataFrame:
@@ -131,17 +124,17 @@ def _advancing(batch: DataFrame, batch_id: int, newest: Carry) -> DataFrame:
     rows = batch.withColumn("id", F.coalesce("id", F.unix_micros("ts"))).withColumn(
         "row", F.struct("ts", F.bitwise_not("id").alias("seniority"), *content)
     )
-    timeline = Timeline.of_counter(rows, MARKET, "id")
-    rows = with_running_max(rows, timeline, "previous", F.col("row"), include_own=False)
-
     carried = newest.before(batch_id)
-    if carried is not None:
-        known = carried.withColumnRenamed("row", "carried")
-        rows = lookup(rows, known, MARKET, ("id",), "left", table_rows=carried.count())
-        overtaken = "carried IS NULL OR previous.ts > carried.ts"
-        rows = rows.withColumn("previous", F.expr(f"if({overtaken}, previous, carried)"))
-    advancing = materialise(
-        rows.where("previous IS NULL OR ts > previous.ts").select(*MARKET, "row", "previous")
-    )
+    with cached(rows) as rows:
+        timeline = Timeline.of_counter(rows, MARKET, "id")
+        rows = with_running_max(rows, timeline, "previous", F.col("row"), include_own=False)
+        if carried is not None:
+            known = carried.withColumnRenamed("row", "carried")
+            rows = lookup(rows, known, MARKET, ("id",), "left", table_rows=carried.count())
+            overtaken = "carried IS NULL OR previous.ts > carried.ts"
+            rows = rows.withColumn("previous", F.expr(f"if({overtaken}, previous, carried)"))
+        advancing = materialise(
+            rows.where("previous IS NULL OR ts > previous.ts").select(*MARKET, "row", "previous")
+        )
     newest.save(batch_id, after(carried, advancing).groupBy(*MARKET).agg(F.max("row").alias("row")))
     return advancing.select("*", "row.*").select(*MARKET_TIME, *content, "previous")

@@ -1,4 +1,4 @@
-"""Tables kept current by a streaming aggregate: minute features, latest quotes and trade flow."""
+"""Tables that are kept current as rows arrive: minute features, latest quotes and trade flow."""
 
 from __future__ import annotations
 
@@ -8,19 +8,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.functions.market import trade_direction
 from tickwarden.functions.numbers import RUNNING_TOTAL, or_zero, ratio
-from tickwarden.functions.time import MINUTE, bucket_start, elapsed, shifted
+from tickwarden.functions.time import MINUTE, bucket_start, elapsed, shifted, time_spans
 from tickwarden.operators.latest import latest_rows
+from tickwarden.operators.lookup import lookup
 from tickwarden.plans.features import (
     QUOTE_ORDER,
     REFRESH_LOOKBACK,
     arrived_in_time,
     closing_quote_features,
+    last_quote_per_minute,
     latest_quotes,
-    settles_at,
+    minute_features,
 )
-from tickwarden.sources.schemas import FEATURES, MARKET, QUOTE_BOARD, TRADE_FLOW, TableSpec
+from tickwarden.sources.schemas import (
+    CLOSING_QUOTES,
+    FEATURES,
+    MARKET,
+    QUOTE_BOARD,
+    SETTLED_FEATURES,
+    TRADE_FLOW,
+)
+from tickwarden.sources.scratch import materialise
+from tickwarden.sources.tables import Table, write_together
 from tickwarden.sources.warehouse import Warehouse
-from tickwarden.streaming.runtime import start, with_expiry
+from tickwarden.streaming.runtime import ArrivalClocks, Carry, start
+
+FLOW_MINUTES = 5
 
 
 def start_minute_features(
@@ -29,25 +42,73 @@ def start_minute_features(
     lookback: int = REFRESH_LOOKBACK,
     every: int | None = None,
 ) -> StreamingQuery:
-    """Upsert each minute's features as quotes arrive, until ``lookback`` after the minute ends.
+    """Upsert each minute's features from the quotes that arrived within ``lookback`` of its end.
+
+    The open minute is written too, so alerts should follow ``start_settled_features`` instead.
+    """
+    features, closing_quotes = warehouse.create(FEATURES), warehouse.create(CLOSING_QUOTES)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        rivals = _with_stored(closing_quotes, last_quote_per_minute(batch))
+        closing = materialise(latest_rows(rivals, CLOSING_QUOTES.key, QUOTE_ORDER))
+        write_together(
+            warehouse.spark,
+            lambda: closing_quotes.upsert(closing),
+            lambda: features.upsert(closing_quote_features(closing)),
+        )
+
+    return start(quotes.where(arrived_in_time(lookback)), warehouse, FEATURES.name, handle, every)
+
+
+def start_settled_features(
+    quotes: Table,
+    warehouse: Warehouse,
+    lookback: int = REFRESH_LOOKBACK,
+    every: int | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Append each minute once, when its venue's arrivals are ``lookback`` past its end."""
+    settled = warehouse.create(SETTLED_FEATURES)
+    clocks = ArrivalClocks(quotes, warehouse, SETTLED_FEATURES.name)
+    since, until = (bucket_start(shifted(clock, -lookback), MINUTE) for clock in ("before", "now"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        moved = clocks.advance(batch_id, batch).where(~since.eqNullSafe(until))
+        earliest = F.when(F.bool_and(since.isNotNull()), F.min(since))
+        bounds = F.unix_micros(earliest), F.unix_micros(F.max(until))
+        venues, first, end = moved.agg(F.count("*"), *bounds).first()
+        if venues:
+            rows = lookup(quotes.read(first, end), moved, ("venue",), ("seq",), table_rows=venues)
+            due = (since.isNull() | (F.col("ts") >= since)) & (F.col("ts") < until)
+            settled.append_new(minute_features(rows.where(due & arrived_in_time(lookback))))
+
+    arrivals = quotes.stream(files_per_batch).select("venue", "received_at")
+    return start(arrivals, warehouse, SETTLED_FEATURES.name, handle, every)
 
-    The open minute is written too. State is one quote per market and unsettled minute.
+
+def follow_features(source: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+    """The feature rows of a warehouse as a stream, for jobs that look at each row only once.
+
+    Where ``start_minute_features`` revises the table, these are the settled rows, so that an open
+    minute is never tested. They are taken a whole append at a time, which keeps them in order.
     """
-    in_time = quotes.where(arrived_in_time(lookback))
-    counting = with_expiry(in_time, "settles_at", settles_at(lookback))
-    closing = latest_rows(
-        counting.withColumn("minute", bucket_start("ts", MINUTE)),
-        keys=("settles_at", "minute", *MARKET),
-        order=QUOTE_ORDER,
-    )
-    return _upsert_changes(closing_quote_features(closing), warehouse, FEATURES, every)
+    if not source.table(CLOSING_QUOTES).folder.exists():
+        return source.stream(FEATURES, files_per_batch)
+    source.table(SETTLED_FEATURES).folder.create()
+    return source.stream(SETTLED_FEATURES)
 
 
 def start_quote_board(
     quotes: DataFrame, warehouse: Warehouse, every: int | None = None
 ) -> StreamingQuery:
-    """Keep each market's newest best bid and ask. State is one quote per market."""
-    return _upsert_changes(latest_quotes(quotes), warehouse, QUOTE_BOARD, every)
+    """Keep each market's newest best bid and ask."""
+    board = warehouse.create(QUOTE_BOARD)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        known = board.read()
+        board.replace_partitions(latest_quotes(batch.unionByName(known, allowMissingColumns=True)))
+
+    return start(quotes, warehouse, QUOTE_BOARD.name, handle, every)
 
 
 def start_trade_flow(
@@ -57,32 +118,41 @@ def start_trade_flow(
     every: int | None = None,
 ) -> StreamingQuery:
     """Keep buying and selling volume per market, over five minutes that slide by the minute."""
-    counting = (
-        trades.where(elapsed("ts", "received_at") <= max_delay)
-        .where((F.col("size") > 0) & trade_direction().isNotNull())
-        .withColumn("window", F.window("ts", "5 minutes", "1 minute"))
-    )
-
-    def volume(direction: int) -> Column:
-        size = F.when(trade_direction() == direction, F.col("size"))
-        return or_zero(F.sum(size)).cast(RUNNING_TOTAL)
-
-    bought, sold = F.col("buy_volume"), F.col("sell_volume")
-    windows = (
-        with_expiry(counting, "closes_at", shifted("window.end", max_delay))
-        .groupBy("closes_at", F.col("window.start").alias("window_start"), *MARKET)
-        .agg(
+    table, journal = warehouse.create(TRADE_FLOW), Carry(warehouse, TRADE_FLOW.name, "changes")
+    volumes = {"buy_volume": 1, "sell_volume": -1}
+    bought, sold = map(F.col, volumes)
+
+    def total(name: str, size: Column) -> Column:
+        return or_zero(F.sum(size)).cast(RUNNING_TOTAL).alias(name)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        minutes = batch.groupBy(bucket_start("ts", MINUTE).alias("minute"), *MARKET).agg(
             F.count("*").alias("trades"),
-            volume(1).alias("buy_volume"),
-            volume(-1).alias("sell_volume"),
+            *(
+                total(name, F.when(trade_direction() == direction, F.col("size")))
+                for name, direction in volumes.items()
+            ),
         )
-        .withColumn("flow_imbalance", ratio(bought - sold, bought + sold))
-    )
-    return _upsert_changes(windows, warehouse, TRADE_FLOW, every)
+        starts = F.array(*(shifted("minute", -back * MINUTE) for back in range(FLOW_MINUTES)))
+        added = minutes.withColumn("window_start", F.explode(starts)).drop("minute")
+        windows = (
+            _with_stored(table, added)
+            .groupBy(*TRADE_FLOW.key)
+            .agg(F.sum("trades").alias("trades"), *(total(name, F.col(name)) for name in volumes))
+            .withColumn("flow_imbalance", ratio(bought - sold, bought + sold))
+        )
+        # Volumes must not be added twice, so a batch that comes again reuses its first answer.
+        table.upsert(journal.save(batch_id, windows))
 
+    timely = trades.where(elapsed("ts", "received_at") <= max_delay)
+    counting = timely.where((F.col("size") > 0) & trade_direction().isNotNull())
+    return start(counting, warehouse, TRADE_FLOW.name, handle, every)
 
-def _upsert_changes(
-    changes: DataFrame, warehouse: Warehouse, spec: TableSpec, every: int | None
-) -> StreamingQuery:
-    table = warehouse.create(spec)
-    return start(changes, warehouse, spec.name, lambda rows, _: table.upsert(rows), every)
+
+def _with_stored(table: Table, new: DataFrame) -> DataFrame:
+    """New rows, and the stored rows that have their keys."""
+    if table.is_empty():
+        return new
+    new = materialise(new)
+    near = table.read_spans(time_spans(new, table.spec.time)).select(*new.columns)
+    return new.unionByName(near.join(new, list(table.spec.key), "left_semi"))

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.functions.limits import STALE_AFTER
-from tickwarden.functions.time import MINUTE, elapsed, instant, time_span, truncated_millis
-from tickwarden.operators.copies import fold_copies
+from tickwarden.functions.time import (
+    MINUTE,
+    bucket_start,
+    elapsed,
+    instant,
+    time_span,
+    truncated_millis,
+)
 from tickwarden.operators.latest import latest_rows
 from tickwarden.operators.nearby import with_previous
-from tickwarden.operators.running import with_running_max
+from tickwarden.operators.running import with_running_maxima
 from tickwarden.operators.timeline import Timeline
 from tickwarden.sources.schemas import ENDED_SILENCES, FEED_STATUS, MARKET, RESENT_FRAMES
 from tickwarden.sources.scratch import cached, materialise
@@ -22,6 +28,7 @@ RESEND_HORIZON = 3 * MINUTE
 
 _SAME_PAYLOAD = ("venue", "digest")
 _ARRIVAL_ORDER = ("received_at", "seq")
+_FOREVER = 2**60
 
 
 def start_silence_monitor(
@@ -30,15 +37,21 @@ def start_silence_monitor(
     """Record every pause of more than five seconds in a market's quotes; see ``silences``.
 
     Each batch measures all markets against the newest arrival of any, so a silence shows in the
-    status table while it lasts. That table is also the job's state, and so is written last.
+    status table while it lasts. A quote that is read after later ones shortens or splits the
+    silence in which it arrived. The two tables are the job's state, and are written in an order
+    that lets a batch be repeated from any point.
     """
     ended, status = warehouse.create(ENDED_SILENCES), warehouse.create(FEED_STATUS)
 
     def handle(batch: DataFrame, _: int) -> None:
-        known = status.read().select(*MARKET, F.col("last_received_at").alias("received_at"))
-        arrivals = batch.unionByName(known)
-        ended.append_new(_ended_silences(arrivals))
-        status.replace_partitions(_status(arrivals))
+        arrivals, known = time_span(batch, "received_at"), status.read()
+        if arrivals.is_empty:
+            return
+        stored = ended.read(arrivals.first).where(F.col("silent_from") < instant(arrivals.last))
+        changes = materialise(_changed_pauses(batch, _gaps(batch, known, stored)))
+        ended.append_new(changes.where("NOT is_stored"))
+        ended.upsert(changes.where("is_stored"))
+        status.replace_partitions(_status(batch, known))
 
     return start(quotes.select(*MARKET, "received_at"), warehouse, FEED_STATUS.name, handle, every)
 
@@ -50,7 +63,8 @@ def silences(warehouse: Warehouse) -> DataFrame:
         .where("silent")
         .selectExpr(*MARKET, "last_received_at AS silent_from", "quiet_ms AS silent_ms")
     )
-    return warehouse.read(ENDED_SILENCES).unionByName(lasting, allowMissingColumns=True)
+    ended = warehouse.read(ENDED_SILENCES).where(_pause() > STALE_AFTER)
+    return ended.unionByName(lasting, allowMissingColumns=True)
 
 
 def start_resend_monitor(
@@ -76,21 +90,66 @@ def start_resend_monitor(
     return start(digests, warehouse, RESENT_FRAMES.name, handle, every)
 
 
-def _ended_silences(arrivals: DataFrame) -> DataFrame:
-    timeline = Timeline.of_ticks(arrivals, MARKET, "received_at")
-    arrivals = fold_copies(arrivals, timeline).rows
-    pause = elapsed("silent_from", "resumed_at")
+def _pause() -> Column:
+    return elapsed("silent_from", "resumed_at")
+
+
+def _gaps(batch: DataFrame, known: DataFrame, stored: DataFrame) -> DataFrame:
+    """Where silences can still lie: in those stored, and before and after a market's quotes.
+
+    A gap starts at ``received_at`` and lasts ``until``. The moment that ends it is listed too.
+    """
+    ever_before, ever_after = instant(-_FOREVER), instant(_FOREVER)
+    markets = batch.select(*MARKET).distinct().join(known, list(MARKET), "left")
+    outer = F.stack(
+        F.lit(3),
+        *(ever_before, F.col("first_received_at")),
+        *(F.coalesce("first_received_at", ever_before), ever_before),
+        *(F.coalesce("last_received_at", ever_before), ever_after),
+    )
+    inner = "stack(2, silent_from, resumed_at, NULL, resumed_at, NULL, silent_from)"
+    return markets.select(*MARKET, outer.alias("received_at", "until")).unionByName(
+        stored.selectExpr(*MARKET, f"{inner} AS (received_at, until, stored_from)"),
+        allowMissingColumns=True,
+    )
+
+
+def _changed_pauses(arrivals: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The new silences that the arrivals leave in the gaps, and the stored ones that they shorten.
+
+    No silence fits inside a cell of time that short, so only each cell's outer arrivals matter.
+    """
+    cells = arrivals.groupBy(bucket_start("received_at", STALE_AFTER), *MARKET).agg(
+        F.array(F.min("received_at"), F.max("received_at")).alias("outer")
+    )
+    moments = materialise(
+        cells.select(*MARKET, F.explode("outer").alias("received_at"))
+        .unionByName(gaps, allowMissingColumns=True)
+        .groupBy(*MARKET, F.col("received_at").alias("resumed_at"))
+        .agg(F.max("until").alias("until"), F.max("stored_from").alias("stored_from"))
+    )
+    timeline = Timeline.of_series(moments, MARKET, "resumed_at")
+    before = {"silent_from": F.col("resumed_at"), "until": F.col("until")}
+    is_stored = F.col("stored_from").isNotNull()
+    is_news = F.when(is_stored, F.expr("silent_from > stored_from")).otherwise(_pause() > STALE_AFTER)
     return (
-        with_running_max(arrivals, timeline, "silent_from", F.col("received_at"), include_own=False)
-        .withColumnRenamed("received_at", "resumed_at")
-        .where(pause > STALE_AFTER)
-        .withColumn("silent_ms", truncated_millis(pause))
+        with_running_maxima(moments, timeline, before, include_own=False)
+        .where((F.col("resumed_at") <= F.col("until")) & (F.col("silent_from") > instant(-_FOREVER)))
+        .where(is_news)
+        .withColumns({"is_stored": is_stored, "silent_ms": truncated_millis(_pause())})
     )
 
 
-def _status(arrivals: DataFrame) -> DataFrame:
-    last_arrival = F.max("received_at").alias("last_received_at")
-    markets = materialise(arrivals.groupBy(*MARKET).agg(last_arrival))
+def _status(batch: DataFrame, known: DataFrame) -> DataFrame:
+    outer = F.explode(F.array("first_received_at", "last_received_at")).alias("received_at")
+    markets = materialise(
+        batch.unionByName(known.select(*MARKET, outer))
+        .groupBy(*MARKET)
+        .agg(
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+    )
     quiet = elapsed("last_received_at", instant(time_span(markets, "last_received_at").last))
     return markets.withColumns({"quiet_ms": truncated_millis(quiet), "silent": quiet > STALE_AFTER})
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.functions.time import elapsed, instant, time_span
+from tickwarden.functions.time import DAY, bucket_start, elapsed, instant, time_span, time_spans
 from tickwarden.plans.alert_log import INCIDENT_GAP, INCIDENT_TOTALS, incidents
 from tickwarden.sources.schemas import INCIDENTS, MARKET, MARKET_TIME
 from tickwarden.sources.warehouse import Warehouse
-from tickwarden.streaming.runtime import Carry, start
+from tickwarden.streaming.runtime import Carry, after, start
 
 
 def start_incidents(
@@ -22,16 +22,24 @@ def start_incidents(
     of its successor, so that a link to it can still be followed.
     """
     table = warehouse.create(INCIDENTS)
-    journal = Carry(warehouse, INCIDENTS.name, "changes")
+    journal, reaches = (Carry(warehouse, INCIDENTS.name, name) for name in ("changes", "reaches"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = incidents(batch, gap)
+        changes, reach = incidents(batch, gap), reaches.before(batch_id)
+        if reach is None:
+            reach = _reach_by_day(table.read())
         if not table.is_empty():
             first, last = time_span(batch, "ts")
-            near = table.read(end=last + gap + 1).where(F.col("last_ts") >= instant(first - gap))
-            changes = _merged(_standing(near), changes, gap)
+            is_near = (F.col("first_ts") <= instant(last + gap)) & (
+                F.col("last_ts") >= instant(first - gap)
+            )
+            days = time_spans(reach.where(is_near), "first_ts")
+            near = table.read_spans(span._replace(last=span.last + DAY - 1) for span in days)
+            changes = _merged(_standing(near.where(is_near)), changes, gap)
         # Counts must not be added twice, so a batch that comes again reuses its first answer.
-        table.upsert(journal.save(batch_id, changes))
+        changes = journal.save(batch_id, changes)
+        reaches.save(batch_id, _reach_by_day(after(reach, changes)))
+        table.upsert(changes)
 
     needed = alerts.select(*MARKET_TIME, "rule_id", "severity")
     return start(needed, warehouse, INCIDENTS.name, handle, every)
@@ -44,6 +52,12 @@ def current_incidents(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _reach_by_day(stored: DataFrame) -> DataFrame:
+    """How long the incidents of each day's partition last, so that finished days can stay shut."""
+    day = bucket_start("first_ts", DAY).alias("first_ts")
+    return stored.groupBy(day).agg(F.max("last_ts").alias("last_ts"))
+
+
 def _standing(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("merged_into").isNull()).drop("merged_into")
 

@@ -12,82 +12,121 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.functions.limits import STALE_AFTER
 from tickwarden.functions.market import BASIS_POINTS, has_valid_prices
-from tickwarden.functions.time import elapsed, instant
-from tickwarden.operators.copies import fold_copies
+from tickwarden.functions.time import TimeSpan, elapsed, instant, time_spans
+from tickwarden.operators.copies import Folded
+from tickwarden.operators.lookup import lookup
 from tickwarden.operators.nearby import with_trailing_halves
-from tickwarden.operators.timeline import Timeline
 from tickwarden.plans.features import REFRESH_LOOKBACK
-from tickwarden.sources.schemas import MARKET, OFF_MARKET_TRADES
+from tickwarden.sources.schemas import (
+    MARKET,
+    MARKET_TIME,
+    OFF_MARKET_TRADES,
+    PROVISIONAL_OFF_MARKET_TRADES,
+    QUOTES,
+    TRADES,
+)
+from tickwarden.sources.scratch import materialise
 from tickwarden.sources.warehouse import Warehouse
-from tickwarden.streaming.runtime import ARRIVAL_DISORDER, Carry, after, start
+from tickwarden.streaming.runtime import ArrivalClocks, start
 
 TOLERANCE_BPS = 10
 
 
 def start_off_market_check(
-    trades: DataFrame,
-    quotes: DataFrame,
+    source: Warehouse,
     warehouse: Warehouse,
     max_delay: int = REFRESH_LOOKBACK,
     every: int | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append off-market trades once no quote that could clear them can still arrive.
+    """Follow the trades and quotes of ``source``, and keep two tables of off-market trades.
 
-    Until then trades are carried, with the quotes around them. Rows that arrive more than
-    ``max_delay`` late are not used.
+    A verdict is provisional, and is revised or withdrawn as quotes arrive, until its venue's quotes
+    are ``max_delay`` past the trade. It is then appended to the settled table. Rows that arrive
+    more than ``max_delay`` late are not used.
+
+    No trade or quote is held as state, so either input may fall silent. Each batch names the times
+    to judge again, and the rows of those times are read from the raw tables.
     """
-    flagged, waiting = warehouse.create(OFF_MARKET_TRADES), _waiting(warehouse)
-    priced = trades.where(F.col("price") > 0).drop("side")
-    quoted = quotes.where(has_valid_prices()).drop("seq", "bid_size", "ask_size")
-    both = priced.unionByName(quoted, allowMissingColumns=True)
+    trades, quotes = source.table(TRADES), source.table(QUOTES)
+    settled = warehouse.create(OFF_MARKET_TRADES)
+    provisional = warehouse.create(PROVISIONAL_OFF_MARKET_TRADES)
+    clocks = ArrivalClocks(quotes, warehouse, OFF_MARKET_TRADES.name)
+    timely, key = elapsed("ts", "received_at") <= max_delay, list(OFF_MARKET_TRADES.key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = after(waiting.before(batch_id), batch).drop("is_new")
-        clock = _slower_clock(rows)
-        if clock is not None:
-            decided_before = clock - ARRIVAL_DISORDER - max_delay
-            flagged.append_new(_off_market(rows.where(F.col("ts") < instant(decided_before))))
-            kept_from = F.when(_is_trade(), decided_before).otherwise(decided_before - STALE_AFTER)
-            rows = rows.where(F.unix_micros("ts") >= kept_from)
-        waiting.save(batch_id, rows)
-
-    timely = both.where(elapsed("ts", "received_at") <= max_delay)
-    return start(timely, warehouse, OFF_MARKET_TRADES.name, handle, every)
+        reached = clocks.advance(batch_id, batch.where("is_quote"))
+        spans = [TimeSpan(a, b + STALE_AFTER) for a, b in time_spans(batch.where(timely), "ts")]
+        judged = _off_market(
+            trades.read_spans(spans).where(timely),
+            quotes.read_spans(TimeSpan(a - STALE_AFTER, b) for a, b in spans).where(timely),
+        )
+        earlier = provisional.read().where("standing").drop("standing")
+        untouched = earlier
+        for span in spans:
+            untouched = untouched.where(~F.col("ts").between(*map(instant, span)))
+        is_settled = (elapsed("ts", "now") > max_delay).eqNullSafe(True)
+        verdicts = materialise(
+            judged.unionByName(untouched)
+            .join(reached, "venue", "left")
+            .select(*OFF_MARKET_TRADES.columns, (~is_settled).alias("standing"))
+        )
+        settled.append_new(verdicts.where("NOT standing"))
+        standing = verdicts.where("standing")
+        gone = earlier.join(standing, key, "left_anti").withColumn("standing", F.lit(False))
+        provisional.replace_partitions(standing.unionByName(gone))
+
+    new_trades, new_quotes = (
+        table.stream(files_per_batch).select(
+            "venue", "ts", "received_at", F.lit(table is quotes).alias("is_quote")
+        )
+        for table in (trades, quotes)
+    )
+    return start(new_trades.union(new_quotes), warehouse, OFF_MARKET_TRADES.name, handle, every)
 
 
 def off_market_trades(warehouse: Warehouse) -> DataFrame:
-    """The flagged trades, and those of the last few minutes that look off-market so far."""
-    flagged, waiting = warehouse.read(OFF_MARKET_TRADES), _waiting(warehouse).latest()
-    return flagged if waiting is None else flagged.unionByName(_off_market(waiting))
-
-
-def _waiting(warehouse: Warehouse) -> Carry:
-    return Carry(warehouse, OFF_MARKET_TRADES.name, "waiting")
-
-
-def _is_trade() -> Column:
-    return F.col("price").isNotNull()
-
-
-def _slower_clock(rows: DataFrame) -> int | None:
-    """The arrival time that both streams have reached; None until both have sent something."""
-    arrival = F.unix_micros("received_at")
-    clocks = rows.agg(*(F.max(F.when(kind, arrival)) for kind in (_is_trade(), ~_is_trade())))
-    reached = tuple(clocks.first())
-    return None if None in reached else min(reached)
-
-
-def _off_market(rows: DataFrame) -> DataFrame:
+    """The settled off-market trades, and those that look off-market so far."""
+    provisional = warehouse.read(PROVISIONAL_OFF_MARKET_TRADES).where("standing").drop("standing")
+    return warehouse.read(OFF_MARKET_TRADES).unionByName(provisional).drop("trade_id")
+
+
+def _is_outside(lowest: str, highest: str) -> Column:
+    below = F.col(lowest) * BASIS_POINTS < F.col("low_bid") * (BASIS_POINTS - TOLERANCE_BPS)
+    above = F.col(highest) * BASIS_POINTS > F.col("high_ask") * (BASIS_POINTS + TOLERANCE_BPS)
+    return below | above
+
+
+def _off_market(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Rows that share a moment are reduced to one before anything is sorted."""
+    trades = trades.where(F.col("price") > 0)
+    moments = (
+        trades.unionByName(quotes.where(has_valid_prices()), allowMissingColumns=True)
+        .groupBy(*MARKET_TIME)
+        .agg(
+            F.min("bid_price").alias("bid_price"),
+            F.max("ask_price").alias("ask_price"),
+            F.min("price").alias("lowest"),
+            F.max("price").alias("highest"),
+        )
+    )
     extremes = {"low": (F.min, "bid_price"), "high": (F.max, "ask_price")}
-    price = F.col("price") * BASIS_POINTS
-    folded = fold_copies(rows, Timeline.of_ticks(rows, MARKET, "ts"))
-    outside = (
-        with_trailing_halves(folded.rows, MARKET, "ts", STALE_AFTER, extremes)
+    suspect = (
+        with_trailing_halves(moments, MARKET, "ts", STALE_AFTER, extremes)
         .withColumn("low_bid", F.least("older.low", "newer.low"))
         .withColumn("high_ask", F.greatest("older.high", "newer.high"))
-        .where(
-            (price < F.col("low_bid") * (BASIS_POINTS - TOLERANCE_BPS))
-            | (price > F.col("high_ask") * (BASIS_POINTS + TOLERANCE_BPS))
-        )
+        .where(_is_outside("lowest", "highest"))
+        .select(*MARKET_TIME, "low_bid", "high_ask")
+    )
+    flagged = (
+        lookup(trades, suspect, MARKET_TIME, spread_by=("seq", "price"))
+        .where(_is_outside("price", "price"))
+        .groupBy(*(name for name in OFF_MARKET_TRADES.columns if name != "trade_id"))
+        .agg(F.count("*").alias("copies"))
+    )
+    return (
+        Folded(flagged, has_multiples=True)
+        .unfold(flagged)
+        .withColumn("trade_id", F.xxhash64("price", "size", "copy_no"))
+        .select(*OFF_MARKET_TRADES.columns)
     )
-    return folded.unfold(outside).select(*OFF_MARKET_TRADES.columns)

@@ -1,30 +1,20 @@
-"""What all continuous jobs share: starting them, expiring state, and carrying state over."""
+"""What all continuous jobs share: starting them, carrying state over, and telling the time."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.functions.time import MILLISECOND, MINUTE
-from tickwarden.session import temporary_settings
+from tickwarden.functions.time import MILLISECOND
 from tickwarden.sources.folders import Folder, WorkFolder
+from tickwarden.sources.tables import Table
 from tickwarden.sources.warehouse import Warehouse
 
-# How far a stream may stray from the order of ``received_at``, as when several hosts land files.
-ARRIVAL_DISORDER = 2 * MINUTE
-
 _COMPLETE = "_COMPLETE"
 
-# No job here emits anything from a batch without input.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-# Starting a stream briefly changes the session, so threads take turns at it.
-_STARTING = Lock()
-
 
 def start(
     stream: DataFrame,
@@ -36,15 +26,13 @@ def start(
     """Call ``handle(rows, batch_id)`` for each micro-batch. A failed batch comes again."""
     spark = warehouse.spark
     trigger = {"processingTime": _interval(every)} if every else {"availableNow": True}
-    with _STARTING, temporary_settings(spark, _STREAM_SETTINGS):
-        return (
-            stream.writeStream.queryName(f"{name} into {warehouse.root}")
-            .outputMode("update")
-            .foreachBatch(lambda rows, batch_id: handle(_in_session(spark, rows), batch_id))
-            .option("checkpointLocation", warehouse.checkpoint(name))
-            .trigger(**trigger)
-            .start()
-        )
+    return (
+        stream.writeStream.queryName(f"{name} into {warehouse.root}")
+        .foreachBatch(lambda rows, batch_id: handle(_in_session(spark, rows), batch_id))
+        .option("checkpointLocation", warehouse.checkpoint(name))
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def _interval(duration: int) -> str:
@@ -56,17 +44,6 @@ def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.range(0).drop("id").unionByName(rows, allowMissingColumns=True)
 
 
-def with_expiry(stream: DataFrame, name: str, expires_at: Column) -> DataFrame:
-    """Add a grouping column whose groups are dropped from the state once arrivals pass it.
-
-    The watermark follows ``received_at``, our own clock. Were it to follow the venue's time, one
-    row dated in the future would close every open group and have their later rows discarded.
-    """
-    clocked = stream.withWatermark("received_at", _interval(ARRIVAL_DISORDER))
-    watermarked = clocked.schema["received_at"].metadata
-    return clocked.select("*", expires_at.alias(name, metadata=watermarked)).drop("received_at")
-
-
 class Carry:
     """A table that each micro-batch leaves for the next, stored beside the stream's checkpoint.
 
@@ -87,9 +64,6 @@ class Carry:
             raise FileNotFoundError(f"{self._folder.path} lacks the state of batch {batch_id - 1}")
         return carried
 
-    def latest(self) -> DataFrame | None:
-        return self._version("*")
-
     def save(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store this batch's version, unless an earlier attempt did, and return what is stored."""
         prefix = f"{batch_id:012d}"
@@ -110,6 +84,31 @@ class Carry:
         return None
 
 
+class ArrivalClocks:
+    """For each venue, the arrival time before which a raw table is known to hold every row.
+
+    Ingestion appends a venue's batches in order, so any row vouches for all earlier ones once its
+    whole append is visible. They may be in files that the stream has not reached, so a job that
+    goes by these clocks must read the table itself, and do so after it has advanced them.
+    """
+
+    def __init__(self, table: Table, warehouse: Warehouse, stream_name: str):
+        self._table = table
+        self._carry = Carry(warehouse, stream_name, "clocks")
+
+    def advance(self, batch_id: int, batch: DataFrame) -> DataFrame:
+        """Each ``venue``'s clock ``before`` this batch and ``now``; null until it has started."""
+        whole = F.lit(not self._table.has_partial_append())
+        arrivals = batch.selectExpr("venue", "received_at AS seen", "timestamp(NULL) AS now")
+        clocks = (
+            after(self._carry.before(batch_id), arrivals)
+            .groupBy("venue")
+            .agg(F.max("seen").alias("seen"), F.max("now").alias("before"))
+            .withColumn("now", F.when(whole, F.col("seen")).otherwise(F.col("before")))
+        )
+        return self._carry.save(batch_id, clocks)
+
+
 def after(carried: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Carried rows and a batch's rows as one table, told apart by ``is_new``."""
     new = batch.withColumn("is_new", F.lit(True))

@@ -31,10 +31,13 @@ from tickwarden.sources.schemas import (
 from tickwarden.sources.warehouse import Warehouse
 from tickwarden.streaming.runtime import start
 
+# Fixed rules, or a function that gives the rules as they are now.
+Rules = RuleBook | Callable[[], RuleBook]
+
 
 def start_all(
     frames: DataFrame,
-    rules: RuleBook,
+    rules: Rules,
     warehouse: Warehouse,
     venues: Venues = DEFAULT_VENUES,
     lookback: int = REFRESH_LOOKBACK,
@@ -84,13 +87,14 @@ def start_feature_stage(
 
 
 def start_alert_stage(
-    rules: RuleBook, warehouse: Warehouse, every: int | None = None
+    rules: Rules, warehouse: Warehouse, every: int | None = None
 ) -> StreamingQuery:
-    """Test each settled minute once against the newest rule set."""
-    features, alert_log, pinned = warehouse.create(FEATURES), warehouse.create(ALERTS), rules.pin()
+    """Test each settled minute once against the rule set that is the newest by then."""
+    features, alert_log = warehouse.create(FEATURES), warehouse.create(ALERTS)
 
     def test(since: int | None, until: int) -> None:
-        replay(features, pinned, alert_log, since, until)
+        current = rules() if callable(rules) else rules
+        replay(features, current.pin(), alert_log, since, until)
 
     return _follow(warehouse, FEATURE_PROGRESS, ALERT_PROGRESS, 0, test, every)
 
