@@ -36,7 +36,7 @@ ODD_ROWS: Rows = [
     (4, "One"),
     (5, "Two WORDS"),
     (6, "ÉCOLE école İstanbul \u212aelvin ǅ straße ſ \u00a0nbsp\u2028line\x1cfile\x85next"),
-    (7, "日本語のテキスト、空白なし。🙂🙂 𝔘𝔫𝔦 e\u0301 \x00nul\x7f \ufffd \U0010ffff"),
+    (7, "日本語のテキスト。🙂🙂 𝔘𝔫𝔦 e\u0301 \x00nul\x7f \ufffd \U0010ffff"),
     (8, "it's we'll they'RE 'd ''s  two  spaces \n\n next <s> </s> <|endoftext|> ▁mark   "),
     (9, prose(9, 60)),
     (9, prose(9, 60)),

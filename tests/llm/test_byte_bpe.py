@@ -13,8 +13,8 @@ from tickwarden.llm.tables import tokenizer_file
 
 
 def library_encoder(ranks: dict[bytes, int]):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    coder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: coder.encode_ordinary(text or "")
 
 
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, corpus, corpus_dir):
@@ -28,7 +28,8 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, corpus, corpus_dir):
 
 def test_awkward_splits_with_few_words_broadcast(spark):
     random = Random(0)
-    pieces = [*"'''sstdm   \n\t\r\x1c\x85\u00a0\u30001²Ⅷ.!é語🙂\u0301", "re", "ve", "ll", "aa", "the"]
+    pieces = [*"'''sstdm   \n\t\r\x1c\x85\u00a0\u30001²Ⅷ.!é語🙂\u0301"]
+    pieces += ["re", "ve", "ll", "aa", "the"]
     cases = ["".join(random.choices(pieces, k=random.randrange(14))) for _ in range(3_000)]
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     encoded = encode(texts(spark, cases), ranks, broadcast_words=20)

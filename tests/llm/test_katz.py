@@ -93,7 +93,8 @@ def test_discounts_follow_katz():
     discounts = good_turing_discounts(frequencies)
     assert [1 - discounts[1], 2 - discounts[2]] == pytest.approx([kept_share[1], 2 * kept_share[2]])
     for odd in ({}, {1: 5}, {2: 9}, {1: 1, 2: 50, 6: 99}):
-        assert all(0 < taken < count for count, taken in enumerate(good_turing_discounts(odd)) if count)
+        discounts = good_turing_discounts(odd)
+        assert all(0 < discounts[count] < count for count in range(1, len(discounts)))
 
 
 def test_model_of_nothing_knows_nothing(spark):

@@ -51,9 +51,8 @@ def test_equals_brute_force(spark, corpus, corpus_dir):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 5_000), prose(2, 50)
-    edited = next(
-        edit for n in range(99) if distance(simhash(edit := text + prose(n, 30)), simhash(text)) == 2
-    )
+    edits = (text + prose(seed, 30) for seed in range(99))
+    edited = next(edit for edit in edits if distance(simhash(edit), simhash(text)) == 2)
     rows = [(7, text), (3, edited), (3, edited), (None, text), (None, other), (None, other)]
     kept = drop_near_duplicates(documents(spark, [*rows, (5, None), (6, " ")]))
     assert unordered(kept) == unordered([(3, edited), (None, other), (5, None)])

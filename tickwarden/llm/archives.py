@@ -14,7 +14,9 @@ from tickwarden.sources.scratch import scratch_table
 
 _PAGE_HEADER = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # The digits of Spark's base 32, and those of RFC 4648.
 _NUMERIC_BASE32 = string.digits + string.ascii_uppercase[:22]

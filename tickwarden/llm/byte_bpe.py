@@ -126,7 +126,8 @@ def _fold_merges(word: Column, rank_map: Column) -> Column:
 
     def with_best_pair(parts: Column) -> Column:
         pairs = F.transform(parts, lambda part, place: F.concat(part, F.get(parts, place + 1)))
-        best = let(F.transform(pairs, rank), lambda ranks: F.array_position(ranks, F.array_min(ranks)))
+        ranks = F.transform(pairs, rank)
+        best = let(ranks, lambda ranks: F.array_position(ranks, F.array_min(ranks)))
         return F.struct(parts.alias("parts"), best.cast("int").alias("best"))
 
     def merge(state: Column, _: Column) -> Column:
@@ -210,7 +211,7 @@ def _frequent_words(docs: DataFrame, classes: np.ndarray, most: int) -> DataFram
 
 
 def _draft(classes: np.ndarray, known: Broadcast, texts: pa.Array):
-    """Per text: the runs of known ids, its distinct other words, and which of them fills each gap."""
+    """Per text: the runs of known ids, its distinct other words, and which fills each gap."""
     known_words, known_ids = known.value
     words, bounds = _split(classes, texts)
     word, vocabulary = factorise(words)

@@ -65,7 +65,8 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, unchanged."""
     packed = docs.select("text", F.struct("*").alias("row"))
-    return find_contamination(packed, benchmark, **options).where("NOT contaminated").select("row.*")
+    found = find_contamination(packed, benchmark, **options)
+    return found.where("NOT contaminated").select("row.*")
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:

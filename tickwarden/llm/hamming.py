@@ -83,7 +83,7 @@ def group_correlated_bits(correlations: np.ndarray, parts: int) -> list[list[int
 
 
 def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
-    """The cheapest thresholds ``[partition, code]``, given ``costs[partition, threshold + 1, code]``.
+    """The cheapest thresholds ``[part, code]``, given ``costs[part, threshold + 1, code]``.
 
     Counted from -1, the thresholds share out ``distance + 1`` units. ``best[units]`` is the least
     cost of giving so many to the partitions seen so far.
@@ -195,7 +195,8 @@ def _probes(
         costs = np.array([_costs(partition, codes, total, distance) for partition in partitions])
         for part, thresholds in enumerate(allocate_thresholds(costs)):
             for threshold in np.unique(thresholds[thresholds >= 0]):
-                own, flips = codes[thresholds == threshold], _flips(partitions[part].bits, threshold)
+                own = codes[thresholds == threshold]
+                flips = _flips(partitions[part].bits, threshold)
                 buckets = ((own & partitions[part].mask)[:, None] ^ flips).ravel()
                 yield pa.record_batch(
                     {

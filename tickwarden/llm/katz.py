@@ -46,6 +46,8 @@ _FALLBACK_DISCOUNT = 0.5
 # A suffix is hot if it has more than a quarter of a shard's tokens, so at most four a shard are.
 _HOT_PER_SHARD = 4
 
+_COUNT_COLUMNS = ("shard", "order", "key", "count")
+
 # Each step of training ends in a written table, after which its shuffle files are of no use.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -68,7 +70,7 @@ class KatzModel:
 
 
 def fit_katz(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -> KatzModel:
-    """Count all n-grams up to ``order`` in all of ``docs``, with a shard per ``shard_bytes`` of text.
+    """Count all n-grams of ``docs`` up to ``order``, with a shard per ``shard_bytes`` of text.
 
     Words lie between ASCII white space, with A-Z lower-cased, and are told apart by 64-bit hashes.
     A null or empty text is one end mark, and a repeated row counts each time. An empty table gives
@@ -103,8 +105,8 @@ def fit_katz(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES
                 written(_with_backoffs(counts[n - 1], counts[n], n, summary), f"backoffs-{n}")
                 for n in range(1, order)
             ]
-            longest = counts[-1].select("shard", "order", "key", "count", F.lit(1.0).alias("backoff"))
-            ngrams = bucketed_table(reduce(DataFrame.unionByName, tables, longest), "shard", buckets)
+            tables.append(counts[-1].select(*_COUNT_COLUMNS, F.lit(1.0).alias("backoff")))
+            ngrams = bucketed_table(reduce(DataFrame.unionByName, tables), "shard", buckets)
     finally:
         work.remove()
     return KatzModel(ngrams, summary)
@@ -243,6 +245,6 @@ def _with_backoffs(
     backoff = (F.col("freed") / count) / (1 - F.col("covered") / suffix_count)
     return (
         contexts.join(followers.hint("shuffle_hash"), "key", "left")
-        .select("shard", "order", "key", "count", F.coalesce(backoff, F.lit(1.0)).alias("backoff"))
+        .select(*_COUNT_COLUMNS, F.coalesce(backoff, F.lit(1.0)).alias("backoff"))
         .repartition("shard")
     )

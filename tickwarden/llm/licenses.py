@@ -99,7 +99,7 @@ def _template_grams(
 
 
 def _votes(docs: DataFrame, wording: list[list[str]], edits: list[int]) -> DataFrame:
-    """Per document, template and diagonal: its votes, and the words where the template would lie."""
+    """Per document, template and diagonal: its votes, and the words that it lines up."""
     sizes = [
         next(k for k in _GRAM_WORDS if _least_votes(len(words), slack, k) > 0)
         for words, slack in zip(wording, edits)

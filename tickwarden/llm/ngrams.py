@@ -35,7 +35,7 @@ def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Sharding:
     """Keys that put an n-gram in the shard of its suffix, so that both are counted in one place.
 
-    A *hot* suffix would overload its shard, so its n-grams are scattered and its count is kept here.
+    A *hot* suffix would overload its shard, so its n-grams are scattered and its count kept here.
     """
 
     shards: int

@@ -39,9 +39,9 @@ _EXCERPT_CHARACTERS = 300
 
 
 def fit_tagger(labelled: DataFrame, sample_rows: int = 2_000) -> SkipChainModel:
-    """Train on at most ``sample_rows`` rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``).
+    """Train on at most ``sample_rows`` rows of ``text`` and ``spans``.
 
-    Null ``spans`` mean a text without entities.
+    Spans are as ``find_pii`` gives them, of any kinds. Null ``spans`` mean a text without entities.
     """
     rows = bounded_sample(labelled.select(whole_text().alias("text"), "spans"), sample_rows, "text")
     rows = sorted(rows.collect(), key=lambda row: row.text)

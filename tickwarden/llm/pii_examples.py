@@ -59,7 +59,8 @@ def plant_entities(excerpt: str, random: Random) -> tuple[str, list[Span]]:
             forms = [value, *value.split(), value.split()[-1].upper()]
             mentions.append(("", random.choice(forms) if kind == "name" else value))
         for lead, mention in mentions:
-            parts.insert(random.randint(0, len(parts)), (lead, mention, kind if is_entity else None))
+            place = random.randint(0, len(parts))
+            parts.insert(place, (lead, mention, kind if is_entity else None))
 
     text, spans = "", []
     for lead, mention, kind in parts:
@@ -76,7 +77,8 @@ def _made_up(kind: str, random: Random) -> str:
     if kind == "secret":
         alphabet = string.digits * 2 + random.choice(("abcdef", string.ascii_letters))
         return "".join(random.choices(alphabet, k=random.choice((8, 12, 16, 24, 40))))
-    return "".join(random.choice(_FILLERS.get(mark, mark)) for mark in random.choice(_LAYOUTS[kind]))
+    layout = random.choice(_LAYOUTS[kind])
+    return "".join(random.choice(_FILLERS.get(mark, mark)) for mark in layout)
 
 
 def _made_up_name(random: Random) -> str:

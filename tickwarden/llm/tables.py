@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tickwarden.sources.scratch import scratch_folder
 
+_DRAWS = 2**62
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -26,17 +28,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def bounded_sample(rows: DataFrame, size: int, by: str) -> DataFrame:
     """At most ``size`` rows: those whose column ``by`` hashes lowest. They are not shuffled.
 
-    Rows that share a value are taken or left together.
+    Rows that share a value are taken or left together, and are left if they alone are too many.
     """
-    draw = F.xxhash64(by)
-    draws = rows.groupBy(draw.alias("draw")).count().orderBy("draw").limit(size).toArrow()
-    highest, passed_over, room = None, [], size
-    for value, count in zip(draws["draw"].to_pylist(), draws["count"].to_pylist()):
-        if count <= room:
+    draw = F.pmod(F.xxhash64(by), F.lit(_DRAWS))
+    # Far more draws than are needed are ranked, but not so many that they grow with the table.
+    likely = draw <= min(_DRAWS * 10 * size // max(rows.count(), 1), _DRAWS)
+    draws = rows.where(likely).groupBy(draw.alias("draw")).count().orderBy("draw").limit(size)
+    highest, floods, room = -1, [], size
+    for value, count in zip(*draws.toArrow().to_pydict().values()):
+        if count > size:
+            floods.append(value)
+        elif count <= room:
             highest, room = value, room - count
-        elif room:
-            passed_over.append(value)
-    return rows.where((draw <= highest) & ~draw.isin(passed_over))
+        else:
+            break
+    return rows.where((draw <= highest) & ~draw.isin(floods))
 
 
 def summed_arrays(
@@ -57,9 +63,10 @@ def summed_arrays(
 
 
 def bucketed_table(rows: DataFrame, by: str, buckets: int) -> DataFrame:
-    """Write ``rows`` to the shared folder so that grouping them ``by`` a column needs no shuffle."""
+    """Write ``rows`` to the shared folder, so that grouping ``by`` a column needs no shuffle."""
     spark, name = rows.sparkSession, f"tickwarden_{uuid4().hex}"
-    writer = rows.write.bucketBy(buckets, by).option("compression", "zstd")
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.bucketBy(min(buckets, most), by).option("compression", "zstd")
     writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "buckets"))
     table = spark.table(name)
     # The catalog entry only served to declare the buckets. Dropping it leaves the files.

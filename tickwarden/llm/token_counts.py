@@ -86,12 +86,12 @@ def _piece_scores(model_path: str) -> dict[str, float]:
         or not model.is_byte(model.piece_to_id("<0x00>"))
         or len(model.encode(probe)) != expected
     ):
-        raise ValueError(f"{model_path} is not a BPE model with byte fallback that keeps text as is")
+        raise ValueError(f"{model_path} is not BPE with byte fallback and no normalisation")
     return scores
 
 
 def _merged(text: str, scores: Mapping[str, float]) -> list[str]:
-    """Plain BPE, for the few characters of two pieces: the best pair merges first, leftmost first."""
+    """Plain BPE, for the few characters of two pieces: the best pair merges, leftmost first."""
     parts = list(text)
     while True:
         best, place = -np.inf, -1
