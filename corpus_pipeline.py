@@ -11,13 +11,18 @@ An empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.llm import byte_bpe, decontamination, pii, simhash, toxicity
+from tickwarden.llm.columns import whole_text
 from tickwarden.llm.queries import BYTE_RANKS, toxicity_training_labels
 from tickwarden.llm.tables import read_table, tokenizer_file
-from tickwarden.sources.scratch import scratch_table
+from tickwarden.session import build_session
+from tickwarden.sources.folders import Folder, WorkFolder
+from tickwarden.sources.scratch import shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,15 +43,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and set ``n_chars`` to the length of the new text."""
-    return pii.redact_pii(docs, pii.bootstrap_tagger(docs)).withColumn("n_chars", F.length("text"))
+    masked = pii.redact_pii(docs, pii.bootstrap_tagger(docs))
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text."""
     ranks, ids = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)), F.col("token_ids")
-    original = F.coalesce("text", F.lit("")).cast("binary")
+    round_trip = byte_bpe.decode(ids, ranks) == whole_text().cast("binary")
     return byte_bpe.encode(docs, ranks).withColumns(
-        {"n_tokens": F.size(ids).cast("long"), "round_trip": byte_bpe.decode(ids, ranks) == original}
+        {"n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}
     )
 
 
@@ -60,8 +66,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``.
+
+    Each result is written to the cluster's shared folder and reread, and is kept until the next.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    shared = Folder(spark, shared_folder(spark))
+    for name, stage in STAGES:
+        result, folder = stage(spark, docs, sf_dir), WorkFolder(shared, name)
+        folder.remove_at_exit()
+        result.write.mode("append").parquet(folder.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("source", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    parser.add_argument("--master", help="Spark master, such as local[8], unless already given")
+    args = parser.parse_args()
+    run(build_session(args.master), args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
