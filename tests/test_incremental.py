@@ -20,7 +20,8 @@ MIDNIGHT, OLD_DAY = 3_600, "day=2025-03-11"
 def test_snapshots_go_on_without_opening_old_quotes(spark, warehouse):
     warehouse = replace(warehouse, root=f"{warehouse.root}/with a space")
     quotes = warehouse.create(QUOTES)
-    quotes.append(table(spark, QUOTES, [quote(1, MIDNIGHT - 90, symbol="dead"), quote(2, MIDNIGHT)]))
+    dead = quote(1, MIDNIGHT - 90, symbol="dead")
+    quotes.append(table(spark, QUOTES, [dead, quote(2, MIDNIGHT)]))
     take_minute_snapshots(quotes, warehouse)
 
     late = quote(3, -86_400, symbol="late", received_at=at(MIDNIGHT + 5))
@@ -38,10 +39,8 @@ def test_snapshots_go_on_without_opening_old_quotes(spark, warehouse):
 
 def test_whole_system_goes_on_without_opening_old_quotes(spark, warehouse):
     def frames(*seconds: int):
-        sent = (
-            {"s": "ABCUSD", "b": "99", "B": "9", "a": "101", "A": "9", "E": micros_at(time) // 1_000}
-            for time in seconds
-        )
+        wide = {"s": "ABCUSD", "b": "99", "B": "9", "a": "101", "A": "9"}
+        sent = (wide | {"E": micros_at(time) // 1_000} for time in seconds)
         payloads = ({"stream": "abcusd@bookTicker", "data": data} for data in sent)
         return table(spark, FRAMES, map(frame, seconds, ["alder"] * len(seconds), payloads))
 

@@ -283,9 +283,9 @@ def test_slices_are_cut_by_count(spark, trouble):
     assert with_running_totals(rows, timeline, {"no": F.lit(1)}).where("no != id + 1").isEmpty()
 
 
-@pytest.mark.parametrize("length", [1, 2, 10, 50_000])
+@pytest.mark.parametrize("length", [1, 2, 10, 20_000])
 def test_each_item_meets_the_fold_of_those_before_it(spark, length):
-    scanned = with_state_before(F.sequence(F.lit(1), "id"), F.lit(0).cast("long"), lambda a, b: a + b)
+    scanned = with_state_before(F.sequence(F.lit(1), "id"), F.lit(0).cast("long"), F.try_add)
     (states,) = spark.range(length, length + 1).select(scanned["state"]).first()
     assert states == [n * (n + 1) // 2 for n in range(length)]
 

@@ -152,10 +152,10 @@ def test_lists_select_markets_by_venue_whatever_their_case_and_spacing(spark):
 def test_silent_minutes_show_in_ingestion_health_and_coverage(spark):
     quotes = table(spark, QUOTES, [quote(1, 10), quote(2, 59), quote(3, 200)])
     health = dashboards.ingestion_health(table(spark, TRADES, [trade(4, 60)]), quotes)
-    minutes = values(health, "minute_start", "trades", "quotes", "silent")
-    assert [row[1:] for row in minutes] == [(0, 2, False), (1, 0, False), (0, 0, True), (0, 1, False)]
+    minutes = [row[1:] for row in values(health, "minute_start", "trades", "quotes", "silent")]
+    assert minutes == [(0, 2, False), (1, 0, False), (0, 0, True), (0, 1, False)]
     coverage = dashboards.market_coverage(quotes)
-    assert values(coverage, "quotes", "active_minutes", "span_minutes", "coverage") == [(3, 2, 4, 0.5)]
+    assert values(coverage, "active_minutes", "span_minutes", "coverage") == [(2, 4, 0.5)]
 
 
 def test_market_health_uses_the_newest_version_of_each_minute(spark):

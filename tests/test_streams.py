@@ -221,7 +221,7 @@ def verdicts_are_withdrawn_or_settled_while_trades_are_silent(landing, warehouse
         landing.land(QUOTES, arrow_table(QUOTES, quotes))
         off_market.start_off_market_check(landing.tables, warehouse).awaitTermination()
         standing = warehouse.read(schemas.PROVISIONAL_OFF_MARKET_TRADES).where("standing")
-        return [column(rows, "seq") for rows in (standing, warehouse.read(schemas.OFF_MARKET_TRADES))]
+        return [column(standing, "seq"), column(warehouse.read(schemas.OFF_MARKET_TRADES), "seq")]
 
     landing.land(TRADES, arrow_table(TRADES, [trade(1, 2, "90"), *[trade(2, 2, "110")] * 2]))
     assert after_quotes(quote(3, 0)) == [[1, 2, 2], []]

@@ -80,8 +80,8 @@ class Timeline:
     def of_counter(cls, rows: DataFrame, keys: Sequence[str], counter: str) -> Timeline:
         """For an arrival counter. It has no natural scale and may jump, so it is cut by count."""
         uncut = cls(tuple(keys), (counter,), F.col(counter), _UNBOUNDED_WIDTH)
-        total = rows.count()
-        return uncut._cut_among(rows, total) if total > SLICE_ROWS.read(rows.sparkSession) else uncut
+        total, slice_rows = rows.count(), SLICE_ROWS.read(rows.sparkSession)
+        return uncut._cut_among(rows, total) if total > slice_rows else uncut
 
     @property
     def groups(self) -> list[str]:
@@ -96,7 +96,7 @@ class Timeline:
         return self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Label each row with its slice. Without ``cuts``, that is the position where it starts."""
+        """Label each row with its slice: without ``cuts``, the position where that starts."""
         label = floor_to(self.position, self.width)
         if self.cuts is not None:
             label += count_below(self.cuts, self._place())

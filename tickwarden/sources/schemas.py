@@ -113,7 +113,7 @@ SUBSCRIPTIONS = TableSpec(
 FEATURES = TableSpec(
     "features_1m", {"id": "BIGINT", **_MARKET_TIME, **_METRICS}, key=MARKET_TIME, hourly=True
 )
-# The streaming builder keeps the quote behind each feature row, and each row again once it is final.
+# The streaming builder keeps the quote behind each feature row, and the rows that are final.
 CLOSING_QUOTES = TableSpec(
     "closing_quotes",
     {"minute": "TIMESTAMP", **_MARKET, "ts": "TIMESTAMP", "seq": "BIGINT", **_QUOTE},

@@ -55,8 +55,8 @@ def start_live_rule_alerts(
 
     The saved sets are read again for every batch, and cool-offs carry across a change.
 
-    If ``rule_file`` is given, each batch instead meets that file as it then is, however old its rows
-    are. Every edit is saved to ``rule_store`` as a new set; see ``RuleBook.following``.
+    If ``rule_file`` is given, each batch instead meets that file as it then is, however old its
+    rows are. Every edit is saved to ``rule_store`` as a new set; see ``RuleBook.following``.
     """
 
     def current_rules() -> RuleBook:

@@ -131,11 +131,12 @@ def _changed_pauses(arrivals: DataFrame, gaps: DataFrame) -> DataFrame:
     timeline = Timeline.of_series(moments, MARKET, "resumed_at")
     before = {"silent_from": F.col("resumed_at"), "until": F.col("until")}
     is_stored = F.col("stored_from").isNotNull()
-    is_news = F.when(is_stored, F.expr("silent_from > stored_from")).otherwise(_pause() > STALE_AFTER)
+    is_shorter = F.col("silent_from") > F.col("stored_from")
     return (
         with_running_maxima(moments, timeline, before, include_own=False)
-        .where((F.col("resumed_at") <= F.col("until")) & (F.col("silent_from") > instant(-_FOREVER)))
-        .where(is_news)
+        .where(F.col("silent_from") > instant(-_FOREVER))
+        .where(F.col("resumed_at") <= F.col("until"))
+        .where(F.when(is_stored, is_shorter).otherwise(_pause() > STALE_AFTER))
         .withColumns({"is_stored": is_stored, "silent_ms": truncated_millis(_pause())})
     )
 
