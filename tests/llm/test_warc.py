@@ -58,12 +58,19 @@ def test_filtered_out_payloads_are_never_decoded(spark, tmp_path):
     damaged[20_000:40_000] = bytes(20_000)
     sound = gzip_record({"WARC-Type": "resource"}, b"kept", 1)
     (tmp_path / "mixed.warc.gz").write_bytes(damaged + sound)
-    wanted = read_archives(spark, str(tmp_path)).where("record_type != 'request'")
-    assert unordered(wanted.where("length(payload) = 4").select("payload")) == [(b"kept",)]
+    wanted = read_archives(spark, str(tmp_path), "record_type != 'request' AND payload != ''")
+    assert unordered(wanted.select("payload")) == [(b"kept",)]
     with pytest.raises(WarcError, match="mixed.warc.gz"):
         payloads(tmp_path)
 
 
+def test_records_can_be_filtered_twice_in_one_query(spark, tmp_path):
+    (tmp_path / "foreign.warc").write_bytes(b"".join(FOREIGN))
+    kinds = read_archives(spark, str(tmp_path)).select("record_type")
+    both = kinds.where("record_type = 'response'").union(kinds.where("record_type = 'warcinfo'"))
+    assert unordered(both) == unordered(kinds) == [("response",), ("warcinfo",)]
+
+
 @pytest.mark.parametrize(
     "content",
     [b"".join(FOREIGN), gzip.compress(b"".join(FOREIGN)), b"".join(map(gzip.compress, FOREIGN))],

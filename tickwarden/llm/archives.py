@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.llm.columns import let
+from tickwarden.llm.columns import computed_once, let
 from tickwarden.llm.warc_source import register_warc
 from tickwarden.operators.lookup import lookup
 from tickwarden.sources.scratch import scratch_table
@@ -77,13 +77,17 @@ def archive_pages(pages: DataFrame, folder: str, least_revisit_bytes: int = 0) -
     records.write.format("warc").mode("append").save(folder)
 
 
-def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The records of the WARC files in a folder. Filters on header columns reach the files.
+def read_archives(
+    spark: SparkSession, folder: str, where: Column | str = "true", payloads: bool = True
+) -> DataFrame:
+    """The records of the WARC files in a folder that satisfy ``where``.
 
-    Spark keeps the filters last pushed into a Python source, so call this anew for each query.
+    Its conditions on header columns are pushed down. Later filters are kept from the source, which
+    makes the result safe to use in several queries, or several times in one.
     """
     register_warc(spark)
-    return spark.read.format("warc").option("payloads", payloads).load(folder)
+    records = spark.read.format("warc").option("payloads", payloads).load(folder)
+    return records.where(where).select(computed_once(F.col("*")))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,20 +103,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("target_uri").alias("url"),
     ]
     responses = scratch_table(
-        read_archives(spark, folder)
-        .where("record_type = 'response'")
-        .select(
+        read_archives(spark, folder, "record_type = 'response'").select(
             *own,
             "record_id",
             F.length("payload").cast("long").alias("payload_bytes"),
             payload_digest(F.col("payload")).alias("payload_digest"),
         )
     )
-    revisits = scratch_table(
-        read_archives(spark, folder, payloads=False)
-        .where("record_type = 'revisit'")
-        .select(*own, F.col("refers_to").alias("record_id"))
-    )
+    revisits = read_archives(spark, folder, "record_type = 'revisit'", payloads=False)
+    revisits = scratch_table(revisits.select(*own, F.col("refers_to").alias("record_id")))
     originals = (
         responses.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
         .selectExpr("record_id", "page_id AS refers_to", "payload_bytes", "payload_digest")

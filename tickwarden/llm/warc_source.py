@@ -7,6 +7,9 @@ Filters on the header columns are pushed down. A record's headers are parsed fir
 is only read if they pass. Files are reached through Arrow, so a path may be local, on HDFS or in
 an object store. A damaged file fails the read with its name.
 
+Spark 4.1 keeps the filters last pushed into a loaded Python source, and applies them to its other
+scans too. So load anew for each filter, or use ``archives.read_archives``, which is safe to reuse.
+
 Reading options: ``payloads`` (false leaves ``http_head`` and ``payload`` null) and
 ``partitionBytes``. Writing options: ``fileBytes`` and ``compressionLevel``.
 """
@@ -79,6 +82,8 @@ def register_warc(spark: SparkSession) -> None:
     """Make the format known to a session, and turn on the filter push-down that it needs."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Spark looks for Python sources in the active session, which a new thread does not have.
+    spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 class WarcSource(source.DataSource):
