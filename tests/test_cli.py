@@ -22,7 +22,8 @@ TABLE_OF_COMMAND = {
     "snapshot-passes --source {source}": schemas.SNAPSHOT_PASSES,
     "evaluate-passes --source {source}": schemas.ENGINE_ALERTS,
     "stream-alerts --source {source}": schemas.ALERTS,
-    "stream-live-rule-alerts --source {source}": schemas.LIVE_RULE_ALERTS,
+    "stream-live-rule-alerts --source {source}": schemas.ALERTS,
+    "stream-live --frames {frames} --source {source}": schemas.ALERTS,
     "write-reports --source {source}": schemas.COVERAGE_SUMMARIES,
 }
 

@@ -21,12 +21,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tests.comparison import assert_same_table, run_sql
 from tests.rows import alert, arrow_table, at, column, feature, quote, records, trade, unopened
 from tests.side_by_side import side_by_side
-from tickwarden.functions.time import MILLISECOND, wall_clock
+from tickwarden.functions.time import MILLISECOND, MINUTE, wall_clock
+from tickwarden.plans.features import arrived_in_time, minute_features
+from tickwarden.plans.feeds import Venues
 from tickwarden.queries import plain_sql
 from tickwarden.sources import schemas
 from tickwarden.sources.rules import RuleBook, RuleFile
@@ -34,6 +37,7 @@ from tickwarden.sources.schemas import ALERTS, FEATURES, FRAMES, QUOTES, TRADES,
 from tickwarden.sources.warehouse import Warehouse
 from tickwarden.streaming import alerts, features, feed_monitors, incidents, off_market, system
 from tickwarden.streaming.ingest import start_ingestion
+from tickwarden.streaming.live import start_live_monitoring
 from tickwarden.streaming.periodic import start_periodic
 
 CRASH = "made-up crash"
@@ -111,6 +115,26 @@ def stream_the_files_that_ingestion_wrote(landing, warehouse):
         assert_same_table(cut_up, expected)
 
 
+@scenario
+def live_monitoring_with_a_venue_that_lags(landing, warehouse):
+    landing.in_thirds(QUOTES)
+    earlier, frames = landing.tables.table(QUOTES), landing.source.stream(FRAMES)
+    tables, revise_for = [earlier, warehouse.create(QUOTES)], 3 * MINUTE
+    start_ingestion(frames, warehouse, Venues(book=("birch",))).awaitTermination()
+    crash_and_restart(
+        lambda: features.start_settled_features(tables, warehouse, 0, None, 1, revise_for)
+    )
+    start_live_monitoring(frames, landing.source, warehouse, earlier_quotes=earlier)
+    logged = warehouse.read(schemas.TRACED_ALERTS).drop("id", "raised_by")
+    landing.check(logged, "live_monitoring_stream")
+
+    quotes = earlier.read().unionByName(warehouse.read(QUOTES))
+    clocks = quotes.groupBy("venue").agg(F.max("received_at").alias("clock"))
+    revised = minute_features(quotes.where(arrived_in_time(revise_for)))
+    closed = revised.join(clocks, "venue").where("ts + INTERVAL 1 MINUTE <= clock")
+    assert_same_table(warehouse.read(FEATURES).drop("id"), closed.select(*revised.columns))
+
+
 @scenario
 def stream_ingestion(landing, warehouse):
     frames = landing.in_thirds(FRAMES)
@@ -156,9 +180,8 @@ def stream_alerts(landing, warehouse):
 def stream_live_rule_alerts(landing, warehouse):
     rows = landing.in_thirds(FEATURES, order="id")
     crash_and_restart(lambda: alerts.start_live_rule_alerts(rows, landing.source, warehouse))
-    logged = warehouse.read(schemas.LIVE_RULE_ALERTS)
-    landing.check(logged.drop("id"), "alert_stream_live_rules")
-    assert_same_table(logged.drop("set_id"), warehouse.read(ALERTS))
+    logged = warehouse.read(schemas.TRACED_ALERTS).drop("id", "raised_by")
+    landing.check(logged, "alert_stream_live_rules")
 
 
 @scenario
@@ -234,11 +257,11 @@ def verdicts_are_withdrawn_or_settled_while_trades_are_silent(landing, warehouse
 @scenario
 def chained_streams_never_test_an_open_minute(landing, warehouse):
     standard = RuleBook.from_file(warehouse.spark, RuleFile.standard())
-    healthy = partial(quote, ask_size=6)
+    healthy, raw = partial(quote, ask_size=6), landing.tables.table(QUOTES)
     for quotes in ([healthy(1, 5)], [healthy(2, 59), healthy(3, 119, ask="101"), healthy(4, 301)]):
         landing.land(QUOTES, arrow_table(QUOTES, quotes))
-        features.start_minute_features(landing.tables.stream(QUOTES), warehouse).awaitTermination()
-        features.start_settled_features(landing.tables.table(QUOTES), warehouse).awaitTermination()
+        features.start_minute_features(raw.stream(), warehouse).awaitTermination()
+        features.start_settled_features([raw], warehouse).awaitTermination()
         rows = features.follow_features(warehouse)
         alerts.start_alerts(rows, standard, warehouse).awaitTermination()
     assert column(warehouse.read(FEATURES), "freshness_ms", "ts") == [1_000, 1_000, 59_000]

@@ -23,8 +23,9 @@ from tickwarden.sources.tables import Table
 from tickwarden.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from tickwarden.streaming import alerts as alert_streams
 from tickwarden.streaming import features as feature_streams
-from tickwarden.streaming import feed_monitors, incidents, ingest, off_market, periodic
+from tickwarden.streaming import feed_monitors, incidents, ingest, live, off_market, periodic
 from tickwarden.streaming import system as system_streams
+from tickwarden.streaming.runtime import Notices
 
 STANDARD_RULES = "standard"
 
@@ -97,6 +98,15 @@ class Run:
             return RuleBook.from_file(self.spark, rule_file)
         return RuleBook.load(self.rule_store)
 
+    @property
+    def live_rules(self) -> tuple[Warehouse, str | None]:
+        """Where changing rules are saved, and the file whose edits are followed, if any."""
+        if self.args.rules == STANDARD_RULES:
+            raise SystemExit("The standard rules never change; save them with save-rules first")
+        if self.names_rule_file:
+            return self.warehouse, self.args.rules
+        return self.rule_store, None
+
     def current_rules(self) -> RuleBook:
         """The rules for a running job, which a bad edit of their file must not stop."""
         if self.names_rule_file:
@@ -115,7 +125,7 @@ class Run:
     def every(self) -> int | None:
         return self.args.every_seconds and self.args.every_seconds * SECOND
 
-    def stream(self, spec: TableSpec) -> DataFrame:
+    def stream(self, spec: TableSpec) -> DataFrame | Notices:
         if spec is FEATURES:
             return feature_streams.follow_features(self.source, self.args.files_per_batch)
         table = self.frames if spec is FRAMES else self.source.table(spec)
@@ -191,7 +201,7 @@ def stream_features(run: Run) -> list[StreamingQuery]:
     quotes, shared = run.source.table(QUOTES), (run.warehouse, run.lookback, run.every)
     return [
         feature_streams.start_minute_features(run.stream(QUOTES), *shared),
-        feature_streams.start_settled_features(quotes, *shared, run.args.files_per_batch),
+        feature_streams.start_settled_features([quotes], *shared, run.args.files_per_batch),
     ]
 
 
@@ -248,10 +258,7 @@ def stream_alerts(run: Run) -> StreamingQuery:
 @command(*_TABLES, "--rules", *_STREAM)
 def stream_live_rule_alerts(run: Run) -> StreamingQuery:
     """Raise alerts as feature rows arrive, following edits of the rule file or new saved sets."""
-    if run.args.rules == STANDARD_RULES:
-        raise SystemExit("The standard rules never change; use stream-alerts for them")
-    watched = run.args.rules if run.names_rule_file else None
-    store = run.warehouse if watched else run.rule_store
+    store, watched = run.live_rules
     return alert_streams.start_live_rule_alerts(
         run.stream(FEATURES), store, run.warehouse, watched, run.every
     )
@@ -273,6 +280,15 @@ def stream_all(run: Run) -> list[StreamingQuery]:
     )
 
 
+@command(*_TABLES, *_FEED, "--rules", "--lookback-minutes", *_STREAM)
+def stream_live(run: Run) -> list[StreamingQuery]:
+    """Ingest each venue separately, and alert as each minute closes, following rule edits."""
+    frames, (store, watched) = run.stream(FRAMES), run.live_rules
+    return live.start_live_monitoring(
+        frames, store, run.warehouse, run.venues, watched, lookback=run.lookback, every=run.every
+    )
+
+
 @command(*_TABLES, *_STREAM)
 def stream_monitors(run: Run) -> list[StreamingQuery]:
     """Keep the quote board, silences, trade flow, off-market trades, scores and incidents."""

@@ -19,6 +19,7 @@ from tickwarden.sources.schemas import (
     ALERTS,
     ENGINE_ALERTS,
     ENGINE_PASSES,
+    TRACED_ALERTS,
 )
 from tickwarden.sources.scratch import materialise
 from tickwarden.sources.tables import Table
@@ -26,6 +27,8 @@ from tickwarden.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+ENGINE_CYCLE = "engine_cycle"
+
 
 @dataclass(frozen=True)
 class PassReport:
@@ -70,8 +73,10 @@ def run_passes(
     """Run every pass of the engine's cycle that is not yet logged, under the rules of its time.
 
     Passes run from the first feature row until ``until``, by default until the last is complete.
+    Alerts go to the log that all jobs share, but only the cycle's own count for its cool-offs.
     """
-    alert_log, pass_log = warehouse.create(ENGINE_ALERTS), warehouse.create(ENGINE_PASSES)
+    alert_log = warehouse.create(TRACED_ALERTS)
+    firings, pass_log = warehouse.create(ENGINE_ALERTS), warehouse.create(ENGINE_PASSES)
     history = evaluation.loop_span(features.time_span())
     if history.is_empty:
         return
@@ -80,9 +85,9 @@ def run_passes(
         return
     in_reach = features.read(due.first - rules.longest_lookback, due.last)
     tested = materialise(evaluation.loop_readings(in_reach, rules, due, interval))
-    log_alerts(alert_log, raise_alerts(tested, rules, _cooling_at(alert_log, rules, due.first)))
-    # Other jobs write to the same log, but only this one records ``feature_ts``.
-    fired = alert_log.read(due.first, due.last + 1).dropna(subset="feature_ts")
+    firings.append_new(raise_alerts(tested, rules, _cooling_at(firings, rules, due.first)))
+    fired = firings.read(due.first, due.last + 1)
+    log_alerts(alert_log, fired.withColumn("raised_by", F.lit(ENGINE_CYCLE)))
     pass_log.append_new(evaluation.pass_counts(tested, fired, rules, due, interval))
 
 

@@ -189,12 +189,16 @@ def worst_markets_hourly(features: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
-def risk_monitor(alerts: DataFrame) -> DataFrame:
-    """How often each rule has fired for each market, in all and lately, and its latest reading."""
+def risk_monitor(alerts: DataFrame, **subtotals: Column) -> DataFrame:
+    """How often each rule has fired for each market, in all and lately, and its latest reading.
+
+    Each of the ``subtotals`` counts the alerts that meet its condition.
+    """
     hour_ago = instant(time_span(alerts, "ts").last - HOUR)
     newest = F.max(F.struct("ts", "id", "value", "message"))
     return alerts.groupBy(*MARKET, "rule_id", "severity").agg(
         F.count("*").alias("alerts"),
+        *(F.count_if(condition).alias(name) for name, condition in subtotals.items()),
         F.count_if(F.col("ts") > hour_ago).alias("alerts_last_hour"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.limits import STALE_AFTER
@@ -12,7 +12,7 @@ from tickwarden.functions.market import (
     spread_bps,
     trade_direction,
 )
-from tickwarden.functions.numbers import floor_to, ratio
+from tickwarden.functions.numbers import TOTAL, floor_to, or_zero, ratio
 from tickwarden.functions.time import (
     HOUR,
     MINUTE,
@@ -29,7 +29,7 @@ from tickwarden.operators.running import with_last_seen, with_running_totals
 from tickwarden.operators.timeline import Timeline
 from tickwarden.plans.features import QUOTE_ORDER, minute_mids
 from tickwarden.plans.feeds import QUOTE, TRADE
-from tickwarden.sources.schemas import MARKET, MARKET_TIME, TAPE, TRADE_VALUES
+from tickwarden.sources.schemas import MARKET, MARKET_TIME, QUOTE_VALUES, TAPE, TRADE_VALUES
 
 
 def tape(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -145,6 +145,48 @@ def time_weighted_spread(quotes: DataFrame) -> DataFrame:
     )
 
 
+def consolidated_quotes(
+    quotes: DataFrame, base: str = "alder", other: str = "birch", base_suffix: str = "usd"
+) -> DataFrame:
+    """Each asset's best bid and ask over two venues, at every moment at which either quoted it.
+
+    A venue's latest quote counts while it is fresh, valid and not crossed; an older one never
+    stands in for it. The venues name assets as in ``cross_venue_gap``.
+    """
+    venues = {"on_base": base, "on_other": other}
+    quote = F.struct(*QUOTE_ORDER, *QUOTE_VALUES)
+    quotes = _named_by_asset(quotes, base, other, base_suffix).withColumnRenamed("symbol", "asset")
+    moments = quotes.groupBy("asset", "ts").agg(
+        *(F.max(F.when(F.col("venue") == venues[name], quote)).alias(name) for name in venues)
+    )
+    timeline = Timeline.of_ticks(quotes, ("asset",), "ts")
+    standing = {name: F.max(name).over(timeline.up_to_own_row) for name in venues}
+
+    def is_live(quote: Column) -> Column:
+        is_fresh = elapsed(quote["ts"], "ts") <= STALE_AFTER
+        return is_fresh & (quote["bid_price"] > 0) & (quote["bid_price"] <= quote["ask_price"])
+
+    def size_at_best(side: str) -> Column:
+        def share(quote: Column) -> Column:
+            price, size = quote[f"{side}_price"], quote[f"{side}_size"]
+            return or_zero(F.when((price == F.col(f"best_{side}")) & (size > 0), size))
+
+        total = share(F.get("live", 0)) + share(F.get("live", 1))
+        return F.when(F.size("live") > 0, total.cast(TOTAL)).alias(f"{side}_size")
+
+    return (
+        with_nearby(moments, timeline, standing, behind=STALE_AFTER)
+        .withColumn("live", F.filter(F.array(*venues), is_live))
+        .withColumn("best_bid", F.array_max("live.bid_price"))
+        .withColumn("best_ask", F.array_min("live.ask_price"))
+        .select(
+            *("asset", "ts", F.size("live").alias("live_venues")),
+            *("best_bid", size_at_best("bid"), "best_ask", size_at_best("ask")),
+            F.expr("(best_bid > best_ask) IS TRUE").alias("crossed"),
+        )
+    )
+
+
 def cross_venue_gap(
     quotes: DataFrame, base: str = "alder", other: str = "birch", base_suffix: str = "usd"
 ) -> DataFrame:
@@ -152,14 +194,12 @@ def cross_venue_gap(
 
     ``base`` writes its symbols as the asset followed by ``base_suffix``; ``other`` as the asset.
     """
-    symbol, on_base = F.col("symbol"), F.col("venue") == base
-    comparable = quotes.where((on_base & symbol.endswith(base_suffix)) | (F.col("venue") == other))
-    asset = F.when(on_base, F.left(symbol, F.length(symbol) - len(base_suffix))).otherwise(symbol)
+    on_base = F.col("venue") == base
     twice_mid = F.col("bid_price") + F.col("ask_price")
     here, there = F.col("here"), F.col("there")
     return (
-        minute_mids(comparable)
-        .groupBy(asset.alias("asset"), F.col("minute").alias("minute_start"))
+        minute_mids(_named_by_asset(quotes, base, other, base_suffix))
+        .groupBy(F.col("symbol").alias("asset"), F.col("minute").alias("minute_start"))
         .agg(
             F.max(F.when(on_base, twice_mid)).alias("here"),
             F.max(F.when(~on_base, twice_mid)).alias("there"),
@@ -201,3 +241,11 @@ def realised_volatility(quotes: DataFrame) -> DataFrame:
             F.max((peak - F.col("mid")) / peak * BASIS_POINTS).alias("max_drawdown_bps"),
         )
     )
+
+
+def _named_by_asset(quotes: DataFrame, base: str, other: str, base_suffix: str) -> DataFrame:
+    """The quotes of the two venues that can be compared, with the asset as their symbol."""
+    symbol, on_base = F.col("symbol"), F.col("venue") == base
+    comparable = quotes.where((on_base & symbol.endswith(base_suffix)) | (F.col("venue") == other))
+    asset = F.when(on_base, F.left(symbol, F.length(symbol) - len(base_suffix))).otherwise(symbol)
+    return comparable.withColumn("symbol", asset)

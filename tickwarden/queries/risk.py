@@ -11,23 +11,24 @@ from tickwarden.jobs.catalog import load_history
 from tickwarden.jobs.features import backfill_features
 from tickwarden.jobs.reports import write_risk_scores
 from tickwarden.jobs.system import run_all
-from tickwarden.plans import evaluation, rules
+from tickwarden.plans import audit, dashboards, evaluation, rules
 from tickwarden.sources.rules import RuleBook, RuleFile
 from tickwarden.sources.schemas import (
     ALERTS,
     ENGINE_ALERTS,
     FEATURES,
     FRAMES,
-    LIVE_RULE_ALERTS,
     MARKET,
     QUOTES,
     RULE_SETS,
     RULES,
     SCORES,
+    TRACED_ALERTS,
 )
 from tickwarden.sources.warehouse import Warehouse, read_tables
 from tickwarden.streaming import alerts as streams
 from tickwarden.streaming.features import follow_features
+from tickwarden.streaming.live import start_live_monitoring
 from tickwarden.streaming.system import start_all
 
 
@@ -73,7 +74,7 @@ def risk_engine_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of a pass every thirty seconds over all history, under the rules of each time."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
     jobs.run_passes(source.table(FEATURES), RuleBook.load(source), target)
-    return target.read(ENGINE_ALERTS).drop("id")
+    return target.read(ENGINE_ALERTS)
 
 
 def risk_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def alert_stream_live_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log after the features have streamed past rules that changed on the way."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
     streams.start_live_rule_alerts(follow_features(source), source, target).awaitTermination()
-    return target.read(LIVE_RULE_ALERTS).drop("id")
+    return target.read(TRACED_ALERTS).drop("id", "raised_by")
 
 
 def frames_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +129,33 @@ def frames_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(ALERTS).drop("id")
 
 
+def live_monitoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the deployed system raises as minutes close, on stored quotes and frames."""
+    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    frames, stored = source.stream(FRAMES), source.table(QUOTES)
+    start_live_monitoring(frames, source, target, earlier_quotes=stored)
+    return target.read(TRACED_ALERTS).drop("id", "raised_by")
+
+
+def shared_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk monitor after the engine cycle and the live-rule stream added to the stored log."""
+    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    load_history(target.create(ALERTS), source.read(ALERTS))
+    jobs.run_passes(source.table(FEATURES), RuleBook.load(source), target)
+    streams.start_live_rule_alerts(follow_features(source), source, target).awaitTermination()
+    return dashboards.risk_monitor(
+        target.read(TRACED_ALERTS),
+        cycle_alerts=F.col("raised_by") == jobs.ENGINE_CYCLE,
+        stream_alerts=F.col("raised_by") == streams.LIVE_RULE_STREAM,
+    )
+
+
+def alert_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged alert, and whether the rules and features of its time justify it."""
+    source = Warehouse(spark, data_dir)
+    return audit.audit_alerts(source.read(ALERTS), source.read(FEATURES), RuleBook.load(source))
+
+
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling liquidity, volatility, infrastructure and composite score table."""
     return write_risk_scores(Warehouse(spark, data_dir), Warehouse.scratch(spark)).read()

@@ -37,6 +37,11 @@ def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.time_weighted_spread(read_table(spark, data_dir, QUOTES))
 
 
+def consolidated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's running best bid and ask over both venues."""
+    return trading.consolidated_quotes(read_table(spark, data_dir, QUOTES))
+
+
 def cross_venue_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between the two venues' mid prices, per asset and minute."""
     return trading.cross_venue_gap(read_table(spark, data_dir, QUOTES))

@@ -122,6 +122,13 @@ CLOSING_QUOTES = TableSpec(
     hourly=True,
 )
 SETTLED_FEATURES = replace(FEATURES, name="settled_features", hourly=False)
+# Each whole append to those, as a range of one venue's minutes. Its first has no ``since``.
+SETTLED_RANGES = TableSpec(
+    "settled_ranges",
+    {"venue": "STRING", "since": "TIMESTAMP", "until": "TIMESTAMP"},
+    key=("venue", "until"),
+    time="until",
+)
 # What the snapshot builder remembers of each market: its newest quote, and when its quotes came.
 STANDING_QUOTES = TableSpec(
     "standing_quotes",
@@ -165,9 +172,14 @@ RULES = TableSpec(
     time=None,
 )
 ALERTS = TableSpec("risk_events", {"id": "BIGINT", **_ALERT}, key=ALERT_KEY)
-# The same log as written by the jobs under changing rules, which also record what they tested.
-LIVE_RULE_ALERTS = replace(ALERTS, columns={**ALERTS.columns, "set_id": "BIGINT"})
-ENGINE_ALERTS = replace(ALERTS, columns={**LIVE_RULE_ALERTS.columns, "feature_ts": "TIMESTAMP"})
+# The same log as the jobs under changing rules write it: with the set used, and which job it was.
+TRACED_ALERTS = replace(
+    ALERTS, columns={**ALERTS.columns, "set_id": "BIGINT", "raised_by": "STRING"}
+)
+# The engine cycle's own record, which also has the firings that another job had logged first.
+ENGINE_ALERTS = TableSpec(
+    "engine_alerts", {**_ALERT, "set_id": "BIGINT", "feature_ts": "TIMESTAMP"}, key=ALERT_KEY
+)
 ENGINE_PASSES = TableSpec(
     "engine_passes",
     {

@@ -24,28 +24,29 @@ from tickwarden.sources.rules import RuleBook
 from tickwarden.sources.schemas import (
     ALERT_KEY,
     ALERTS,
-    LIVE_RULE_ALERTS,
     MARKET,
     MARKET_TIME,
     SCORES,
-    TableSpec,
+    TRACED_ALERTS,
 )
 from tickwarden.sources.scratch import cached, materialise
 from tickwarden.sources.tables import write_together
 from tickwarden.sources.warehouse import Warehouse
-from tickwarden.streaming.runtime import Carry, after, start
+from tickwarden.streaming.runtime import Carry, Notices, after, start
+
+LIVE_RULE_STREAM = "live_rule_alerts"
 
 
 def start_alerts(
-    features: DataFrame, rules: RuleBook, warehouse: Warehouse, every: int | None = None
+    features: DataFrame | Notices, rules: RuleBook, warehouse: Warehouse, every: int | None = None
 ) -> StreamingQuery:
     """Test each new feature row against the newest rule set, and append what fires to the log."""
     pinned = rules.pin()
-    return _start_alerting(features, lambda: pinned, warehouse, ALERTS, ALERTS.name, every)
+    return _start_alerting(features, lambda: pinned, warehouse, ALERTS.name, every)
 
 
 def start_live_rule_alerts(
-    features: DataFrame,
+    features: DataFrame | Notices,
     rule_store: Warehouse,
     warehouse: Warehouse,
     rule_file: str | None = None,
@@ -62,12 +63,11 @@ def start_live_rule_alerts(
     def current_rules() -> RuleBook:
         return RuleBook.following(rule_store, rule_file) if rule_file else RuleBook.load(rule_store)
 
-    name = "live_rule_alerts"
-    return _start_alerting(features, current_rules, warehouse, LIVE_RULE_ALERTS, name, every)
+    return _start_alerting(features, current_rules, warehouse, LIVE_RULE_STREAM, every)
 
 
 def start_risk_scores(
-    features: DataFrame, warehouse: Warehouse, every: int | None = None
+    features: DataFrame | Notices, warehouse: Warehouse, every: int | None = None
 ) -> StreamingQuery:
     """Append the rolling scores of each new feature row."""
     scores = warehouse.create(SCORES)
@@ -87,31 +87,30 @@ def start_risk_scores(
 
 
 def _start_alerting(
-    features: DataFrame,
+    features: DataFrame | Notices,
     current_rules: Callable[[], RuleBook],
     warehouse: Warehouse,
-    spec: TableSpec,
     stream_name: str,
     every: int | None,
 ) -> StreamingQuery:
-    alert_log = warehouse.create(spec)
+    alert_log = warehouse.create(TRACED_ALERTS)
     newest, cooling, journal = (
         Carry(warehouse, stream_name, name) for name in ("newest", "last_fired", "alerts")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rules, last_fired = current_rules(), cooling.before(batch_id)
-        tested = readings(_advancing(batch, batch_id, newest), completed_at(), rules)
+        tested = readings(_advancing(with_values(batch), batch_id, newest), completed_at(), rules)
         # A batch that comes again keeps its first answer, even if the rules changed in between.
         alerts = journal.save(batch_id, raise_alerts(tested, rules, last_fired))
         fired = last_firings(after(last_fired, alerts.select(*ALERT_KEY)))
         write_together(
             warehouse.spark,
-            lambda: log_alerts(alert_log, alerts),
+            lambda: log_alerts(alert_log, alerts.withColumn("raised_by", F.lit(stream_name))),
             lambda: cooling.save(batch_id, fired),
         )
 
-    return start(with_values(features), warehouse, stream_name, handle, every)
+    return start(features, warehouse, stream_name, handle, every)
 
 
 def _advancing(batch: DataFrame, batch_id: int, newest: Carry) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,12 +29,13 @@ from tickwarden.sources.schemas import (
     MARKET,
     QUOTE_BOARD,
     SETTLED_FEATURES,
+    SETTLED_RANGES,
     TRADE_FLOW,
 )
 from tickwarden.sources.scratch import materialise
 from tickwarden.sources.tables import Table, write_together
 from tickwarden.sources.warehouse import Warehouse
-from tickwarden.streaming.runtime import ArrivalClocks, Carry, start
+from tickwarden.streaming.runtime import ArrivalClocks, Carry, Notices, start
 
 FLOW_MINUTES = 5
 
@@ -61,41 +65,61 @@ def start_minute_features(
 
 
 def start_settled_features(
-    quotes: Table,
+    quote_tables: Sequence[Table],
     warehouse: Warehouse,
-    lookback: int = REFRESH_LOOKBACK,
+    delay: int = REFRESH_LOOKBACK,
     every: int | None = None,
     files_per_batch: int | None = None,
+    revise_for: int | None = None,
 ) -> StreamingQuery:
-    """Append each minute once, when its venue's arrivals are ``lookback`` past its end."""
-    settled = warehouse.create(SETTLED_FEATURES)
-    clocks = ArrivalClocks(quotes, warehouse, SETTLED_FEATURES.name)
-    since, until = (bucket_start(shifted(clock, -lookback), MINUTE) for clock in ("before", "now"))
+    """Append each minute once, as it stands when its venue's arrivals are ``delay`` past its end.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        moved = clocks.advance(batch_id, batch).where(~since.eqNullSafe(until))
-        earliest = F.when(F.bool_and(since.isNotNull()), F.min(since))
-        bounds = F.unix_micros(earliest), F.unix_micros(F.max(until))
-        venues, first, end = moved.agg(F.count("*"), *bounds).first()
-        if venues:
-            rows = lookup(quotes.read(first, end), moved, ("venue",), ("seq",), table_rows=venues)
-            due = (since.isNull() | (F.col("ts") >= since)) & (F.col("ts") < until)
-            settled.append_new(minute_features(rows.where(due & arrived_in_time(lookback))))
-
-    arrivals = quotes.stream(files_per_batch).select("venue", "received_at")
-    return start(arrivals, warehouse, SETTLED_FEATURES.name, handle, every)
+    With ``revise_for``, those minutes also go to the feature table, where quotes that arrive within
+    that time of their end still revise them. Of two quotes that tie, the later table's wins.
+    """
+    settled, announced = warehouse.create(SETTLED_FEATURES), warehouse.create(SETTLED_RANGES)
+    revised = None if revise_for is None else warehouse.create(FEATURES)
+    clocks = ArrivalClocks(quote_tables, warehouse, SETTLED_FEATURES.name)
+    since, until = (bucket_start(shifted(clock, -delay), MINUTE) for clock in ("before", "now"))
+
+    def quotes(first: int | None, end: int | None) -> DataFrame:
+        ranked = (
+            table.read(first, end).withColumn("seq", F.struct("seq", F.lit(rank)))
+            for rank, table in enumerate(quote_tables)
+        )
+        return reduce(DataFrame.unionByName, ranked)
 
+    def features(ranges: DataFrame, lookback: int) -> DataFrame:
+        return minute_features(_in_ranges(quotes, ranges).where(arrived_in_time(lookback)))
 
-def follow_features(source: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ranges = clocks.advance(batch_id, batch).withColumns({"since": since, "until": until})
+        newly_settled = ranges.where("NOT since <=> until")
+        settled.append_new(features(newly_settled, delay))
+        announced.append_new(newly_settled)
+        if revised is not None:
+            touched = batch.where(arrived_in_time(revise_for)).select(
+                "venue", bucket_start("ts", MINUTE).alias("since")
+            )
+            ranges = ranges.unionByName(touched, allowMissingColumns=True)
+            revised.upsert(features(ranges, revise_for))
+
+    arrivals = reduce(DataFrame.union, (table.stream(files_per_batch) for table in quote_tables))
+    needed = arrivals.select("venue", "ts", "received_at")
+    return start(needed, warehouse, SETTLED_FEATURES.name, handle, every)
+
+
+def follow_features(source: Warehouse, files_per_batch: int | None = None) -> DataFrame | Notices:
     """The feature rows of a warehouse as a stream, for jobs that look at each row only once.
 
-    Where ``start_minute_features`` revises the table, these are the settled rows, so that an open
-    minute is never tested. They are taken a whole append at a time, which keeps them in order.
+    Where a stream revises the feature table, these are the settled rows, so that an open minute is
+    never tested. They are taken a whole append at a time, which keeps each market's in order.
     """
-    if not source.table(CLOSING_QUOTES).folder.exists():
+    ranges = source.table(SETTLED_RANGES)
+    if not (ranges.folder.exists() or source.table(CLOSING_QUOTES).folder.exists()):
         return source.stream(FEATURES, files_per_batch)
-    source.table(SETTLED_FEATURES).folder.create()
-    return source.stream(SETTLED_FEATURES)
+    ranges.folder.create()
+    return Notices(ranges.stream(), partial(_in_ranges, source.table(SETTLED_FEATURES).read))
 
 
 def start_quote_board(
@@ -149,6 +173,20 @@ def start_trade_flow(
     return start(counting, warehouse, TRADE_FLOW.name, handle, every)
 
 
+def _in_ranges(read: Callable[[int | None, int], DataFrame], ranges: DataFrame) -> DataFrame:
+    """Each venue's rows from its earliest ``since``, if none is null, to its latest ``until``."""
+    earliest = F.when(F.bool_and(F.isnotnull("since")), F.min("since")).alias("since")
+    latest = F.max("until").alias("until")
+    ranges = materialise(ranges.groupBy("venue").agg(earliest, latest).dropna(subset="until"))
+    venues, first, end = ranges.agg(F.count("*"), *map(F.unix_micros, (earliest, latest))).first()
+    rows = read(first, end) if venues else read(0, 0)
+    return (
+        lookup(rows, ranges, ("venue",), spread_by=("ts",), table_rows=venues)
+        .where("(since IS NULL OR ts >= since) AND ts < until")
+        .select(*rows.columns)
+    )
+
+
 def _with_stored(table: Table, new: DataFrame) -> DataFrame:
     """New rows, and the stored rows that have their keys."""
     if table.is_empty():

@@ -51,7 +51,7 @@ def start_off_market_check(
     trades, quotes = source.table(TRADES), source.table(QUOTES)
     settled = warehouse.create(OFF_MARKET_TRADES)
     provisional = warehouse.create(PROVISIONAL_OFF_MARKET_TRADES)
-    clocks = ArrivalClocks(quotes, warehouse, OFF_MARKET_TRADES.name)
+    clocks = ArrivalClocks([quotes], warehouse, OFF_MARKET_TRADES.name)
     timely, key = elapsed("ts", "received_at") <= max_delay, list(OFF_MARKET_TRADES.key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,15 @@ from tickwarden.sources.warehouse import Warehouse
 _COMPLETE = "_COMPLETE"
 
 
+class Notices(NamedTuple):
+    """A stream that only announces finished writes, and how to ``load`` the rows of a batch."""
+
+    stream: DataFrame
+    load: Callable[[DataFrame], DataFrame]
+
+
 def start(
-    stream: DataFrame,
+    source: DataFrame | Notices,
     warehouse: Warehouse,
     name: str,
     handle: Callable[[DataFrame, int], None],
@@ -25,16 +33,29 @@ def start(
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_id)`` for each micro-batch. A failed batch comes again."""
     spark = warehouse.spark
+    stream, load = source if isinstance(source, Notices) else (source, lambda rows: rows)
     trigger = {"processingTime": _interval(every)} if every else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"{name} into {warehouse.root}")
-        .foreachBatch(lambda rows, batch_id: handle(_in_session(spark, rows), batch_id))
+        .foreachBatch(lambda rows, batch_id: handle(load(_in_session(spark, rows)), batch_id))
         .option("checkpointLocation", warehouse.checkpoint(name))
         .trigger(**trigger)
         .start()
     )
 
 
+def start_in_turn(
+    stages: Sequence[Callable[[], list[StreamingQuery]]], every: int | None
+) -> list[StreamingQuery]:
+    """Start each stage's streams. Without ``every``, they finish before the next stage starts."""
+    started: list[StreamingQuery] = []
+    for start_stage in stages:
+        started += start_stage()
+        for query in () if every else started:
+            query.awaitTermination()
+    return started
+
+
 def _interval(duration: int) -> str:
     return f"{duration // MILLISECOND} milliseconds"
 
@@ -85,20 +106,20 @@ class Carry:
 
 
 class ArrivalClocks:
-    """For each venue, the arrival time before which a raw table is known to hold every row.
+    """For each venue, the arrival time before which raw tables are known to hold every row.
 
     Ingestion appends a venue's batches in order, so any row vouches for all earlier ones once its
     whole append is visible. They may be in files that the stream has not reached, so a job that
-    goes by these clocks must read the table itself, and do so after it has advanced them.
+    goes by these clocks must read the tables themselves, and do so after it has advanced them.
     """
 
-    def __init__(self, table: Table, warehouse: Warehouse, stream_name: str):
-        self._table = table
+    def __init__(self, tables: Sequence[Table], warehouse: Warehouse, stream_name: str):
+        self._tables = tables
         self._carry = Carry(warehouse, stream_name, "clocks")
 
     def advance(self, batch_id: int, batch: DataFrame) -> DataFrame:
         """Each ``venue``'s clock ``before`` this batch and ``now``; null until it has started."""
-        whole = F.lit(not self._table.has_partial_append())
+        whole = F.lit(not any(table.has_partial_append() for table in self._tables))
         arrivals = batch.selectExpr("venue", "received_at AS seen", "timestamp(NULL) AS now")
         clocks = (
             after(self._carry.before(batch_id), arrivals)

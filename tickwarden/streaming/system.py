@@ -29,7 +29,7 @@ from tickwarden.sources.schemas import (
     TableSpec,
 )
 from tickwarden.sources.warehouse import Warehouse
-from tickwarden.streaming.runtime import start
+from tickwarden.streaming.runtime import start, start_in_turn
 
 # Fixed rules, or a function that gives the rules as they are now.
 Rules = RuleBook | Callable[[], RuleBook]
@@ -45,16 +45,11 @@ def start_all(
 ) -> list[StreamingQuery]:
     """Start all stages. Without ``every``, each works off its backlog before the next starts."""
     stages = (
-        lambda: start_raw_stage(frames, warehouse, venues, every),
-        lambda: start_feature_stage(warehouse, lookback, every),
-        lambda: start_alert_stage(rules, warehouse, every),
+        lambda: [start_raw_stage(frames, warehouse, venues, every)],
+        lambda: [start_feature_stage(warehouse, lookback, every)],
+        lambda: [start_alert_stage(rules, warehouse, every)],
     )
-    queries = []
-    for start_stage in stages:
-        queries.append(start_stage())
-        if not every:
-            queries[-1].awaitTermination()
-    return queries
+    return start_in_turn(stages, every)
 
 
 def start_raw_stage(
