@@ -17,6 +17,7 @@ from pathlib import Path
 from queue import Queue
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -117,13 +118,17 @@ def stream_the_files_that_ingestion_wrote(landing, warehouse):
 
 @scenario
 def live_monitoring_with_a_venue_that_lags(landing, warehouse):
-    landing.in_thirds(QUOTES)
+    stored = pq.read_table(landing.source.table(QUOTES).path).sort_by("received_at")
+    lags = pc.field("venue") == "alder"
+    for part in (slice(900), slice(900, None)):
+        landing.land(QUOTES, stored.filter(~lags)[part])
     earlier, frames = landing.tables.table(QUOTES), landing.source.stream(FRAMES)
     tables, revise_for = [earlier, warehouse.create(QUOTES)], 3 * MINUTE
     start_ingestion(frames, warehouse, Venues(book=("birch",))).awaitTermination()
     crash_and_restart(
         lambda: features.start_settled_features(tables, warehouse, 0, None, 1, revise_for)
     )
+    landing.land(QUOTES, stored.filter(lags))
     start_live_monitoring(frames, landing.source, warehouse, earlier_quotes=earlier)
     logged = warehouse.read(schemas.TRACED_ALERTS).drop("id", "raised_by")
     landing.check(logged, "live_monitoring_stream")

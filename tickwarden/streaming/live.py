@@ -34,7 +34,8 @@ def start_live_monitoring(
 
     A minute is tested once, on the quotes that arrived before its end. Those that come within
     ``lookback`` after that revise its stored features but never its alerts. ``earlier_quotes`` is a
-    table that another system filled, whose quotes count as well.
+    table that another system filled, whose quotes count as well. They move their venue's clock too,
+    so frames that arrived before them must be ingested by the time that they are read.
     """
     each_venue = [Venues(ticker=(name,)) for name in venues.ticker]
     each_venue += [Venues(book=(name,)) for name in venues.book]
