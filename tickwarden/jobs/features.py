@@ -66,7 +66,7 @@ def refresh_features(
     """
     open_minute = align_down(now, MINUTE)
     first_minute = align_down(open_minute - lookback, MINUTE)
-    rebuilt = minute_features(quotes.read(first_minute, open_minute), as_of=now)
+    rebuilt = materialise(minute_features(quotes.read(first_minute, open_minute), as_of=now))
     bootstrap_features(warehouse, first_minute, open_minute).upsert(rebuilt)
     return rebuilt
 
@@ -79,7 +79,7 @@ def backfill_features(
     However late a quote came, it counts. Returns the rows written.
     """
     bounds = (None if moment is None else align_down(moment, MINUTE) for moment in (start, end))
-    rebuilt = minute_features(quotes.read(*bounds))
+    rebuilt = materialise(minute_features(quotes.read(*bounds)))
     warehouse.create(FEATURES).upsert(rebuilt)
     return rebuilt
 
