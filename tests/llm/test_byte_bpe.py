@@ -31,6 +31,7 @@ def test_awkward_splits_with_few_words_broadcast(spark):
     pieces = [*"'''sstdm   \n\t\r\x1c\x85\u00a0\u30001²Ⅷ.!é語🙂\u0301"]
     pieces += ["re", "ve", "ll", "aa", "the"]
     cases = ["".join(random.choices(pieces, k=random.randrange(14))) for _ in range(3_000)]
+    cases += ["".join(random.choices(letters, k=200)) for letters in ("ab", "the", "=-", "語é")]
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     encoded = encode(texts(spark, cases), ranks, broadcast_words=20)
     assert by_id(encoded, "token_ids") == list(map(library_encoder(ranks), cases))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import base64
 import json
-import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.llm.arrays import binary_array, factorise, flat_bytes, list_array, row_of
 from tickwarden.llm.columns import let, whole_text
-from tickwarden.llm.texts import character_classes, chunks, code_points, with_text_columns
+from tickwarden.llm.texts import character_classes, chunks, with_text_columns
 from tickwarden.sources.scratch import scratch_table
 
 # The words that are encoded separately. ``_split`` finds the same matches with array operations.
@@ -35,8 +36,11 @@ BROADCAST_WORDS = 1_000_000
 _LONGEST_BROADCAST_WORD = 64
 _CHUNK_BYTES = 4 << 20
 
-# Spark searches a map entry by entry, so the rank map is dealt by hash into this many small ones.
-_RANK_BUCKETS = 1 << 14
+# A word with more parts than this has all occurrences of a pair merged in one step.
+_FEW_PARTS = 48
+
+# Spreads the pairs of small ids, which are the most asked for, over the whole rank map.
+_SCATTER = 257
 
 Ranks = Mapping[bytes, int]
 
@@ -48,6 +52,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
     ranks = {base64.b64decode(entry[0]): int(entry[1]) for entry in entries if entry}
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"{path} does not rank every single byte")
+    if sorted(ranks.values()) != list(range(len(ranks))):
+        raise ValueError(f"The ranks of {path} do not count up from 0")
     return ranks
 
 
@@ -56,9 +62,9 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_words: int = BROADCAST_WORDS
 
     ``broadcast_words`` bounds the table of frequent words, and has no effect on the result.
     """
-    classes = character_classes(*_CLASSES)
+    classes, encode_word = character_classes(*_CLASSES), word_encoder(ranks)
     frequent = _frequent_words(docs, classes, broadcast_words)
-    table = frequent.select("word", encode_word(F.col("word"), ranks).alias("ids")).toArrow()
+    table = frequent.select("word", encode_word(F.col("word")).alias("ids")).toArrow()
     known = docs.sparkSession.sparkContext.broadcast(
         (table["word"].combine_chunks().cast(pa.large_binary()), table["ids"].combine_chunks())
     )
@@ -76,41 +82,44 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_words: int = BROADCAST_WORDS
 
         return F.flatten(F.zip_with(draft["runs"], draft["gaps"], run_and_gap))
 
-    ids = let(F.transform(draft["words"], lambda word: encode_word(word, ranks)), filled)
+    ids = let(F.transform(draft["words"], encode_word), filled)
     return drafts.withColumn("token_ids", ids)
 
 
 def decode(token_ids: Column, ranks: Ranks) -> Column:
     """The bytes that the ids stand for; null if the array is null or any id is null or unknown."""
-    pieces: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece
-    return concatenate_pieces(token_ids, pieces)
+    return concatenate_pieces(token_ids, sorted(ranks, key=ranks.get))
 
 
-def concatenate_pieces(ids: Column, pieces: Sequence[bytes | None]) -> Column:
+def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
     """``pieces[id]`` for one id after the other, as one binary value; null if any is missing."""
-    spelled = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
+    spelled = [base64.b64encode(piece).decode() for piece in pieces]
     # Spark can only join strings, but casting between them and binary leaves the bytes alone.
     table = _literal(spelled, "array<binary>").cast("array<string>")
-    return let(
-        F.transform(ids, lambda token: F.get(table, token)),
-        lambda parts: F.when(~F.exists(parts, F.isnull), F.array_join(parts, "").cast("binary")),
-    )
+    joined = F.concat_ws("", F.transform(ids, lambda token: F.get(table, token))).cast("binary")
+    # The search for -1 is undecided if an id is null.
+    in_range = (F.array_min(ids) >= 0) & (F.array_max(ids) < len(pieces))
+    return F.when(~F.array_contains(ids, -1) & ((F.size(ids) == 0) | in_range), joined)
 
 
-def encode_word(word: Column, ranks: Ranks) -> Column:
-    """The ids of one binary word: its bytes, with the lowest-ranked pair merged until none is left.
+def word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
+    """A function from a binary word to its ids: its bytes, with the ranked merges folded over them.
 
-    A step merges every occurrence of its pair, from the left, so a long run of one character takes
-    few steps. That equals merging them singly as long as a token ranks after the two that it is
-    made of, which BPE training ensures.
+    Each step merges the leftmost pair of the lowest rank, until no pair has one.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
-    for token, rank in ranks.items():
-        spelled = token.hex().upper()
-        buckets[zlib.crc32(spelled.encode()) % _RANK_BUCKETS][spelled] = rank
-    return let(_literal(buckets, "array<map<string, int>>"), partial(_fold_merges, F.hex(word)))
+    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+    table = _merge_table(ranks)
+    rank_map = _literal(table, "array<map<string, int>>").cast("array<map<int, int>>")
+
+    def rank(buckets: Column, left: Column, right: Column) -> Column:
+        return buckets[(left * _SCATTER).bitwiseXOR(right).bitwiseAND(len(table) - 1)][left]
+
+    def encode_word(word: Column) -> Column:
+        single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
+        ids = F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)])
+        return let(rank_map, lambda bound: let(ids, partial(_fold_merges, partial(rank, bound))))
+
+    return encode_word
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -118,66 +127,105 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _fold_merges(word: Column, rank_map: Column) -> Column:
-    """``encode_word``, with the word and its parts spelled in hexadecimal."""
-
-    def rank(token: Column) -> Column:
-        return rank_map[F.crc32(token).bitwiseAND(_RANK_BUCKETS - 1).cast("int")][token]
-
-    def with_best_pair(parts: Column) -> Column:
-        pairs = F.transform(parts, lambda part, place: F.concat(part, F.get(parts, place + 1)))
-        ranks = F.transform(pairs, rank)
-        best = let(ranks, lambda ranks: F.array_position(ranks, F.array_min(ranks)))
-        return F.struct(parts.alias("parts"), best.cast("int").alias("best"))
-
-    def merge(state: Column, _: Column) -> Column:
-        parts, best, space = state["parts"], state["best"], F.lit(" ")
-        left, right = F.concat(space, parts[best - 1]), F.concat(parts[best], space)
-        spaced = F.concat(space, F.array_join(parts, "  "), space)
-        merged = F.replace(spaced, F.concat(left, F.lit("  "), right), F.concat(left, right))
-        fewer = F.split(F.trim(F.replace(merged, F.lit("  "), space)), " ")
-        return F.when(best.isNull(), state).otherwise(let(fewer, with_best_pair))
-
-    single_bytes = F.regexp_extract_all(word, F.lit(".."), 0)
-    ids = let(
-        single_bytes,
-        lambda parts: F.aggregate(
-            parts, with_best_pair(parts), merge, lambda state: F.transform(state["parts"], rank)
-        ),
-    )
-    return let(rank(word), lambda whole: F.when(whole.isNull(), ids).otherwise(F.array(whole)))
+def _merge_table(ranks: Ranks) -> list[dict[int, int] | None]:
+    """The rank of each pair of ids that merges, by bucket and left id; those two imply the right.
+
+    Spark searches a map entry by entry, hence many small ones. A token only ever arises from the
+    two that are left when its own bytes are merged, so no other way to split it is listed.
+    """
+    table: list[dict[int, int]] = [{} for _ in range(1 << max(ranks.values()).bit_length())]
+    for token, rank in ranks.items():
+        parts = [bytes([byte]) for byte in token]
+        while len(parts) > 2:
+            pair_ranks = [ranks.get(left + right, inf) for left, right in pairwise(parts)]
+            if (lowest := min(pair_ranks)) > rank:
+                raise ValueError(f"{token!r} cannot be merged from tokens that rank before it")
+            place = pair_ranks.index(lowest)
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        for left, right in pairwise(ranks[part] for part in parts):
+            table[(left * _SCATTER ^ right) % len(table)][left] = rank
+    return [bucket or None for bucket in table]
+
+
+def _fold_merges(rank: Callable[[Column, Column], Column], byte_ids: Column) -> Column:
+    def ranked(ids: Column) -> Column:
+        def state(own: Column) -> Column:
+            return F.struct(ids.alias("ids"), own.alias("ranks"), F.array_min(own).alias("best"))
+
+        return let(F.transform(ids, lambda left, place: rank(left, F.get(ids, place + 1))), state)
+
+    def step(state: Column, _: Column) -> Column:
+        word = ids, _, best = state["ids"], state["ranks"], state["best"]
+        merged = F.when(F.size(ids) <= _FEW_PARTS, _merge_first(*word)).otherwise(_merge_all(*word))
+        return F.when(best.isNull(), state).otherwise(let(merged, ranked))
+
+    return F.aggregate(byte_ids, ranked(byte_ids), step, lambda state: state["ids"])
+
+
+def _merge_first(ids: Column, ranks: Column, best: Column) -> Column:
+    def merge(at: Column) -> Column:
+        return F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, _FEW_PARTS))
+
+    return let(F.array_position(ranks, best).cast("int"), merge)
+
+
+def _merge_all(ids: Column, ranks: Column, best: Column) -> Column:
+    """Merge every occurrence of the best pair, so that a long run of one byte takes few steps.
+
+    That equals merging them in turn, since a merge only makes pairs that rank after its own.
+    """
+    occurs = F.array_join(F.transform(ranks, lambda rank: F.when(rank == best, "L")), "", ".")
+    # Where occurrences overlap, the left part of every second one is the right part of the first.
+    marks = F.replace(F.replace(occurs, F.lit("LL"), F.lit("LR")), F.lit("L."), F.lit("LR"))
+
+    def part(token: Column, mark: Column) -> Column:
+        return F.when(mark == ".", token).when(mark == "L", best)
+
+    return F.filter(F.zip_with(ids, F.split(marks, ""), part), F.isnotnull)
 
 
 def _split(classes: np.ndarray, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The matches of ``SPLIT_PATTERN`` as binary words, and the texts' bounds among them."""
-    points, bounds = code_points(texts)
-    kinds = classes[points]
-    text_starts = np.zeros(len(points) + 1, bool)
+    raw, bounds = flat_bytes(texts)
+    data = np.frombuffer(raw, np.uint8)
+    kinds = _byte_classes(classes, raw)
+    text_starts = np.zeros(len(data) + 1, bool)
     text_starts[bounds] = True
     starts = text_starts.copy()
     starts[1:-1] |= kinds[1:] != kinds[:-1]
 
     # White space gives up its last character, and a plain space joins what follows it.
     blank = kinds == _WHITE_SPACE
-    last_blanks = np.flatnonzero(blank[:-1] & ~blank[1:] & ~text_starts[1:-1])
-    starts[last_blanks] = True
-    starts[last_blanks[points[last_blanks] == ord(" ")] + 1] = False
-
-    quotes = np.flatnonzero((points == ord("'")) & starts[:-1])
+    is_last = blank[:-1] & ~blank[1:] & ~text_starts[1:-1]
+    is_space = is_last & (data[:-1] == ord(" "))
+    starts[:-2] |= is_space
+    starts[1:-1] &= ~is_space
+    others = np.flatnonzero(is_last & ~is_space)
+    while (is_inside := data[others] & 0xC0 == 0x80).any():
+        others -= is_inside
+    starts[others] = True
+
+    quotes = np.flatnonzero((data == ord("'")) & starts[:-1])
     room = bounds[np.searchsorted(bounds, quotes, side="right")] - quotes
     for ending in _CONTRACTIONS:
         found = quotes[room > len(ending)]
         for offset, letter in enumerate(ending, 1):
-            found = found[points[found + offset] == ord(letter)]
+            found = found[data[found + offset] == ord(letter)]
         starts[found + 1] = False
         starts[found + 1 + len(ending)] = True
 
-    data, byte_bounds = flat_bytes(texts)
-    data = np.frombuffer(data, np.uint8)
-    at_byte = np.append(data & 0xC0 != 0x80, True)
-    at_byte[at_byte] = starts
-    offsets = np.flatnonzero(at_byte)
-    return binary_array(data, offsets), np.searchsorted(offsets, byte_bounds)
+    offsets = np.flatnonzero(starts)
+    return binary_array(data, offsets), np.searchsorted(offsets, bounds)
+
+
+def _byte_classes(classes: np.ndarray, raw: bytes) -> np.ndarray:
+    """For each byte of some UTF-8, the class of the character that it is part of."""
+    data = np.frombuffer(raw, np.uint8)
+    kinds = np.frombuffer(bytearray(raw).translate(classes[:256].tobytes()), np.uint8)
+    wide = np.flatnonzero(data >= 0x80)
+    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
+    kinds[wide] = classes[points][np.cumsum(data[wide] >= 0xC0) - 1]
+    return kinds
 
 
 def _frequent_words(docs: DataFrame, classes: np.ndarray, most: int) -> DataFrame:
@@ -215,7 +263,10 @@ def _draft(classes: np.ndarray, known: Broadcast, texts: pa.Array):
     known_words, known_ids = known.value
     words, bounds = _split(classes, texts)
     word, vocabulary = factorise(words)
-    ids = known_ids.take(pc.index_in(vocabulary, known_words)).take(word)
+    # The few words at hand make the hash table, and the many known ones look themselves up in it.
+    entry = np.full(len(vocabulary) + 1, -1)
+    entry[pc.index_in(known_words, vocabulary).fill_null(-1)] = np.arange(len(known_words))
+    ids = known_ids.take(pa.array(entry, mask=entry < 0)).take(word)
     gaps = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
     gap_bounds, text = np.searchsorted(gaps, bounds), row_of(bounds)[gaps]
 

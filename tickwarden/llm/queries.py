@@ -105,7 +105,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode each document; digest the ids, as little-endian words, and the bytes."""
     ranks, ids = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)), F.col("token_ids")
-    as_words = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
+    as_words = [rank.to_bytes(4, "little") for rank in range(len(ranks))]
     return byte_bpe.encode(read_table(spark, sf_dir, "documents"), ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
