@@ -259,6 +259,21 @@ def verdicts_are_withdrawn_or_settled_while_trades_are_silent(landing, warehouse
     assert max(pq.read_metadata(file).num_rows for file in state) == 1
 
 
+@scenario
+def quote_in_a_file_that_is_read_last_still_clears_a_trade(landing, warehouse):
+    def flagged() -> list[int]:
+        job = off_market.start_off_market_check(landing.tables, warehouse, files_per_batch=1)
+        job.awaitTermination()
+        return column(off_market.off_market_trades(warehouse), "seq")
+
+    landing.land(TRADES, arrow_table(TRADES, [trade(1, 2, "90")]))
+    landing.land(QUOTES, arrow_table(QUOTES, [quote(2, 0)]))
+    assert flagged() == [1]
+    for row in (quote(4, 500), quote(3, 1, bid="90", received_at=at(100))):
+        landing.land(QUOTES, arrow_table(QUOTES, [row]))
+    assert flagged() == []
+
+
 @scenario
 def chained_streams_never_test_an_open_minute(landing, warehouse):
     standard = RuleBook.from_file(warehouse.spark, RuleFile.standard())
@@ -382,7 +397,7 @@ def test_rule_file_is_followed_while_running(landing, warehouse, tmp_path):
             query.processAllAvailable()
     finally:
         query.stop()
-    logged = records(warehouse.read(schemas.LIVE_RULE_ALERTS), "ts")
+    logged = records(warehouse.read(ALERTS), "ts")
     assert [(row["ts"], row["threshold"]) for row in logged] == [
         (at(60), 20.0),
         (at(240), 10.0),

@@ -53,19 +53,22 @@ def start_off_market_check(
     provisional = warehouse.create(PROVISIONAL_OFF_MARKET_TRADES)
     clocks = ArrivalClocks([quotes], warehouse, OFF_MARKET_TRADES.name)
     timely, key = elapsed("ts", "received_at") <= max_delay, list(OFF_MARKET_TRADES.key)
+    is_settled = (elapsed("ts", "now") > max_delay).eqNullSafe(True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reached = clocks.advance(batch_id, batch.where("is_quote"))
-        spans = [TimeSpan(a, b + STALE_AFTER) for a, b in time_spans(batch.where(timely), "ts")]
+        earlier = provisional.read().where("standing").drop("standing")
+        # Before a verdict settles, it is checked against quotes that the stream has yet to read.
+        settling = earlier.join(reached, "venue").where(is_settled)
+        times = batch.where(timely).select("ts").union(settling.select("ts"))
+        spans = [TimeSpan(first, last + STALE_AFTER) for first, last in time_spans(times, "ts")]
         judged = _off_market(
             trades.read_spans(spans).where(timely),
             quotes.read_spans(TimeSpan(a - STALE_AFTER, b) for a, b in spans).where(timely),
         )
-        earlier = provisional.read().where("standing").drop("standing")
         untouched = earlier
         for span in spans:
             untouched = untouched.where(~F.col("ts").between(*map(instant, span)))
-        is_settled = (elapsed("ts", "now") > max_delay).eqNullSafe(True)
         verdicts = materialise(
             judged.unionByName(untouched)
             .join(reached, "venue", "left")
