@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, by_id, prose, spaced_words, texts, unordered
-from tickwarden.llm.katz import fit_katz, good_turing_discounts
+from tickwarden.llm.katz import fit_katz, good_turing_discounts, load_katz, save_katz
 from tickwarden.llm.katz_scoring import score_texts
 from tickwarden.llm.queries import language_model_scores
 
@@ -69,11 +69,13 @@ def test_query_equals_the_definition(spark, corpus, corpus_dir):
     assert sum(row[6] - row[5] for row in found if row[1]) > 0
 
 
-def test_trigrams_over_many_blocks_and_copied_shards(spark):
+def test_saved_trigrams_over_many_blocks_and_copied_shards(spark, tmp_path):
     training = [prose(seed, 80) + " the end" * 9 for seed in range(40)] + ["", None, "one"]
     scored = training[::3] + [prose(99, 300)] + [text for _, text in ODD_ROWS[:8]]
     _, probability = plain_katz(training, 3)
     model = fit_katz(texts(spark, training).repartition(3), order=3, shard_bytes=1_000)
+    save_katz(model, str(tmp_path / "model"))
+    model = load_katz(spark, str(tmp_path / "model"))
     scores = score_texts(texts(spark, scored), model, block_bytes=1_500, bytes_per_lookup=200)
     expected = [sum(log10(probability(gram)) for gram in ngrams_of(text, 3)) for text in scored]
     assert by_id(scores, "score") == pytest.approx(expected, rel=1e-9)

@@ -96,8 +96,9 @@ def test_tagger_finds_the_corpus_secrets_and_nothing_else(tagger, corpus):
 
 
 def test_redaction_masks_spans_and_leaves_the_rest(spark, tagger):
-    cases = ["é🙂 a@b.org, +1 10.0.0.1 555 1 Mr. Quenwick", "Nothing  here.", "", None]
-    masked = ["é🙂 [EMAIL], [PHONE] Mr. [NAME]", *cases[1:]]
+    clean = ["Nothing  here.", "", None]
+    cases = ["é🙂 a@b.org, +1 10.0.0.1 555 1 Mr. Quenwick", "10.0.0.1 4111111111111111", *clean]
+    masked = ["é🙂 [EMAIL], [PHONE] Mr. [NAME]", "[IP] [CARD]", *clean]
     assert by_id(pii.redact_pii(texts(spark, cases), tagger), "text") == masked
 
 

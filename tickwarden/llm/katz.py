@@ -13,19 +13,20 @@ or phrase therefore weighs no more on its shard than one entry for each block.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.llm.arrays import factorise, row_of, run_starts
 from tickwarden.llm.columns import whole_text
 from tickwarden.llm.ngrams import MOST_SHARDS, Sharding, pack, tokenise, unpack, unpack_all
-from tickwarden.llm.tables import bucketed_table
+from tickwarden.llm.tables import bucketed_table, shuffle_partitions
 from tickwarden.llm.texts import chunks
 from tickwarden.session import temporary_settings
 from tickwarden.sources.folders import Folder, WorkFolder
@@ -34,7 +35,7 @@ from tickwarden.sources.scratch import shared_folder
 ORDER = 2
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
-SHARDS_PER_BUCKET = 4
+_SHARDS_PER_BUCKET = 4
 
 # Good-Turing discounts counts up to this. Higher ones are trusted, and give up only a token
 # amount so that no context is left with nothing for unseen words.
@@ -47,6 +48,7 @@ _FALLBACK_DISCOUNT = 0.5
 _HOT_PER_SHARD = 4
 
 _COUNT_COLUMNS = ("shard", "order", "key", "count")
+_SUMMARY_FILE = "_summary.json"
 
 # Each step of training ends in a written table, after which its shuffle files are of no use.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -80,9 +82,8 @@ def fit_katz(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES
         raise ValueError("The order must be 1 or more")
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sharding = Sharding(min(max(size // shard_bytes, partitions), MOST_SHARDS))
-    buckets = max(sharding.shards // SHARDS_PER_BUCKET, partitions)
+    sharding = Sharding(min(max(size // shard_bytes, shuffle_partitions(spark)), MOST_SHARDS))
+    buckets = _bucket_count(spark, sharding)
     work = WorkFolder(Folder(spark, shared_folder(spark)), "ngrams")
 
     def written(rows: DataFrame, name: str) -> DataFrame:
@@ -112,6 +113,22 @@ def fit_katz(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES
     return KatzModel(ngrams, summary)
 
 
+def save_katz(model: KatzModel, folder: str) -> None:
+    """Keep a model in a new folder; one that was only fitted ends with the Spark application."""
+    model.ngrams.write.parquet(folder, compression="zstd")
+    summary = json.dumps(asdict(model.summary), default=np.ndarray.tolist)
+    Folder(model.ngrams.sparkSession, folder).mark(_SUMMARY_FILE, summary.encode())
+
+
+def load_katz(spark: SparkSession, folder: str) -> KatzModel:
+    fields = json.loads(Folder(spark, folder).child(_SUMMARY_FILE).read_bytes())
+    shards, hot_keys, hot_counts = fields.pop("sharding").values()
+    sharding = Sharding(shards, np.array(hot_keys, np.uint64), np.array(hot_counts, np.int64))
+    buckets = _bucket_count(spark, sharding)
+    ngrams = spark.read.parquet(folder).repartition(buckets, "shard")
+    return KatzModel(bucketed_table(ngrams, "shard", buckets), KatzSummary(sharding, **fields))
+
+
 def good_turing_discounts(frequencies: Mapping[int, int]) -> list[float]:
     """What Katz takes from each small count, given how many n-grams have each count."""
     singles, beyond = frequencies.get(1, 0), _LAST_DISCOUNTED + 1
@@ -126,6 +143,10 @@ def good_turing_discounts(frequencies: Mapping[int, int]) -> list[float]:
     return [*discounts, _TRUSTED_DISCOUNT]
 
 
+def _bucket_count(spark: SparkSession, sharding: Sharding) -> int:
+    return max(sharding.shards // _SHARDS_PER_BUCKET, shuffle_partitions(spark))
+
+
 def _total(frequencies: Mapping[int, int]) -> int:
     return sum(count * ngrams for count, ngrams in frequencies.items())
 

@@ -28,7 +28,7 @@ from tickwarden.llm.ngrams import (
     unpack_all,
     unpack_ascending,
 )
-from tickwarden.llm.tables import bucketed_table
+from tickwarden.llm.tables import bucketed_table, shuffle_partitions
 from tickwarden.llm.texts import chunks
 
 # The baseline adds this to the count of every token, and of one unknown token.
@@ -56,8 +56,7 @@ def score_texts(
         f"block long, size long, doc_ids array<{id_type}>, "
         "tokens binary, vocabulary binary, bounds binary",
     )
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = bucketed_table(blocks, "block", partitions)
+    blocks = bucketed_table(blocks, "block", shuffle_partitions(docs.sparkSession))
     questions = blocks.select("block", "tokens", "vocabulary").mapInArrow(
         partial(_questions, summary), "shard int, block long, order int, keys binary"
     )

@@ -75,8 +75,9 @@ def find_pii(docs: DataFrame, tagger: SkipChainModel) -> DataFrame:
 def redact_pii(docs: DataFrame, tagger: SkipChainModel) -> DataFrame:
     """Replace each span in ``text`` by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one mark, that of the first. A text without spans stays as it is, and
-    so does a null one.
+    Overlapping spans become one mark, that of the first. Masking one number can set free another
+    that had run together with it, so it goes on until no pattern matches. A text without spans
+    stays as it is, and so does a null one.
     """
     return with_text_columns(docs, partial(_redact, tagger), "text string", F.isnull("text"))
 
@@ -122,9 +123,12 @@ def _redact(tagger: SkipChainModel, texts: pa.Array, is_null: pa.Array):
 
 
 def _masked(text: str, spans: list[Span]) -> str:
-    parts, resume = [], 0
-    for kind, start, end in spans:
-        if start >= resume:
-            parts += [text[resume:start], f"[{kind.upper()}]"]
-        resume = max(resume, end)
-    return "".join(parts) + text[resume:]
+    while spans:
+        parts, resume = [], 0
+        for kind, start, end in sorted(spans, key=lambda span: span[1]):
+            if start >= resume:
+                parts += [text[resume:start], f"[{kind.upper()}]"]
+            resume = max(resume, end)
+        text = "".join(parts) + text[resume:]
+        spans = list(pattern_spans(text))
+    return text
