@@ -8,20 +8,20 @@ token is ever shuffled, only word counts.
 from __future__ import annotations
 
 import base64
-import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 from math import inf
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.llm.arrays import binary_array, factorise, flat_bytes, list_array, row_of
+from tickwarden.llm.arrays import binary_array, bounds_of, factorise, flat_bytes, list_array, row_of
 from tickwarden.llm.columns import let, whole_text
 from tickwarden.llm.texts import character_classes, chunks, with_text_columns
 from tickwarden.sources.scratch import scratch_table
@@ -35,6 +35,7 @@ _WHITE_SPACE = 1
 BROADCAST_WORDS = 1_000_000
 _LONGEST_BROADCAST_WORD = 64
 _CHUNK_BYTES = 4 << 20
+_DECODED_TOGETHER = 256
 
 # A word with more parts than this has all occurrences of a pair merged in one step.
 _FEW_PARTS = 48
@@ -42,6 +43,9 @@ _FEW_PARTS = 48
 # Spreads the pairs of small ids, which are the most asked for, over the whole rank map.
 _SCATTER = 257
 
+# A pair is a long, with its rank in the high half and its place in the low, so the least is next.
+_PLACE_BITS = 32
+
 Ranks = Mapping[bytes, int]
 
 
@@ -62,11 +66,11 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_words: int = BROADCAST_WORDS
 
     ``broadcast_words`` bounds the table of frequent words, and has no effect on the result.
     """
-    classes, encode_word = character_classes(*_CLASSES), word_encoder(ranks)
-    frequent = _frequent_words(docs, classes, broadcast_words)
-    table = frequent.select("word", encode_word(F.col("word")).alias("ids")).toArrow()
-    known = docs.sparkSession.sparkContext.broadcast(
-        (table["word"].combine_chunks().cast(pa.large_binary()), table["ids"].combine_chunks())
+    classes, rank_map = character_classes(*_CLASSES), _rank_map(docs.sparkSession, ranks)
+    encode_word = partial(_encode_word, ranks)
+    frequent = _frequent_words(docs, classes, broadcast_words).withColumn("ids", rank_map)
+    known = _broadcast_words(
+        frequent.withColumn("ids", let(F.col("ids"), partial(encode_word, F.col("word"))))
     )
     drafts = with_text_columns(
         docs,
@@ -74,7 +78,10 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_words: int = BROADCAST_WORDS
         "token_ids struct<runs: array<array<int>>, gaps: array<int>, words: array<binary>>",
         chunk_bytes=_CHUNK_BYTES,
     )
-    draft = F.col("token_ids")
+    draft, spare_name = F.col("token_ids"), f"rank_map_{uuid4().hex}"
+
+    def merged(bound: Column) -> Column:
+        return F.transform(draft["words"], lambda word: encode_word(word, bound))
 
     def filled(rare: Column) -> Column:
         def run_and_gap(run: Column, gap: Column) -> Column:
@@ -82,49 +89,47 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_words: int = BROADCAST_WORDS
 
         return F.flatten(F.zip_with(draft["runs"], draft["gaps"], run_and_gap))
 
-    ids = let(F.transform(draft["words"], encode_word), filled)
-    return drafts.withColumn("token_ids", ids)
+    ids = let(let(F.col(spare_name), merged), filled)
+    return drafts.withColumn(spare_name, rank_map).withColumn("token_ids", ids).drop(spare_name)
 
 
 def decode(token_ids: Column, ranks: Ranks) -> Column:
     """The bytes that the ids stand for; null if the array is null or any id is null or unknown."""
-    return concatenate_pieces(token_ids, sorted(ranks, key=ranks.get))
+    pieces = pa.array([*sorted(ranks, key=ranks.get), None], pa.binary())
 
+    def concatenate(rows: pa.Array) -> pa.Array:
+        ids = rows.flatten().fill_null(-1).to_numpy().view(np.uint32).clip(max=len(pieces) - 1)
+        bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(list_array(bounds, pieces.take(ids)), b"")
+        return pc.if_else(rows.is_valid(), joined, None)
 
-def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """``pieces[id]`` for one id after the other, as one binary value; null if any is missing."""
-    spelled = [base64.b64encode(piece).decode() for piece in pieces]
-    # Spark can only join strings, but casting between them and binary leaves the bytes alone.
-    table = _literal(spelled, "array<binary>").cast("array<string>")
-    joined = F.concat_ws("", F.transform(ids, lambda token: F.get(table, token))).cast("binary")
-    in_range = (F.array_min(ids) >= 0) & (F.array_max(ids) < len(pieces))
-    # The search for -1 is undecided if an id is null.
-    return F.when(~F.array_contains(ids, -1) & ((F.size(ids) == 0) | in_range), joined)
+    def in_slices(rows: pa.Array) -> pa.Array:
+        starts = range(0, len(rows), _DECODED_TOGETHER)
+        return pa.concat_arrays([concatenate(rows.slice(at, _DECODED_TOGETHER)) for at in starts])
 
+    return F.arrow_udf(in_slices, "binary")(token_ids.cast("array<int>"))
 
-def word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
-    """A function from a binary word to its ids: its bytes, with the ranked merges folded over them.
 
-    Each step merges the leftmost pair of the lowest rank, until no pair has one.
-    """
-    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
-    table = _merge_table(ranks)
-    rank_map = _literal(table, "array<map<string, int>>").cast("array<map<int, int>>")
+def _rank_map(spark: SparkSession, ranks: Ranks) -> Column:
+    """The merge table as a constant. Bind it to a column before a lambda can use it.
 
-    def rank(buckets: Column, left: Column, right: Column) -> Column:
-        return buckets[(left * _SCATTER).bitwiseXOR(right).bitwiseAND(len(table) - 1)][left]
+    Spark turns a scalar subquery into a literal when the query runs. Written into the plan, that
+    literal would be spelled out in every description of it and sent to tasks object by object.
+    """
+    table = pa.array([_merge_table(ranks)], pa.list_(pa.map_(pa.int32(), pa.int64())))
+    return spark.createDataFrame(pa.table({"rank_map": table})).scalar()
 
-    def encode_word(word: Column) -> Column:
-        single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
-        ids = F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)])
-        return let(rank_map, lambda bound: let(ids, partial(_fold_merges, partial(rank, bound))))
 
-    return encode_word
+def _broadcast_words(encoded: DataFrame) -> Broadcast:
+    words, ids = (column.combine_chunks() for column in encoded.select("word", "ids").toArrow())
+    known = encoded.sparkSession.sparkContext.broadcast((words.cast(pa.large_binary()), ids))
+    del words, ids
+    pa.default_memory_pool().release_unused()
+    return known
 
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant, sent to the JVM as one string that the optimiser folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+def _bucket_mask(ranks: Ranks) -> int:
+    return (1 << len(ranks).bit_length()) - 1
 
 
 def _merge_table(ranks: Ranks) -> list[dict[int, int] | None]:
@@ -133,7 +138,7 @@ def _merge_table(ranks: Ranks) -> list[dict[int, int] | None]:
     Spark searches a map entry by entry, hence many small ones. A token only ever arises from the
     two that are left when its own bytes are merged, so no other way to split it is listed.
     """
-    table: list[dict[int, int]] = [{} for _ in range(1 << max(ranks.values()).bit_length())]
+    table: list[dict[int, int]] = [{} for _ in range(_bucket_mask(ranks) + 1)]
     for token, rank in ranks.items():
         parts = [bytes([byte]) for byte in token]
         while len(parts) > 2:
@@ -143,43 +148,54 @@ def _merge_table(ranks: Ranks) -> list[dict[int, int] | None]:
             place = pair_ranks.index(lowest)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         for left, right in pairwise(ranks[part] for part in parts):
-            table[(left * _SCATTER ^ right) % len(table)][left] = rank
+            table[(left * _SCATTER ^ right) % len(table)][left] = rank << _PLACE_BITS
     return [bucket or None for bucket in table]
 
 
-def _fold_merges(rank: Callable[[Column, Column], Column], byte_ids: Column) -> Column:
-    def ranked(ids: Column) -> Column:
-        def state(own: Column) -> Column:
-            return F.struct(ids.alias("ids"), own.alias("ranks"), F.array_min(own).alias("best"))
-
-        return let(F.transform(ids, lambda left, place: rank(left, F.get(ids, place + 1))), state)
-
-    def step(state: Column, _: Column) -> Column:
-        word = ids, _, best = state["ids"], state["ranks"], state["best"]
-        merged = F.when(F.size(ids) <= _FEW_PARTS, _merge_first(*word)).otherwise(_merge_all(*word))
-        return F.when(best.isNull(), state).otherwise(let(merged, ranked))
+def _encode_word(ranks: Ranks, word: Column, rank_map: Column) -> Column:
+    """The ids of a binary word: its bytes, with the ranked merges folded over them.
 
-    return F.aggregate(byte_ids, ranked(byte_ids), step, lambda state: state["ids"])
+    Each step merges the leftmost pair of the lowest rank, until no pair has one.
+    """
 
+    def with_best_pair(ids: Column) -> Column:
+        def pair(left: Column, place: Column) -> Column:
+            bucket = (left * _SCATTER).bitwiseXOR(F.get(ids, place + 1))
+            return rank_map[bucket.bitwiseAND(_bucket_mask(ranks))][left].bitwiseOR(place)
 
-def _merge_first(ids: Column, ranks: Column, best: Column) -> Column:
-    def merge(at: Column) -> Column:
-        return F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, _FEW_PARTS))
+        return F.struct(ids.alias("ids"), F.array_min(F.transform(ids, pair)).alias("best"))
 
-    return let(F.array_position(ranks, best).cast("int"), merge)
+    def step(state: Column, _: Column) -> Column:
+        ids, best = state["ids"], state["best"]
+        token = F.shiftright(best, _PLACE_BITS).cast("int")
+        place = best.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        once = F.concat(F.slice(ids, 1, place), F.array(token), F.slice(ids, place + 3, _FEW_PARTS))
+        merged = F.when(F.size(ids) <= _FEW_PARTS, once).otherwise(_merge_all(ids, place, token))
+        return F.when(best.isNull(), state).otherwise(let(merged, with_best_pair))
+
+    id_of_byte = F.lit(np.array([ranks[bytes([byte])] for byte in range(256)], np.int32))
+    single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
+    return let(
+        F.transform(single_bytes, lambda byte: id_of_byte[F.ascii(byte)]),
+        lambda ids: F.aggregate(ids, with_best_pair(ids), step, lambda state: state["ids"]),
+    )
 
 
-def _merge_all(ids: Column, ranks: Column, best: Column) -> Column:
-    """Merge every occurrence of the best pair, so that a long run of one byte takes few steps.
+def _merge_all(ids: Column, first: Column, token: Column) -> Column:
+    """Merge every occurrence of the pair at ``first``, so a long run of one byte takes few steps.
 
     That equals merging them in turn, since a merge only makes pairs that rank after its own.
     """
-    occurs = F.array_join(F.transform(ranks, lambda rank: F.when(rank == best, "L")), "", ".")
+
+    def opens_pair(left: Column, place: Column) -> Column:
+        return F.when((left == ids[first]) & (F.get(ids, place + 1) == ids[first + 1]), "L")
+
+    occurs = F.array_join(F.transform(ids, opens_pair), "", ".")
     # Where occurrences overlap, the left part of every second one is the right part of the first.
     marks = F.replace(F.replace(occurs, F.lit("LL"), F.lit("LR")), F.lit("L."), F.lit("LR"))
 
-    def part(token: Column, mark: Column) -> Column:
-        return F.when(mark == ".", token).when(mark == "L", best)
+    def part(own: Column, mark: Column) -> Column:
+        return F.when(mark == ".", own).when(mark == "L", token)
 
     return F.filter(F.zip_with(ids, F.split(marks, ""), part), F.isnotnull)
 

@@ -6,6 +6,9 @@ query runs its operator over a whole table, and sums up the operator's output in
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _id_digests(rows: pa.Array) -> pa.Array:
+    words = (ids.values.to_numpy().astype("<u4") for ids in rows)
+    return pa.array([hashlib.sha256(own).hexdigest() for own in words], pa.string())
+
+
 def toxicity_training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labels, less the quarter that is held out to measure the classifier."""
     return read_table(spark, sf_dir, "labels").where(~_in_fold(2, 4))
@@ -105,11 +113,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode each document; digest the ids, as little-endian words, and the bytes."""
     ranks, ids = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)), F.col("token_ids")
-    as_words = [rank.to_bytes(4, "little") for rank in range(len(ranks))]
     return byte_bpe.encode(read_table(spark, sf_dir, "documents"), ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.concatenate_pieces(ids, as_words), 256).alias("ids_sha256"),
+        F.arrow_udf(_id_digests, "string")(ids).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
 
