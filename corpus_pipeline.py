@@ -22,7 +22,7 @@ from tickwarden.llm.queries import BYTE_RANKS, toxicity_training_labels
 from tickwarden.llm.tables import read_table, tokenizer_file
 from tickwarden.session import build_session
 from tickwarden.sources.folders import Folder, WorkFolder
-from tickwarden.sources.scratch import shared_folder
+from tickwarden.sources.scratch import scratch_table, shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text."""
     ranks, ids = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)), F.col("token_ids")
     round_trip = byte_bpe.decode(ids, ranks) == whole_text().cast("binary")
-    return byte_bpe.encode(docs, ranks).withColumns(
+    # Checking the ids as they were stored also keeps a task from running two Python workers.
+    return scratch_table(byte_bpe.encode(docs, ranks)).withColumns(
         {"n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}
     )
 
