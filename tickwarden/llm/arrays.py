@@ -6,6 +6,12 @@ import numpy as np
 import pyarrow as pa
 
 
+def release_memory() -> None:
+    """Allocators keep what has been freed, so every pooled worker would stay at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

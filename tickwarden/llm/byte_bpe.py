@@ -21,7 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.llm.arrays import binary_array, bounds_of, factorise, flat_bytes, list_array, row_of
+from tickwarden.llm.arrays import (
+    binary_array,
+    bounds_of,
+    factorise,
+    flat_bytes,
+    list_array,
+    release_memory,
+    row_of,
+)
 from tickwarden.llm.columns import let, whole_text
 from tickwarden.llm.texts import character_classes, chunks, with_text_columns
 from tickwarden.sources.scratch import scratch_table
@@ -34,7 +42,6 @@ _WHITE_SPACE = 1
 
 BROADCAST_WORDS = 1_000_000
 _LONGEST_BROADCAST_WORD = 64
-_CHUNK_BYTES = 4 << 20
 _DECODED_TOGETHER = 256
 
 # A word with more parts than this has all occurrences of a pair merged in one step.
@@ -76,7 +83,6 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_words: int = BROADCAST_WORDS
         docs,
         partial(_draft, classes, known),
         "token_ids struct<runs: array<array<int>>, gaps: array<int>, words: array<binary>>",
-        chunk_bytes=_CHUNK_BYTES,
     )
     draft, spare_name = F.col("token_ids"), f"rank_map_{uuid4().hex}"
 
@@ -105,7 +111,9 @@ def decode(token_ids: Column, ranks: Ranks) -> Column:
 
     def in_slices(rows: pa.Array) -> pa.Array:
         starts = range(0, len(rows), _DECODED_TOGETHER)
-        return pa.concat_arrays([concatenate(rows.slice(at, _DECODED_TOGETHER)) for at in starts])
+        texts = pa.concat_arrays([concatenate(rows.slice(at, _DECODED_TOGETHER)) for at in starts])
+        release_memory()
+        return texts
 
     return F.arrow_udf(in_slices, "binary")(token_ids.cast("array<int>"))
 
@@ -124,7 +132,7 @@ def _broadcast_words(encoded: DataFrame) -> Broadcast:
     words, ids = (column.combine_chunks() for column in encoded.select("word", "ids").toArrow())
     known = encoded.sparkSession.sparkContext.broadcast((words.cast(pa.large_binary()), ids))
     del words, ids
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return known
 
 
@@ -247,14 +255,16 @@ def _byte_classes(classes: np.ndarray, raw: bytes) -> np.ndarray:
 def _frequent_words(docs: DataFrame, classes: np.ndarray, most: int) -> DataFrame:
     """The short words that occur more often than some threshold, such that ``most`` suffice."""
 
+    def count_batch(texts: pa.Array) -> pa.Table:
+        counts = [_split(classes, texts[rows])[0].value_counts() for rows in chunks(texts)]
+        word, words = factorise(pa.concat_arrays([part.field("values") for part in counts]))
+        uses = np.bincount(word, np.concatenate([part.field("counts") for part in counts]))
+        return pa.table({"word": words.cast(pa.binary()), "uses": uses.astype(np.int64)})
+
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"]
-            counts = [_split(classes, texts[rows])[0].value_counts() for rows in chunks(texts)]
-            counts = pa.Table.from_batches(map(pa.RecordBatch.from_struct_array, counts))
-            totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            words = totals["values"].cast(pa.binary())
-            yield from pa.table({"word": words, "uses": totals["counts_sum"]}).to_batches()
+            yield from count_batch(batch["text"]).to_batches()
+        release_memory()
 
     repeated = scratch_table(
         docs.select(whole_text().alias("text"))

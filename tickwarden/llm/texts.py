@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tickwarden.llm.arrays import binary_array, bounds_of, factorise, flat_bytes
+from tickwarden.llm.arrays import binary_array, bounds_of, factorise, flat_bytes, release_memory
 from tickwarden.llm.columns import whole_text
 
 CHUNK_BYTES = 2 << 20
@@ -40,6 +40,7 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
+    release_memory()
 
 
 def with_text_columns(
