@@ -22,7 +22,8 @@ from tickwarden.llm.licenses import scan_licenses
 from tickwarden.llm.simhash import near_duplicate_groups
 from tickwarden.llm.tables import read_table, tokenizer_file
 from tickwarden.llm.token_counts import longest_prefix, token_count, with_prefix_counts
-from tickwarden.sources.scratch import scratch_folder
+from tickwarden.session import temporary_settings
+from tickwarden.sources.scratch import scratch_folder, scratch_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -113,12 +114,15 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode each document; digest the ids, as little-endian words, and the bytes."""
     ranks, ids = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)), F.col("token_ids")
-    return byte_bpe.encode(read_table(spark, sf_dir, "documents"), ranks).select(
+    digests = byte_bpe.encode(read_table(spark, sf_dir, "documents"), ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.arrow_udf(_id_digests, "string")(ids).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
+    # Encoding and decoding in one task takes two Python workers, so each is sent smaller batches.
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}):
+        return scratch_table(digests)
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
