@@ -37,6 +37,9 @@ THRESHOLD = 0.3
 _SHORTEST, _LONGEST = 3, 6
 _BUCKETS = 1 << 22
 
+# The n-grams of a chunk take many times its size.
+_CHUNK_BYTES = 1 << 20
+
 # An n-gram is a feature if its G statistic rules out chance (p < 0.00001) and it is at least e
 # times as frequent in one class as in the other, after smoothing by two occurrences.
 _LEAST_EVIDENCE = 20.0
@@ -82,6 +85,7 @@ def fit_toxicity(
         bounded_sample(examples, sample_rows, by="doc_id"),
         partial(_feature_rows, buckets),
         "columns array<int>, values array<float>",
+        chunk_bytes=_CHUNK_BYTES,
     )
     sample = matrix.select("doc_id", "toxic", "columns", "values").toArrow().sort_by("doc_id")
     columns = pc.list_flatten(sample["columns"]).to_numpy()
@@ -99,7 +103,8 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic. Nothing but the text goes into it."""
-    return with_text_columns(docs, partial(_scores, model), "score double")
+    compute = partial(_scores, model)
+    return with_text_columns(docs, compute, "score double", chunk_bytes=_CHUNK_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -140,16 +145,18 @@ def _ngrams(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, _BUCKETS), np.int64)
     for batch in batches:
-        for rows in chunks(batch["text"]):
+        counts = np.zeros((2, _BUCKETS), np.uint32)
+        for rows in chunks(batch["text"], _CHUNK_BYTES):
             bags = _Bags(batch["text"][rows])
             labels = batch["toxic"][rows].to_numpy()[bags.text]
             for label in (0, 1):
                 texts_with = np.bincount(bags.word[labels == label], minlength=bags.words)
-                np.add.at(counts[label], bags.gram_bucket, texts_with[bags.gram_word])
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+                of_grams = texts_with.astype(counts.dtype)[bags.gram_word]
+                np.add.at(counts[label], bags.gram_bucket, of_grams)
+        seen = np.flatnonzero(counts.any(axis=0))
+        clean, toxic = counts[:, seen].astype(np.int64)
+        yield pa.record_batch({"bucket": seen, "clean": clean, "toxic": toxic})
 
 
 def _log_count_ratios(examples: DataFrame, most_features: int) -> tuple[np.ndarray, np.ndarray]:
